@@ -1,0 +1,33 @@
+"""Moving numbers between Arrow, in which Spark hands them over, and NumPy."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from raillake.runtime import send_with_tasks
+
+send_with_tasks(__name__)
+
+WEIGHT = np.dtype([("weight", "f8")])
+
+
+def to_arrow(records: np.ndarray) -> pa.Table:
+    """A structured array as a table."""
+    return pa.table({name: np.ascontiguousarray(records[name]) for name in records.dtype.names})
+
+
+def from_arrow(table: pa.Table) -> np.ndarray:
+    """A table of numbers as a structured array."""
+    return np.asarray(np.rec.fromarrays([column.to_numpy() for column in table.columns], names=table.column_names))
+
+
+def schema_of(dtype: np.dtype) -> str:
+    """The Spark schema of a structured array of 32-bit integers and doubles."""
+    return ", ".join(f"{name} {'int' if dtype[name].kind == 'i' else 'double'}" for name in dtype.names)
+
+
+def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays, one matrix row for each."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)

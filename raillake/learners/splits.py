@@ -1,0 +1,159 @@
+"""The array arithmetic that tasks do to grow regression trees one level at a time.
+
+Each value that a feature can take, a bin of a number or a category, is a *slot*; slots are numbered
+across all features. A *cell* stands for all rows that have the same slots, and carries their weight
+and their weighted total of the target. That is all that squared error needs to know of them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+from raillake.runtime import send_with_tasks
+
+send_with_tasks(__name__)
+
+# A cell goes to the node ``jump`` places further on if its slot of ``feature`` is within ``low`` to
+# ``high``, and otherwise to the node after that one. Leaves do not jump.
+NODE = np.dtype(
+    [(name, "i4") for name in ("tree", "depth", "feature", "low", "high", "jump")]
+    + [("value", "f8"), ("gain", "f8")]
+)
+BAR = np.dtype([("node", "i4"), ("slot", "i4"), ("weight", "f8"), ("total", "f8")])
+SPLIT = np.dtype(
+    [(name, "i4") for name in ("node", "feature", "low", "high")]
+    + [(name, "f8") for name in ("gain", "value", "inside", "outside")]
+)
+# Smaller reductions in squared error are rounding noise.
+MIN_GAIN = 1e-12
+
+
+class Slots(NamedTuple):
+    """For each slot, its feature and whether that feature's slots are ordered."""
+
+    feature: np.ndarray
+    ordered: np.ndarray
+
+
+def _records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
+    records = np.empty(len(columns[0]), dtype)
+    for name, column in zip(dtype.names, columns):
+        records[name] = column
+    return records
+
+
+def histogram(node: np.ndarray, cells: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Sum weight and total per node and slot, in that order, given the node that each cell is at."""
+    first, width = node.min(), int(cells.max()) + 1
+    keys = ((node - first).astype(np.int64)[:, None] * width + cells).ravel()
+    sparse = keys.max() > 4 * len(keys)
+    labels, keys = np.unique(keys, return_inverse=True) if sparse else (None, keys)
+    weights, totals = (np.bincount(keys, np.repeat(amount, cells.shape[1])) for amount in (weight, total))
+    filled = np.flatnonzero(weights)
+    nodes, slots = np.divmod(labels[filled] if sparse else filled, width)
+    return _records(BAR, nodes + first, slots, weights[filled], totals[filled])
+
+
+def best_splits(bars: np.ndarray, slots: Slots) -> np.ndarray:
+    """For each node of a histogram, the split that reduces squared error most.
+
+    A number is split at a threshold. A category is split from all the others, just as its
+    indicator would be.
+    """
+    node, slot = bars["node"], bars["slot"]
+    feature, ordered = slots.feature[slot], slots.ordered[slot]
+    opens_node = np.diff(node, prepend=-1) != 0
+    opens_feature = opens_node | (np.diff(feature, prepend=-1) != 0)
+    starts, run = np.flatnonzero(opens_feature), np.cumsum(opens_feature) - 1
+
+    def sides(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.cumsum(amount)
+        inside = np.where(ordered, running - (running - amount)[starts][run], amount)
+        return inside, np.add.reduceat(amount, starts)[run] - inside
+
+    (weight_in, weight_out), (total_in, total_out) = sides(bars["weight"]), sides(bars["total"])
+    inside, outside = total_in / weight_in, total_out / np.maximum(weight_out, 1)
+    gain = (inside - outside) ** 2 * weight_in * weight_out / (weight_in + weight_out)
+
+    highest = np.maximum.reduceat(gain, np.flatnonzero(opens_node))[np.cumsum(opens_node) - 1]
+    # Gains that differ only by rounding count as equal, and the first of them is taken.
+    tied = np.flatnonzero(gain >= highest * (1 - 1e-9))
+    best = tied[np.diff(node[tied], prepend=-1) != 0]
+    halfway = (slot[best] + slot[np.minimum(best + 1, len(slot) - 1)] - 1) // 2
+    return _records(
+        SPLIT,
+        node[best],
+        feature[best],
+        np.where(ordered[best], 0, slot[best]),
+        np.where(ordered[best], halfway, slot[best]),
+        gain[best],
+        (total_in + total_out)[best] / (weight_in + weight_out)[best],
+        inside[best],
+        outside[best],
+    )
+
+
+def grow(trees: np.ndarray, max_depth: int, split_level: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Grow the numbered trees, asking ``split_level`` for the best splits of their deepest nodes."""
+    nodes = np.zeros(len(trees), NODE)
+    nodes["tree"], nodes["value"] = trees, np.nan
+    for depth in range(1, max_depth + 1):
+        splits = split_level(nodes)
+        nodes["value"][splits["node"]] = splits["value"]
+        splits = splits[splits["gain"] > MIN_GAIN]
+        if not len(splits):
+            break
+        parents = splits["node"]
+        for name in ("feature", "low", "high", "gain"):
+            nodes[name][parents] = splits[name]
+        nodes["jump"][parents] = len(nodes) + 2 * np.arange(len(parents)) - parents
+        children = np.zeros(2 * len(parents), NODE)
+        children["tree"], children["depth"] = np.repeat(nodes["tree"][parents], 2), depth
+        children["value"] = np.column_stack([splits["inside"], splits["outside"]]).ravel()
+        nodes = np.concatenate([nodes, children])
+    return nodes
+
+
+def step_down(nodes: np.ndarray, at: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The children to which the ``rows`` of ``cells`` go from the inner nodes that they are ``at``."""
+    slot = cells[rows, nodes["feature"][at]]
+    return at + nodes["jump"][at] + ((slot < nodes["low"][at]) | (slot > nodes["high"][at]))
+
+
+def leaves(nodes: np.ndarray, root: int, cells: np.ndarray) -> np.ndarray:
+    """The leaf that each cell reaches from ``root``."""
+    at, rows = np.full(len(cells), root), np.arange(len(cells))
+    while len(rows := rows[nodes["jump"][at[rows]] > 0]):
+        at[rows] = step_down(nodes, at[rows], cells, rows)
+    return at
+
+
+def grow_tree(
+    tree: int, cells: np.ndarray, weight: np.ndarray, total: np.ndarray, slots: Slots, max_depth: int
+) -> np.ndarray:
+    """Grow one tree from cells that are all at hand."""
+    at, rows = np.zeros(len(cells), np.int64), np.flatnonzero(weight)
+
+    def split_level(nodes: np.ndarray) -> np.ndarray:
+        nonlocal rows
+        if len(nodes) > 1:
+            rows = rows[nodes["jump"][at[rows]] > 0]
+            at[rows] = step_down(nodes, at[rows], cells, rows)
+        if not len(rows):
+            return np.zeros(0, SPLIT)
+        return best_splits(histogram(at[rows], cells[rows], weight[rows], total[rows]), slots)
+
+    return grow(np.array([tree]), max_depth, split_level)
+
+
+def vote(nodes: np.ndarray, cells: np.ndarray, average: bool = False) -> np.ndarray:
+    """For each cell, the sum or the average over all trees of the value of its leaf.
+
+    With very few rows a bootstrap sample can come out empty. Its tree has no value and no vote.
+    """
+    roots = np.flatnonzero((nodes["depth"] == 0) & ~np.isnan(nodes["value"]))
+    sums = sum(nodes["value"][leaves(nodes, root, cells)] for root in roots)
+    return sums / len(roots) if average else sums
