@@ -47,14 +47,20 @@ def _records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
 
 def histogram(node: np.ndarray, cells: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
     """Sum weight and total per node and slot, in that order, given the node that each cell is at."""
-    first, width = node.min(), int(cells.max()) + 1
-    keys = ((node - first).astype(np.int64)[:, None] * width + cells).ravel()
-    sparse = keys.max() > 4 * len(keys)
-    labels, keys = np.unique(keys, return_inverse=True) if sparse else (None, keys)
-    weights, totals = (np.bincount(keys, np.repeat(amount, cells.shape[1])) for amount in (weight, total))
-    filled = np.flatnonzero(weights)
-    nodes, slots = np.divmod(labels[filled] if sparse else filled, width)
-    return _records(BAR, nodes + first, slots, weights[filled], totals[filled])
+    first, width = int(node.min()), int(cells.max()) + 1
+    starts, size = (node - first) * width, (int(node.max()) - first + 1) * width
+    if size <= 4 * cells.size:
+        labels, keys = np.arange(size), (starts + slot for slot in cells.T)
+    else:
+        labels, found = np.unique(starts + cells.T, return_inverse=True)
+        keys = found.reshape(cells.T.shape)
+    # One complex addition accumulates both amounts.
+    sums, amounts = np.zeros(len(labels), complex), weight + 1j * total
+    for key in keys:
+        np.add.at(sums, key, amounts)
+    filled = np.flatnonzero(sums.real)
+    nodes, slots = np.divmod(labels[filled], width)
+    return _records(BAR, nodes + first, slots, sums.real[filled], sums.imag[filled])
 
 
 def best_splits(bars: np.ndarray, slots: Slots) -> np.ndarray:
@@ -119,7 +125,7 @@ def grow(trees: np.ndarray, max_depth: int, split_level: Callable[[np.ndarray],
 
 def step_down(nodes: np.ndarray, at: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The children to which the ``rows`` of ``cells`` go from the inner nodes that they are ``at``."""
-    slot = cells[rows, nodes["feature"][at]]
+    slot = cells.take(rows * cells.shape[1] + nodes["feature"][at])
     return at + nodes["jump"][at] + ((slot < nodes["low"][at]) | (slot > nodes["high"][at]))
 
 
@@ -144,7 +150,7 @@ def grow_tree(
             at[rows] = step_down(nodes, at[rows], cells, rows)
         if not len(rows):
             return np.zeros(0, SPLIT)
-        return best_splits(histogram(at[rows], cells[rows], weight[rows], total[rows]), slots)
+        return best_splits(histogram(at[rows], cells.take(rows, axis=0), weight[rows], total[rows]), slots)
 
     return grow(np.array([tree]), max_depth, split_level)
 

@@ -7,6 +7,7 @@ executor costs at most one step, and the loops end only when the result is compl
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -28,30 +29,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     then composed from the last, smallest one back to the first.
     """
     edges = materialize(_simple(edges))
-    merges = []
+    merges = [nodes.selectExpr(*NODE, "node as `into`")]
     for step in count():
         if edges.isEmpty():
             break
         choices = edges.selectExpr("layer", "stack(4, src, src, src, dst, dst, src, dst, dst) as (node, choice)")
         into = F.min_by("choice", F.xxhash64("choice", F.lit(step)))
         merge = stage(choices.groupBy(NODE).agg(into.alias("into")), "merge")
-        for end in ("src", "dst"):
-            edges = lookup(edges, merge.withColumnRenamed("node", end), ["layer", end], "inner")
-            edges = edges.drop(end).withColumnRenamed("into", end)
-        edges = materialize(_simple(edges))
+        edges = materialize(_simple(_follow(_follow(edges, "src", merge), "dst", merge)))
         merges.append(merge)
 
-    roots = None
-    for merge in [*reversed(merges), nodes.select(*NODE, F.col("node").alias("into"))]:
-        if roots is not None:
-            merge = lookup(merge, roots.toDF("layer", "into", "root"), ["layer", "into"])
-            merge = merge.withColumn("into", F.coalesce("root", "into"))
-        roots = merge.select(*NODE, "into")
-    roots = stage(roots, "roots")
+    roots = stage(reduce(lambda later, earlier: _follow(earlier, "into", later), reversed(merges)), "roots")
     components = roots.groupBy("layer", "into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, ["layer", "into"]).drop("into")
 
 
+def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by those they merged into, if they did."""
+    followed = lookup(rows, merge.toDF("layer", column, "merged"), ["layer", column])
+    return followed.withColumn(column, F.coalesce("merged", column)).select(rows.columns)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     undirected = edges.selectExpr("layer", "least(src, dst) as src", "greatest(src, dst) as dst")

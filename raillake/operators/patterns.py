@@ -13,10 +13,13 @@ GRAM_LENGTHS = (0, 1, 2, 4, 7, 12)
 
 
 def _with_grams(rows: DataFrame, source: str) -> DataFrame:
-    """One row for each distinct ``gram`` of ``length`` characters in column ``source``."""
-    last_start = F.when(F.col("length") == 0, 1).otherwise(F.length(source) - F.col("length") + 1)
-    grams = F.transform(F.sequence(F.lit(1), last_start), lambda start: F.substr(source, start, "length"))
-    return rows.where(F.length(source) >= F.col("length")).withColumn("gram", F.explode(F.array_distinct(grams)))
+    """One row for each ``gram`` of ``length`` characters in column ``source``."""
+    starts = f"sequence(1, if(length = 0, 1, length({source}) - length + 1))"
+    return (
+        rows.where(f"length({source}) >= length")
+        .selectExpr("*", f"explode({starts}) as start")
+        .selectExpr("*", f"substring({source}, start, length) as gram")
+    )
 
 
 def match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
@@ -30,13 +33,11 @@ def match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     pieces = F.split("pattern", "[%_]")
     longest = F.array_max(F.transform(pieces, lambda piece: F.length(piece)))
     length = F.array_max(F.filter(F.lit(list(GRAM_LENGTHS)), lambda size: size <= longest))
-    wanted = _with_grams(
-        patterns.select("pattern", length.alias("length")).withColumn("piece", F.explode(pieces)), "piece"
-    )
-    offered = _with_grams(texts.select("text", F.explode(F.lit(list(GRAM_LENGTHS))).alias("length")), "text")
-    index = stage(
-        lookup(offered, wanted.select("gram").distinct(), ["gram"], "inner").select("gram", "text"), "grams"
-    )
+    in_pieces = patterns.select("pattern", length.alias("length")).withColumn("piece", F.explode(pieces))
+    wanted = stage(_with_grams(in_pieces, "piece").select("pattern", "gram"), "pattern-grams")
+    offered = _with_grams(texts.selectExpr("text", f"explode(array{GRAM_LENGTHS}) as length"), "text")
+    shared = lookup(offered, wanted.select("gram").distinct(), ["gram"], "semi")
+    index = stage(shared.select("gram", "text").distinct(), "text-grams")
     commonness = F.struct(F.zeroifnull("count"), "gram")
     rarest = (
         lookup(wanted, index.groupBy("gram").count(), ["gram"])

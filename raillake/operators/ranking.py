@@ -9,20 +9,27 @@ from pyspark.sql import functions as F
 
 from raillake.runtime import materialize
 
+# Up to this many rows, splitting the sort would cost more than it saves.
+SORTED_IN_ONE_TASK = 20_000
+
 
 def number_rows(
     rows: DataFrame,
     order: Sequence[Column | str],
     name: str = "position",
     within: Sequence[str] = (),
+    split_above: int = SORTED_IN_ONE_TASK,
 ) -> DataFrame:
     """Add ``name``, counting from 1 without gaps in ``order``, anew for each ``within`` group.
 
-    ``order`` must leave no ties. The rows are sorted into ranges, so a large group spans many
-    tasks, and each range is numbered on its own. Only one summary per range and group is needed to
-    shift those local numbers into place. The sorted rows are materialized because range bounds
-    come from sampling: summaries and rows must see the same ones.
+    ``order`` must leave no ties. Unless the rows prove to be few, they are sorted into ranges, so a
+    large group spans many tasks, and each range is numbered on its own. One summary per range and
+    group then shifts those local numbers into place. The sorted rows are materialized because range
+    bounds come from sampling: summaries and rows must see the same ones.
     """
+    rows = materialize(rows)
+    if rows.limit(split_above + 1).count() <= split_above:
+        return rows.coalesce(1).withColumn(name, _row_number(within, order))
     keys = [*within, *order]
     ranges = materialize(
         rows.repartitionByRange(*keys)
@@ -35,7 +42,8 @@ def number_rows(
         .agg(F.count("*").alias("size"), F.max("_local").alias("last"))
         .select("_group", "_range", (F.sum("size").over(earlier) - F.col("last")).alias("_shift"))
     )
-    return ranges.join(shifts, ["_group", "_range"]).select(
+    # Without groups there is one shift per shuffle partition.
+    return ranges.join(shifts if within else F.broadcast(shifts), ["_group", "_range"]).select(
         *rows.columns, (F.col("_local") + F.col("_shift")).alias(name)
     )
 
@@ -44,5 +52,8 @@ def top_rows(
     rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "position"
 ) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1. Each task passes on that many."""
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
-    return rows.orderBy(*order).limit(count).withColumn(name, position.cast("bigint"))
+    return rows.orderBy(*order).limit(count).withColumn(name, _row_number((), order))
+
+
+def _row_number(within: Sequence[str], order: Sequence[Column | str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raillake.plans.quality import cleaning, corrections, history, rules
+from raillake.runtime import materialize
 from raillake.sources.exports import read_exports
 from raillake.sources.files import Files
 from raillake.sources.store import Store
@@ -20,8 +21,9 @@ from raillake.sources.tables import TRIP_COLUMNS, read_table, table_path
 
 def trips_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the cleaned trips in ``trips_clean`` and the figures of the run in ``quality``."""
-    screened = cleaning.screen(cleaning.standardise(read_exports(spark, data_dir)))
-    kept = cleaning.clean_trips(read_exports(spark, data_dir)).select("row_id", *TRIP_COLUMNS)
+    rows = cleaning.standardise(read_exports(spark, data_dir)).select("row_id", *TRIP_COLUMNS)
+    screened = materialize(cleaning.screen(rows))
+    kept = screened.where("reason is null").select(rows.columns)
     with Store(spark, output).commit() as commit:
         stored = commit.replace_all({"trips_clean": kept, "quality": cleaning.quality_figures(screened)})
     return stored["trips_clean"]

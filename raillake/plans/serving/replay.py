@@ -35,6 +35,7 @@ LOOKUP_HANDLER = LOOKUP_PREFIX + "{trip_id}"
 SEARCHED_COLUMNS = (*PATTERN_FILTERS.values(), *EXACT_FILTERS)
 HOURS = range(24)
 _PROFILE = tuple(f"own_{name}" for name in FILTERS)
+_PRUNED_AFTER = ("ville_arrivee", "type_train", FILTERS[-1])
 
 
 def logged_searches(requests: DataFrame) -> DataFrame:
@@ -74,24 +75,30 @@ def _satisfied(
     rows, bound = spread(profiles, *_PROFILE), list(also_equal)
     for name, own in zip(FILTERS, _PROFILE):
         if name in PATTERN_FILTERS:
-            rows = lookup(rows, matches.select("text", "pattern").toDF(own, name), [own], "inner")
+            rows = lookup(rows, matches.toDF(name, own), [own])
         else:
             rows = rows.withColumn(name, F.explode(F.array(own, F.lit(ANY_VALUE))))
         bound.append(name)
-        rows = lookup(rows.drop(own), searches.select(bound).distinct(), bound, "inner")
-    return rows
+        if name in _PRUNED_AFTER:
+            rows = lookup(rows, searches.select(bound).distinct(), bound, "semi")
+    return rows.drop(*_PROFILE)
+
+
+def _staged_searches(requests: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The logged searches, and the distinct values of these columns among the accepted ones."""
+    logged = stage(logged_searches(requests), "logged-searches")
+    return logged, stage(logged.where("accepted").select(*columns).distinct(), "searches")
 
 
 def search_totals(requests: DataFrame, services: DataFrame) -> DataFrame:
     """The number of matches of every logged search; null if its page bounds are rejected."""
-    logged, profiles = together(
+    (logged, searches), profiles = together(
         requests.sparkSession,
         [
-            lambda: stage(logged_searches(requests), "searches"),
+            lambda: _staged_searches(requests, *FILTERS),
             lambda: stage(_profiled(services).groupBy(*_PROFILE).count(), "profiles"),
         ],
     )
-    searches = logged.where("accepted")
     totals = (
         _satisfied(profiles, searches, _pattern_matches(searches, profiles))
         .groupBy(*FILTERS)
@@ -108,47 +115,44 @@ def search_pages(requests: DataFrame, services: DataFrame) -> DataFrame:
     only counted per hour of departure, and only the hours that a page touches are sorted.
     """
     hour = F.substring("heure_depart", 1, 2).try_cast("int")
-    searches, catalogue = together(
+    (logged, pages), catalogue = together(
         requests.sparkSession,
         [
-            lambda: stage(logged_searches(requests).where("accepted"), "searches"),
+            lambda: _staged_searches(requests, *FILTERS, "first", "last"),
             lambda: stage(_profiled(services, *ORDER).withColumn("hour", hour), "catalogue"),
         ],
     )
-    matches = _pattern_matches(searches, catalogue)
-    pages = searches.select(*FILTERS, "first", "last").distinct()
-    hours = stage(_hours_on_pages(catalogue, pages, matches), "hours")
-
-    candidates = stage(_satisfied(catalogue, hours, matches, also_equal=["hour"]), "candidates")
-    in_hour = number_rows(candidates, ORDER, "place", within=[*FILTERS, "hour"])
-    placed = lookup(in_hour, hours, [*FILTERS, "hour"], "inner").withColumn(
-        "position", F.col("before") + F.col("place")
-    )
-    slots = pages.withColumn("position", F.explode(F.sequence("first", "last")))
+    by_hour = (F.expr(f"count_if(hour = {hour}) as in_{hour}") for hour in HOURS)
+    profiles = stage(catalogue.groupBy(*_PROFILE).agg(*by_hour), "profiles")
+    matches = _pattern_matches(pages, profiles)
+
+    # From here on one number stands for an hour of a search. It is stored, so retries agree on it.
+    spans = stage(_hours_on_pages(profiles, pages, matches), "page-spans")
+    hours = spans.select(*FILTERS, "hour").distinct()
+    hours = stage(hours.withColumn("hour_id", F.monotonically_increasing_id()), "hours")
+    candidates = lookup(_satisfied(catalogue, hours, matches, also_equal=["hour"]), hours, [*FILTERS, "hour"])
+    placed = number_rows(candidates.select("hour_id", *ORDER), ORDER, "place", within=["hour_id"])
+
+    places = "explode(sequence(greatest(first - before, 1), least(last - before, matches))) as place"
+    slots = lookup(logged.where("accepted"), lookup(spans, hours, [*FILTERS, "hour"]), pages.columns, "inner")
     # Both sides have grown far beyond what the planner estimates, so neither may be broadcast.
-    filled = slots.join(placed.hint("merge"), [*FILTERS, "position"])
-    return searches.join(filled.hint("merge"), pages.columns).select(
-        "request_id", "position", "trip_id", "heure_depart"
+    return (
+        slots.selectExpr("request_id", "hour_id", "before", places)
+        .join(placed.hint("merge"), ["hour_id", "place"])
+        .selectExpr("request_id", "before + place as position", "trip_id", "heure_depart")
     )
 
 
-def _hours_on_pages(catalogue: DataFrame, pages: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per set of filters, each hour that one of its pages touches and the matches ``before`` it."""
-    profiles = stage(
-        catalogue.groupBy(*_PROFILE).agg(*(F.expr(f"count_if(hour = {hour}) as in_{hour}") for hour in HOURS)),
-        "profiles",
-    )
-    per_hour = F.expr(f"array({', '.join(f'sum(in_{hour})' for hour in HOURS)})")
-    counts = _satisfied(profiles, pages, matches).groupBy(*FILTERS).agg(per_hour.alias("counts"))
-    before = F.aggregate(F.slice("counts", 1, F.col("hour")), F.lit(0).cast("bigint"), lambda a, b: a + b)
+def _hours_on_pages(profiles: DataFrame, pages: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per page, each ``hour`` that it touches, with the search's ``matches`` in it and ``before`` it."""
+    per_hour = F.expr(f"array({', '.join(f'sum(in_{hour})' for hour in HOURS)}) as counts")
+    counts = _satisfied(profiles, pages, matches).groupBy(*FILTERS).agg(per_hour)
     return (
         lookup(pages, counts, FILTERS, "inner")
-        .select("*", F.posexplode("counts").alias("hour", "matches"))
+        .selectExpr("*", "posexplode(counts) as (hour, matches)")
         .where("matches > 0")
-        .withColumn("before", before)
+        .selectExpr("* except (counts)", "aggregate(slice(counts, 1, hour), 0L, (a, b) -> a + b) as before")
         .where("before < last and before + matches >= first")
-        .select(*FILTERS, "hour", "before")
-        .distinct()
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from raillake.operators.joins import lookup
 from raillake.plans.quality.rules import loadable_trips
 from raillake.plans.warehouse import star
 from raillake.plans.warehouse.model import ENDS, LINE, SERVICE_COLUMNS, TABLES
-from raillake.runtime import stage, together
+from raillake.runtime import materialize, stage, together
 from raillake.sources.exports import read_exports
 from raillake.sources.store import Snapshot, Store
 from raillake.sources.tables import read_table
@@ -60,18 +60,29 @@ class PublishedWarehouse:
                 rows = lookup(rows, star.station_as(end, self.table("gare")), [f"id_gare_{end}"])
             if name in wanted:
                 rows = lookup(rows, self.table("pays").toDF(code, name), [code])
-        return rows.select(*(columns or SERVICE_COLUMNS))
+        return rows.selectExpr(*(columns or SERVICE_COLUMNS))
 
 
 class DerivedWarehouse:
-    """What a load of ``trips`` would publish, computed on demand. Services need no ids."""
+    """What a load of ``raw`` would publish, computed on demand. Readable services need no ids.
 
-    def __init__(self, trips: DataFrame, code_lists: Callable[[], DataFrame], run_date: date | None = None):
-        self._trips = trips
-        self._code_lists = code_lists
+    Cleaning is the costly part. With ``many_reads`` it is done once and its result staged.
+    """
+
+    def __init__(
+        self,
+        raw: DataFrame,
+        code_lists: Callable[[], DataFrame],
+        many_reads: bool = False,
+        run_date: date | None = None,
+    ):
+        trips = star.as_stored(loadable_trips(raw.drop("file_name", "exported_at")))
+        self._trips = trips = stage(trips, "trips") if many_reads else trips
+        self._is_staged = many_reads
+        self._code_lists = cache(code_lists)
         self._built: dict[str, DataFrame] = {}
         self._builders = {
-            "pays": lambda: star.countries(trips, code_lists()),
+            "pays": lambda: star.countries(trips, self._code_lists()),
             "operateur": lambda: star.operators(trips),
             "gare": lambda: star.stations(trips),
             "ligne": lambda: star.lines(trips, self.table("operateur")),
@@ -89,11 +100,14 @@ class DerivedWarehouse:
         """Give trips their line's train type and their countries' names, if those are asked for."""
         wanted, rows = columns or SERVICE_COLUMNS, self._trips
         if "type_train" in wanted:
+            if not self._is_staged:
+                needed = {*wanted, *LINE, "row_id", "train_type", "pays_origine", "pays_destination"}
+                rows = materialize(rows.selectExpr([name for name in rows.columns if name in needed]))
             rows = lookup(rows, star.line_types(rows), LINE)
         for end in ENDS:
             if f"nom_pays_{end}" in wanted:
                 rows = star.with_country_name(rows, self._code_lists(), f"pays_{end}", f"nom_pays_{end}")
-        return rows.select(*wanted)
+        return rows.selectExpr(*wanted)
 
     def _facts(self) -> DataFrame:
         parents = [partial(self.table, name) for name in ("ligne", "gare", "source_donnees")]
@@ -104,16 +118,12 @@ class DerivedWarehouse:
 def open_warehouse(
     spark: SparkSession, location: str, many_reads: bool = False, run_date: date | None = None
 ) -> Warehouse:
-    """Open the warehouse published at ``location``, or derive one from the raw exports there.
-
-    With ``many_reads`` raw exports are cleaned once and staged, instead of at each use.
-    """
+    """Open the warehouse published at ``location``, or derive one from the raw exports there."""
     published = Store(spark, location).snapshot()
     if "desserte" in published:
         return PublishedWarehouse(published)
-    trips = star.as_stored(loadable_trips(read_exports(spark, location)).drop("file_name", "exported_at"))
     code_lists = partial(read_table, spark, location, "code_lists")
-    return DerivedWarehouse(stage(trips, "trips") if many_reads else trips, code_lists, run_date)
+    return DerivedWarehouse(read_exports(spark, location), code_lists, many_reads, run_date)
 
 
 def open_stored_warehouse(spark: SparkSession, location: str) -> PublishedWarehouse:

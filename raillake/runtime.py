@@ -56,12 +56,12 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share a file scan among all cores by hashing ``keys``, if it has fewer splits than that.
+    """Share a file scan among all cores by hashing ``keys``, if it would leave three in four idle.
 
-    Worth it ahead of costly parsing. An input large enough to occupy the cluster is not shuffled.
+    Worth it ahead of costly work per row. A larger input is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    return scan if 4 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
 
 
 def send_with_tasks(module_name: str) -> None:

@@ -119,8 +119,9 @@ def _scan(
     file_name: str | None,
 ) -> DataFrame:
     fields = [f"field_{index}" for index in range(len(header))]
+    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     # The first of two columns with one name counts.
-    sources = {file_name: "_metadata.file_name", **dict(reversed(list(zip(header, fields))))}
+    sources = {file_name: own_name, **dict(reversed(list(zip(header, fields))))}
     reader = spark.read.schema(", ".join(f"{field} string" for field in fields))
     text = reader.options(**_DIALECT, multiLine=has_line_breaks).csv(files)
     return text.selectExpr(

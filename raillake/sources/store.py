@@ -20,7 +20,6 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from raillake.operators.dedup import keep_first
 from raillake.operators.joins import lookup, union_all
@@ -39,7 +38,7 @@ class Entry:
 
     folders: dict[str, int]
     """Its folders, oldest first, each with the number of appends it holds."""
-    schema: dict | None = None
+    columns: str | None = None
     file_format: str = "parquet"
     key: list[str] = field(default_factory=list)
 
@@ -77,7 +76,7 @@ class Snapshot:
         return [f"{self.location}/{folder}" for folder in entry.folders]
 
     def _rows(self, entry: Entry, matching: DataFrame | None = None) -> DataFrame:
-        schema, paths = StructType.fromJson(entry.schema), self._paths(entry)
+        schema, paths = entry.columns, self._paths(entry)
         superseding = bool(entry.key) and len(paths) > 1
         if entry.file_format == "csv":
             rows = read_written_csv(self.spark, paths, schema)
@@ -89,8 +88,8 @@ class Snapshot:
         else:
             rows = self.spark.read.schema(schema).parquet(*paths)
         if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "semi")
-        return (keep_first(rows, entry.key, ["_age"]) if superseding else rows).select(schema.names)
+            rows = lookup(rows, matching.distinct(), matching.columns, "semi").selectExpr(rows.columns)
+        return keep_first(rows, entry.key, ["_age"]).drop("_age") if superseding else rows
 
 
 class Commit(Snapshot):
@@ -116,7 +115,7 @@ class Commit(Snapshot):
 
     def export_csv(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a folder of CSV files with headers."""
-        self.entries[table] = Entry({self._fresh(table): 1}, rows.schema.jsonValue(), "csv")
+        self.entries[table] = Entry({self._fresh(table): 1}, _columns_of(rows), "csv")
         write_csv(rows, self.folder(table))
         return self.read(table)
 
@@ -126,6 +125,8 @@ class Commit(Snapshot):
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add rows to a table, each superseding the stored row that has the same ``key``."""
+        if table in self and self.entries[table].columns != _columns_of(rows):
+            raise ValueError(f"{table} holds {self.entries[table].columns}, not {_columns_of(rows)}")
         added = self._write(table, rows)
         earlier = self.entries[table].folders if table in self else {}
         grown = replace(added, folders={**earlier, **added.folders}, key=list(key))
@@ -136,7 +137,7 @@ class Commit(Snapshot):
         return f"{table}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, table: str, rows: DataFrame, appends: int = 1) -> Entry:
-        entry = Entry({self._fresh(table): appends}, rows.schema.jsonValue())
+        entry = Entry({self._fresh(table): appends}, _columns_of(rows))
         rows.write.parquet(*self._paths(entry))
         return entry
 
@@ -196,5 +197,9 @@ class Store:
         return [name for name in self._files.names(self._log) if name.endswith(".json")]
 
 
+def _columns_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
 def _manifest_name(run_id: str) -> str:
     return f"{quote(run_id, safe='')}.json"
