@@ -1 +1,8 @@
-"""Squared-error regression over encoded rows. A fitted model is a structured NumPy array."""
+"""Squared-error regression over encoded rows. A fitted model is a DataFrame of parameters."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The little code that runs inside tasks travels with them, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,16 +1,11 @@
-"""Moving numbers between Arrow, in which Spark hands them over, and NumPy."""
+"""Moving numbers between Spark, Arrow and NumPy."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from raillake.runtime import send_with_tasks
-
-send_with_tasks(__name__)
-
-WEIGHT = np.dtype([("weight", "f8")])
+from pyspark.sql import DataFrame, SparkSession
 
 
 def to_arrow(records: np.ndarray) -> pa.Table:
@@ -31,3 +26,13 @@ def schema_of(dtype: np.dtype) -> str:
 def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays, one matrix row for each."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def weight_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
+    """A vector of weights as a table of one row."""
+    return spark.createDataFrame(pa.table({"weights": [weights]}))
+
+
+def weights_of(model: DataFrame) -> np.ndarray:
+    """The vector in a table made by :func:`weight_table`."""
+    return np.array(model.first().weights)

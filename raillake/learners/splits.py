@@ -7,20 +7,15 @@ and their weighted total of the target. That is all that squared error needs to
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from raillake.runtime import send_with_tasks
-
-send_with_tasks(__name__)
-
 # A cell goes to the node ``jump`` places further on if its slot of ``feature`` is within ``low`` to
 # ``high``, and otherwise to the node after that one. Leaves do not jump.
 NODE = np.dtype(
-    [(name, "i4") for name in ("tree", "depth", "feature", "low", "high", "jump")]
-    + [("value", "f8"), ("gain", "f8")]
+    [(name, "i4") for name in ("depth", "feature", "low", "high", "jump")] + [("value", "f8"), ("gain", "f8")]
 )
 BAR = np.dtype([("node", "i4"), ("slot", "i4"), ("weight", "f8"), ("total", "f8")])
 SPLIT = np.dtype(
@@ -102,10 +97,14 @@ def best_splits(bars: np.ndarray, slots: Slots) -> np.ndarray:
     )
 
 
-def grow(trees: np.ndarray, max_depth: int, split_level: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Grow the numbered trees, asking ``split_level`` for the best splits of their deepest nodes."""
-    nodes = np.zeros(len(trees), NODE)
-    nodes["tree"], nodes["value"] = trees, np.nan
+def grow(split_level: Callable[[np.ndarray], np.ndarray], max_depth: int, learning_rate: float = 1.0) -> np.ndarray:
+    """Grow a tree, asking ``split_level`` for the best splits of its deepest nodes.
+
+    A ``learning_rate`` below 1 draws the value of every node towards that of the root.
+    """
+    if max_depth < 1:
+        raise ValueError("Trees need a depth of at least 1.")
+    nodes = np.zeros(1, NODE)
     for depth in range(1, max_depth + 1):
         splits = split_level(nodes)
         nodes["value"][splits["node"]] = splits["value"]
@@ -117,9 +116,9 @@ def grow(trees: np.ndarray, max_depth: int, split_level: Callable[[np.ndarray],
             nodes[name][parents] = splits[name]
         nodes["jump"][parents] = len(nodes) + 2 * np.arange(len(parents)) - parents
         children = np.zeros(2 * len(parents), NODE)
-        children["tree"], children["depth"] = np.repeat(nodes["tree"][parents], 2), depth
-        children["value"] = np.column_stack([splits["inside"], splits["outside"]]).ravel()
+        children["depth"], children["value"] = depth, np.column_stack([splits["inside"], splits["outside"]]).ravel()
         nodes = np.concatenate([nodes, children])
+    nodes["value"] = learning_rate * nodes["value"] + (1 - learning_rate) * nodes["value"][0]
     return nodes
 
 
@@ -129,18 +128,23 @@ def step_down(nodes: np.ndarray, at: np.ndarray, cells: np.ndarray, rows: np.nda
     return at + nodes["jump"][at] + ((slot < nodes["low"][at]) | (slot > nodes["high"][at]))
 
 
-def leaves(nodes: np.ndarray, root: int, cells: np.ndarray) -> np.ndarray:
-    """The leaf that each cell reaches from ``root``."""
-    at, rows = np.full(len(cells), root), np.arange(len(cells))
+def leaves(nodes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """The leaf that each cell reaches."""
+    at, rows = np.zeros(len(cells), np.int64), np.arange(len(cells))
     while len(rows := rows[nodes["jump"][at[rows]] > 0]):
         at[rows] = step_down(nodes, at[rows], cells, rows)
     return at
 
 
+def summed_leaves(trees: Sequence[np.ndarray], cells: np.ndarray) -> np.ndarray:
+    """For each cell, the sum over the trees of the value of its leaf."""
+    return sum(nodes["value"][leaves(nodes, cells)] for nodes in trees)
+
+
 def grow_tree(
-    tree: int, cells: np.ndarray, weight: np.ndarray, total: np.ndarray, slots: Slots, max_depth: int
+    cells: np.ndarray, weight: np.ndarray, total: np.ndarray, slots: Slots, max_depth: int, learning_rate: float = 1.0
 ) -> np.ndarray:
-    """Grow one tree from cells that are all at hand."""
+    """Grow a tree from cells that are all at hand."""
     at, rows = np.zeros(len(cells), np.int64), np.flatnonzero(weight)
 
     def split_level(nodes: np.ndarray) -> np.ndarray:
@@ -148,18 +152,6 @@ def grow_tree(
         if len(nodes) > 1:
             rows = rows[nodes["jump"][at[rows]] > 0]
             at[rows] = step_down(nodes, at[rows], cells, rows)
-        if not len(rows):
-            return np.zeros(0, SPLIT)
         return best_splits(histogram(at[rows], cells.take(rows, axis=0), weight[rows], total[rows]), slots)
 
-    return grow(np.array([tree]), max_depth, split_level)
-
-
-def vote(nodes: np.ndarray, cells: np.ndarray, average: bool = False) -> np.ndarray:
-    """For each cell, the sum or the average over all trees of the value of its leaf.
-
-    With very few rows a bootstrap sample can come out empty. Its tree has no value and no vote.
-    """
-    roots = np.flatnonzero((nodes["depth"] == 0) & ~np.isnan(nodes["value"]))
-    sums = sum(nodes["value"][leaves(nodes, root, cells)] for root in roots)
-    return sums / len(roots) if average else sums
+    return grow(split_level, max_depth, learning_rate)

@@ -29,25 +29,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     then composed from the last, smallest one back to the first.
     """
     edges = materialize(_simple(edges))
-    merges = [nodes.selectExpr(*NODE, "node as `into`")]
+    merges = [nodes.selectExpr(*NODE, "node as root")]
     for step in count():
         if edges.isEmpty():
             break
         choices = edges.selectExpr("layer", "stack(4, src, src, src, dst, dst, src, dst, dst) as (node, choice)")
-        into = F.min_by("choice", F.xxhash64("choice", F.lit(step)))
-        merge = stage(choices.groupBy(NODE).agg(into.alias("into")), "merge")
+        chosen = choices.groupBy(NODE).agg(F.expr(f"min_by(choice, xxhash64(choice, {step})) as root"))
+        merge = stage(_follow(_follow(chosen, "root", chosen), "root", chosen), "merge")
         edges = materialize(_simple(_follow(_follow(edges, "src", merge), "dst", merge)))
         merges.append(merge)
 
-    roots = stage(reduce(lambda later, earlier: _follow(earlier, "into", later), reversed(merges)), "roots")
-    components = roots.groupBy("layer", "into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(roots, components, ["layer", "into"]).drop("into")
+    roots = stage(reduce(lambda later, earlier: _follow(earlier, "root", later), reversed(merges)), "roots")
+    components = roots.groupBy("layer", "root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(roots, components, ["layer", "root"]).drop("root")
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those they merged into, if they did."""
     followed = lookup(rows, merge.toDF("layer", column, "merged"), ["layer", column])
-    return followed.withColumn(column, F.coalesce("merged", column)).select(rows.columns)
+    replaced = f"coalesce(merged, {column}) as {column}"
+    return followed.selectExpr(*(replaced if name == column else name for name in rows.columns))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

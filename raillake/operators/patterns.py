@@ -37,7 +37,7 @@ def match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = stage(_with_grams(in_pieces, "piece").select("pattern", "gram"), "pattern-grams")
     offered = _with_grams(texts.selectExpr("text", f"explode(array{GRAM_LENGTHS}) as length"), "text")
     shared = lookup(offered, wanted.select("gram").distinct(), ["gram"], "semi")
-    index = stage(shared.select("gram", "text").distinct(), "text-grams")
+    index = stage(shared.select("gram", "text"), "text-grams")
     commonness = F.struct(F.zeroifnull("count"), "gram")
     rarest = (
         lookup(wanted, index.groupBy("gram").count(), ["gram"])
@@ -48,4 +48,5 @@ def match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
         index.join(rarest, "gram")
         .where(matches_wildcards(F.col("text"), F.col("pattern")))
         .select("pattern", "text")
+        .distinct()
     )

@@ -112,7 +112,7 @@ def _whole_metres(metres: Column) -> Column:
 def _measure(visits: DataFrame, places: DataFrame) -> DataFrame:
     """Compare probes with each position in the uncrowded cubes that they visit."""
     kilometres = great_circle_km(F.col("probe.lat"), F.col("probe.lon"), F.col("lat"), F.col("lon"))
-    return visits.join(places, "cube").select(
+    return lookup(visits, places, ["cube"], "inner").select(
         "probe",
         _whole_metres(kilometres * 1000).alias("distance_m"),
         "site",

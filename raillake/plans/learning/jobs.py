@@ -104,7 +104,7 @@ def exploration_report(
         "mean_frequency_by_type": evaluation.mean_frequency_by_type(dataset),
     }
     if (model := _stored_model(spark, models)) and model.has_trees:
-        figures["feature_importance"] = model.importances(spark)
+        figures["feature_importance"] = model.importances()
     with Store(spark, output).commit() as commit:
         return commit.replace_all(figures)["histograms"]
 
@@ -196,7 +196,7 @@ def model_training_run(
 
 def feature_importance(spark: SparkSession, location: str, models: str | None = None, top: int = 20) -> DataFrame:
     """List the encoded features that most influence the saved tree model."""
-    return serving_model(spark, location, models).importances(spark, top)
+    return serving_model(spark, location, models).importances(top)
 
 
 def model_error_by_group(spark: SparkSession, location: str, models: str | None = None) -> DataFrame:

@@ -116,18 +116,13 @@ def screen(rows: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """
     # Wrapped in a struct, the null id joins with itself like any other.
     trip = F.struct("trip_id").alias("_trip")
-    repeated = (
-        rows.groupBy(trip)
-        .agg(F.min("row_id").alias("_first"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    marked = lookup(rows.select("*", trip), repeated, ["_trip"])
-    first_row_id = F.nullif("_first", "row_id")
+    trips = rows.groupBy(trip).agg(F.min("row_id").alias("_first"), F.count("*").alias("copies"))
+    first_row_id, contested = F.nullif("_first", "row_id"), F.col("copies") > 1
     if seen is not None:
-        known = seen.select(trip, F.col("row_id").alias("_earlier"))
-        marked = lookup(marked, known.join(rows.select(trip).distinct(), "_trip", "semi"), ["_trip"])
-        first_row_id = F.coalesce("_earlier", first_row_id)
+        earlier = seen.select(trip, F.col("row_id").alias("_earlier")).join(trips, "_trip", "semi")
+        trips = trips.join(earlier, "_trip", "left")
+        first_row_id, contested = F.coalesce("_earlier", first_row_id), contested | F.isnotnull("_earlier")
+    marked = lookup(rows.select("*", trip), trips.where(contested).drop("copies"), ["_trip"])
     missing = ", ".join(f"if({name} is null, '{name}', null)" for name in REQUIRED)
     reason = F.when(first_row_id.isNotNull(), DUPLICATE).when(~is_complete(), INCOMPLETE)
     return marked.select(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -64,11 +63,6 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan if 4 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
 
 
-def send_with_tasks(module_name: str) -> None:
-    """Have a module's code travel with the tasks that use it, so executors need no installation."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -29,6 +29,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they are there."""
+        self._system.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -158,15 +159,12 @@ class Store:
         self.spark = spark
         self.location = str(location).rstrip("/") if location else scratch_folder(spark, "store")
         self._files = Files(spark, self.location)
-        self._log = f"{self.location}/_commits"
 
     def snapshot(self) -> Snapshot:
         """The tables as of the newest commit. Later commits do not change a snapshot."""
-        manifests = self._manifests()
-        listed = json.loads(self._files.read_text(f"{self._log}/{manifests[-1]}")) if manifests else {}
-        number = int(manifests[-1].partition("-")[0]) if manifests else 0
-        entries = {table: Entry(**fields) for table, fields in listed.items()}
-        return Snapshot(self.spark, self.location, number, entries)
+        number = self._newest()
+        tables = self._manifest(number)["tables"] if number else {}
+        return Snapshot(self.spark, self.location, number, {name: Entry(**entry) for name, entry in tables.items()})
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
@@ -179,7 +177,8 @@ class Store:
 
     def has_run(self, run_id: str) -> bool:
         """Whether a commit with this id has finished."""
-        return any(name.partition("-")[2] == _manifest_name(run_id) for name in self._manifests())
+        claimed = map(int, self._files.names(self._claims(run_id)))
+        return any(self._exists(number) and self._manifest(number)["run_id"] == run_id for number in claimed)
 
     @contextmanager
     def commit(self, run_id: str | None = None) -> Iterator[Commit]:
@@ -187,19 +186,43 @@ class Store:
         base = self.snapshot()
         commit = Commit(self.spark, self.location, base.number + 1, dict(base.entries))
         yield commit
-        if any(int(name.partition("-")[0]) > base.number for name in self._manifests()):
+        if self._exists(commit.number):
             raise RuntimeError(f"Another job wrote to {self.location} during this run.")
-        manifest = {table: asdict(entry) for table, entry in commit.entries.items()}
-        name = f"{commit.number:08d}-{_manifest_name(run_id or uuid.uuid4().hex)}"
-        self._files.create_text(f"{self._log}/{name}", json.dumps(manifest, indent=1))
-
-    def _manifests(self) -> list[str]:
-        return [name for name in self._files.names(self._log) if name.endswith(".json")]
+        if run_id:
+            self._files.make_folder(f"{self._claims(run_id)}/{commit.number}")
+        manifest = {"run_id": run_id, "tables": {name: asdict(entry) for name, entry in commit.entries.items()}}
+        self._files.create_text(self._manifest_path(commit.number), json.dumps(manifest, indent=1))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded versions and of stopped runs, for an operator to archive or remove."""
+        current = self.snapshot()
+        return [
+            f"{self.location}/{table}/{name}"
+            for table, entry in current.entries.items()
+            for name in self._files.names(f"{self.location}/{table}")
+            if f"{table}/{name}" not in entry.folders and name < f"{current.number + 1:08d}"
+        ]
+
+    def _claims(self, run_id: str) -> str:
+        """The folder in which a run notes the number of the commit that it is about to publish."""
+        return f"{self.location}/_runs/{quote(run_id, safe='')}"
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.location}/_commits/{number:08d}.json"
+
+    def _exists(self, number: int) -> bool:
+        return self._files.exists(self._manifest_path(number))
+
+    def _manifest(self, number: int) -> dict:
+        return json.loads(self._files.read_text(self._manifest_path(number)))
+
+    def _newest(self) -> int:
+        """Commits count from 1 without gaps. Streams make too many to list, so this bisects."""
+        beyond = 1
+        while self._exists(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._exists(number))
 
 
 def _columns_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-
-
-def _manifest_name(run_id: str) -> str:
-    return f"{quote(run_id, safe='')}.json"

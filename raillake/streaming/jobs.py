@@ -108,8 +108,12 @@ def frequency_predict_stream(
     store = Store(spark, output)
     model = serving_model(spark, data_dir, models or store.location)
     requests = scoring.prediction_requests(read_stream(spark, data_dir, "api_requests", files_per_batch))
-    answers = scoring.answer(model, requests).select("request_id", "ts", "outcome", "frequence_semaine_predite")
-    fold_stream(answers, store, "answers", lambda commit, batch: commit.append("answers", batch), every)
+
+    def answer(commit: Commit, batch: DataFrame) -> None:
+        answers = scoring.answer(model, batch)
+        commit.append("answers", answers.select("request_id", "ts", "outcome", "frequence_semaine_predite"))
+
+    fold_stream(requests, store, "answers", answer, every)
     return store.read("answers")
 
 

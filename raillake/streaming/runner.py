@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from raillake.sources.files import Files
 from raillake.sources.store import Commit, Store
@@ -13,6 +14,12 @@ from raillake.sources.tables import SCHEMAS, table_path
 Fold = Callable[[Commit, DataFrame], None]
 
 FILES_PER_BATCH = 1000
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -45,13 +52,24 @@ def fold_stream(stream: DataFrame, store: Store, name: str, fold: Fold, every: s
             fold(commit, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(publish)
-        .option("checkpointLocation", f"{store.location}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
+    query = _start_with_state_on_disk(store.spark, writer, f"{store.location}/_streams/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not store.has_run(f"{name}-batch-0"):
+        # Nothing has ever arrived. The tables exist all the same.
+        publish(store.spark.createDataFrame([], stream.schema), -1)
+
+
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Without a watermark state only grows, so it goes to RocksDB unless the session names a store."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        return writer.start(checkpointLocation=checkpoint)
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -96,7 +96,7 @@ def test_the_saved_model_is_the_one_that_training_rows_alone_give(spark, forest)
     train = spark.createDataFrame(scored[scored.split == "train"].drop(columns="prediction").iloc[::-1])
     refitted, saved = Candidate(FOREST, 12).fit(train), load_model(Store(spark, models).snapshot())
     assert (saved.candidate, saved.encoding) == (refitted.candidate, refitted.encoding)
-    assert saved.parameters.tolist() == refitted.parameters.tolist()
+    assert tuples(saved.parameters) == tuples(refitted.parameters)
 
 
 def test_the_report_shows_what_the_saved_forest_relies_on(spark, larger_sample_dir, exported, forest, tmp_path):

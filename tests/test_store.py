@@ -22,6 +22,8 @@ def test_a_stopped_commit_changes_nothing(spark, tmp_path):
         commit.replace("numbers", spark.range(1))
     assert store.has_run("2026-06-02T03:00")
     assert (before.read("numbers").count(), store.read("numbers").count()) == (2, 1)
+    unused = store.unused_folders()
+    assert len(unused) == 2 and before.folder("numbers") in unused and commit.folder("numbers") not in unused
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

@@ -41,6 +41,11 @@ def test_a_table_that_is_one_file_can_be_streamed(spark, sample_dir):
     assert_matches_sql(jobs.target_status_stream(spark, sample_dir), "target_status", sample_dir)
 
 
+def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "api_requests.parquet").mkdir()
+    assert jobs.request_rate_stream(spark, str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_stopped_batch_is_neither_lost_nor_counted_twice(spark, sample_dir, tmp_path, monkeypatch, after_publishing):
     first, second = overlapping_arrivals(sample_dir, "api_requests")
