@@ -7,19 +7,26 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-_MORE_THAN_ANY_TABLE_HAS = 1 << 24
+_MORE_PARTITIONS_THAN_ANY_TABLE = 1 << 24
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Make the next join or aggregation shuffle these rows itself. No data moves here.
+
+    Adaptive execution splits a hot join key only if the join shuffles both of its sides and nothing
+    after it relies on each key being in one place.
+    """
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a table that has few rows per key, where one key may be hot.
 
     The table is never forced into a broadcast. Spark broadcasts it while its size is under the
-    threshold; beyond that, adaptive execution splits the partition of a hot key over many tasks.
-    It can split only a join that shuffles both sides itself, which is not so for a table that was
-    just aggregated on the keys. Coalescing to more partitions than there are moves no data but
-    makes Spark forget that partitioning.
+    threshold. Beyond that, adaptive execution splits the partition of a hot key over many tasks,
+    even if the table has just been aggregated on the keys.
     """
-    return rows.join(table.coalesce(_MORE_THAN_ANY_TABLE_HAS), list(keys), how)
+    return rows.join(forget_partitioning(table), list(keys), how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

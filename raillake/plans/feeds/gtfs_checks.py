@@ -41,6 +41,19 @@ def _trips_against_calls(feed: GtfsFeed) -> DataFrame:
     )
 
 
+def code_list_gaps(rail_trips: DataFrame) -> DataFrame:
+    """The brands without a train type and the train types without an emission factor, with their trips."""
+    unbranded = F.isnull("train_type")
+    return (
+        rail_trips.where("emission_gco2e_pkm is null")
+        .groupBy(
+            F.when(unbranded, "brand").otherwise("emission").alias("list_name"),
+            F.coalesce("train_type", "brand_code").alias("code"),
+        )
+        .agg(F.count("*").alias("nb_trips"), F.min_by("trip_id", "line_no").alias("first_trip_id"))
+    )
+
+
 def feed_violations(feed: GtfsFeed) -> DataFrame:
     """Offending rows per check: broken links between tables, repeated keys, unreadable values."""
     invalid_date = compact_date(F.col("service_date")).isNull()

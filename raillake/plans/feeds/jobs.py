@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raillake.operators.profile import column_census
 from raillake.plans.feeds import combined, gtfs, night
-from raillake.plans.feeds.gtfs_checks import feed_violations
+from raillake.plans.feeds.gtfs_checks import code_list_gaps, feed_violations
 from raillake.plans.quality.cleaning import quality_figures, screen
 from raillake.runtime import stage
+from raillake.sources.code_lists import read_code_lists
 from raillake.sources.exports import read_exports
 from raillake.sources.gtfs import GTFS_TABLES, read_gtfs, read_gtfs_bundle
 from raillake.sources.night import read_night_documents
 from raillake.sources.store import Store
-from raillake.sources.tables import TRIP_COLUMNS, read_table
+from raillake.sources.tables import TRIP_COLUMNS
 
 
 def extract_feeds(
@@ -30,7 +31,7 @@ def extract_feeds(
     """The flat trips of both feeds, in their order of precedence."""
     feed = read_gtfs(spark, gtfs_location or data_dir)
     return {
-        "gtfs": gtfs.flat_trips(feed, read_table(spark, data_dir, "code_lists")),
+        "gtfs": gtfs.flat_trips(feed, read_code_lists(spark, data_dir)),
         "night": night.flat_trips(read_night_documents(spark, night_location or data_dir)),
     }
 
@@ -51,7 +52,12 @@ def gtfs_feed_validation(spark: SparkSession, gtfs_location: str) -> DataFrame:
 def gtfs_rail_trips(spark: SparkSession, data_dir: str, gtfs_location: str | None = None) -> DataFrame:
     """List the feed's rail trips with the brand, train type and emission factor in their ids."""
     feed = read_gtfs(spark, gtfs_location or data_dir)
-    return gtfs.rail_trips(feed, read_table(spark, data_dir, "code_lists"))
+    return gtfs.rail_trips(feed, read_code_lists(spark, data_dir))
+
+
+def gtfs_code_list_gaps(spark: SparkSession, data_dir: str, gtfs_location: str | None = None) -> DataFrame:
+    """List what the hand-kept lists lack: trips of an unlisted brand never reach the warehouse."""
+    return code_list_gaps(gtfs_rail_trips(spark, data_dir, gtfs_location))
 
 
 def gtfs_trip_endpoints(spark: SparkSession, gtfs_location: str) -> DataFrame:
@@ -79,7 +85,7 @@ def gtfs_extract(
 ) -> DataFrame:
     """Extract flat rail trips; store them as ``gtfs_trips_flat`` and as CSV in ``gtfs_trips_csv``."""
     feed = read_gtfs(spark, gtfs_location or data_dir)
-    code_lists = read_table(spark, data_dir, "code_lists")
+    code_lists = read_code_lists(spark, data_dir)
     with Store(spark, output).commit() as commit:
         trips = commit.replace("gtfs_trips_flat", gtfs.flat_trips(feed, code_lists, agency_name, source_dataset))
         commit.export_csv("gtfs_trips_csv", trips.select(*TRIP_COLUMNS))
@@ -91,7 +97,7 @@ def gtfs_cross_border_routes(
 ) -> DataFrame:
     """List the routes that end abroad, with their foreign terminus."""
     feed = read_gtfs(spark, gtfs_location or data_dir)
-    return gtfs.cross_border_routes(gtfs.flat_trips(feed, read_table(spark, data_dir, "code_lists")))
+    return gtfs.cross_border_routes(gtfs.flat_trips(feed, read_code_lists(spark, data_dir)))
 
 
 def night_records(spark: SparkSession, night_location: str, output: str | None = None) -> DataFrame:

@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 
 from raillake.operators.profile import estimated_profile, exact_profile, histograms
 from raillake.plans.learning import evaluation, scoring, tuning
-from raillake.plans.learning.dataset import (
-    TARGET,
-    TRAIN,
-    in_split,
-    modelling_table,
-    with_domestic_flag,
-    with_split,
-)
+from raillake.plans.learning.dataset import TARGET, TRAIN, in_split, modelling_table, with_domestic_flag, with_split
 from raillake.plans.learning.encoding import NoRowsToLearnFrom, learn_encoding
 from raillake.plans.learning.models import (
     BOOSTED_TREES,
@@ -140,14 +133,22 @@ def predict_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.validate(requests).drop("ts")
 
 
+def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_domestic_flag(predict_request_validation(spark, data_dir).where(F.col("outcome") == scoring.OK))
+
+
 def feature_encoding(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Encode each valid logged request with scales and categories learned from the whole dataset."""
-    valid = predict_request_validation(spark, data_dir).where(F.col("outcome") == scoring.OK)
     try:
         encoding = learn_encoding(_dataset(spark, location or data_dir))
     except NoRowsToLearnFrom:
         return spark.createDataFrame([], "request_id bigint, feature string, encoded double")
-    return encoding.explain(with_domestic_flag(valid), "request_id")
+    return encoding.explain(_valid_requests(spark, data_dir), "request_id")
+
+
+def unseen_request_categories(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """List the operators, train types and countries that users ask about and no model has seen."""
+    return evaluation.unseen_categories(_valid_requests(spark, data_dir), _dataset(spark, location or data_dir))
 
 
 def ridge_frequency_model(
@@ -210,6 +211,13 @@ def underserved_lines(spark: SparkSession, location: str, models: str | None = N
     return evaluation.underserved_lines(_with_served_predictions(dataset, models))
 
 
+def frequency_predict(spark: SparkSession, models: str, body: str) -> DataFrame:
+    """Predict the weekly frequency of one hypothetical service, given as the JSON body of a request."""
+    model = load_model(Store(spark, models).snapshot())
+    answered = scoring.answer(model, spark.createDataFrame([(body,)], "body string"))
+    return answered.select("outcome", "bad_field", "frequence_semaine_predite")
+
+
 def frequency_predict_batch(
     spark: SparkSession, data_dir: str, models: str | None = None, output: str | None = None
 ) -> DataFrame:

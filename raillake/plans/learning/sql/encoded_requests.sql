@@ -1,17 +1,5 @@
 -- The standardised numbers and known categories of each valid prediction request.
-WITH sent AS (
-    SELECT request_id, column_name, text
-    FROM (
-        SELECT
-            request_id,
-            COLUMNS(* EXCLUDE (request_id, outcome, bad_field))::VARCHAR,
-            (pays_origine = pays_destination)::VARCHAR AS trajet_domestique
-        FROM validated_requests
-        WHERE outcome = 'ok'
-    )
-    UNPIVOT (text FOR column_name IN (COLUMNS(* EXCLUDE (request_id))))
-),
-scales AS (
+WITH scales AS (
     SELECT
         column_name,
         avg(TRY_CAST(text AS DOUBLE)) AS mean,
@@ -24,8 +12,8 @@ SELECT
     request_id,
     column_name AS feature,
     (TRY_CAST(text AS DOUBLE) - mean) / if(deviation = 0, 1, deviation) AS encoded
-FROM sent JOIN scales USING (column_name)
+FROM request_cells JOIN scales USING (column_name)
 UNION ALL
 SELECT request_id, column_name || '=' || text, 1
-FROM sent SEMI JOIN dataset_cells USING (column_name, text)
+FROM request_cells SEMI JOIN dataset_cells USING (column_name, text)
 WHERE column_name NOT IN ('distance_km', 'duree_h')

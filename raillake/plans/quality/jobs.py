@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from raillake.plans.quality import cleaning, corrections, history, rules
 from raillake.runtime import materialize
 from raillake.sources.exports import read_exports
-from raillake.sources.files import Files
 from raillake.sources.store import Store
-from raillake.sources.tables import TRIP_COLUMNS, read_table, table_path
+from raillake.sources.tables import TRIP_COLUMNS, has_table, read_table
 
 
 def trips_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -46,7 +45,7 @@ def quality_log_append(
     store = Store(spark, output)
     if not store.has_run(run_at.isoformat()):
         with store.commit(run_at.isoformat()) as commit:
-            inherits = Files(spark, data_dir).exists(table_path(data_dir, "quality_log"))
+            inherits = has_table(spark, data_dir, "quality_log")
             if inherits and history.LOG_TABLE not in commit:
                 commit.append(history.LOG_TABLE, read_table(spark, data_dir, "quality_log"))
             history.log_run(commit, quality_report(spark, data_dir), run_at)

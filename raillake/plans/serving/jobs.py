@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 
 from raillake.plans.quality.jobs import latest_quality_runs
 from raillake.plans.serving import indicators, replay
-from raillake.plans.serving.search import (
-    DEFAULT_LIMIT,
-    ORDER,
-    Search,
-    paginate,
-    search_page,
-    service_by_id,
-)
+from raillake.plans.serving.search import DEFAULT_LIMIT, ORDER, Search, paginate, search_page, service_by_id
 from raillake.plans.warehouse.model import STATION_PAIR
 from raillake.plans.warehouse.reading import open_warehouse, with_plain_numbers
 from raillake.runtime import materialize, together
@@ -65,6 +58,12 @@ def search_totals_batch(spark: SparkSession, data_dir: str, warehouse: str | Non
     return replay.search_totals(read_table(spark, data_dir, "api_requests"), services)
 
 
+def unanswered_searches(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rank the searches that find nothing, which point to gaps in the data or in the network."""
+    services = open_warehouse(spark, warehouse or data_dir).services(*replay.SEARCHED_COLUMNS)
+    return replay.unanswered_searches(read_table(spark, data_dir, "api_requests"), services)
+
+
 def search_pages_batch(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Answer every logged search with the page that it asked for."""
     services = open_warehouse(spark, warehouse or data_dir).services(*ORDER, *replay.SEARCHED_COLUMNS)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raillake.operators.joins import lookup
+from raillake.operators.joins import forget_partitioning, lookup
 from raillake.operators.patterns import match_patterns
 from raillake.operators.ranking import number_rows
 from raillake.plans.serving.search import (
@@ -81,7 +81,8 @@ def _satisfied(
         bound.append(name)
         if name in _PRUNED_AFTER:
             rows = lookup(rows, searches.select(bound).distinct(), bound, "semi")
-    return rows.drop(*_PROFILE)
+    # The search without filters is a key that every profile has.
+    return forget_partitioning(rows.drop(*_PROFILE))
 
 
 def _staged_searches(requests: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
@@ -90,8 +91,7 @@ def _staged_searches(requests: DataFrame, *columns: str) -> tuple[DataFrame, Dat
     return logged, stage(logged.where("accepted").select(*columns).distinct(), "searches")
 
 
-def search_totals(requests: DataFrame, services: DataFrame) -> DataFrame:
-    """The number of matches of every logged search; null if its page bounds are rejected."""
+def _with_totals(requests: DataFrame, services: DataFrame) -> DataFrame:
     (logged, searches), profiles = together(
         requests.sparkSession,
         [
@@ -104,8 +104,19 @@ def search_totals(requests: DataFrame, services: DataFrame) -> DataFrame:
         .groupBy(*FILTERS)
         .agg(F.sum("count").alias("total"))
     )
-    total = F.when(F.col("accepted"), F.zeroifnull("total"))
-    return lookup(logged, totals, FILTERS).select("request_id", "accepted", total.alias("total"))
+    return lookup(logged, totals, FILTERS).withColumn("total", F.when(F.col("accepted"), F.zeroifnull("total")))
+
+
+def search_totals(requests: DataFrame, services: DataFrame) -> DataFrame:
+    """The number of matches of every logged search; null if its page bounds are rejected."""
+    return _with_totals(requests, services).select("request_id", "accepted", "total")
+
+
+def unanswered_searches(requests: DataFrame, services: DataFrame) -> DataFrame:
+    """Each set of canonical filters that finds nothing, ranked by how often it was asked for."""
+    fruitless = forget_partitioning(_with_totals(requests, services).where("total = 0"))
+    counts = fruitless.groupBy(*FILTERS).agg(F.count("*").alias("nb_requests"))
+    return number_rows(counts, [F.desc("nb_requests"), *FILTERS])
 
 
 def search_pages(requests: DataFrame, services: DataFrame) -> DataFrame:

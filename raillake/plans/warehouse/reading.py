@@ -15,9 +15,9 @@ from raillake.plans.quality.rules import loadable_trips
 from raillake.plans.warehouse import star
 from raillake.plans.warehouse.model import ENDS, LINE, SERVICE_COLUMNS, TABLES
 from raillake.runtime import materialize, stage, together
+from raillake.sources.code_lists import read_code_lists
 from raillake.sources.exports import read_exports
 from raillake.sources.store import Snapshot, Store
-from raillake.sources.tables import read_table
 
 
 class Warehouse(Protocol):
@@ -122,7 +122,7 @@ def open_warehouse(
     published = Store(spark, location).snapshot()
     if "desserte" in published:
         return PublishedWarehouse(published)
-    code_lists = partial(read_table, spark, location, "code_lists")
+    code_lists = partial(read_code_lists, spark, location)
     return DerivedWarehouse(read_exports(spark, location), code_lists, many_reads, run_date)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from raillake.operators.joins import lookup
 from raillake.operators.ranking import number_rows
 from raillake.plans.warehouse.model import ENDS, LINE, STATION, TABLES
-from raillake.sources.tables import code_list
+from raillake.sources.code_lists import code_list
 
 _RENAMED = {
     "agency_name": "nom_operateur",

@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 
 from raillake.runtime import spread
 from raillake.sources.delimited import read_csv_by_name
-from raillake.sources.files import Files
-from raillake.sources.tables import SCHEMAS, read_table, table_path
+from raillake.sources.tables import SCHEMAS, has_table, read_table
 
 
 def read_csv_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -28,6 +27,6 @@ def read_csv_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
     """Read the ``trip_exports`` table under ``location``, or else the CSV files there."""
-    if Files(spark, location).exists(table_path(location, "trip_exports")):
+    if has_table(spark, location, "trip_exports"):
         return spread(read_table(spark, location, "trip_exports"), "row_id")
     return read_csv_exports(spark, [location])

@@ -13,7 +13,7 @@ from raillake.sources.archives import unzip
 from raillake.sources.delimited import LayoutError, read_csv_by_name
 from raillake.sources.files import Files
 from raillake.sources.store import Store
-from raillake.sources.tables import SCHEMAS, read_table, table_path
+from raillake.sources.tables import SCHEMAS, has_table, read_table
 
 # The columns without which trips cannot be extracted.
 REQUIRED_COLUMNS = {
@@ -45,8 +45,7 @@ def read_gtfs(spark: SparkSession, location: str) -> GtfsFeed:
     """Read the feed at ``location``: raw Parquet tables, an ingested feed, or a bundle."""
     if location.lower().endswith(".zip"):
         return read_gtfs_bundle(spark, location)
-    files = Files(spark, location)
-    if files.exists(table_path(location, "gtfs_trips")):
+    if has_table(spark, location, "gtfs_trips"):
         return GtfsFeed(*(read_table(spark, location, table) for table in GTFS_TABLES))
     if "gtfs_trips" in (ingested := Store(spark, location).snapshot()):
         return GtfsFeed(*map(ingested.read, GTFS_TABLES))

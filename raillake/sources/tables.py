@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raillake.sources.files import Files
+
 # The flat form in which every source delivers trips.
 TRIP_COLUMNS = (
     "trip_id",
@@ -64,7 +66,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def code_list(code_lists: DataFrame, list_name: str, code: str, entry: str) -> DataFrame:
-    """One hand-kept list as a two-column table, under the column names given."""
-    listed = code_lists.where(code_lists.list_name == list_name)
-    return listed.select("code", "mapped").toDF(code, entry)
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a raw table is there."""
+    return Files(spark, data_dir).exists(table_path(data_dir, table))

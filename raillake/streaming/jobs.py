@@ -17,8 +17,8 @@ from raillake.plans.quality.cleaning import standardise
 from raillake.plans.warehouse.loading import extend_warehouse
 from raillake.plans.warehouse.reading import PublishedWarehouse, with_plain_numbers
 from raillake.runtime import spread
+from raillake.sources.code_lists import read_code_lists
 from raillake.sources.store import Commit, Store
-from raillake.sources.tables import read_table
 from raillake.streaming.runner import FILES_PER_BATCH, fold_stream, read_stream
 from raillake.streaming.series import COUNTER_TOTALS, TARGET_STATUS, maintain_summary
 from raillake.streaming.windows import maintain_metric
@@ -142,4 +142,4 @@ def warehouse_stream_load(
 ) -> DataFrame:
     """Keep the warehouse at ``warehouse`` current as files arrive in ``trip_exports``."""
     exports = read_stream(spark, data_dir, "trip_exports", files_per_batch)
-    return maintain_warehouse(exports, read_table(spark, data_dir, "code_lists"), Store(spark, warehouse), every)
+    return maintain_warehouse(exports, read_code_lists(spark, data_dir), Store(spark, warehouse), every)

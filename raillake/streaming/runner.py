@@ -7,9 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from raillake.sources.files import Files
 from raillake.sources.store import Commit, Store
-from raillake.sources.tables import SCHEMAS, table_path
+from raillake.sources.tables import SCHEMAS, has_table, table_path
 
 Fold = Callable[[Commit, DataFrame], None]
 
@@ -24,12 +23,10 @@ _STATE_SETTINGS = {
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the files of a raw table, oldest first, with its declared schema."""
-    path = table_path(data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    if not has_table(spark, data_dir, table):
+        raise FileNotFoundError(table_path(data_dir, table))
     # By default Spark ignores files that are a week older than the newest.
-    reader.option("maxFileAge", "36500d")
-    if not Files(spark, path).exists(path):
-        raise FileNotFoundError(path)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
 

@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, assert_same_rows, records, stated,
 STATEMENTS = {
     "gtfs_feed_violations": jobs.gtfs_feed_validation,
     "gtfs_rail_trips": jobs.gtfs_rail_trips,
+    "gtfs_code_list_gaps": jobs.gtfs_code_list_gaps,
     "gtfs_trip_endpoints": jobs.gtfs_trip_endpoints,
     "gtfs_service_frequency": jobs.gtfs_service_frequency,
     "gtfs_dropped_trips": jobs.gtfs_dropped_trips,

@@ -21,6 +21,7 @@ STATEMENTS = {
     "baseline_error_metrics": jobs.baseline_error_metrics,
     "validated_requests": jobs.predict_request_validation,
     "encoded_requests": jobs.feature_encoding,
+    "unseen_request_categories": jobs.unseen_request_categories,
 }
 
 
@@ -160,6 +161,7 @@ def test_requests_get_the_same_answers_in_a_batch_and_in_a_stream(spark, forest,
     ]
     streamed = frequency_predict_stream(spark, data_dir, models, files_per_batch=1)
     assert tuples(streamed, "request_id", "frequence_semaine_predite") == list(enumerate(served))
+    assert tuples(jobs.frequency_predict(spark, models, bodies[0])) == [("ok", None, served[0])]
 
 
 def test_the_first_listed_setting_wins_a_tie(spark):

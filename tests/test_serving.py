@@ -23,6 +23,7 @@ STATEMENTS = {
 REPLAYS = {
     "search_totals": jobs.search_totals_batch,
     "search_pages": jobs.search_pages_batch,
+    "unanswered_searches": jobs.unanswered_searches,
     "service_lookups": jobs.service_lookup_batch,
 }
 EXPORTS = [

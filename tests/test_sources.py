@@ -5,6 +5,7 @@ import zipfile
 import pytest
 
 from raillake.plans.feeds.jobs import gtfs_trip_endpoints, ingest_gtfs_bundle
+from raillake.sources.code_lists import read_code_lists
 from raillake.sources.delimited import LayoutError, read_written_csv, write_csv
 from raillake.sources.exports import read_csv_exports
 from raillake.sources.gtfs import read_gtfs
@@ -94,3 +95,10 @@ def test_json_files_of_later_fetches_get_higher_ids(spark, tmp_path):
         (1, "stops.json", "{}"),
         (2, "stops.json", '{\n"b": {}}'),
     ]
+
+
+def test_code_lists_can_be_kept_in_a_csv_file_but_not_with_repeats(spark, tmp_path):
+    lists = "list_name,code,mapped\ncountry,NA,Navarre\nbrand,NA,Navette\n"
+    assert read_code_lists(spark, write_files(tmp_path, {"code_lists.csv": lists})).where("code = 'NA'").count() == 2
+    with pytest.raises(ValueError, match="more than once in list brand"):
+        read_code_lists(spark, write_files(tmp_path, {"code_lists.csv": lists + "brand,NA,Night\n"}))
