@@ -29,7 +29,7 @@ def number_rows(
     """
     rows = materialize(rows)
     if rows.limit(split_above + 1).count() <= split_above:
-        return rows.coalesce(1).withColumn(name, _row_number(within, order))
+        return _number_few(rows, order, name, within)
     keys = [*within, *order]
     ranges = materialize(
         rows.repartitionByRange(*keys)
@@ -52,8 +52,10 @@ def top_rows(
     rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "position"
 ) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1. Each task passes on that many."""
-    return rows.orderBy(*order).limit(count).withColumn(name, _row_number((), order))
+    return _number_few(rows.orderBy(*order).limit(count), order, name)
 
 
-def _row_number(within: Sequence[str], order: Sequence[Column | str]) -> Column:
-    return F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint")
+def _number_few(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
+    if within:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint"))
+    return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)

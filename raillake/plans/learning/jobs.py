@@ -2,7 +2,8 @@
 
 ``location`` holds an exported modelling table, a published warehouse or raw exports. Models are saved
 to the store at ``models`` and reports to the store at ``output``, by default new scratch folders. A
-model replaces the earlier one only when its job has finished.
+model replaces the earlier one only when its job has finished. Jobs that use a model load it from
+``models``; without that they first fit the serving forest, which is the same for the same rows.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from raillake.sources.tables import read_table
 DATASET = "frequency_dataset"
 HISTOGRAM_BINS = {TARGET: 8, "distance_km": 40, "duree_h": 40}
 SERVING_DEPTH = 12
+SERVING_FOREST = Candidate(FOREST, SERVING_DEPTH)
 
 
 def _dataset(spark: SparkSession, location: str) -> DataFrame:
@@ -59,22 +61,20 @@ def _scored(candidate: Candidate, spark: SparkSession, location: str, models: st
     return _saved(candidate, dataset, models).predict(dataset).select("trip_id", "split", TARGET, "prediction")
 
 
-def _stored_model(spark: SparkSession, models: str | None) -> FrequencyModel | None:
-    saved = Store(spark, models).snapshot()
-    return load_model(saved) if MODEL in saved else None
+def train_serving_model(spark: SparkSession, location: str, models: str | None = None) -> FrequencyModel:
+    """Fit the forest that serves predictions, save it and return it as loaded from storage."""
+    return _saved(SERVING_FOREST, _for_training(_dataset(spark, location)), models)
 
 
-def serving_model(spark: SparkSession, location: str, models: str | None = None) -> FrequencyModel:
-    """Load the model saved at ``models``. If there is none yet, fit a forest and save it first."""
-    return _stored_model(spark, models) or _saved(
-        Candidate(FOREST, SERVING_DEPTH), _for_training(_dataset(spark, location)), models
-    )
+def _model(spark: SparkSession, location: str, models: str | None) -> FrequencyModel:
+    return load_model(Store(spark, models).snapshot()) if models else train_serving_model(spark, location)
 
 
-def _with_served_predictions(dataset: DataFrame, models: str | None) -> DataFrame:
+def _with_predictions(dataset: DataFrame, models: str | None) -> DataFrame:
+    if models:
+        return load_model(Store(dataset.sparkSession, models).snapshot()).predict(with_split(dataset))
     dataset = _for_training(dataset)
-    stored = _stored_model(dataset.sparkSession, models)
-    return (stored or Candidate(FOREST, SERVING_DEPTH).fit(dataset.where(in_split(TRAIN)))).predict(dataset)
+    return SERVING_FOREST.fit(dataset.where(in_split(TRAIN))).predict(dataset)
 
 
 def frequency_dataset(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -96,7 +96,8 @@ def exploration_report(
         "histograms": histograms(dataset, HISTOGRAM_BINS).withColumnRenamed("rows", "nb_dessertes"),
         "mean_frequency_by_type": evaluation.mean_frequency_by_type(dataset),
     }
-    if (model := _stored_model(spark, models)) and model.has_trees:
+    saved = Store(spark, models).snapshot()
+    if MODEL in saved and (model := load_model(saved)).has_trees:
         figures["feature_importance"] = model.importances()
     with Store(spark, output).commit() as commit:
         return commit.replace_all(figures)["histograms"]
@@ -197,18 +198,18 @@ def model_training_run(
 
 def feature_importance(spark: SparkSession, location: str, models: str | None = None, top: int = 20) -> DataFrame:
     """List the encoded features that most influence the saved tree model."""
-    return serving_model(spark, location, models).importances(top)
+    return _model(spark, location, models).importances(top)
 
 
 def model_error_by_group(spark: SparkSession, location: str, models: str | None = None) -> DataFrame:
     """Show whether the model serves small countries and operators worse than large ones."""
-    return evaluation.errors_by_group(_with_served_predictions(_dataset(spark, location), models))
+    return evaluation.errors_by_group(_with_predictions(_dataset(spark, location), models))
 
 
 def underserved_lines(spark: SparkSession, location: str, models: str | None = None) -> DataFrame:
     """Rank a warehouse's lines by how much less often they run than the model expects."""
     dataset = modelling_table(open_warehouse(spark, location), "nom_ligne")
-    return evaluation.underserved_lines(_with_served_predictions(dataset, models))
+    return evaluation.underserved_lines(_with_predictions(dataset, models))
 
 
 def frequency_predict(spark: SparkSession, models: str, body: str) -> DataFrame:
@@ -222,7 +223,7 @@ def frequency_predict_batch(
     spark: SparkSession, data_dir: str, models: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Answer the logged prediction requests into ``predictions`` and ``rejected_requests``."""
-    model = serving_model(spark, data_dir, models)
+    model = _model(spark, data_dir, models)
     answers = scoring.answer(model, scoring.prediction_requests(read_table(spark, data_dir, "api_requests")))
     with Store(spark, output).commit() as commit:
         stored = commit.replace("predictions", answers.withColumn("accepted", F.col("outcome") == scoring.OK))
@@ -247,7 +248,7 @@ def retrain_after_refresh(
     warehouse = Store(spark, warehouse).location
     warehouse_refresh(spark, data_dir, warehouse, gtfs_location, night_location, run_at, run_id)
     dataset = _for_training(modelling_table(open_warehouse(spark, warehouse), "nom_source"))
-    model = Candidate(FOREST, SERVING_DEPTH).fit(dataset.where(in_split(TRAIN)))
+    model = SERVING_FOREST.fit(dataset.where(in_split(TRAIN)))
     scored = materialize(model.predict(dataset).select("nom_source", "split", TARGET, "prediction"))
     with Store(spark, models).commit() as commit:
         commit.export_csv(DATASET, dataset.drop("nom_source", "split"))

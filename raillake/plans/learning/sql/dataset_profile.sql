@@ -1,12 +1,20 @@
 -- A description of each column of the modelling table.
-WITH numbers AS (
+WITH cells AS (
+    SELECT column_name, text
+    FROM unnest([
+        'trip_id', 'service_type', 'distance_km', 'duree_h', 'traction', 'type_train', 'nom_operateur',
+        'pays_origine', 'pays_destination', 'trajet_domestique', 'frequence_semaine'
+    ]) AS names(column_name)
+    LEFT JOIN dataset_cells USING (column_name)
+),
+numbers AS (
     SELECT column_name, TRY_CAST(text AS DOUBLE) AS number
-    FROM dataset_cells
+    FROM cells
     WHERE column_name IN ('frequence_semaine', 'distance_km', 'duree_h')
 ),
 texts AS (
     SELECT column_name, text, count(text) AS occurrences
-    FROM dataset_cells
+    FROM cells
     WHERE column_name NOT IN ('frequence_semaine', 'distance_km', 'duree_h')
     GROUP BY ALL
 )

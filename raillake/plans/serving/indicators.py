@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raillake.functions.numbers import floor_div
@@ -100,7 +100,7 @@ def portal_page(tallied: DataFrame, top: int = 8) -> DataFrame:
         )
 
     def bars(section: str, leaders: DataFrame, label: str) -> DataFrame:
-        longest = F.max("nb_dessertes").over(Window.partitionBy(F.lit(0)))
+        longest = leaders.agg(F.max("nb_dessertes")).scalar()
         return leaders.select(
             F.lit(section).alias("section"),
             "position",

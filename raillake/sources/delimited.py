@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_OWN_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _GLOB_ESCAPES = str.maketrans({sign: f"\\{sign}" for sign in "\\*?[]{}"})
 
 
@@ -36,6 +38,14 @@ class Layout:
     header: tuple[str, ...]
     has_line_breaks: bool
 
+    @property
+    def fields(self) -> list[str]:
+        """The header, with placeholders for names that are repeated or cannot be a declared column's."""
+        return [
+            name if re.fullmatch("[a-z][a-z0-9_]*", name) and name not in self.header[:index] else f"_unused_{index}"
+            for index, name in enumerate(self.header)
+        ]
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files. Null is an empty field and empty text is ``""``."""
@@ -99,11 +109,11 @@ def read_csv_by_name(
         raise LayoutError(f"No CSV file with a header in {', '.join(paths)}")
     scans, needs_numbering = [], False
     for layout, files in layouts.items():
-        header = [(aliases or {}).get(name, name) for name in layout.header]
-        if absent := [name for name in required if name not in header]:
+        sources = {(aliases or {}).get(name, name): f"`{name}`" for name in layout.fields}
+        if absent := [name for name in required if name not in sources]:
             raise LayoutError(f"{files[0]} lacks the required column(s) {', '.join(absent)}")
-        needs_numbering |= position is not None and position not in header
-        scans.append(_scan(spark, files, header, layout.has_line_breaks, schema, file_name))
+        needs_numbering |= position is not None and position not in sources
+        scans.append(_scan(spark, files, layout, schema, {file_name: _OWN_NAME, **sources}))
     rows = union_all(scans)
     if needs_numbering:
         rows = number_rows(rows.drop(position), ["_file", "_block", "_line"], position)
@@ -111,23 +121,14 @@ def read_csv_by_name(
 
 
 def _scan(
-    spark: SparkSession,
-    files: list[str],
-    header: list[str],
-    has_line_breaks: bool,
-    schema: StructType,
-    file_name: str | None,
+    spark: SparkSession, files: list[str], layout: Layout, schema: StructType, sources: Mapping[str, str]
 ) -> DataFrame:
-    fields = [f"field_{index}" for index in range(len(header))]
-    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    # The first of two columns with one name counts.
-    sources = {file_name: own_name, **dict(reversed(list(zip(header, fields))))}
-    reader = spark.read.schema(", ".join(f"{field} string" for field in fields))
-    text = reader.options(**_DIALECT, multiLine=has_line_breaks).csv(files)
+    """Read files of one layout, taking each column of ``schema`` from the SQL that ``sources`` gives."""
+    reader = spark.read.schema(", ".join(f"`{name}` string" for name in layout.fields))
+    text = reader.options(**_DIALECT, multiLine=layout.has_line_breaks).csv(files)
     return text.selectExpr(
         *(
-            f"try_cast({sources.get(column.name, 'null')} as {column.dataType.simpleString()})"
-            f" as {column.name}"
+            f"try_cast({sources.get(column.name, 'null')} as {column.dataType.simpleString()}) as {column.name}"
             for column in schema
         ),
         "_metadata.file_path as _file",

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from raillake.runtime import spread
 from raillake.sources.delimited import read_csv_by_name
+from raillake.sources.files import Files
 from raillake.sources.tables import SCHEMAS, has_table, read_table
 
 
@@ -26,7 +27,11 @@ def read_csv_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
-    """Read the ``trip_exports`` table under ``location``, or else the CSV files there."""
+    """Read the ``trip_exports`` table under ``location``, or else CSV files.
+
+    Those are taken from its folder ``trip_exports`` if there is one, so that other inputs can lie beside.
+    """
     if has_table(spark, location, "trip_exports"):
         return spread(read_table(spark, location, "trip_exports"), "row_id")
-    return read_csv_exports(spark, [location])
+    own_folder = f"{location}/trip_exports"
+    return read_csv_exports(spark, [own_folder if Files(spark, location).exists(own_folder) else location])

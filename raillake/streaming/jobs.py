@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from raillake.plans.learning import scoring
-from raillake.plans.learning.jobs import serving_model
+from raillake.plans.learning.jobs import train_serving_model
+from raillake.plans.learning.models import MODEL, load_model
 from raillake.plans.monitoring import access_log
 from raillake.plans.quality.cleaning import standardise
 from raillake.plans.warehouse.loading import extend_warehouse
@@ -104,9 +105,14 @@ def frequency_predict_stream(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Answer each prediction request once, with the model saved at ``models`` or else at ``output``."""
+    """Answer each prediction request once, with the model saved at ``models``.
+
+    Without ``models`` the first run fits a forest and keeps it at ``output`` for all later runs.
+    """
     store = Store(spark, output)
-    model = serving_model(spark, data_dir, models or store.location)
+    if not models and MODEL not in store.snapshot():
+        train_serving_model(spark, data_dir, store.location)
+    model = load_model(Store(spark, models or store.location).snapshot())
     requests = scoring.prediction_requests(read_stream(spark, data_dir, "api_requests", files_per_batch))
 
     def answer(commit: Commit, batch: DataFrame) -> None:

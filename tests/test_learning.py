@@ -166,7 +166,7 @@ def test_requests_get_the_same_answers_in_a_batch_and_in_a_stream(spark, forest,
 
 def test_the_first_listed_setting_wins_a_tie(spark):
     fold_errors = {1: (3.0, 3.0, 3.0), 10: (1.0, 2.0, 3.0), 0.1: (2.0, 2.0, 2.0)}
-    trials = [tuning.Trial(Candidate(RIDGE, alpha), errors, 0) for alpha, errors in fold_errors.items()]
+    trials = [tuning.Trial(Candidate(RIDGE, alpha), errors, 0, 0) for alpha, errors in fold_errors.items()]
     assert tuples(tuning.trial_table(spark, trials), "setting", "cv_mae", "is_best") == [
         ("alpha=0.1", 2, False),
         ("alpha=1", 3, False),
