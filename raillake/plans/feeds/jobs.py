@@ -13,7 +13,7 @@ from raillake.operators.profile import column_census
 from raillake.plans.feeds import combined, gtfs, night
 from raillake.plans.feeds.gtfs_checks import code_list_gaps, feed_violations
 from raillake.plans.quality.cleaning import quality_figures, screen
-from raillake.runtime import stage
+from raillake.runtime import together
 from raillake.sources.code_lists import read_code_lists
 from raillake.sources.exports import read_exports
 from raillake.sources.gtfs import GTFS_TABLES, read_gtfs, read_gtfs_bundle
@@ -29,11 +29,11 @@ def extract_feeds(
     night_location: str | None = None,
 ) -> dict[str, DataFrame]:
     """The flat trips of both feeds, in their order of precedence."""
-    feed = read_gtfs(spark, gtfs_location or data_dir)
-    return {
-        "gtfs": gtfs.flat_trips(feed, read_code_lists(spark, data_dir)),
-        "night": night.flat_trips(read_night_documents(spark, night_location or data_dir)),
+    extractors = {
+        "gtfs": lambda: gtfs.flat_trips(read_gtfs(spark, gtfs_location or data_dir), read_code_lists(spark, data_dir)),
+        "night": lambda: night.flat_trips(read_night_documents(spark, night_location or data_dir)),
     }
+    return dict(zip(extractors, together(spark, extractors.values())))
 
 
 def ingest_gtfs_bundle(spark: SparkSession, bundle: str, output: str | None = None) -> DataFrame:
@@ -140,7 +140,7 @@ def sources_union_quality(spark: SparkSession, data_dir: str, output: str | None
     A trip found in several feeds is kept from the first of them.
     """
     feeds = {**extract_feeds(spark, data_dir), "exports": read_exports(spark, data_dir)}
-    screened = screen(stage(combined.concatenate(feeds), "feeds"))
+    screened = screen(combined.concatenate(feeds))
     kept = screened.where("reason is null").select("feed", "row_id", *TRIP_COLUMNS)
     with Store(spark, output).commit() as commit:
         stored = commit.replace_all({"trips_clean": kept, "quality": quality_figures(screened, ["feed"])})
