@@ -1,41 +1,42 @@
 """Connected components and cheapest paths as repeated joins.
 
 Edges have the columns ``layer``, ``src`` and ``dst``. Layers are independent graphs that are solved
-in the same steps. Nodes are integers. Every step is saved to the shared folder, so the loss of an
+in the same steps. Nodes are 64-bit integers. Every step is saved to the shared folder, so the loss of an
 executor costs at most one step, and the loops end only when the result is complete.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raillake.operators.joins import lookup, union_all
-from raillake.runtime import materialize, stage
+from raillake.runtime import materialize, spread, stage
 
 NODE = ["layer", "node"]
 HOPS_PER_STEP = 4
+# Arrow batches hold 10,000 edges by default, so this bounds a task's memory at two million.
+BATCHES_LINKED_AT_ONCE = 200
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per ``layer`` and ``node``: its ``component``, named by the lowest node in it, and its ``size``.
 
-    In each step every node merges into whichever of itself and its neighbours ranks first in a
-    fresh pseudo-random order. That shrinks any graph by a constant factor on average, so even long
-    chains take logarithmically many steps (Bögeholz, Brand and Todor, ICDE 2020). The merges are
-    then composed from the last, smallest one back to the first.
+    In each step every node merges into the first, in a fresh pseudo-random order, of the nodes that
+    any one task sees it connected to. That is at least its first neighbour, which shrinks any graph
+    by a constant factor on average, so even long chains take logarithmically many steps (Bögeholz,
+    Brand and Todor, ICDE 2020). The merges are then composed from the last back to the first.
     """
-    edges = materialize(_simple(edges))
+    edges = spread(materialize(_simple(edges)), "src", "dst")
     merges = [nodes.selectExpr(*NODE, "node as root")]
-    for step in count():
-        if edges.isEmpty():
-            break
-        choices = edges.selectExpr("layer", "stack(4, src, src, src, dst, dst, src, dst, dst) as (node, choice)")
-        chosen = choices.groupBy(NODE).agg(F.expr(f"min_by(choice, xxhash64(choice, {step})) as root"))
-        merge = stage(_follow(_follow(chosen, "root", chosen), "root", chosen), "merge")
+    while not edges.isEmpty():
+        merge = stage(_choose_roots(edges, seed=len(merges)), "merge")
         edges = materialize(_simple(_follow(_follow(edges, "src", merge), "dst", merge)))
         merges.append(merge)
 
@@ -44,6 +45,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(roots, components, ["layer", "root"]).drop("root")
 
 
+def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_LINKED_AT_ONCE)):
+            layer, src, dst, *ranks = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+            for number in np.unique(layer):
+                own = layer == number
+                both_ranks = np.concatenate([rank[own] for rank in ranks])
+                _, first_seen, ends = np.unique(both_ranks, return_index=True, return_inverse=True)
+                node, root = np.concatenate([src[own], dst[own]])[first_seen], np.arange(len(first_seen))
+                while np.not_equal(*(linked := root[ends].reshape(2, -1))).any():
+                    np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
+                    while (root[root] != root).any():
+                        root = root[root]
+                yield pa.record_batch({"layer": np.full(len(node), number), "node": node, "root": node[root]})
+
+    ranked = edges.selectExpr("int(layer)", "src", "dst", f"xxhash64({seed}, src)", f"xxhash64({seed}, dst)")
+    offers = ranked.mapInArrow(link, "layer int, node bigint, root bigint")
+    return offers.groupBy(NODE).agg(F.expr(f"min_by(root, xxhash64({seed}, root)) as root"))
+
+
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those they merged into, if they did."""
     followed = lookup(rows, merge.toDF("layer", column, "merged"), ["layer", column])

@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 
 from raillake.functions.geo import EARTH_RADIUS_KM, great_circle_km, is_position
 from raillake.operators.joins import lookup, union_all
-from raillake.runtime import stage
+from raillake.operators.ranking import number_rows
+from raillake.runtime import spread, stage
 
 EARTH_RADIUS_M = EARTH_RADIUS_KM * 1000
 AXES = ("x", "y", "z")
+POSITION, PROBE = ("lat", "lon"), ("probe_lat", "probe_lon")
 # Far more than the rounding error of a distance, far less than the metre to which it is rounded.
 SLACK_M = 1e-6
 SMALLEST_CUBE_M = 1e-5
+_RANKS = 1 << 38
 
 
 def nearest_within(
-    probes: DataFrame, sites: DataFrame, radius_m: int, crowded_above: int = 64
+    probes: DataFrame, sites: DataFrame, radius_m: int, crowded_above: int = 128
 ) -> DataFrame:
     """Add to each probe the nearest ``site``, its ``distance_m`` and the number of ``candidates``.
 
@@ -37,44 +40,44 @@ def nearest_within(
     if radius_m < 0:
         raise ValueError("The radius must not be negative.")
     valid = is_position(F.col("lat"), F.col("lon"))
-    places = _in_space(
-        sites.where(valid).groupBy("lat", "lon").agg(F.min("site").alias("site"), F.count("*").alias("sites"))
+    merged = sites.where(valid).groupBy(*POSITION).agg(F.min("site").alias("site"), F.count("*").alias("sites"))
+    # Distance and rank fit in one number, whose minimum a hash aggregate finds without sorting pairs.
+    places = stage(_in_space(number_rows(merged, ["site"], "rank")), "places")
+    origins = _in_space(probes.where(valid).select(*POSITION).distinct())
+    found = (
+        _findings(origins, places.drop("site"), radius_m, crowded_above)
+        .where(F.col("distance_m") <= radius_m)
+        .groupBy(*PROBE)
+        .agg(F.expr(f"min(distance_m * {_RANKS} + rank) as nearest"), F.sum("sites").alias("candidates"))
+        .selectExpr(*PROBE, f"nearest % {_RANKS} as rank", f"int(nearest div {_RANKS}) as distance_m", "candidates")
+        .withColumnsRenamed(dict(zip(PROBE, POSITION)))
     )
-    probes = probes.withColumn("probe", F.struct("lat", "lon"))
-    origins = _in_space(probes.where(valid).select("probe", "lat", "lon").distinct())
+    named = lookup(found, places.select("rank", "site"), ["rank"]).drop("rank")
+    return lookup(probes, named, POSITION).fillna({"candidates": 0})
 
+
+def _findings(origins: DataFrame, places: DataFrame, radius_m: int, crowded_above: int) -> DataFrame:
+    """Per probe, rows that each offer a site's ``rank``, add ``sites`` to its count, or both."""
     side = 2.0 * (radius_m + 1)
-    visits = origins.select(
-        "probe",
+    visits = origins.withColumnsRenamed(dict(zip(POSITION, PROBE))).select(
+        *PROBE,
         F.struct(*AXES).alias("origin"),
         _eight_cubes([F.floor(F.col(axis) / side - 0.5) for axis in AXES]),
         F.lit(False).alias("counted"),
     )
     findings = []
     while True:
-        places = stage(places.withColumn("cube", _cube([F.floor(F.col(a) / side) for a in AXES])), "places")
-        boxes = _boxes(places).where((F.col("positions") > crowded_above) & F.lit(side > SMALLEST_CUBE_M))
-        if boxes.isEmpty():
-            findings.append(_measure(visits, places))
-            break
-        boxes = stage(boxes, "boxes")
-        findings.append(_measure(visits, places.join(boxes, "cube", "anti")))
-        judged = stage(_judge(visits.join(boxes, "cube"), radius_m), "visits")
-        findings.append(_settled(judged, radius_m))
+        places = places.withColumn("cube", _cube([F.floor(F.col(axis) / side) for axis in AXES]))
+        crowded = _boxes(places).where(F.col("positions") > crowded_above)
+        if side < SMALLEST_CUBE_M or crowded.isEmpty():
+            return union_all([*findings, _measure(visits, places)])
+        crowded = stage(crowded, "boxes")
+        judged = spread(stage(_judge(lookup(visits, crowded, ["cube"], "inner"), radius_m), "visits"), *PROBE)
+        findings += [_measure(visits, lookup(places, crowded, ["cube"], "anti")), _settled(judged, radius_m)]
         visits = _undecided(judged, radius_m)
-        places = places.join(boxes, "cube", "semi").join(judged.select("cube").distinct(), "cube", "semi")
+        places = stage(lookup(places, judged.select("cube").distinct(), ["cube"], "semi"), "places")
         side /= 2
 
-    nearest = F.min(F.when(F.isnotnull("site"), F.struct("distance_m", "site")))
-    found = (
-        union_all(findings)
-        .where(F.col("distance_m") <= radius_m)
-        .groupBy("probe")
-        .agg(nearest.alias("nearest"), F.sum("sites").alias("candidates"))
-        .select("probe", "nearest.*", "candidates")
-    )
-    return lookup(probes, found, ["probe"]).drop("probe").fillna({"candidates": 0})
-
 
 def _in_space(positions: DataFrame) -> DataFrame:
     lat, lon = F.radians("lat"), F.radians("lon")
@@ -99,7 +102,7 @@ def _boxes(places: DataFrame) -> DataFrame:
     return places.groupBy("cube").agg(
         F.count("*").alias("positions"),
         F.sum("sites").alias("sites"),
-        F.min("site").alias("site"),
+        F.min("rank").alias("rank"),
         _cube([F.min(axis) for axis in AXES]).alias("low"),
         _cube([F.max(axis) for axis in AXES]).alias("high"),
     )
@@ -111,11 +114,11 @@ def _whole_metres(metres: Column) -> Column:
 
 def _measure(visits: DataFrame, places: DataFrame) -> DataFrame:
     """Compare probes with each position in the uncrowded cubes that they visit."""
-    kilometres = great_circle_km(F.col("probe.lat"), F.col("probe.lon"), F.col("lat"), F.col("lon"))
+    kilometres = great_circle_km(*map(F.col, PROBE + POSITION))
     return lookup(visits, places, ["cube"], "inner").select(
-        "probe",
+        *PROBE,
         _whole_metres(kilometres * 1000).alias("distance_m"),
-        "site",
+        "rank",
         F.when(~F.col("counted"), F.col("sites")).alias("sites"),
     )
 
@@ -140,22 +143,22 @@ def _judge(visits: DataFrame, radius_m: int) -> DataFrame:
 def _settled(judged: DataFrame, radius_m: int) -> DataFrame:
     """Count boxes wholly in reach at once. One whose sites are all equally far also offers its lowest."""
     return judged.where(F.col("far") <= radius_m).select(
-        "probe",
+        *PROBE,
         F.col("far").alias("distance_m"),
-        F.when(F.col("near") == F.col("far"), F.col("site")).alias("site"),
+        F.when(F.col("near") == F.col("far"), F.col("rank")).alias("rank"),
         F.when(~F.col("counted"), F.col("sites")).alias("sites"),
     )
 
 
 def _undecided(judged: DataFrame, radius_m: int) -> DataFrame:
     """Visit the halves of boxes that straddle the radius or may hold the nearest site."""
-    assured = judged.groupBy("probe").agg(F.min("far").alias("assured"))
+    assured = judged.groupBy(*PROBE).agg(F.min("far").alias("assured"))
     in_reach = F.col("far") <= radius_m
     return (
-        lookup(judged, assured, ["probe"], "inner")
+        lookup(judged, assured, PROBE)
         .where((F.col("near") < F.col("far")) & (~in_reach | (F.col("near") <= F.col("assured"))))
         .select(
-            "probe",
+            *PROBE,
             "origin",
             _eight_cubes([F.col("cube")[axis] * 2 for axis in AXES]),
             (F.col("counted") | in_reach).alias("counted"),

@@ -2,70 +2,69 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raillake.functions.numbers import ceil_div
 from raillake.operators.dedup import keep_first
 from raillake.operators.joins import lookup
 from raillake.operators.ranking import number_rows
 from raillake.plans.quality.cleaning import is_complete, standardise
-from raillake.runtime import materialize, together
+from raillake.runtime import stage, together
 from raillake.sources.store import Store
 from raillake.sources.tables import TRIP_COLUMNS
 
 TRIPS, APPLIED_FILES = "corrected_trips", "applied_files"
 
 
+def _files(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("file_name").agg(F.count("*").alias("rows"), F.max("row_id").alias("last_row_id"))
+
+
 def apply_delivery(store: Store, delivery: DataFrame) -> None:
-    """Merge raw export rows into the stored trips and record their files, in one commit.
+    """Merge standardised export rows into the stored trips and record their files, in one commit.
 
     Per trip the version exported last wins, ties going to the highest ``row_id``, and it replaces
     every column. So deliveries may be applied in any order, and again. Incomplete rows change
     nothing. Only winning rows are written; of the stored table only three columns are read.
     """
     version = F.struct("exported_at", "row_id")
-    rows = standardise(delivery).select("row_id", "exported_at", *TRIP_COLUMNS)
-    # Ranking complete rows first, and filtering afterwards, parses each row once.
-    order = [is_complete().desc(), F.desc("exported_at"), F.desc("row_id")]
-    winners = keep_first(rows, ["trip_id"], order).where(is_complete())
-    files = delivery.groupBy("file_name").agg(
-        F.count("*").alias("rows"), F.max("row_id").alias("last_row_id")
-    )
+    complete = delivery.where(is_complete()).select("row_id", "exported_at", *TRIP_COLUMNS)
+    winners = keep_first(complete, ["trip_id"], [F.desc("exported_at"), F.desc("row_id")])
     with store.commit() as commit:
         if TRIPS in commit:
-            winners = materialize(winners)
-            stored = commit.read(TRIPS, matching=winners.select("trip_id"))
-            held = stored.select("trip_id", version.alias("held"))
+            held = commit.read(TRIPS, matching=delivery.select("trip_id")).select("trip_id", version.alias("held"))
             is_news = F.isnull("held") | (version > F.col("held"))
-            winners = winners.join(held, "trip_id", "left").where(is_news).select(rows.columns)
+            winners = winners.join(held, "trip_id", "left").where(is_news).select(complete.columns)
         together(
             store.spark,
             [
                 lambda: commit.upsert(TRIPS, winners, ["trip_id"]),
-                lambda: commit.upsert(APPLIED_FILES, files, ["file_name"]),
+                lambda: commit.upsert(APPLIED_FILES, _files(delivery), ["file_name"]),
             ],
         )
 
 
 def catch_up(store: Store, exports: DataFrame, deliveries: int = 3) -> None:
-    """Apply the files of ``exports`` that are new or have grown, in order of receipt.
+    """Apply the files of raw ``exports`` that are new or have grown, in order of receipt.
 
     The backlog is cut into ``deliveries`` commits of whole files. A job that is stopped loses at most
     one of them, and takes up the remaining files when it is run again.
     """
     if deliveries < 1:
         raise ValueError("At least one delivery is needed.")
-    pending = exports.groupBy("file_name").agg(
-        F.count("*").alias("rows"), F.max("row_id").alias("last_row_id")
-    )
-    stored = store.snapshot()
+    pending, stored = _files(exports), store.snapshot()
     if APPLIED_FILES in stored:
         pending = pending.join(stored.read(APPLIED_FILES), pending.columns, "anti")
-    queue = materialize(number_rows(pending, ["last_row_id"]))
+    queue = number_rows(pending, ["last_row_id"])
     waiting = queue.count()
-    if not waiting and TRIPS not in stored:
-        apply_delivery(store, exports)
-    per_delivery = max(1, -(-waiting // deliveries))
-    for first in range(1, waiting + 1, per_delivery):
-        files = queue.where(F.col("position").between(first, first + per_delivery - 1))
-        apply_delivery(store, lookup(exports, files.select("file_name"), ["file_name"], "semi"))
+    if not waiting and TRIPS in stored:
+        return
+    per_delivery = max(1, math.ceil(waiting / deliveries))
+    assigned = queue.select("file_name", ceil_div(F.col("position"), per_delivery).alias("delivery"))
+    backlog = stage(standardise(lookup(exports, assigned, ["file_name"], "inner")), "backlog")
+    # Even without any file there is one delivery, which creates the tables.
+    for number in range(max(1, math.ceil(waiting / per_delivery))):
+        apply_delivery(store, backlog.where(F.col("delivery") == number + 1))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raillake.plans.quality import cleaning, corrections, history, rules
-from raillake.runtime import materialize
+from raillake.runtime import materialize, spread
 from raillake.sources.exports import read_exports
 from raillake.sources.store import Store
 from raillake.sources.tables import TRIP_COLUMNS, has_table, read_table
@@ -93,5 +93,5 @@ def service_corrections_upsert(
     A later export of a trip replaces the earlier one, even if the earlier file arrives last.
     """
     store = Store(spark, output)
-    corrections.catch_up(store, read_table(spark, data_dir, "trip_exports"), deliveries)
+    corrections.catch_up(store, spread(read_table(spark, data_dir, "trip_exports"), "row_id"), deliveries)
     return store.read(corrections.TRIPS)

@@ -4,6 +4,7 @@ import json
 import math
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -45,6 +46,31 @@ def forest(spark, exported, dataset, tmp_path_factory):
     return models, dataset.merge(jobs.forest_frequency_model(spark, exported, models).toPandas())
 
 
+@pytest.fixture(scope="module")
+def odd_dataset(spark, tmp_path_factory):
+    """A small table with a constant number, constant and one-off categories, and awkward names."""
+    operators = ["", "O'Rail, \"fast\"", "two\nlines", "a=b", "true"]
+    number = np.arange(200)
+    table = pd.DataFrame(
+        {
+            "trip_id": number.astype(str),
+            "service_type": "Jour",
+            "distance_km": 10.0 * (number % 11),
+            "duree_h": 1.5,
+            "type_train": np.minimum(number, 9).astype(str),
+            "nom_operateur": np.take(operators, number % 5),
+            "pays_origine": "FR",
+            "pays_destination": "FR",
+            "trajet_domestique": True,
+            TARGET: number % 5 + number % 11 // 4,
+        }
+    )
+    store = Store(spark, tmp_path_factory.mktemp("odd"))
+    with store.commit() as commit:
+        commit.export_csv(jobs.DATASET, spark.createDataFrame(table))
+    return store.location, table
+
+
 def assert_learned(scored, at_most):
     train, test = (scored[scored.split == name] for name in ("train", "test"))
     assert (test.prediction - test[TARGET]).abs().mean() <= at_most * (test[TARGET] - train[TARGET].mean()).abs().mean()
@@ -92,6 +118,38 @@ def test_the_other_families_beat_the_mean(spark, exported, dataset, job, at_most
     assert_learned(dataset.merge(job(spark, exported).toPandas()), at_most)
 
 
+def test_ridge_predictions_are_those_of_the_exact_solution(spark, odd_dataset):
+    location, table = odd_dataset
+    scored = table.merge(jobs.ridge_frequency_model(spark, location).toPandas())
+    train = scored.split == "train"
+    numbers, indicators = scored[list(NUMERIC)], pd.get_dummies(scored[list(CATEGORICAL)].astype(str))
+    scaled = (numbers - numbers[train].mean()) / numbers[train].std(ddof=0).replace(0, 1)
+    design = np.column_stack([np.ones(len(scored)), scaled, indicators.loc[:, indicators[train].any()]])
+    penalty = np.diag([0, *[0.1] * (design.shape[1] - 1)])
+    weights = np.linalg.solve(design[train].T @ design[train] + penalty, design[train].T @ scored[TARGET][train])
+    assert scored.prediction.to_numpy() == pytest.approx(design @ weights, abs=1e-4)
+
+
+def test_every_candidate_learns_from_odd_rows(spark, odd_dataset):
+    location, table = odd_dataset
+    scores = jobs.grid_search_scores(spark, location).toPandas()
+    assert list(scores.setting) == [candidate.setting for candidate in tuning.GRID]
+    assert (scores.cv_mae < (table[TARGET] - table[TARGET].mean()).abs().mean() / 2).all()
+    assert set(scores.index[scores.is_best]) == set(scores.groupby("modele").cv_mae.idxmin())
+
+
+def test_without_rows_nothing_is_encoded_or_trained(spark, tmp_path):
+    empty = add_files(tmp_path, trip_exports=[], api_requests=[])
+    assert jobs.feature_encoding(spark, empty).isEmpty()
+    with pytest.raises(ValueError, match="no rows"):
+        jobs.forest_frequency_model(spark, empty)
+
+
+def test_a_named_model_must_exist(spark, sample_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="model"):
+        jobs.frequency_predict_batch(spark, sample_dir, models=str(tmp_path))
+
+
 def test_the_saved_model_is_the_one_that_training_rows_alone_give(spark, forest):
     models, scored = forest
     train = spark.createDataFrame(scored[scored.split == "train"].drop(columns="prediction").iloc[::-1])

@@ -8,7 +8,7 @@ import pytest
 
 from raillake.plans.monitoring import access_log, jobs
 from raillake.sources.tables import read_table
-from tests.support import add_files, assert_matches_sql, at, records, scrape, stated, tuples
+from tests.support import add_files, assert_matches_sql, at, records, request, scrape, stated, tuples
 
 BUCKETS = "http_request_duration_seconds_bucket"
 STATEMENTS = {
@@ -87,3 +87,13 @@ def test_latency_estimates_are_close_in_rank(spark, larger_sample_dir):
         for name, share in access_log.LATENCY_QUANTILES.items():
             assert sum(value < row[name] for value in values) <= (share + 0.005) * len(values) + 1
             assert sum(value <= row[name] for value in values) >= (share - 0.005) * len(values) - 1
+
+
+def test_latency_estimates_skip_repeats_and_unusable_durations(spark, tmp_path):
+    durations = [0.0, 0.2, 9.0, -1.0, math.nan, math.inf, None]
+    log = [request(index, duration_s=duration) for index, duration in enumerate(durations)]
+    data_dir = add_files(tmp_path, api_requests=[*log, *[log[2]] * 5, request(9, ts=at(-0.001), duration_s=1.0)])
+    assert tuples(jobs.latency_quantiles_approx(spark, data_dir)) == [
+        (at(-3600), "none", 1, 1, 1, 1),
+        (at(0), "none", 3, 0.2, 9, 9),
+    ]

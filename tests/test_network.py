@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from raillake.plans.network import jobs
-from tests.support import assert_matches_sql, component_of, shortest_paths, stated, tuples
+from tests.support import add_files, assert_matches_sql, component_of, export, shortest_paths, stated, tuples
 
 
 @pytest.fixture(scope="module")
@@ -42,12 +42,12 @@ def test_components(spark, published, stations, legs):
     assert tuples(jobs.network_components(spark, published)) == sorted(expected)
 
 
-def test_reachability(spark, sample_dir, stations, legs, hub):
+def test_reachability(spark, published, stations, legs, hub):
     whole, by_day = (
         {node: count for node, (_, count) in shortest_paths(hub, [(*link, 0) for link in links(legs, *kinds)]).items()}
         for kinds in (["Jour", "Nuit"], ["Jour"])
     )
-    assert tuples(jobs.hub_reachability(spark, sample_dir)) == sorted(
+    assert tuples(jobs.hub_reachability(spark, published)) == sorted(
         (*name, whole.get(station), by_day.get(station), station in whole and station not in by_day)
         for station, name in stations.items()
     )
@@ -58,3 +58,36 @@ def test_lowest_emissions(spark, published, stations, legs, hub):
     assert tuples(jobs.lowest_emission_journeys(spark, published)) == sorted(
         (*stations[station], float(grams), count) for station, (grams, count) in shortest_paths(hub, priced).items()
     )
+
+
+def test_a_small_network_with_ties_islands_and_unusable_costs(spark, tmp_path):
+    services = [
+        ("A", "B", "Jour", "0.1"),
+        ("B", "C", "Nuit", "0.2"),
+        ("A", "C", "Nuit", "0.3"),
+        ("B", "", "Jour", "-5"),
+        ("C", "", "Jour", None),
+        ("X", "Y", "Nuit", "1"),
+        ("A", "X", None, "1"),
+    ]
+    columns = ("origin_stop_name", "destination_stop_name", "service_type", "total_emission_gco2e")
+    rows = [export(row_id, **dict(zip(columns, service))) for row_id, service in enumerate(services)]
+    data_dir = add_files(tmp_path, trip_exports=rows)
+
+    def by_station(job):
+        return {name: figures for name, _, *figures in tuples(job(spark, data_dir))}
+
+    assert by_station(jobs.network_components) == {
+        **dict.fromkeys(["A", "B", ""], [1, 4, 1, 3]),
+        "C": [1, 4, 3, 1],
+        "X": [4, 2, 4, 1],
+        "Y": [4, 2, 6, 1],
+    }
+    assert by_station(jobs.hub_reachability) == {
+        "A": [0, 0, False],
+        "B": [1, 1, False],
+        "C": [1, None, True],
+        "": [2, 2, False],
+        **dict.fromkeys("XY", [None, None, False]),
+    }
+    assert by_station(jobs.lowest_emission_journeys) == {"A": [0, 0], "B": [0.1, 1], "C": [0.3, 1]}

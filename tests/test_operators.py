@@ -78,10 +78,13 @@ def test_components_of_chains_stars_and_loners(spark):
     chain = random.Random(1).sample(range(100, 250), 150)
     layers = {0: [*zip(chain, chain[1:]), *((7, leaf) for leaf in range(3, 30)), (40, 40)], 1: [(1, 2), (2, 1)]}
     nodes = list(product(layers, [*range(45), *chain]))
-    found = connected_components(
-        spark.createDataFrame(nodes, "layer int, node bigint"),
-        spark.createDataFrame([(n, *edge) for n in layers for edge in layers[n]], "layer int, src bigint, dst bigint"),
-    )
+    edges = [(layer, *edge) for layer in layers for edge in layers[layer]]
+    # Without coalescing no task ever sees a whole chain, however small the graph becomes.
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = connected_components(
+            spark.createDataFrame(nodes, "layer int, node bigint"),
+            spark.createDataFrame(edges, "layer int, src bigint, dst bigint"),
+        )
     members = {(layer, node): component_of(node, layers[layer]) for layer, node in nodes}
     assert tuples(found) == sorted((*key, min(group), len(group)) for key, group in members.items())
 

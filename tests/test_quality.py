@@ -120,5 +120,5 @@ def test_corrections_resume_after_a_stop_and_late_files_do_not_undo_them(spark,
 
     monkeypatch.setattr(corrections, "apply_delivery", apply_once)
     corrections.catch_up(store, raw)
-    apply(store, raw)
+    apply(store, cleaning.standardise(raw))
     assert tuples(store.read(corrections.TRIPS), "trip_id", "row_id", "distance_km") == [("a", 1, None), ("b", 4, 7)]

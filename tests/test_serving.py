@@ -129,3 +129,15 @@ def test_coverage_estimates_are_within_five_percent(spark, larger_sample_dir):
         assert row["nb_dessertes"] == truth["nb_dessertes"]
         for name in ("stations", "links"):
             assert row[name] == pytest.approx(truth[name], rel=0.05, abs=2)
+
+
+def test_coverage_tells_one_name_in_two_countries_apart(spark, small_dir):
+    assert_matches_sql(jobs.coverage_counts_approx(spark, small_dir), "exact_coverage", small_dir)
+
+
+def test_stored_services_are_filtered_at_the_scan_and_joined_only_as_needed(spark, published, capsys):
+    services = open_warehouse(spark, published).services("service_type", "pays_origine")
+    search.matching(services, Search(service_type="Nuit", pays_origine="fr")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(service_type,Nuit)" in plan and "EqualTo(code_pays,FR)" in plan
+    assert "id_ligne" not in plan and "nom_gare" not in plan
