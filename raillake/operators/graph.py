@@ -46,19 +46,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Each task offers a root for the nodes of its edges; a node takes the first-ranked offer.
+
+    The functions are nested so that they are sent to the executors along with the tasks.
+    """
+
+    def lowest_connected(ends: np.ndarray) -> np.ndarray:
+        """For nodes numbered from 0 and the two rows of their edges' ends, each node's lowest relative."""
+        root = np.arange(ends.max() + 1)
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, BATCHES_LINKED_AT_ONCE)):
-            layer, src, dst, *ranks = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-            for number in np.unique(layer):
-                own = layer == number
-                both_ranks = np.concatenate([rank[own] for rank in ranks])
-                _, first_seen, ends = np.unique(both_ranks, return_index=True, return_inverse=True)
-                node, root = np.concatenate([src[own], dst[own]])[first_seen], np.arange(len(first_seen))
-                while np.not_equal(*(linked := root[ends].reshape(2, -1))).any():
-                    np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
-                    while (root[root] != root).any():
-                        root = root[root]
-                yield pa.record_batch({"layer": np.full(len(node), number), "node": node, "root": node[root]})
+            columns = np.array([column.to_numpy() for column in pa.Table.from_batches(held).columns])
+            for layer in np.unique(columns[0]):
+                ends, ranks = np.split(columns[1:, columns[0] == layer], 2)
+                _, first_seen, renumbered = np.unique(ranks.ravel(), return_index=True, return_inverse=True)
+                nodes = ends.ravel()[first_seen]
+                roots = nodes[lowest_connected(renumbered.reshape(ends.shape))]
+                yield pa.record_batch({"layer": np.full(len(nodes), layer, np.int32), "node": nodes, "root": roots})
 
     ranked = edges.selectExpr("int(layer)", "src", "dst", f"xxhash64({seed}, src)", f"xxhash64({seed}, dst)")
     offers = ranked.mapInArrow(link, "layer int, node bigint, root bigint")

@@ -2,7 +2,7 @@
 
 Positions become points in space, so poles and the date line need no special care, and space is cut
 into cubes. A probe is compared only with the sites in the eight cubes around it. Equal positions are
-merged first. A cube that is still crowded is not paired with its probes site by site: it is judged
+merged first. A cube that is still crowded is not paired with its probes site by site: it is assessed
 by its bounding box and halved only for the probes where that leaves something undecided.
 """
 
@@ -72,10 +72,10 @@ def _findings(origins: DataFrame, places: DataFrame, radius_m: int, crowded_abov
         if side < SMALLEST_CUBE_M or crowded.isEmpty():
             return union_all([*findings, _measure(visits, places)])
         crowded = stage(crowded, "boxes")
-        judged = spread(stage(_judge(lookup(visits, crowded, ["cube"], "inner"), radius_m), "visits"), *PROBE)
-        findings += [_measure(visits, lookup(places, crowded, ["cube"], "anti")), _settled(judged, radius_m)]
-        visits = _undecided(judged, radius_m)
-        places = stage(lookup(places, judged.select("cube").distinct(), ["cube"], "semi"), "places")
+        bounded = spread(stage(_with_bounds(lookup(visits, crowded, ["cube"], "inner"), radius_m), "visits"), *PROBE)
+        findings += [_measure(visits, lookup(places, crowded, ["cube"], "anti")), _settled(bounded, radius_m)]
+        visits = _undecided(bounded, radius_m)
+        places = stage(lookup(places, bounded.select("cube").distinct(), ["cube"], "semi"), "places")
         side /= 2
 
 
@@ -123,7 +123,7 @@ def _measure(visits: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _judge(visits: DataFrame, radius_m: int) -> DataFrame:
+def _with_bounds(visits: DataFrame, radius_m: int) -> DataFrame:
     """Bound the distances from each probe to a box by ``near`` and ``far``; drop boxes out of reach."""
 
     def along_the_ground(offsets: list[Column]) -> Column:
@@ -140,9 +140,9 @@ def _judge(visits: DataFrame, radius_m: int) -> DataFrame:
     return bounded.where(F.col("near") <= radius_m).drop("low", "high", "positions")
 
 
-def _settled(judged: DataFrame, radius_m: int) -> DataFrame:
+def _settled(bounded: DataFrame, radius_m: int) -> DataFrame:
     """Count boxes wholly in reach at once. One whose sites are all equally far also offers its lowest."""
-    return judged.where(F.col("far") <= radius_m).select(
+    return bounded.where(F.col("far") <= radius_m).select(
         *PROBE,
         F.col("far").alias("distance_m"),
         F.when(F.col("near") == F.col("far"), F.col("rank")).alias("rank"),
@@ -150,12 +150,12 @@ def _settled(judged: DataFrame, radius_m: int) -> DataFrame:
     )
 
 
-def _undecided(judged: DataFrame, radius_m: int) -> DataFrame:
+def _undecided(bounded: DataFrame, radius_m: int) -> DataFrame:
     """Visit the halves of boxes that straddle the radius or may hold the nearest site."""
-    assured = judged.groupBy(*PROBE).agg(F.min("far").alias("assured"))
+    assured = bounded.groupBy(*PROBE).agg(F.min("far").alias("assured"))
     in_reach = F.col("far") <= radius_m
     return (
-        lookup(judged, assured, PROBE)
+        lookup(bounded, assured, PROBE)
         .where((F.col("near") < F.col("far")) & (~in_reach | (F.col("near") <= F.col("assured"))))
         .select(
             *PROBE,

@@ -1,4 +1,4 @@
--- Each warehouse rule that a cleaned trip breaks, judged on values as they would be stored.
+-- Each warehouse rule that a cleaned trip breaks, checked on values as they would be stored.
 WITH rounded AS (
     SELECT
         * EXCLUDE (distance_km, duration_h, emission_gco2e_pkm, total_emission_gco2e),

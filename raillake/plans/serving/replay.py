@@ -72,7 +72,7 @@ def _satisfied(
     profiles: DataFrame, searches: DataFrame, matches: DataFrame, also_equal: Sequence[str] = ()
 ) -> DataFrame:
     """Repeat each profile for every distinct set of filters in ``searches`` that it satisfies."""
-    rows, bound = spread(profiles, *_PROFILE), list(also_equal)
+    rows, bound = spread(profiles, *profiles.columns), list(also_equal)
     for name, own in zip(FILTERS, _PROFILE):
         if name in PATTERN_FILTERS:
             rows = lookup(rows, matches.toDF(name, own), [own])

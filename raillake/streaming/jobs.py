@@ -14,14 +14,11 @@ from raillake.plans.learning import scoring
 from raillake.plans.learning.jobs import train_serving_model
 from raillake.plans.learning.models import MODEL, load_model
 from raillake.plans.monitoring import access_log
-from raillake.plans.quality.cleaning import standardise
-from raillake.plans.warehouse.loading import extend_warehouse
-from raillake.plans.warehouse.reading import PublishedWarehouse, with_plain_numbers
-from raillake.runtime import spread
 from raillake.sources.code_lists import read_code_lists
 from raillake.sources.store import Commit, Store
 from raillake.streaming.runner import FILES_PER_BATCH, fold_stream, read_stream
 from raillake.streaming.series import COUNTER_TOTALS, TARGET_STATUS, maintain_summary
+from raillake.streaming.warehouse import maintain_warehouse
 from raillake.streaming.windows import maintain_metric
 
 
@@ -123,22 +120,6 @@ def frequency_predict_stream(
     return store.read("answers")
 
 
-def maintain_warehouse(
-    exports: DataFrame, code_lists: DataFrame, store: Store, every: str | None = None
-) -> DataFrame:
-    """Add a stream of export rows to a stored warehouse and return its services, read back.
-
-    Each batch publishes its services together with the parents they need, its rejected rows and its
-    quality figures. A trip id that any earlier row had is ignored.
-    """
-
-    def load(commit: Commit, batch: DataFrame) -> None:
-        extend_warehouse(commit, standardise(spread(batch, "row_id")), code_lists)
-
-    fold_stream(exports, store, "exports", load, every)
-    return with_plain_numbers(PublishedWarehouse(store.snapshot()).services())
-
-
 def warehouse_stream_load(
     spark: SparkSession,
     data_dir: str,

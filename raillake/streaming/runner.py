@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from raillake.runtime import settings
 from raillake.sources.store import Commit, Store
 from raillake.sources.tables import SCHEMAS, has_table, table_path
 
 Fold = Callable[[Commit, DataFrame], None]
 
 FILES_PER_BATCH = 1000
+# Without a watermark state only grows, so it is kept on disk unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,12 +46,18 @@ def fold_stream(stream: DataFrame, store: Store, name: str, fold: Fold, every: s
             # Stateful operators advance only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with Store(batch.sparkSession, store.location).commit(run_id) as commit:
+        # Spark turns adaptive execution off for stateful streams, but a batch is an ordinary table.
+        with (
+            settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
+            Store(batch.sparkSession, store.location).commit(run_id) as commit,
+        ):
             fold(commit, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
-    query = _start_with_state_on_disk(store.spark, writer, f"{store.location}/_streams/{name}")
+    not_chosen = {key: value for key, value in _STATE_SETTINGS.items() if store.spark.conf.get(key, None) is None}
+    with settings(store.spark, not_chosen):
+        query = writer.start(checkpointLocation=f"{store.location}/_streams/{name}")
     try:
         query.awaitTermination()
     finally:
@@ -58,15 +65,3 @@ def fold_stream(stream: DataFrame, store: Store, name: str, fold: Fold, every: s
     if not store.has_run(f"{name}-batch-0"):
         # Nothing has ever arrived. The tables exist all the same.
         publish(store.spark.createDataFrame([], stream.schema), -1)
-
-
-def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Without a watermark state only grows, so it goes to RocksDB unless the session names a store."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        return writer.start(checkpointLocation=checkpoint)
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -33,5 +33,5 @@ def larger_sample_dir():
 def published(spark, sample_dir, tmp_path_factory):
     """The location of a warehouse loaded from the sample exports."""
     location = str(tmp_path_factory.mktemp("warehouse"))
-    star_schema_load(spark, sample_dir, location)
+    star_schema_load(spark, sample_dir, location, run_id="sample")
     return location

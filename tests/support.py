@@ -1,7 +1,6 @@
 """Building small inputs and comparing results."""
 
 import heapq
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -68,7 +67,9 @@ def add_files(folder, **tables):
         path = Path(table_path(folder, table))
         path.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-        pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{len(list(path.iterdir()))}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(pa.Table.from_pylist(rows, schema), path / ".arriving")
+        (path / ".arriving").rename(path / f"{len(list(path.iterdir()))}.parquet")
     return str(folder)
 
 
@@ -125,19 +126,6 @@ def assert_matches_sql(frame, name, data_dir, **options):
     assert_same_rows(frame, run_sql(statement(name, **options), data_dir))
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def stop(*_arguments, **_options):
     """Stand in for a step at which a job is killed."""
     raise InterruptedError("stopped")

@@ -77,9 +77,9 @@ def test_a_small_network_with_ties_islands_and_unusable_costs(spark, tmp_path):
     def by_station(job):
         return {name: figures for name, _, *figures in tuples(job(spark, data_dir))}
 
+    # No day train arrives at C, but one leaves it, and components ignore direction.
     assert by_station(jobs.network_components) == {
-        **dict.fromkeys(["A", "B", ""], [1, 4, 1, 3]),
-        "C": [1, 4, 3, 1],
+        **dict.fromkeys(["A", "B", "C", ""], [1, 4, 1, 4]),
         "X": [4, 2, 4, 1],
         "Y": [4, 2, 6, 1],
     }

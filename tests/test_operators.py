@@ -17,7 +17,8 @@ from raillake.operators.profile import estimated_profile, exact_profile, histogr
 from raillake.operators.ranking import number_rows
 from raillake.operators.sequences import running_total, with_previous
 from raillake.operators.spatial import nearest_within
-from tests.support import component_of, configured, records, shortest_paths, tuples
+from raillake.runtime import settings
+from tests.support import component_of, records, shortest_paths, tuples
 
 
 def executed_plan(frame, capsys):
@@ -36,7 +37,7 @@ def test_rows_are_numbered_without_gaps(spark, within, split_above):
         for kind, value in rows
     }
     frame = spark.createDataFrame(rows, "kind string, value int")
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(frame, [F.desc("value")], within=within, split_above=split_above)
         assert dict(tuples(numbered, "value", "position")) == expected
 
@@ -70,7 +71,7 @@ def test_a_hot_key_is_split_even_against_a_table_just_aggregated(spark, capsys):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with configured(spark, as_if_huge):
+    with settings(spark, as_if_huge):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]), capsys)
 
 
@@ -80,7 +81,7 @@ def test_components_of_chains_stars_and_loners(spark):
     nodes = list(product(layers, [*range(45), *chain]))
     edges = [(layer, *edge) for layer in layers for edge in layers[layer]]
     # Without coalescing no task ever sees a whole chain, however small the graph becomes.
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = connected_components(
             spark.createDataFrame(nodes, "layer int, node bigint"),
             spark.createDataFrame(edges, "layer int, src bigint, dst bigint"),

@@ -57,7 +57,7 @@ def test_no_rows_give_zero_counts_and_no_rate(spark, tmp_path):
     assert tuples(jobs.quality_report(spark, add_files(tmp_path, trip_exports=[]))) == [(0, 0, 0, 0, None)]
 
 
-def test_rules_judge_values_as_they_would_be_stored(spark):
+def test_rules_check_values_as_they_would_be_stored(spark):
     last_fit_and_first_misfit = [
         ("range", "distance_km", "-0.0049", "-0.005"),
         ("range", "distance_km", "999999.9949", "999999.995"),

@@ -5,12 +5,13 @@ import zipfile
 import pytest
 
 from raillake.plans.feeds.jobs import gtfs_trip_endpoints, ingest_gtfs_bundle
+from raillake.runtime import settings
 from raillake.sources.code_lists import read_code_lists
 from raillake.sources.delimited import LayoutError, read_written_csv, write_csv
 from raillake.sources.exports import read_csv_exports
 from raillake.sources.gtfs import read_gtfs
 from raillake.sources.night import read_night_documents
-from tests.support import configured, tuples
+from tests.support import tuples
 
 BUNDLE = {
     "agency.txt": "\N{BYTE ORDER MARK}agency_id,agency_name\r\n0410,Rail\r\n410,\r\n",
@@ -52,7 +53,7 @@ def test_exports_are_combined_by_column_name_and_numbered_in_file_order(spark, t
         "later/only_header.csv": "trip_id\n",
         "later/empty.csv": "",
     }
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         rows = read_csv_exports(spark, [write_files(tmp_path, files)])
         assert tuples(rows, "row_id", "file_name", "trip_id", "distance_km", "traction") == [
             *((line + 1, "first [100%].csv", f"t{99 - line}", None, "diesel") for line in range(40)),

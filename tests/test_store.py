@@ -1,11 +1,13 @@
 """Commits are all or nothing, and tables survive merging."""
 
+from types import SimpleNamespace
+
 import pytest
 
-from raillake.runtime import scratch_folder
+from raillake.runtime import scratch_folder, settings
 from raillake.sources import store as store_module
 from raillake.sources.store import Store
-from tests.support import configured, stop, tuples
+from tests.support import stop, tuples
 
 
 def test_a_stopped_commit_changes_nothing(spark, tmp_path):
@@ -55,9 +57,15 @@ def test_merging_folders_keeps_all_appends_and_the_newest_upserts(spark, tmp_pat
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
-    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        before = scratch_folder(spark, "job").rpartition("/")[0]
-        spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    with (
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
+    ):
         first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
-        spark.conf.set("spark.checkpoint.dir", before)
     assert first.startswith(f"{tmp_path}/job-") and first != second
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "job")

@@ -1,12 +1,14 @@
 """Streams end with the batch result, whatever the arrival order, the repeats and the stops."""
 
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from raillake.plans.warehouse.integrity import key_report, require_sound_keys
 from raillake.plans.warehouse.model import TABLES
+from raillake.runtime import together
 from raillake.sources.files import Files
 from raillake.sources.store import Store
 from raillake.streaming import jobs
@@ -46,6 +48,24 @@ def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     assert jobs.request_rate_stream(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_running_stream_takes_up_files_until_it_is_stopped(spark, sample_dir, tmp_path):
+    inbox, store = add_files(tmp_path, api_requests=[]), Store(spark, tmp_path / "out")
+
+    def deliver():
+        deadline = time.monotonic() + 300
+        for published, rows in enumerate([*overlapping_arrivals(sample_dir, "api_requests"), None], 1):
+            while store.snapshot().number < published and time.monotonic() < deadline:
+                time.sleep(0.2)
+            if rows:
+                add_files(tmp_path, api_requests=rows)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+
+    result, _ = together(spark, [lambda: jobs.status_volume_stream(spark, inbox, store.location, "1 second"), deliver])
+    assert_matches_sql(result, "status_volume", sample_dir)
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_stopped_batch_is_neither_lost_nor_counted_twice(spark, sample_dir, tmp_path, monkeypatch, after_publishing):
     first, second = overlapping_arrivals(sample_dir, "api_requests")
