@@ -1,41 +1,10 @@
-"""Strict JSON parsing into variants, which keep the JSON type of every value."""
+"""Reading variants, which keep the JSON type of every value."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ENVELOPE = "items array<map<string,variant>>, unparsed string"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
-
-
-def with_json_object(rows: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``, the fields of the JSON object in column ``source``, as a map of variants.
-
-    The map lists fields as written, repeated names included. It is null unless the text is exactly
-    one well-formed object. Spark's parser stops after the first value and ignores what follows, so
-    the text is parsed inside an array, ahead of a seal that only a clean end lets it reach.
-
-    The session is told to let the last of repeated nested fields win, as other JSON readers do.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(source).cast("string")
-    envelope = F.concat(F.lit('{"items":['), F.col(source), F.lit(',{"'), seal, F.lit('":0}]}'))
-    items = F.col("_envelope.items")
-    intact = (
-        F.col("_envelope.unparsed").isNull()
-        & (F.size(items) == 2)
-        & F.map_contains_key(F.get(items, 1), seal)
-    )
-    # As the output of a generator the parsed value is not inlined into later filters and
-    # projections, each of which would parse the text again.
-    parsed = rows.withColumn("_envelope", F.explode(F.array(F.from_json(envelope, _ENVELOPE, _STRICT))))
-    return parsed.withColumn(target, F.when(intact, F.get(items, 0))).drop("_envelope")
-
 
 def is_json_string(value: Column) -> Column:
     """Whether a variant holds a JSON string."""

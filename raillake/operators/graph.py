@@ -21,6 +21,8 @@ from raillake.runtime import materialize, spread, stage
 
 NODE = ["layer", "node"]
 HOPS_PER_STEP = 4
+# Longer chains take several shortcuts, whose sums then cannot overflow.
+LONGEST_SHORTCUT = 1 << 20
 # Arrow batches hold 10,000 edges by default, so this bounds a task's memory at two million.
 BATCHES_LINKED_AT_ONCE = 200
 
@@ -88,26 +90,59 @@ def _simple(edges: DataFrame) -> DataFrame:
     return undirected.where("src != dst").distinct()
 
 
-def cheapest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def cheapest_paths(starts: DataFrame, edges: DataFrame, shortcuts_after: int = 6) -> DataFrame:
     """Per reachable ``layer`` and ``node``: the lowest ``cost`` from a start, then the fewest ``legs``.
 
     Edges are directed and have a whole, non-negative ``cost``. Each hop extends only the paths that
-    improved in the hop before. Several hops run as one Spark job between two checkpoints.
+    improved in the hop before, and a step of several hops runs between two checkpoints. A search
+    that outlasts ``shortcuts_after`` steps is crawling along chains, and gets shortcuts over them.
     """
     legs = edges.selectExpr("layer", "src as node", "dst", "bigint(cost) as extra_cost", "1 as extra_legs")
     # A free edge from each node to itself carries its best path into the next hop.
-    stays = union_all([edges.selectExpr("layer", "dst as node"), starts.select(NODE)]).distinct()
-    moves = stage(
-        union_all([legs, stays.selectExpr(*NODE, "node as dst", "0L as extra_cost", "0 as extra_legs")]), "moves"
-    )
-    best = materialize(starts.selectExpr(*NODE, "0L as cost", "0 as legs", "true as improved"))
+    nodes = union_all([edges.selectExpr("layer", "dst as node"), starts.select(NODE)]).distinct()
+    stays = nodes.selectExpr(*NODE, "node as dst", "0L as extra_cost", "0 as extra_legs")
+    moves = stage(union_all([legs, stays]), "moves")
+    best, steps = materialize(starts.selectExpr(*NODE, "0L as cost", "0 as legs", "true as improved")), 0
     while not best.where("improved").isEmpty():
+        if steps == shortcuts_after:
+            moves = stage(union_all([moves, *_shortcuts(legs)]).select(moves.columns), "moves")
         for _ in range(HOPS_PER_STEP):
             best = _hop(best, moves)
-        best = materialize(best)
+        best, steps = materialize(best), steps + 1
     return best.drop("improved")
 
 
+def _shortcuts(legs: DataFrame) -> Iterator[DataFrame]:
+    """Moves of 2, 4, 8 and more legs through nodes that offer only one way on other than back.
+
+    A run is known by its ``node`` and ``first`` stop, and continues with the run from its ``dst`` to
+    ``onward``. Each edge starts at most one run of each length.
+    """
+    legs = legs.groupBy(*NODE, "dst", "extra_legs").agg(F.min("extra_cost").alias("extra_cost"))
+    exits = legs.groupBy("layer", F.col("node").alias("reached")).agg(
+        F.when(F.count("*") <= 2, F.array(F.min("dst"), F.max("dst"))).alias("exits")
+    )
+    ways_on = F.array_except("exits", F.array("node"))
+    runs = lookup(legs, exits.withColumnRenamed("reached", "dst"), ["layer", "dst"]).select(
+        *legs.columns, F.col("dst").alias("first"), F.when(F.size(ways_on) == 1, F.get(ways_on, 0)).alias("onward")
+    )
+    runs, length = stage(runs, "runs"), 1
+    # Runs around a ring never end, but no path needs more legs than there are edges.
+    longest = min(runs.count(), LONGEST_SHORTCUT)
+    while length < longest and not runs.where("onward is not null").isEmpty():
+        rests = runs.selectExpr("layer", "node as dst", "first as onward", "struct(*) as rest")
+        doubled = lookup(runs, rests, ["layer", "dst", "onward"], "inner").selectExpr(
+            *NODE,
+            "first",
+            "rest.dst",
+            "rest.onward",
+            "extra_cost + rest.extra_cost as extra_cost",
+            "extra_legs + rest.extra_legs as extra_legs",
+        )
+        runs, length = stage(doubled, "runs"), 2 * length
+        yield runs
+
+
 def _hop(best: DataFrame, moves: DataFrame) -> DataFrame:
     # False sorts first, so a path that merely equals the known one is no improvement.
     path = F.expr("struct(cost + extra_cost as cost, legs + extra_legs as legs, extra_legs > 0 as improved)")

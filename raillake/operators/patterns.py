@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from raillake.functions.text import matches_wildcards
 from raillake.operators.joins import lookup
+from raillake.operators.parsing import with_column_once
 from raillake.runtime import stage
 
 GRAM_LENGTHS = (0, 1, 2, 4, 7, 12)
@@ -33,7 +34,7 @@ def match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     pieces = F.split("pattern", "[%_]")
     longest = F.array_max(F.transform(pieces, lambda piece: F.length(piece)))
     length = F.array_max(F.filter(F.lit(list(GRAM_LENGTHS)), lambda size: size <= longest))
-    in_pieces = patterns.select("pattern", length.alias("length")).withColumn("piece", F.explode(pieces))
+    in_pieces = with_column_once(patterns, "length", length).withColumn("piece", F.explode(pieces))
     wanted = stage(_with_grams(in_pieces, "piece").select("pattern", "gram"), "pattern-grams")
     offered = _with_grams(texts.selectExpr("text", f"explode(array{GRAM_LENGTHS}) as length"), "text")
     shared = lookup(offered, wanted.select("gram").distinct(), ["gram"], "semi")

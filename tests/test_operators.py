@@ -90,13 +90,17 @@ def test_components_of_chains_stars_and_loners(spark):
     assert tuples(found) == sorted((*key, min(group), len(group)) for key, group in members.items())
 
 
-def test_cheapest_paths_prefer_cost_then_fewer_legs(spark):
+@pytest.mark.parametrize(("chain_end", "shortcuts_after"), [(39, 6), (400, 1)])
+def test_cheapest_paths_prefer_cost_then_fewer_legs(spark, chain_end, shortcuts_after):
     draws = random.Random(2)
-    edges = [(draws.randrange(25), draws.randrange(25), draws.choice([0, 0, 1, 2, 9])) for _ in range(70)]
-    edges += [(0, 30, 1), *((node, node + 1, 1) for node in range(30, 39)), (0, 39, 50), (60, 0, 1)]
+    tangle = [(draws.randrange(25), draws.randrange(25), draws.choice([0, 0, 1, 2, 9])) for _ in range(70)]
+    chain = [(*ends, draws.randrange(3)) for n in range(30, chain_end) for ends in ((n, n + 1), (n + 1, n))]
+    ring = [(500 + n, 500 + (n + 1) % 5, 0) for n in range(5)]
+    edges = [*tangle, *chain, *ring, (0, 30, 1), (0, chain_end, 50), (35, 500, 1), (600, 0, 1)]
     found = cheapest_paths(
         spark.createDataFrame([(0, 0), (1, 99)], "layer int, node bigint"),
         spark.createDataFrame([(0, *edge) for edge in edges], "layer int, src bigint, dst bigint, cost int"),
+        shortcuts_after,
     )
     expected = sorted((0, node, *path) for node, path in shortest_paths(0, edges).items())
     assert tuples(found) == [*expected, (1, 99, 0, 0)]
