@@ -135,6 +135,7 @@ def error_incidents(scrapes: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     ratios = _error_ratio(_steps_per_tick(scrapes, REQUESTS))
     failing = materialize(ratios.where(F.col("ratio") >= threshold).withColumn("one", F.lit(1)))
+    # Ticks form a single series, along which one row per hour travels.
     counted = running_total(failing, [], "tick", _hour(), "one", "failing_so_far")
     spans = _up_spans(scrapes).groupBy("tick", "last_tick").agg(F.sum("value").alias("up"), F.count("*").alias("shown"))
     health = _each_tick(spans).groupBy("tick").agg(F.sum("up").alias("up"), F.sum("shown").alias("shown"))

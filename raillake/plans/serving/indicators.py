@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raillake.functions.numbers import floor_div
-from raillake.operators.joins import union_all
+from raillake.operators.joins import forget_partitioning, union_all
 from raillake.operators.profile import distinct_sketch
 from raillake.operators.ranking import number_rows, top_rows
 from raillake.plans.quality.cleaning import DAY, NIGHT
@@ -29,7 +29,7 @@ def is_night() -> Column:
 
 def tally(services: DataFrame) -> DataFrame:
     """Count services per combination of all their columns. The rankings below take such a tally."""
-    return services.groupBy(services.columns).agg(F.count("*").alias("nb_dessertes"))
+    return forget_partitioning(services).groupBy(services.columns).agg(F.count("*").alias("nb_dessertes"))
 
 
 def _services(condition: Column | None = None) -> Column:
