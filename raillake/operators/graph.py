@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raillake.operators.joins import lookup, union_all
-from raillake.runtime import materialize, spread, stage
+from raillake.runtime import materialize, stage
 
 NODE = ["layer", "node"]
 HOPS_PER_STEP = 4
@@ -27,18 +28,19 @@ LONGEST_SHORTCUT = 1 << 20
 BATCHES_LINKED_AT_ONCE = 200
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Per ``layer`` and ``node``: its ``component``, named by the lowest node in it, and its ``size``.
 
     In each step every node merges into the first, in a fresh pseudo-random order, of the nodes that
     any one task sees it connected to. That is at least its first neighbour, which shrinks any graph
     by a constant factor on average, so even long chains take logarithmically many steps (Bögeholz,
     Brand and Todor, ICDE 2020). The merges are then composed from the last back to the first.
+    Fuller tasks merge more per step, so small partitions are packed to about ``edges_per_task``.
     """
-    edges = spread(materialize(_simple(edges)), "src", "dst")
+    edges = materialize(_simple(edges))
     merges = [nodes.selectExpr(*NODE, "node as root")]
-    while not edges.isEmpty():
-        merge = stage(_choose_roots(edges, seed=len(merges)), "merge")
+    while remaining := edges.count():
+        merge = stage(_choose_roots(edges.coalesce(ceil(remaining / edges_per_task)), seed=len(merges)), "merge")
         edges = materialize(_simple(_follow(_follow(edges, "src", merge), "dst", merge)))
         merges.append(merge)
 
@@ -47,36 +49,34 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(roots, components, ["layer", "root"]).drop("root")
 
 
-def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Each task offers a root for the nodes of its edges; a node takes the first-ranked offer.
-
-    The functions are nested so that they are sent to the executors along with the tasks.
-    """
+def lowest_connected(ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and the two rows of their edges' ends, each node's lowest relative."""
+    root = np.arange(ends.max(initial=-1) + 1)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
-    def lowest_connected(ends: np.ndarray) -> np.ndarray:
-        """For nodes numbered from 0 and the two rows of their edges' ends, each node's lowest relative."""
-        root = np.arange(ends.max() + 1)
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        return root
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, BATCHES_LINKED_AT_ONCE)):
-            columns = np.array([column.to_numpy() for column in pa.Table.from_batches(held).columns])
-            for layer in np.unique(columns[0]):
-                ends, ranks = np.split(columns[1:, columns[0] == layer], 2)
-                _, first_seen, renumbered = np.unique(ranks.ravel(), return_index=True, return_inverse=True)
-                nodes = ends.ravel()[first_seen]
-                roots = nodes[lowest_connected(renumbered.reshape(ends.shape))]
-                yield pa.record_batch({"layer": np.full(len(nodes), layer, np.int32), "node": nodes, "root": roots})
 
+def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Each task offers a root for the nodes of its edges; a node takes the first-ranked offer."""
     ranked = edges.selectExpr("int(layer)", "src", "dst", f"xxhash64({seed}, src)", f"xxhash64({seed}, dst)")
-    offers = ranked.mapInArrow(link, "layer int, node bigint, root bigint")
+    offers = ranked.mapInArrow(_offer_roots, "layer int, node bigint, root bigint")
     return offers.groupBy(NODE).agg(F.expr(f"min_by(root, xxhash64({seed}, root)) as root"))
 
 
+def _offer_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, BATCHES_LINKED_AT_ONCE)):
+        columns = np.array([column.to_numpy() for column in pa.Table.from_batches(held).columns])
+        for layer in np.unique(columns[0]):
+            ends, ranks = np.split(columns[1:, columns[0] == layer], 2)
+            _, first_seen, renumbered = np.unique(ranks.ravel(), return_index=True, return_inverse=True)
+            nodes = ends.ravel()[first_seen]
+            roots = nodes[lowest_connected(renumbered.reshape(ends.shape))]
+            yield pa.record_batch({"layer": np.full(len(nodes), layer, np.int32), "node": nodes, "root": roots})
+
+
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those they merged into, if they did."""
     followed = lookup(rows, merge.toDF("layer", column, "merged"), ["layer", column])

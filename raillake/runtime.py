@@ -9,11 +9,16 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+import raillake
+
 T = TypeVar("T")
 
+# The library's functions travel with the tasks that use them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(raillake)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, as named by ``spark.checkpoint.dir``.
