@@ -1,7 +1,7 @@
 """The arithmetic of logistic context mixing (Mahoney, 2005), for many texts in lockstep.
 
 Each bit is predicted by five hashed contexts: the last 1, 2, 3 and 5 bytes, and the word so far. Their
-log-odds are added with weights from a set that a gate picks, by the place of the bit and by how well the
+log-odds are added with weights from a set that a gate picks, by the half of the byte and by how well the
 word so far is known. An adaptive map then refines the result. Weights and map learn online: after every
 block of a text they take a gradient step on the bits just coded, so no bit helps to predict itself.
 
@@ -22,13 +22,20 @@ ORDERS = (1, 2, 3, 5)
 TABLE_SHRINKS = (6, 3, 2, 1, 0)
 PREDICTORS = len(TABLE_SHRINKS)
 BLOCK_BYTES = 256
-GATES = 8
+# The gate moves on where the word so far has this many times the counts of a typical bucket.
+GATE_LEVELS = (1, 32)
+GATES = len(GATE_LEVELS) + 1
 # Log-odds are stored as signed bytes in steps of 1/12, and mixed ones are kept within 12 of zero.
 ODDS_STEPS = 12
 ODDS_LIMIT = 12
 MAP_CELLS = 2 * ODDS_LIMIT + 1
-WEIGHT_RATE, MAP_RATE, LARGEST_STEP = 0.001, 0.004, 0.1
+WEIGHT_RATE, MAP_RATE, LARGEST_STEP = 0.0005, 0.004, 0.1
+
 _ODD = np.uint32(0x9E3779B1)
+_GATES = np.arange(GATES, dtype=np.int8)[:, None]
+# For each half byte, packed: 1 for a bit that is 0 and -1 for one that is 1.
+_AGAINST = (1 - 2 * (np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1)).astype(np.int8).view(np.int32).ravel()
+_MAP_CENTRES = np.tile(np.arange(8, dtype=np.float32).reshape(2, 4) * MAP_CELLS + ODDS_LIMIT, BLOCK_BYTES)
 
 
 class Blocks(NamedTuple):
@@ -58,7 +65,7 @@ class Predictors(NamedTuple):
     @classmethod
     def of(cls, counts: np.ndarray, table_bits: int) -> Predictors:
         """Turn the counts of half bytes into predictions of bits."""
-        odds, gates = [], []
+        odds, totals = [], []
         for buckets in np.array_split(counts.reshape(-1, 16), 64):
             path = np.empty((len(buckets), 16, 4), np.int8)
             for place in reversed(range(4)):
@@ -67,8 +74,10 @@ class Predictors(NamedTuple):
                 path[:, :, place] = np.repeat(steps, 16 >> place, axis=1)
                 buckets = zeros + ones
             odds.append(path.view(np.int32).ravel())
-            gates.append(np.minimum((np.frexp(buckets.ravel())[1] + 1) // 2, GATES - 1).astype(np.uint8))
-        return cls(np.concatenate(odds), np.concatenate(gates), table_bits)
+            totals.append(buckets.ravel())
+        totals = np.concatenate(totals)
+        levels = np.multiply(GATE_LEVELS, np.median(totals[-(1 << table_bits) :]) + 1)
+        return cls(np.concatenate(odds), np.searchsorted(levels, totals).astype(np.uint8), table_bits)
 
 
 class State(NamedTuple):
@@ -80,7 +89,7 @@ class State(NamedTuple):
     @classmethod
     def untrained(cls) -> State:
         """One lane that averages the predictors and corrects nothing."""
-        weights = np.full((1, GATES, 8 * PREDICTORS), 1 / PREDICTORS, np.float32)
+        weights = np.full((1, 2, GATES, PREDICTORS), 1 / PREDICTORS, np.float32)
         return cls(weights, np.zeros((1, 8, MAP_CELLS), np.float32))
 
 
@@ -101,52 +110,52 @@ def code(blocks: Blocks, lanes: np.ndarray, predictors: Predictors, start: State
 
     Returns the bits that each lane takes, and the lanes' last states, longest lane first.
     """
-    inputs = np.empty((2 * PREDICTORS, len(blocks.data)), np.int32)
+    # Blocks, halves of a byte, predictors, bytes; each number packs the four bits of the half.
+    odds = np.empty((len(blocks.real), 2, PREDICTORS, BLOCK_BYTES), np.int32)
     for row, slots in enumerate(_slots(blocks.data, predictors.table_bits)):
-        predictors.odds.take(slots, out=inputs[row], mode="clip")
+        odds[:, row % 2, row // 2] = predictors.odds.take(slots, mode="clip").reshape(-1, BLOCK_BYTES)
         if row == 2 * (PREDICTORS - 1):
-            gates = predictors.gates.take(slots >> 4).reshape(-1, BLOCK_BYTES)
-    inputs, data = inputs.reshape(len(inputs), -1, BLOCK_BYTES), blocks.data.reshape(-1, BLOCK_BYTES)
+            gates = predictors.gates.take(slots >> 4).reshape(-1, 1, 1, BLOCK_BYTES) * np.uint32(0x01010101)
+    data = blocks.data.reshape(-1, BLOCK_BYTES)
+    against = _AGAINST.take(np.stack([data >> 4, data & 15], axis=1)) * blocks.real[:, None]
+    per_bit = [packed.view(np.int8) for packed in (odds, gates, against)]
 
     order = np.argsort(-lanes, kind="stable")
     firsts, bits = (np.cumsum(lanes) - lanes)[order], np.zeros(len(lanes))
-    state = State(*(np.repeat(part, len(lanes), axis=0) for part in start))
-    for step in range(lanes.max()):
-        at = firsts[: np.count_nonzero(lanes > step)] + step
-        odds = np.ascontiguousarray(inputs[:, at].transpose(1, 2, 0)).view(np.int8).astype(np.float32)
-        running = State(*(part[: len(at)] for part in state))
-        bits[order[: len(at)]] += _code_block(odds, gates[at], data[at], blocks.real[at], running)
-    return bits, state
-
-
-_ADD_PREDICTORS = np.tile(np.eye(8, dtype=np.float32), (PREDICTORS, 1)) / ODDS_STEPS
-_GATE_NUMBERS = np.arange(GATES, dtype=np.uint8)[:, None]
-_MAP_CENTRES = np.tile(np.arange(8, dtype=np.int32) * MAP_CELLS + ODDS_LIMIT, BLOCK_BYTES)
-
-
-def _code_block(odds: np.ndarray, gates: np.ndarray, data: np.ndarray, real: np.ndarray, state: State) -> np.ndarray:
-    """The bits that one block takes in each lane. The lanes' states then learn from it, in place."""
-    lanes = np.arange(len(odds))[:, None]
-    weighted = state.weights.reshape(-1, 8 * PREDICTORS).take(lanes * GATES + gates, axis=0)
-    weighted *= odds
-    mixed = (weighted @ _ADD_PREDICTORS).reshape(len(odds), -1).clip(-ODDS_LIMIT, ODDS_LIMIT)
-    cells = np.rint(mixed).astype(np.int32) + _MAP_CENTRES + lanes * (8 * MAP_CELLS)
-    mixed += state.corrections.take(cells)
-
-    against = (1 - 2 * np.unpackbits(data, axis=1).view(np.int8)).astype(np.float32)
-    odds_of_miss = np.exp(mixed * against)
-    odds_of_miss.reshape(-1, 8)[np.flatnonzero(~real)] = 0
+    weights, corrections = (np.repeat(part, len(lanes), axis=0) for part in start)
+    centres = _MAP_CENTRES + np.arange(len(lanes), dtype=np.float32)[:, None, None] * (8 * MAP_CELLS)
+    for step, running in enumerate(np.searchsorted(-lanes[order], -np.arange(lanes.max())).tolist()):
+        block = (part.take(firsts[:running] + step, axis=0) for part in per_bit)
+        bits[:running] += _code_block(*block, weights[:running], corrections[:running], centres[:running])
+    # Padding has no sign, so it was coded at exactly one bit per bit.
+    padding = np.add.reduceat(np.count_nonzero(~blocks.real, axis=1), np.cumsum(lanes) - lanes)
+    return bits[np.argsort(order)] - 8 * padding, State(weights, corrections)
+
+
+def _code_block(
+    odds: np.ndarray,
+    gates: np.ndarray,
+    against: np.ndarray,
+    weights: np.ndarray,
+    corrections: np.ndarray,
+    centres: np.ndarray,
+) -> np.ndarray:
+    """The bits that one block takes in each lane. ``weights`` and ``corrections`` then learn from it, in place."""
+    odds, against, opened = odds.astype(np.float32), against.astype(np.float32), (gates == _GATES).astype(np.float32)
+    offers = (weights / ODDS_STEPS) @ odds
+    mixed = np.einsum("lhgb,lgb->lhb", offers, opened[:, 0])
+    np.clip(mixed, -ODDS_LIMIT, ODDS_LIMIT, out=mixed)
+    cells = (np.rint(mixed) + centres).astype(np.intp)
+    mixed += corrections.take(cells, mode="clip")
+
+    odds_of_miss = np.exp(np.multiply(mixed, against, out=mixed), out=mixed)
     inverse_chance = odds_of_miss + 1
-    errors = against * odds_of_miss / inverse_chance
-
-    pulls = np.matmul(errors.reshape(len(odds), -1, 8), _ADD_PREDICTORS.T, out=weighted)
-    pulls *= odds
-    gradient = (gates[:, None, :] == _GATE_NUMBERS).astype(np.float32) @ pulls
-    state.weights[...] -= (WEIGHT_RATE * gradient).clip(-LARGEST_STEP, LARGEST_STEP)
-    gradient = np.zeros(state.corrections.size, np.float32)
-    np.add.at(gradient, cells.ravel(), errors.ravel())
-    state.corrections[...] -= MAP_RATE * gradient.reshape(state.corrections.shape)
-    return np.log2(inverse_chance).sum(axis=1)
+    errors = np.multiply(against, odds_of_miss / inverse_chance, out=against)
+
+    gradient = np.multiply(errors[:, :, None], opened, out=offers) @ odds.swapaxes(2, 3)
+    weights -= np.minimum(np.maximum(WEIGHT_RATE / ODDS_STEPS * gradient, -LARGEST_STEP), LARGEST_STEP)
+    np.subtract.at(corrections.reshape(-1), cells.ravel(), MAP_RATE * errors.ravel())
+    return np.log2(inverse_chance, out=inverse_chance).sum(axis=(1, 2))
 
 
 def _slots(data: np.ndarray, table_bits: int) -> Iterator[np.ndarray]:
