@@ -8,7 +8,7 @@ import numpy as np
 
 from raillake.llm.batches import spans
 
-STEPS = 800
+STEPS = 600
 ROWS_PER_CLASS = 64
 LEARNING_RATE = 0.1
 

@@ -23,6 +23,8 @@ from raillake.runtime import stage
 TERM_BITS = 40
 # A G statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
+# A term needs the more evidence the commoner it is in harmless texts, and the rarer in toxic ones.
+COMMON_PENALTY, RARE_PENALTY = 0.01, 0.0005
 _TERM_MASK = (1 << TERM_BITS) - 1
 
 
@@ -84,8 +86,8 @@ def fit_toxicity(
     sample = examples.select("toxic", numbered("terms").alias("features"), F.xxhash64("toxic", "terms").alias("draw"))
     sample = sample.orderBy("draw").limit(2 * rows_per_class).toArrow()
     features = sample["features"].combine_chunks()
-    # The commoner a term is in harmless texts, the more evidence it needs.
-    penalties = 0.02 * (counts["in_clean"].to_numpy() + 0.5) / totals[0] + 0.0005 / (counts["in_toxic"].to_numpy() + 1)
+    in_clean, in_toxic = counts["in_clean"].to_numpy(), counts["in_toxic"].to_numpy()
+    penalties = COMMON_PENALTY * (in_clean + 0.5) / totals[0] + RARE_PENALTY / (in_toxic + 1)
     rows = features.flatten().to_numpy(), features.value_lengths().to_numpy(), sample["toxic"].to_numpy()
     return ToxicityModel(terms, fit_machine(*rows, penalties, rank, seed))
 
