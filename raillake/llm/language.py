@@ -40,7 +40,8 @@ class Profiler:
         sums = np.zeros((owners.max() + 1, self.dimensions))
         for rows, held in pieces(encoded(texts), LOT_BYTES):
             alphabet, grams, piece, weights = _counted_grams(held)
-            rotated = self._rotated_letters(alphabet)
+            bits = self.letter_bits(alphabet)
+            rotated = [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in reversed(range(GRAM_LETTERS))]
             number = np.cumsum(np.diff(grams, prepend=-1) > 0) - 1
             for start, end in runs(number // GRAMS_AT_ONCE):
                 spelled = np.unravel_index(grams[start:end][run_starts(grams[start:end])], [len(alphabet)] * GRAM_LETTERS)
@@ -52,11 +53,10 @@ class Profiler:
                 sums += amounts.astype(np.float32) @ signs
         return sums
 
-    def _rotated_letters(self, alphabet: np.ndarray) -> list[np.ndarray]:
-        """For each place in a trigram, the rotated vector of each letter as packed bits."""
-        draws = scramble(scramble(alphabet + (self.seed << 21))[:, None] + np.arange(self.dimensions // 64, dtype=np.uint64))
-        bits = np.unpackbits(draws.view(np.uint8), axis=1)
-        return [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in reversed(range(GRAM_LETTERS))]
+    def letter_bits(self, alphabet: np.ndarray) -> np.ndarray:
+        """The vector of each code point, with a bit that is set for each negative sign."""
+        seeds = scramble(alphabet + (self.seed << 21))[:, None] + np.arange(self.dimensions // 64, dtype=np.uint64)
+        return np.unpackbits(scramble(seeds).view(np.uint8), axis=1)
 
 
 @dataclass(frozen=True)

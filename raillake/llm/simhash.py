@@ -150,7 +150,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     affected = stage(verdicts.where("not stays or rows > 1").drop("rows"), "near-duplicates")
     repeated = documents.join(affected.where("stays"), "doc_id", "left_semi")
     first = repeated.groupBy("doc_id").agg(F.expr("min_by(struct(*), coalesce(text, '')) as kept")).select("kept.*")
-    return first.unionByName(documents.join(affected, "doc_id", "left_anti")).to(documents.schema)
+    return documents.join(affected, documents["doc_id"] == affected["doc_id"], "left_anti").unionByName(first)
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
