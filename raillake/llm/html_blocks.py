@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements that end a block; that have no content; whose content is not shown as text; that hold furniture.
@@ -14,14 +15,19 @@ BREAKING = frozenset(
     tbody td tfoot th thead tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+# Elements that gather paragraphs.
+CONTAINERS = frozenset("article div main section td".split())
 
 # Words in class, id, role and itemprop that announce furniture, an article, or the main part of a page.
 FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo recommended related replies reply share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 ARTICLE_NAMES = frozenset("article entry post story".split())
 MAIN_NAMES = frozenset("content main".split())
@@ -41,7 +47,8 @@ class Block(NamedTuple):
     """A block's text and features.
 
     ``mark`` says how clearly the markup around it claims to be the article, and ``rivals`` is the share of
-    the page's unlinked words, furniture aside, that have a clearer claim.
+    the page's unlinked words, furniture aside, that have a clearer claim. ``company`` counts such words in the
+    block's container, as a share of those in the page's fullest.
     """
 
     text: str
@@ -51,6 +58,7 @@ class Block(NamedTuple):
     furniture: int
     mark: int
     rivals: float
+    company: float
 
 
 class _Place(NamedTuple):
@@ -60,6 +68,7 @@ class _Place(NamedTuple):
     mark: int = UNMARKED
     linked: bool = False
     unseen: bool = False
+    container: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -68,11 +77,17 @@ def text_blocks(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    claims = [0.0] * (ARTICLE + 1)
+    claims, held = [0.0] * (ARTICLE + 1), Counter()
     for _, words, density, place in reader.found:
-        claims[place.mark] += 0 if place.furniture else words * (1 - density)
+        plain_words = 0 if place.furniture else words * (1 - density)
+        claims[place.mark] += plain_words
+        held[place.container] += plain_words
     rivals = [sum(claims[mark + 1 :]) / (sum(claims) or 1) for mark in range(len(claims))]
-    return [Block(*measured, at.kind, int(at.furniture), at.mark, rivals[at.mark]) for *measured, at in reader.found]
+    fullest = max(held.values(), default=0) or 1
+    return [
+        Block(*measured, at.kind, int(at.furniture), at.mark, rivals[at.mark], held[at.container] / fullest)
+        for *measured, at in reader.found
+    ]
 
 
 class _Reader(HTMLParser):
@@ -82,6 +97,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.found: list[tuple[str, int, float, _Place]] = []
         self._places, self._open = [_Place()], Counter()
+        self._elements = count(1)
         self._parts, self._linked_letters = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -95,7 +111,7 @@ class _Reader(HTMLParser):
         elif tag == "br":
             self._parts.append(" ")
         if tag not in VOID:
-            self._places.append(_inside(self._places[-1], tag, dict(attrs)))
+            self._places.append(_inside(self._places[-1], tag, dict(attrs), next(self._elements)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,14 +142,15 @@ class _Reader(HTMLParser):
             self._open[self._places.pop().tag] -= 1
 
 
-def _inside(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Place:
-    """What holds inside an element, given what holds around it."""
-    _, kind, furniture, mark, linked, unseen = outer
+def _inside(outer: _Place, tag: str, attributes: dict[str, str | None], number: int) -> _Place:
+    """What holds inside the page's element of this ``number``, given what holds around it."""
+    _, kind, furniture, mark, linked, unseen, container = outer
     names = _names(attributes) if attributes and tag not in ("html", "body") else set()
     if attributes and ("hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")):
         unseen = True
     if tag not in BREAKING:
-        return _Place(tag, kind, furniture, mark, linked or tag == "a" and "href" in attributes, unseen or tag in UNSEEN)
+        linked = linked or (tag == "a" and "href" in attributes)
+        return _Place(tag, kind, furniture, mark, linked, unseen or tag in UNSEEN, container)
 
     signs = (names & FURNITURE_NAMES) | ({tag} & FURNITURE)
     if tag == "article" or names & ARTICLE_NAMES:
@@ -144,7 +161,8 @@ def _inside(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Plac
         # An article's own header holds its headline.
         signs.discard("header")
     # Some sites wrap the whole page in a form, but furniture never holds the main element.
-    return _Place(tag, KINDS.get(tag, 0), tag != "main" and (furniture or bool(signs)), mark, linked, unseen)
+    furniture = tag != "main" and (furniture or bool(signs))
+    return _Place(tag, KINDS.get(tag, 0), furniture, mark, linked, unseen, number if tag in CONTAINERS else container)
 
 
 def _names(attributes: dict[str, str | None]) -> set[str]:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from raillake.llm.html_blocks import text_blocks
 
 STORY, SITE = "story", "site"
+_HOLDERS = ("article", "article", 'div class="post"', "main", 'div id="content"', "div", "div", "div")
 
 
-def labelled_pages(spark: SparkSession, count: int = 240, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
     """Pages as ``html``, each with its ``main_text``, one block to a line."""
     pages = [_Site(Random(f"{seed} {number}")).page() for number in range(count)]
     texts = ["\n".join(block.text for block in text_blocks(page) if STORY in block.text) for page in pages]
@@ -29,31 +30,37 @@ class _Site:
 
     def __init__(self, random: Random):
         self.random = random
-        self.holder = random.choice(["article", "article", 'div class="post"', "main", 'div id="content"', "div", "div"])
+        self.holder = random.choice(_HOLDERS)
         self.marks_furniture = random.choice([1, 1, 0.6, 0])
+        self.nesting = random.choice(["together", "together", "apart", "flat"])
 
     def page(self) -> str:
         """A page: the top of the site, the article, and what follows it."""
-        top = [self._masthead(), self._menu(), self._maybe(self._notice(), 0.5), self._maybe(self._advert(), 0.5)]
-        after = [self._maybe(part, 0.5) for part in (self._sidebar(), self._comments(), self._advert(), self._teasers())]
+        top = [self._masthead(), self._menu(), self._maybe(self._notice(), 0.4), self._maybe(self._advert(), 0.4)]
+        self.random.shuffle(top)
+        after = [self._maybe(part(), 0.5) for part in (self._sidebar, self._comments, self._advert, self._teasers)]
         self.random.shuffle(after)
-        middle = _element(self.holder, self._article()) + after[0]
-        if self.holder == "article" and self.random.random() < 0.5:
+        middle = self._held(self.holder, self._article()) + after[0]
+        if self.holder == "article" and self._chance(0.5):
             middle = _element("main", middle)
-        return "".join([*top, middle, *after[1:], self._footer()])
+        return self._maybe("".join(top), 0.9) + middle + self._maybe("".join([*after[1:], self._footer()]), 0.9)
 
     def _article(self) -> str:
         marked = self.holder != "div"
-        parts = [self._maybe(f"<h1>{self._words(STORY, 1 if marked else 3, 16)}</h1>", 0.9)]
+        headline = self._words(STORY, 1 if marked else 3, 16)
+        parts = [self._maybe(_element("h1", _link(headline) if marked and self._chance(0.2) else headline), 0.6)]
         for _ in range(self.random.choice([1, 2, 4, 6, 9, 14]) + (0 if marked else 2)):
-            parts += [self._maybe(self._insert(), 0.25), self._paragraph(marked)]
+            passage = self._maybe(self._insert(), 0.25) + self._paragraph(marked)
+            parts.append(_element("section", passage) if self.nesting == "apart" else passage)
         return "".join([*parts, self._maybe(self._furniture(['div class="share"'], self._links(1, 2)), 0.3)])
 
     def _paragraph(self, marked: bool) -> str:
-        brief = self.random.random() < (0.4 if marked or self.marks_furniture == 1 else 0.15)
+        brief = self._chance(0.4 if marked else 0.2)
         text = self._words(STORY, 1, 12) if brief else self._words(STORY, 13, self.random.choice([40, 90, 400]))
-        tag = "div" if marked and self.random.random() < 0.15 else "p"
-        return _element(tag, text + self._maybe(f' <a href="/">{self._words(STORY, 1, 5)}</a>', 0.2))
+        if marked and brief and self._chance(0.1):
+            return _element("p", _link(text))
+        tag = "div" if (marked or not brief) and self._chance(0.15) else "p"
+        return _element(tag, f"{text} {self._maybe(_link(self._words(STORY, 1, 5)), 0.2)}")
 
     def _insert(self) -> str:
         """Something between two paragraphs."""
@@ -62,14 +69,14 @@ class _Site:
         return self.random.choice([f"<h2>{self._words(STORY, 1, 8)}</h2>", f"<ul>{items}</ul>", advert])
 
     def _masthead(self) -> str:
-        name = _element(self.random.choice(["h1", "div"]), f'<a href="/">{self._words(SITE, 1, 3)}</a>')
+        name = _element(self.random.choice(["h1", "div"]), _link(self._words(SITE, 1, 3)))
         return self._furniture(["header", 'div id="masthead"'], name + self._maybe(self._line(2, 8), 0.5))
 
     def _menu(self) -> str:
         return self._furniture(["nav", 'div class="menu"'], self._links(1, 3))
 
     def _notice(self) -> str:
-        return self._furniture(['div class="cookie-notice"'], f'{self._words(SITE, 8, 40)} <a href="/">{SITE}</a>')
+        return self._furniture(['div class="cookie-notice"'], f"{self._words(SITE, 8, 40)} {_link(SITE)}")
 
     def _advert(self) -> str:
         return self._furniture(['div class="ad"'], self._words(SITE, 3, 20))
@@ -79,22 +86,27 @@ class _Site:
         return self._furniture(["aside", 'div class="sidebar"'], parts)
 
     def _teasers(self) -> str:
-        return "".join(f'<article><div><a href="/">{self._words(SITE, 4, 9)}</a> {SITE}</div></article>' for _ in range(2))
+        return "".join(f"<article><div>{_link(self._words(SITE, 4, 9))} {SITE}</div></article>" for _ in range(2))
 
     def _comments(self) -> str:
-        author = f'<div><a href="/">{SITE}</a> {self._words(SITE, 0, 3)}</div>'
-        posts = "".join(author + self._line(3, 60) for _ in range(self.random.randint(1, 3)))
-        holders = ['section id="comments"']
-        return _element(holders[0], posts) if self.holder == "div" else self._furniture(holders, posts)
+        author = self._maybe(f"<div>{_link(SITE)} {self._words(SITE, 0, 3)}</div>", 0.7)
+        posts = "".join(f"<div>{author}{self._line(3, 60)}</div>" for _ in range(self.random.randint(1, 3)))
+        heading = self._maybe(f"<h3>{self._words(SITE, 1, 2)}</h3>", 0.6)
+        return self._furniture(['section id="comments"'], heading + posts)
 
     def _footer(self) -> str:
-        return self._furniture(["footer", 'div id="footer"'], self._maybe(self._links(1, 2), 0.6) + self._words(SITE, 3, 20))
+        content = self._maybe(self._links(1, 2), 0.6) + self._words(SITE, 3, 20)
+        return self._furniture(["footer", 'div id="footer"'], content)
 
     def _furniture(self, holders: list[str], content: str) -> str:
-        return _element(self.random.choice(holders) if self.random.random() < self.marks_furniture else "div", content)
+        return self._held(self.random.choice(holders) if self._chance(self.marks_furniture) else "div", content)
+
+    def _held(self, holder: str, content: str) -> str:
+        """A flat site sets its unmarked parts off by rules only."""
+        return f"<hr>{content}<hr>" if holder == "div" and self.nesting == "flat" else _element(holder, content)
 
     def _links(self, fewest: int, most: int) -> str:
-        links = [f'<a href="/">{self._words(SITE, fewest, most)}</a>' for _ in range(self.random.randint(2, 5))]
+        links = [_link(self._words(SITE, fewest, most)) for _ in range(self.random.randint(2, 5))]
         return self.random.choice([f"<div>{' | '.join(links)}</div>", f"<ul><li>{'<li>'.join(links)}</ul>"])
 
     def _line(self, fewest: int, most: int) -> str:
@@ -104,7 +116,14 @@ class _Site:
         return " ".join([filler] * self.random.randint(fewest, most))
 
     def _maybe(self, part: str, chance: float) -> str:
-        return part if self.random.random() < chance else ""
+        return part if self._chance(chance) else ""
+
+    def _chance(self, probability: float) -> bool:
+        return self.random.random() < probability
+
+
+def _link(text: str) -> str:
+    return _element('a href="/"', text)
 
 
 def _element(opening: str, content: str) -> str:

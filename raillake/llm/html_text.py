@@ -8,6 +8,8 @@ page's array of blocks, so extraction needs no shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
+from typing import get_type_hints
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -18,15 +20,18 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from raillake.llm.batches import chunks, encoded
 from raillake.llm.html_blocks import Block, text_blocks
-from raillake.runtime import scratch_folder
+from raillake.runtime import materialize, scratch_folder, together
 
-_BLOCKS = pa.list_(pa.struct(zip(Block._fields, [pa.string(), pa.int32(), pa.float32(), *[pa.int8()] * 3, pa.float32()])))
+_ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float32()}
+_BLOCKS = pa.list_(pa.struct([(name, _ARROW_TYPES[kind]) for name, kind in get_type_hints(Block).items()]))
 _OF_NEIGHBOURS = ("words", "link_density", "kind", "furniture")
 # SQL over a page's ``blocks``, one ``block`` and its index ``at``. A missing neighbour has -1 throughout.
 FEATURES = (
     *(f"double(block.{name})" for name in Block._fields[1:]),
     *(f"double(coalesce(get(blocks, at {step}).{name}, -1))" for step in ("- 1", "+ 1") for name in _OF_NEIGHBOURS),
 )
+# The tree always begins with these two tests, so that guesses about bare pages never overrule clear markup.
+_IS_FURNITURE, _IS_CLAIMED = "block.furniture = 1", "block.mark > 0 and block.rivals < 0.5"
 
 
 def page_blocks(html: Column | str) -> Column:
@@ -40,26 +45,28 @@ def page_blocks(html: Column | str) -> Column:
     return blocks(html)
 
 
-def fit_block_tree(labelled: DataFrame, max_depth: int = 10, seed: int = 0) -> str:
+def fit_block_tree(labelled: DataFrame, max_depth: int = 7, min_leaf_blocks: int = 5, seed: int = 0) -> str:
     """Learn which blocks to keep, and return the tree as a SQL condition over ``FEATURES``.
 
-    ``labelled`` has pages as ``html`` and their ``main_text``, one block to a line; nulls are empty.
-    Without any block to learn from, the tree keeps everything.
+    ``labelled`` has pages as ``html`` and their ``main_text``, one block to a line; nulls are empty. Blocks
+    marked as furniture, blocks marked as the article and all others each get a branch of up to ``max_depth``
+    levels. A branch without examples keeps its blocks, unless they are furniture.
     """
-    spark = labelled.sparkSession
-    examples = labelled.select(page_blocks("html").alias("blocks"), F.split(F.coalesce("main_text", F.lit("")), "\n").alias("lines"))
-    example = f"struct(array({', '.join(FEATURES)}) as features, double(array_contains(lines, block.text)) as label)"
-    examples = examples.selectExpr(f"inline(transform(blocks, (block, at) -> {example}))").persist()
-    try:
-        if examples.isEmpty():
-            return "true"
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, maxBins=64, seed=seed)
-        tree = learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
-    finally:
-        examples.unpersist()
-    folder = scratch_folder(spark, "block-tree")
-    tree.save(folder)
-    return _condition({node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}, 0)
+    lines = F.split(F.coalesce("main_text", F.lit("")), "\n")
+    example = f"""struct(
+        array({', '.join(FEATURES)}) as features,
+        double(array_contains(lines, block.text)) as label,
+        {_by_markup(0, 1, 2)} as branch
+    )"""
+    pages = labelled.select(page_blocks("html").alias("blocks"), lines.alias("lines"))
+    examples = pages.selectExpr(f"inline(transform(blocks, (block, at) -> {example}))")
+    examples = materialize(examples.withColumn("features", array_to_vector(F.col("features"))))
+    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, seed=seed)
+    branches = [
+        partial(_fit_branch, learner.copy(), examples.where(F.col("branch") == branch), default)
+        for branch, default in enumerate(("false", "true", "true"))
+    ]
+    return _by_markup(*together(labelled.sparkSession, branches))
 
 
 def extract_main_text(pages: DataFrame, tree: str) -> DataFrame:
@@ -75,6 +82,19 @@ def extract_main_text(pages: DataFrame, tree: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _by_markup(furniture: object, claimed: object, other: object) -> str:
+    return f"if({_IS_FURNITURE}, {furniture}, if({_IS_CLAIMED}, {claimed}, {other}))"
+
+
+def _fit_branch(learner: DecisionTreeClassifier, examples: DataFrame, default: str) -> str:
+    if examples.isEmpty():
+        return default
+    spark = examples.sparkSession
+    folder = scratch_folder(spark, "block-tree")
+    learner.fit(examples).save(folder)
+    return _condition({node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}, 0)
+
+
 def _condition(nodes: Mapping[int, Row], at: int) -> str:
     node = nodes[at]
     if node.leftChild < 0:

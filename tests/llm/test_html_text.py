@@ -48,7 +48,8 @@ def test_blocks_have_word_counts_and_link_densities():
 
 def test_articles_are_kept_and_furniture_is_not(spark, tree):
     rows = [(number, page, "clash", "clash") for number, page in enumerate(PAGES)]
-    pages = spark.createDataFrame([*rows, (None, *rows[0][1:])], "page_id bigint, html string, text string, blocks string")
+    schema = "page_id bigint, html string, text string, blocks string"
+    pages = spark.createDataFrame([*rows, (None, *rows[0][1:])], schema)
     extracted = extract_main_text(pages, tree)
     expected = [(number, text, len(text), "clash") for number, text in enumerate(PAGES.values())]
     assert tuples(extracted, "page_id", "text", "n_chars", "blocks") == [(None, *expected[0][1:]), *expected]
@@ -57,7 +58,8 @@ def test_articles_are_kept_and_furniture_is_not(spark, tree):
 
 def test_the_tree_uses_neighbours_and_is_accurate_on_unseen_sites(spark, tree):
     assert re.search(r"at [+-] 1\)\.words", tree) and re.search(r"at [+-] 1\)\.link_density", tree)
-    found, wanted = map(" ".join, zip(*tuples(extract_main_text(labelled_pages(spark, seed=1), tree), "text", "main_text")))
+    extracted = extract_main_text(labelled_pages(spark, seed=1), tree)
+    found, wanted = map(" ".join, zip(*tuples(extracted, "text", "main_text")))
     assert found.count(STORY) > 0.99 * wanted.count(STORY) and found.count(SITE) < 0.02 * found.count(STORY)
 
 
@@ -65,12 +67,14 @@ def test_other_labels_give_another_tree(spark):
     schema, page = "html string, main_text string", f"<p>{FIRST}</p>{MENU}"
     labelled = spark.createDataFrame([(page, "Home\nNews\nContact us")] * 5 + [(None, None)], schema)
     assert tuples(extract_main_text(labelled, fit_block_tree(labelled)), "text")[-1] == ("Home\nNews\nContact us",)
-    assert fit_block_tree(labelled.limit(0)) == "true"
+    untrained = fit_block_tree(labelled.limit(0))
+    assert tuples(extract_main_text(labelled, untrained), "text")[-1] == (f"{FIRST}\nHome\nNews\nContact us",)
 
 
 def test_the_query_returns_the_article_of_every_page(spark, larger_sample_dir):
     def article(page):
-        blocks = re.split("</?(?:p|h1)>", re.sub("<b>|<br>", " ", re.search("<article>(.*)</article>", page, re.DOTALL)[1]))
+        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1)>", re.sub("<b>|<br>", " ", inside))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in raw_rows(larger_sample_dir, "pages")]
