@@ -25,7 +25,9 @@ TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 # A link needs this many letters in common, or half of a shorter quotation.
 LETTERS_TO_LINK = 24
 _UNQUOTED = 1 << 30
-_PARSED = pa.struct([("content", pa.string()), ("quotes", pa.list_(pa.struct([("level", pa.int32()), ("text", pa.string())])))])
+_SENTENCE_ENDS = ".!?。"
+_QUOTE = pa.struct([("level", pa.int32()), ("text", pa.string())])
+_PARSED = pa.struct([("content", pa.string()), ("quotes", pa.list_(_QUOTE))])
 
 
 def link_replies(messages: DataFrame, unquoted_follow: bool = True, block_messages: int = 4096) -> DataFrame:
@@ -66,7 +68,7 @@ def format_chats(linked: DataFrame, max_messages: int = 128, template: str = TEM
     A conversation of over ``max_messages`` continues in further rows, counted by ``part``. The template takes
     a role and a content; a null role is ``unknown``.
     """
-    message = F.struct("position", "turn", "reply_to", "quote_level", F.coalesce("role", F.lit("unknown")).alias("role"), "content")
+    message = F.expr("struct(position, turn, reply_to, quote_level, coalesce(role, 'unknown') as role, content)")
     chats = linked.groupBy("conv_id", "conversation", F.floor(F.col("position") / max_messages).alias("part"))
     chats = chats.agg(F.count("*").alias("n_messages"), F.sort_array(F.collect_list(message)).alias("messages"))
     rendered = F.transform("messages", lambda turn: F.format_string(template, turn["role"], turn["content"]))
@@ -89,10 +91,13 @@ def _passages(posts: DataFrame, unquoted_follow: bool) -> DataFrame:
     """The hashed passages of each message by level, 0 being its own words, with their and their section's letters."""
     known_by = ["xxhash64(conv_id) as thread", "message", "turn"]
     sections = posts.selectExpr(*known_by, "inline(array_prepend(quotes, struct(0 as level, content as text)))")
-    bare = sections.withColumn("text", F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n.!?。]+", ""))
-    lines, sentences = F.split(F.regexp_replace("text", "[.!?。]", ""), "\n"), F.split(F.replace("text", F.lit("\n")), "[.!?。]")
+    bare = sections.withColumn("text", F.regexp_replace(F.lower("text"), rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", ""))
+    lines = F.split(F.regexp_replace("text", f"[{_SENTENCE_ENDS}]", ""), "\n")
+    sentences = F.split(F.replace("text", F.lit("\n")), f"[{_SENTENCE_ENDS}]")
     passages = bare.withColumn("size", F.length("text")).withColumn("text", F.explode(F.array_union(lines, sentences)))
-    passages = passages.where("text != ''").selectExpr("thread", "message", "turn", "level", "size", "xxhash64(text) as passage", "length(text) as letters")
+    passages = passages.where("text != ''").selectExpr(
+        "thread", "message", "turn", "level", "size", "xxhash64(text) as passage", "length(text) as letters"
+    )
     if not unquoted_follow:
         return passages
     # Every message both has and, at the deepest level, quotes an empty passage, which leads to the one before.
@@ -106,14 +111,16 @@ def _traced(passages: DataFrame, block_messages: int) -> DataFrame:
     in_block = Window.partitionBy(keys).orderBy("message", F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("thread", "passage").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     marked = blocked.withColumn("near", F.max(own).over(in_block))
-    carried = marked.groupBy(keys).agg(F.max("near").alias("last")).select(*keys, F.max("last").over(before).alias("far"))
+    last_of_blocks = marked.groupBy(keys).agg(F.max("near").alias("last"))
+    carried = last_of_blocks.select(*keys, F.max("last").over(before).alias("far"))
     carried = stage(carried.where("far is not null"), "earlier-originals")
     quoted = lookup(marked.where("level > 0"), carried, keys)
     return quoted.withColumn("source", F.coalesce("near", "far")).where("source is not null")
 
 
 def _parents(traced: DataFrame) -> DataFrame:
-    votes = traced.groupBy("message", "level", F.col("source.message").alias("parent"), F.col("source.turn").alias("reply_to"))
+    sourced = traced.selectExpr("*", "source.message as parent", "source.turn as reply_to")
+    votes = sourced.groupBy("message", "level", "parent", "reply_to")
     votes = votes.agg(F.sum("letters").alias("letters"), F.min("size").alias("size"))
     return (
         votes.where(f"letters >= least({LETTERS_TO_LINK}, size / 2)")

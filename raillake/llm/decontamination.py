@@ -26,7 +26,8 @@ from raillake.runtime import stage
 # The score of an entry against its own words. Impacts are whole parts of it.
 FULL_SCORE = 1 << 20
 WORDS_VERIFIED_AT_ONCE = 1 << 18
-_MATCHES = "doc_id bigint, item_id bigint, bm25 double, question_overlap double, answer_overlap double"
+_FIGURES = ("bm25", "question_overlap", "answer_overlap")
+_MATCHES = ", ".join(["doc_id bigint", "item_id bigint", *(f"{name} double" for name in _FIGURES)])
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,12 @@ def split_items(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
     )
 
 
-def find_matches(documents: DataFrame, items: DataFrame, matching: Matching = Matching(), shard_words: int = 1_000_000) -> DataFrame:
-    """The verified matches of ``documents`` (``doc_id``, ``text``) with ``items`` (``item_id``, ``question``, ``answer``).
+def find_matches(
+    documents: DataFrame, items: DataFrame, matching: Matching = Matching(), shard_words: int = 1_000_000
+) -> DataFrame:
+    """Match ``documents`` (``doc_id``, ``text``) with ``items`` (``item_id``, ``question``, ``answer``).
 
-    Each has ``doc_id``, ``item_id``, the best relative ``bm25`` score, ``question_overlap`` and ``answer_overlap``.
+    A match has the two ids, the best relative ``bm25`` score, ``question_overlap`` and ``answer_overlap``.
     Null texts are empty, and an empty question or answer has overlap 1. Items shorter than a run match nothing.
     Repeated items count once, repeated documents each time. Null ids are carried; other columns are ignored.
 
@@ -93,14 +96,14 @@ def contamination_report(documents: DataFrame, items: DataFrame, matching: Match
     The highest figures of :func:`find_matches` follow; they are 0 for clean documents. Rows that share an id,
     null included, share their verdict.
     """
-    figures = ["bm25", "question_overlap", "answer_overlap"]
     verdicts = find_matches(documents, items, matching).groupBy(F.array("doc_id").alias("key"))
-    verdicts = verdicts.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), *(F.max(name).alias(name) for name in figures))
+    highest = [F.max(name).alias(name) for name in _FIGURES]
+    verdicts = verdicts.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), *highest)
     return lookup(documents.selectExpr("doc_id", "array(bigint(doc_id)) as key"), verdicts, ["key"]).selectExpr(
         "doc_id",
         "item_ids is not null as contaminated",
         "coalesce(item_ids, array()) as item_ids",
-        *(f"coalesce({name}, 0) as {name}" for name in figures),
+        *(f"coalesce({name}, 0) as {name}" for name in _FIGURES),
     )
 
 
@@ -119,13 +122,15 @@ def _worded(items: DataFrame) -> DataFrame:
 
     hashed = items.selectExpr("bigint(item_id)", "question", "answer").distinct()
     hashed = hashed.withColumns({part: word_hashes(part) for part in ("question", "answer")})
-    return hashed.selectExpr("monotonically_increasing_id() as item", "item_id", "concat(question, answer) as words", "size(question) as asked")
+    keyed = hashed.withColumn("item", F.monotonically_increasing_id())
+    return keyed.selectExpr("item", "item_id", "concat(question, answer) as words", "size(question) as asked")
 
 
 def _postings(worded: DataFrame, words: int, entries: int, matching: Matching) -> DataFrame:
     """The BM25 ``weight`` of each ``term`` in each ``part`` of each ``item``."""
     placed = worded.selectExpr("item", "size(words) as length", "entries", "posexplode(words) as (place, term)")
-    counted = placed.groupBy("item", F.expr("place * entries div length as part"), F.expr("length / entries as length"), "term").count()
+    parted = placed.selectExpr("item", "place * entries div length as part", "length / entries as length", "term")
+    counted = parted.groupBy(parted.columns).count()
     holding = counted.groupBy("term").agg(F.count("*").alias("holding"))
     rarity = F.log1p((entries - F.col("holding") + 0.5) / (F.col("holding") + 0.5))
     damping = matching.k1 * (1 - matching.b + matching.b * F.col("length") * entries / words)
@@ -137,12 +142,14 @@ class _Shard:
     """Some items as tasks hold them: their index, and their runs of words for verifying."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, matching: Matching):
-        items, postings = items.sort_by("item"), postings.sort_by([(name, "ascending") for name in ("item", "part", "term")])
+        items = items.sort_by("item")
+        postings = postings.sort_by([(name, "ascending") for name in ("item", "part", "term")])
         words = items["words"].combine_chunks()
         self.matching, self.ids, self.asked = matching, items["item_id"].combine_chunks(), items["asked"].to_numpy()
         self.lengths = words.value_lengths().to_numpy().astype(np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.runs = _run_hashes(words.flatten().to_numpy(), np.repeat(np.arange(len(items)), self.lengths), matching.run_words, 1)
+        item_of_word = words.value_parent_indices().to_numpy()
+        self.runs = _run_hashes(words.flatten().to_numpy(), item_of_word, matching.run_words, beyond=1)
 
         item = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
         _, firsts, entries = np.unique(item << 32 | postings["part"].to_numpy(), return_index=True, return_inverse=True)
@@ -178,18 +185,20 @@ class _Shard:
         best = order[run_starts(pairs[order])]
         return pairs[best] >> 32, pairs[best] & 0xFFFFFFFF, np.minimum(scores[best] / FULL_SCORE, 1)
 
-    def _verify(self, ids: pa.Array, words: Words, rows: np.ndarray, items: np.ndarray, scores: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _verify(
+        self, ids: pa.Array, words: Words, rows: np.ndarray, items: np.ndarray, scores: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
         """The candidates whose text repeats enough of the item."""
         rules, suspect = self.matching, np.isin(words.rows, rows)
-        present = _run_hashes(words.hashes[suspect], words.rows[suspect], rules.run_words, 0)
+        present = _run_hashes(words.hashes[suspect], words.rows[suspect], rules.run_words, beyond=0)
         present = np.sort(present + scramble(words.rows[suspect]))
         for start, end in runs(np.cumsum(self.lengths[items]) // WORDS_VERIFIED_AT_ONCE):
             row, item = rows[start:end], items[start:end]
             question, answer = self._overlaps(present, row, item)
             alone = (question >= rules.min_question) & (self.asked[item] >= rules.lone_question_words)
             columns = [ids.take(row), self.ids.take(item), scores[start:end], question, answer]
-            names = [column.split()[0] for column in _MATCHES.split(",")]
-            yield pa.record_batch(columns, names).filter(alone | (np.minimum(question, answer) >= rules.min_overlap))
+            candidates = pa.record_batch(columns, ["doc_id", "item_id", *_FIGURES])
+            yield candidates.filter(alone | (np.minimum(question, answer) >= rules.min_overlap))
 
     def _overlaps(self, present: np.ndarray, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Two rows: the shares of each question's and each answer's words that lie in runs of the text beside it."""

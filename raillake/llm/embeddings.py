@@ -75,7 +75,9 @@ class Forest:
         order = np.argsort(rows, kind="stable")
         return as_lists(rows[order], leaves[order], len(embeddings))
 
-    def _descend(self, vectors: np.ndarray, groups: np.ndarray, planes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    def _descend(
+        self, vectors: np.ndarray, groups: np.ndarray, planes: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         rows, trees = np.indices((len(vectors), self.trees(depth))).reshape(2, -1)
         nodes = scramble(groups[rows] + trees)
         for _ in range(depth):
@@ -88,21 +90,21 @@ class Forest:
     def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare within sorted tiles. Per linked vector and tile: one relative, and its number of links there."""
         for members in whole_groups(batches, "tile"):
-            nodes, copies, sides = (members[name].to_numpy() for name in ("node", "copies", "side"))
-            embeddings, leaves = members["embedding"].combine_chunks(), members["cells"].combine_chunks()
-            for start, end in runs(members["tile"].to_numpy()):
-                vectors = _unit_vectors(embeddings[start:end])
-                close = np.triu((vectors @ vectors.T >= self.threshold) & (np.outer(sides[start:end], sides[start:end]) <= 0), 1)
-                close |= close.T
-                paired = np.flatnonzero(close.any(axis=1))
-                if len(paired):
-                    rows = start + paired
-                    close = close[np.ix_(paired, paired)] & ~_met_before(leaves.take(rows), members["cell"][start].as_py())
-                    links = close @ copies[rows]
-                    linked = np.flatnonzero(links)
-                    roots = lowest_connected(np.array(np.nonzero(np.triu(close))))[linked]
-                    if len(linked):
-                        yield pa.record_batch({"src": nodes[rows[linked]], "dst": nodes[rows[roots]], "links": links[linked]})
+            (held,) = members.combine_chunks().to_batches()
+            found = np.hstack([self._link_tile(held[start:end]) for start, end in runs(held["tile"].to_numpy())])
+            yield pa.record_batch(list(found), ["src", "dst", "links"])
+
+    def _link_tile(self, tile: pa.RecordBatch) -> np.ndarray:
+        vectors, sides = _unit_vectors(tile["embedding"]), tile["side"].to_numpy()
+        close = np.triu((vectors @ vectors.T >= self.threshold) & (np.outer(sides, sides) <= 0), 1)
+        paired = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
+        if not len(paired):
+            return np.zeros((3, 0), np.int64)
+        close = close[np.ix_(paired, paired)] & ~_met_before(tile["cells"].take(paired), tile["cell"][0].as_py())
+        nodes, copies = (tile[name].to_numpy()[paired] for name in ("node", "copies"))
+        links = (close | close.T) @ copies
+        linked = np.flatnonzero(links)
+        return np.array([nodes[linked], nodes[lowest_connected(np.array(np.nonzero(close)))[linked]], links[linked]])
 
 
 def embedding_classes(embeddings: DataFrame, forest: Forest = Forest(), part_rows: int = 512) -> DataFrame:
@@ -119,15 +121,16 @@ def embedding_classes(embeddings: DataFrame, forest: Forest = Forest(), part_row
     rows = embeddings.selectExpr("vec_id", "label", "embedding", f"coalesce({USABLE}, false) as usable")
     usable = rows.where("usable")
     vectors = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies"))
-    vectors = vectors.withColumns({"node": F.monotonically_increasing_id(), "group": F.xxhash64("label", F.size("embedding"))})
-    vectors = stage(vectors, "distinct-vectors")
+    keys = {"node": F.monotonically_increasing_id(), "group": F.xxhash64("label", F.size("embedding"))}
+    vectors = stage(vectors.withColumns(keys), "distinct-vectors")
 
     @F.arrow_udf("array<bigint>")
     def leaves(values: pa.Array, groups: pa.Array, group_sizes: pa.Array) -> pa.Array:
         return forest.leaves(values, groups.to_numpy(), group_sizes.to_numpy())
 
     sized = lookup(vectors, stage(vectors.groupBy("group").count(), "group-sizes"), ["group"], "inner")
-    placed = stage(sized.select("node", "copies", "embedding", leaves("embedding", "group", "count").alias("cells")), "leaves")
+    cells = leaves("embedding", "group", "count").alias("cells")
+    placed = stage(sized.select("node", "copies", "embedding", cells), "leaves")
     members = tiled(placed, ["node", "copies", "embedding", "cell", "cells"], part_rows)
     links = stage(members.mapInArrow(forest.link, "src bigint, dst bigint, links bigint"), "vector-links")
 

@@ -44,7 +44,8 @@ class Profiler:
             rotated = [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in reversed(range(GRAM_LETTERS))]
             number = np.cumsum(np.diff(grams, prepend=-1) > 0) - 1
             for start, end in runs(number // GRAMS_AT_ONCE):
-                spelled = np.unravel_index(grams[start:end][run_starts(grams[start:end])], [len(alphabet)] * GRAM_LETTERS)
+                some = grams[start:end]
+                spelled = np.unravel_index(some[run_starts(some)], [len(alphabet)] * GRAM_LETTERS)
                 # With signs stored as bits, their product is an exclusive or.
                 bound = np.bitwise_xor.reduce([vectors[letters] for vectors, letters in zip(rotated, spelled)])
                 signs = (1 - 2 * np.unpackbits(bound, axis=1).view(np.int8)).astype(np.float32)
@@ -101,7 +102,8 @@ def fit_languages(documents: DataFrame, profiler: Profiler = Profiler(), max_lan
             sums, done = defaultdict(int), 0
             for texts in chunks(batch["text"], LOT_BYTES * 7 // 8):
                 names = batch["lang"][done : done + len(texts)].dictionary_encode()
-                for name, profile in zip(names.dictionary.to_pylist(), profiler.profiles(texts, names.indices.to_numpy())):
+                profiles = profiler.profiles(texts, names.indices.to_numpy())
+                for name, profile in zip(names.dictionary.to_pylist(), profiles):
                     sums[name] += profile.astype(np.int64)
                 done += len(texts)
             for name, profile in sums.items():
@@ -109,7 +111,8 @@ def fit_languages(documents: DataFrame, profiler: Profiler = Profiler(), max_lan
 
     labelled = documents.select("lang", "text").dropna().mapInArrow(bundle, "lang string, profile array<bigint>")
     sums = labelled.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
-    sums = sums.limit(max_languages * profiler.dimensions + 1).toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
+    sums = sums.limit(max_languages * profiler.dimensions + 1).toArrow()
+    sums = sums.sort_by([("lang", "ascending"), ("pos", "ascending")])
     if len(sums) > max_languages * profiler.dimensions:
         raise ValueError(f"The documents name more than {max_languages} languages.")
     prototypes = sums["total"].to_numpy().reshape(-1, profiler.dimensions).astype(float)

@@ -35,14 +35,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read them back through the index, and describe what came back."""
     location = scratch_folder(spark, "web-archive")
     index = write_archive(corpus_table(spark, data_dir, "pages"), location, min_revisit_bytes=0)
-    return read_pages(index, location).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    pages = read_pages(index, location)
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. The labels of a third of them are held out."""
     documents, held_out = corpus_table(spark, data_dir, "documents"), in_fold(3, 1)
     model = fit_toxicity(documents, corpus_table(spark, data_dir, "labels").where(~held_out))
-    return score_toxicity(documents, model, threshold=0.7).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = score_toxicity(documents, model, threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,10 @@ class PivotTable:
     @classmethod
     def sized_for(cls, fingerprints: int, max_distance: int) -> PivotTable:
         """Pivots in enough families to keep cells small. Their number changes the cost, never the links."""
-        families = max_distance + 2
-        while families < 2 * max_distance and fingerprints > CHANCE_MEMBERS * 2 ** (BITS - BITS * max_distance / families):
-            families += 1
+        for families in range(max_distance + 2, 2 * max_distance + 3):
+            intact_bits = BITS * (families - max_distance) / families
+            if fingerprints <= CHANCE_MEMBERS * 2**intact_bits or intact_bits >= BITS / 2:
+                break
         bands = np.array([sum(1 << bit for bit in range(band, BITS, families)) for band in range(families)], np.uint64)
         draws = scramble(np.arange(families * (PIVOTS_PER_FAMILY + 1))).reshape(families, -1)
         return cls(draws[:, :1] ^ (draws[:, 1:] & bands[:, None]), max_distance)

@@ -50,11 +50,11 @@ def token_count(text: Column | str) -> Column:
 
 def source_weights(sources: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Add ``exponent``, ``weight`` and the ``budget`` in tokens to a stored table of each source's ``tokens``."""
-    count, total, smallest = sources.selectExpr("count(*)", "coalesce(sum(tokens), 1)", "coalesce(min(tokens), 1)").first()
+    count, total, smallest = sources.selectExpr("count(*)", "nvl(sum(tokens), 1)", "nvl(min(tokens), 1)").first()
     budget = total if recipe.budget is None else recipe.budget
     if count and budget > recipe.max_epochs * total:
         raise ValueError(f"{budget} tokens take more than {recipe.max_epochs} epochs of a corpus of {total}.")
-    share = F.col("tokens") / total
+    share, wanted_entropy = F.col("tokens") / total, recipe.target_entropy * math.log(count or 1)
 
     def repeats_too_much(exponent: float, scale: float) -> bool:
         return budget * (smallest / total) ** exponent / scale > recipe.max_epochs * smallest
@@ -64,14 +64,15 @@ def source_weights(sources: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
         points = [low + (high - low) * step / 2**HALVINGS_PER_PASS for step in range(2**HALVINGS_PER_PASS + 1)]
         scales, entropies = _scales_and_entropies(sources, share, points)
         # Entropy and repetition both fall as the exponent grows.
-        flat = [at for at in points if entropies[at] >= recipe.target_entropy * math.log(count) or repeats_too_much(at, scales[at])]
+        flat = [at for at in points if entropies[at] >= wanted_entropy or repeats_too_much(at, scales[at])]
         low = max(flat, default=low)
         high = min((at for at in points if at > low), default=low)
         if low == high:
             break
     exponent = high if count <= 1 or repeats_too_much(low, scales[low]) else low
     weight = F.pow(share, exponent) / scales[exponent]
-    return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": F.round(weight * budget).cast("bigint")})
+    tokens = F.round(weight * budget).cast("bigint")
+    return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": tokens})
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
@@ -104,16 +105,22 @@ def mix_sources(documents: DataFrame, recipe: Recipe = Recipe(), tokens: Column
     )
     plan = _with_ends(stage(plan, "mixing-plan"), sizes, recipe.seed)
 
-    in_last_epoch = F.struct(*_places(F.col("whole_epochs"), recipe.seed)) < F.struct(*(F.col(f"end_{level}").alias(level) for level in _ORDER))
+    end = F.struct(*(F.col(f"end_{level}").alias(level) for level in _ORDER))
+    in_last_epoch = F.struct(*_places(F.col("whole_epochs"), recipe.seed)) < end
     reads = F.col("whole_epochs") + in_last_epoch.cast("int")
-    copies = lookup(described, plan, ["origin"]).withColumn("epoch", F.explode(F.when(reads > 0, F.sequence(F.lit(0), reads - 1))))
     progress = _places(F.col("epoch"), recipe.seed)[1] / 2.0**64 + 0.5
-    copies = copies.withColumns({"block": F.pmod("document", "blocks"), "position": (F.col("epoch") + progress) / F.col("epochs")})
+    copies = (
+        lookup(described, plan, ["origin"])
+        .withColumn("epoch", F.explode(F.when(reads > 0, F.sequence(F.lit(0), reads - 1))))
+        .withColumns({"block": F.pmod("document", "blocks"), "position": (F.col("epoch") + progress) / F.col("epochs")})
+    )
     kept = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in ADDED_COLUMNS]
     return copies.select(*kept, *ADDED_COLUMNS)
 
 
-def _scales_and_entropies(sources: DataFrame, share: Column, exponents: list[float]) -> tuple[dict[float, float], dict[float, float]]:
+def _scales_and_entropies(
+    sources: DataFrame, share: Column, exponents: list[float]
+) -> tuple[dict[float, float], dict[float, float]]:
     """For each exponent, the sum of the exponentiated shares and the entropy of the weights."""
     raised = F.pow(share, F.col("exponent"))
     sums = sources.withColumn("exponent", F.explode(F.lit(exponents))).groupBy("exponent")
@@ -132,11 +139,13 @@ def _with_ends(plan: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
 
     Running sums narrow it down level by level, so they never pass over more than one shelf or block.
     """
+    places = _places(F.col("whole_epochs"), seed)
     for depth, level in enumerate(_ORDER):
-        placed = lookup(sizes, plan, ["origin"], "inner").select(*plan.columns, "n_tokens", *_places(F.col("whole_epochs"), seed))
+        placed = lookup(sizes, plan, ["origin"], "inner").select(*plan.columns, "n_tokens", *places)
         for settled in _ORDER[:depth]:
             placed = placed.where(f"{settled} = end_{settled}")
         sums = placed.groupBy(*plan.columns, F.col(level).alias(f"end_{level}")).agg(F.sum("n_tokens").alias("tokens"))
         spent = F.sum("tokens").over(Window.partitionBy("origin").orderBy(f"end_{level}")) - F.col("tokens")
-        plan = stage(sums.withColumn("rest", F.col("rest") - spent).where("rest >= 0 and rest < tokens").drop("tokens"), "mixing-plan")
+        crossing = sums.withColumn("rest", F.col("rest") - spent).where("rest >= 0 and rest < tokens")
+        plan = stage(crossing.drop("tokens"), "mixing-plan")
     return plan

@@ -73,7 +73,8 @@ def fit_toxicity(
     examples = stage(_examples(documents, labels, rows_per_class, seed), "toxicity-examples")
     totals = dict(examples.groupBy("toxic").count().collect())
     if len(totals) < 2:
-        return ToxicityModel(Vocabulary(np.zeros(0, np.int64)), Machine(np.array([-20.0]), np.zeros(0), np.zeros((0, 0))))
+        harmless = Machine(bias=np.array([-20.0]), weights=np.zeros(0), factors=np.zeros((0, 0)))
+        return ToxicityModel(Vocabulary(np.zeros(0, np.int64)), harmless)
 
     counts = _chosen_terms(examples, totals, telling_terms, common_terms).toArrow().sort_by("term")
     terms = Vocabulary(counts["term"].to_numpy())

@@ -51,7 +51,7 @@ class Unigrams:
         """Replace ``tally`` by ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 probability ``base_score``."""
         rows = stage(tallied.withColumn("row", F.monotonically_increasing_id()), "tallies")
         found = lookup(rows.select("row", F.explode("tally.others").alias("token")), self.others, ["token"], "inner")
-        found = found.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"))
+        found = found.groupBy("row").agg(F.count("*").alias("found"), F.expr(f"sum(log10(count + {SMOOTHING})) logs"))
         tokens, unknown = F.col("tally.tokens"), F.col("sought") - F.coalesce("found", F.lit(0))
         logs = F.col("tally.logs") + F.coalesce("logs", F.lit(0.0)) + unknown * math.log10(SMOOTHING)
         narrow = rows.withColumns({"sought": F.size("tally.others"), "tally": F.col("tally").dropFields("others")})

@@ -28,7 +28,12 @@ from raillake.operators.joins import lookup
 from raillake.runtime import stage
 from raillake.sources.files import Files
 
-_DESCRIPTION = [("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64())]
+_DESCRIPTION = [
+    ("record_type", pa.string()),
+    ("refers_to", pa.int64()),
+    ("payload_digest", pa.string()),
+    ("payload_bytes", pa.int64()),
+]
 _PLACE = [("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
 INDEX = pa.schema([("page_id", pa.int64()), ("url", pa.string()), *_DESCRIPTION, *_PLACE])
 RECORD = pa.schema([*_DESCRIPTION, ("payload", pa.binary())])
@@ -74,7 +79,7 @@ def write_archive(
     rows = pages.selectExpr("bigint(page_id)", "url", "binary(coalesce(html, '')) as payload")
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     described = lookup(rows, _revisits(rows, min_revisit_bytes), ["page_id", "content"])
-    written = described.select("page_id", "url", "payload", "first_id", "first_url").mapInArrow(write, from_arrow_schema(INDEX))
+    written = described.drop("content").mapInArrow(write, from_arrow_schema(INDEX))
     written.write.parquet(f"{location}/index")
     return read_index(spark, location)
 
@@ -98,7 +103,8 @@ def read_records(selected: DataFrame, location: str, max_gap: int = 64 << 10, ma
         system, path = FileSystem.from_uri(folder)
         for wanted in chain.from_iterable(map(_by_file, batches)):
             with system.open_input_file(f"{path}/{wanted['file'][0].as_py()}") as file:
-                members = read_ranges(file, wanted["offset"].to_pylist(), wanted["length"].to_pylist(), max_gap, max_read)
+                ranges = wanted["offset"].to_pylist(), wanted["length"].to_pylist()
+                members = read_ranges(file, *ranges, max_gap, max_read)
                 found = _as_batch([decode(member) for member in members], RECORD)
             yield pa.record_batch([*wanted.select(passed).columns, *found.columns], [*passed, *RECORD.names])
 
@@ -116,20 +122,24 @@ def read_pages(selected: DataFrame, location: str) -> DataFrame:
     revisits = read_records(wanted.where(F.col("record_type") == REVISIT), location)
 
     stored = read_index(selected.sparkSession, location).where(F.col("record_type") == RESPONSE)
-    places = stored.groupBy(F.col("page_id").alias("first_id"), "payload_digest").agg(F.expr("min(struct(file, offset, length)) as place"))
+    places = stored.groupBy(F.col("page_id").alias("first_id"), "payload_digest")
+    places = places.agg(F.expr("min(struct(file, offset, length)) as place"))
     asked = revisits.selectExpr("page_id", "url", "refers_to as first_id", "payload_digest", "payload_bytes")
     asked = lookup(asked, places, ["first_id", "payload_digest"]).select(*asked.columns, "place.*")
-    resolved = read_records(stage(asked, "revisited"), location).withColumns({"record_type": F.lit(REVISIT), "refers_to": F.col("first_id")})
+    resolved = read_records(stage(asked, "revisited"), location)
+    resolved = resolved.withColumns({"record_type": F.lit(REVISIT), "refers_to": F.col("first_id")})
     columns = ["page_id", "url", *RECORD.names]
     return responses.select(columns).union(resolved.select(columns))
 
 
-def read_ranges(file: pa.NativeFile, offsets: Sequence[int], lengths: Sequence[int], max_gap: int, max_read: int) -> Iterator[bytes]:
+def read_ranges(
+    file: pa.NativeFile, offsets: Sequence[int], lengths: Sequence[int], max_gap: int, max_read: int
+) -> Iterator[bytes]:
     """The bytes of ascending ranges, which may repeat, fetched with one read per run of close ranges."""
     ends, first = [offset + length for offset, length in zip(offsets, lengths)], 0
     for after in range(1, len(offsets) + 1):
-        if after == len(offsets) or offsets[after] - ends[after - 1] > max_gap or ends[after] - offsets[first] > max_read:
-            start = offsets[first]
+        start = offsets[first]
+        if after == len(offsets) or offsets[after] - ends[after - 1] > max_gap or ends[after] - start > max_read:
             data = file.read_at(ends[after - 1] - start, start)
             yield from (data[offsets[at] - start : ends[at] - start] for at in range(first, after))
             first = after
@@ -141,7 +151,8 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     digests = stage(eligible.drop("payload"), "page-digests")
     firsts = digests.groupBy("content").agg(F.expr("min(struct(page_id, url)) as first"), F.count("*").alias("pages"))
     later = lookup(digests, firsts.where("pages > 1"), ["content"], "inner").where("page_id > first.page_id")
-    return stage(later.selectExpr("page_id", "content", "first.page_id as first_id", "first.url as first_url").distinct(), "revisits")
+    revisits = later.selectExpr("page_id", "content", "first.page_id as first_id", "first.url as first_url")
+    return stage(revisits.distinct(), "revisits")
 
 
 def _append(batch: pa.RecordBatch, file: pa.NativeFile, name: str, encoder: Encoder) -> pa.RecordBatch:

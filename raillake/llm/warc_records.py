@@ -45,7 +45,9 @@ class Encoder:
         block = _http_head(len(payload)) + payload
         return self._record(RESPONSE, f"{page_id} {digest}", _page_fields(page_id, url, digest), block)
 
-    def revisit(self, page_id: int, url: str | None, size: int, digest: str, first_id: int, first_url: str | None) -> bytes:
+    def revisit(
+        self, page_id: int, url: str | None, size: int, digest: str, first_id: int, first_url: str | None
+    ) -> bytes:
         """A page whose payload is stored with page ``first_id``."""
         fields = {
             "WARC-Profile": IDENTICAL_PAYLOAD,
@@ -54,7 +56,8 @@ class Encoder:
             "WARC-Refers-To-Date": self.date,
             "Refers-To-Page-ID": first_id,
         }
-        return self._record(REVISIT, f"{page_id} {digest}", _page_fields(page_id, url, digest) | fields, _http_head(size))
+        fields = _page_fields(page_id, url, digest) | fields
+        return self._record(REVISIT, f"{page_id} {digest}", fields, _http_head(size))
 
     def _record_id(self, name: str) -> str:
         return f"<{uuid.uuid5(self.crawl, name).urn}>"
@@ -62,7 +65,8 @@ class Encoder:
     def _record(self, kind: str, name: str, fields: dict[str, object], block: bytes) -> bytes:
         first = {"WARC-Type": kind, "WARC-Record-ID": self._record_id(name), "WARC-Date": self.date}
         lines = [f"{field}: {value}" for field, value in (first | fields | {"Content-Length": len(block)}).items()]
-        return zlib.compress("\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE, self.level, _GZIP)
+        head = "\r\n".join(["WARC/1.1", *lines]).encode()
+        return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, self.level, _GZIP)
 
 
 def payload_digest(payload: bytes) -> str:

@@ -18,9 +18,9 @@ SCHEMA = "conv_id bigint, turn bigint, role string, text string"
     ("text", "own", "quotes"),
     [
         (" a > b\r\n\r\nc ", "a > b\n\nc", []),
-        ("On Monday, Kim wrote:\n\n> Lee wrote:\n> > one\n>> two\n> three\n\nfour", "four", [(2, "one\ntwo"), (1, "three")]),
+        ("Kim wrote:\n\n> Lee wrote:\n> > one\n>> two\n> three\n\nfour", "four", [(2, "one\ntwo"), (1, "three")]),
         ("> one\nyes\n> two\nno", "yes\nno", [(1, "one"), (1, "two")]),
-        ("[quote=Kim][QUOTE]one[/QUOTE]two\n> three[/quote]\nfour [/quote]", "four", [(2, "one"), (1, "two"), (2, "three")]),
+        ("[quote=Kim][QUOTE]a[/QUOTE]b\n> c[/quote]\nd [/quote]", "d", [(2, "a"), (1, "b"), (2, "c")]),
         ("```\n>>> 1 + 1\n```\n> one", "```\n>>> 1 + 1\n```", [(1, "one")]),
         ("This is what I wrote:\n[1] a note", "This is what I wrote:\n[1] a note", []),
         (">", "", []),
@@ -54,7 +54,8 @@ def test_replies_follow_their_quotations_and_not_their_arrival(spark):
         (1, 7, 0, 5, 0, 2, "Take the bus."),
         (1, 7, 1, None, 5, 0, ""),
     ]
-    assert tuples(format_chats(linked, 2, "%s: %s;").where("conversation in (2, 4)"), "conversation", "part", "text") == [
+    chats = format_chats(linked, max_messages=2, template="%s: %s;").where("conversation in (2, 4)")
+    assert tuples(chats, "conversation", "part", "text") == [
         (2, 0, f"user: {question};user: Is there a dining car on board?;"),
         (2, 1, "assistant: No.;"),
         (4, 0, "assistant: The 6:05.;unknown: Thanks!;"),
@@ -80,6 +81,7 @@ def test_no_messages_give_no_chats(spark):
 
 
 def test_threads_without_quotations_keep_their_order(spark, sample_dir):
-    turns = sorted((row["conv_id"], row["turn"], row["role"], row["text"].strip()) for row in raw_rows(sample_dir, "conversations"))
+    rows = raw_rows(sample_dir, "conversations")
+    turns = sorted((row["conv_id"], row["turn"], row["role"], row["text"].strip()) for row in rows)
     chats = sorted(records(reply_ordered_chats(spark, sample_dir)), key=lambda chat: chat["conv_id"])
     assert [(chat["conv_id"], m["turn"], m["role"], m["content"]) for chat in chats for m in chat["messages"]] == turns

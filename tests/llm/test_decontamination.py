@@ -69,7 +69,8 @@ def test_the_score_is_bm25_relative_to_that_of_the_item_itself(spark):
     def bm25(query, entry):
         holding = {term: sum(term in other for other in entries) for term in query}
         damping = 1.2 * (0.25 + 0.75 * entry.total() / mean_length)
-        return sum(math.log(1 + (21 - n + 0.5) / (n + 0.5)) * entry[t] * 2.2 / (entry[t] + damping) for t, n in holding.items())
+        rarity = {term: math.log(1 + (len(entries) - n + 0.5) / (n + 0.5)) for term, n in holding.items()}
+        return sum(rarity[term] * entry[term] * 2.2 / (entry[term] + damping) for term in rarity)
 
     found = find_matches(documents(spark, [ITEMS[3][1]]), spark.createDataFrame(ITEMS[:21], SCHEMA)).first()
     assert found.bm25 == pytest.approx(bm25(ITEMS[3][1].split(), entries[3]) / bm25(entries[3], entries[3]), abs=1e-4)
@@ -88,9 +89,11 @@ def test_odd_rows_get_verdicts_and_clean_ones_stay(spark):
 
 def test_the_query_finds_the_documents_that_contain_an_item(spark, larger_sample_dir):
     def bare(table, key):
-        return {row[key]: " ".join(["", *re.findall(r"\w+", row["text"].casefold()), ""]) for row in raw_rows(larger_sample_dir, table)}
+        rows = raw_rows(larger_sample_dir, table)
+        return {row[key]: " ".join(["", *re.findall(r"\w+", row["text"].casefold()), ""]) for row in rows}
 
     items = sorted(bare("benchmark", "item_id").items())
-    expected = {number: [item for item, words in items if words in text] for number, text in bare("documents", "doc_id").items()}
+    texts = bare("documents", "doc_id")
+    expected = {number: [item for item, words in items if words in text] for number, text in texts.items()}
     assert any(expected.values())
     assert dict(tuples(benchmark_contamination(spark, larger_sample_dir), "doc_id", "item_ids")) == expected

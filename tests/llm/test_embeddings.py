@@ -29,7 +29,7 @@ def turned(draws, vectors, cosine):
 def plain_classes(ids, vectors, labels):
     close = (unit(vectors) @ unit(vectors).T >= 0.93) & np.equal.outer(labels, labels)
     lowest = lowest_reachable(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(np.triu(close, 1)))])
-    return sorted((number, links - 1, lowest[number], lowest[number] == number) for number, links in zip(ids, close.sum(1)))
+    return sorted((n, links - 1, lowest[n], lowest[n] == n) for n, links in zip(ids, close.sum(axis=1)))
 
 
 @pytest.mark.parametrize("group_size", [100, 10**4, 10**7])

@@ -18,7 +18,8 @@ from tests.support import raw_rows, records, tuples
 @pytest.fixture(scope="module")
 def training(spark):
     rows = [(number, prose(number, lang=lang), lang, None) for lang in SYLLABLES for number in range(20)]
-    return spark.createDataFrame([*rows, (0, None, "en", None), (0, "12", "xx", None), (0, "words", None, None)], DOCUMENTS)
+    rows += [(0, None, "en", None), (0, "12", "xx", None), (0, "words", None, None)]
+    return spark.createDataFrame(rows, DOCUMENTS)
 
 
 def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors():

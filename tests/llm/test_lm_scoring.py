@@ -77,8 +77,8 @@ def test_odd_rows_are_scored_and_rare_tokens_found_in_the_table(spark):
     training = [*TRAINING, None, "É\xa0x " + "y" * 100]
     usual = prose(105, 100)
     scrambled = "".join(random.Random(0).sample(usual, len(usual)))
-    rows = [(None, usual), (0, None), (1, " \v"), (2, scrambled), (3, "É\xa0X é\xa0x\t" + "Y" * 100), (4, usual), (4, usual)]
-    rows.append((5, " ".join([usual] * 2000)))
+    rows = [(None, usual), (0, None), (1, " \v"), (2, scrambled), (3, "É\xa0X é\xa0x\t" + "Y" * 100)]
+    rows += [(4, usual), (4, usual), (5, " ".join([usual] * 2000))]
     odd = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS).withColumn("row", F.lit("clash"))
     corpus = documents(spark, training)
     scores = score_texts(odd, fit_mixing_model(corpus, TABLE_BITS), fit_unigrams(corpus, max_frequent=200))
@@ -93,13 +93,16 @@ def test_odd_rows_are_scored_and_rare_tokens_found_in_the_table(spark):
 def test_without_training_texts_a_first_byte_takes_eight_bits(spark):
     nothing = documents(spark, [])
     models = fit_mixing_model(nothing, TABLE_BITS), fit_unigrams(nothing)
-    assert tuples(score_texts(documents(spark, ["a"]), *models), "n_known", "base_score", "bits_per_byte") == [(0, 0, 8)]
+    scores = score_texts(documents(spark, ["a"]), *models)
+    assert tuples(scores, "n_known", "base_score", "bits_per_byte") == [(0, 0, 8)]
     assert score_texts(nothing, *models).isEmpty()
 
 
 def test_the_query_learns_from_the_training_fold_only(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in raw_rows(sample_dir, "documents")}
     held_out = {number for number in texts if zlib.crc32(str(number).encode()) % 5 == 1}
-    base, found = plain_base([texts[number] for number in texts.keys() - held_out]), records(language_model_scores(spark, sample_dir))
-    assert sorted(tuple(row.values())[:6] for row in found) == [(n, n in held_out, *base(texts[n])) for n in sorted(texts)]
+    base = plain_base([texts[number] for number in texts.keys() - held_out])
+    found = records(language_model_scores(spark, sample_dir))
+    expected = [(number, number in held_out, *base(texts[number])) for number in sorted(texts)]
+    assert sorted(tuple(row.values())[:6] for row in found) == expected
     assert np.median([row["bits_per_byte"] for row in found if row["held_out"]]) < 2.6

@@ -29,7 +29,7 @@ def corpus_dir(tmp_path_factory):
     texts = [*CLEAN.items(), (4, TEXTS[4]), *(row for planted in PLANTED.values() for row in planted.items())]
     tables = {
         "documents": [
-            {"doc_id": n, "text": text, "lang": ("en", "de")[n % 2], "source": "web" if n % 4 else None, "score": "clash"}
+            {"doc_id": n, "text": text, "lang": ("en", "de")[n % 2], "source": "web" if n % 4 else None, "score": "x"}
             for n, text in texts
         ],
         "labels": [{"doc_id": number, "toxic": int(number in TOXIC)} for number in [*range(100), *range(200, 225)]],

@@ -22,7 +22,8 @@ def plain_simhash(text):
 
 
 def plain_classes(bits, distance=4):
-    return lowest_reachable(bits, [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= distance])
+    links = [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= distance]
+    return lowest_reachable(bits, links)
 
 
 def flipped(draws, bits, count):
@@ -53,7 +54,8 @@ def test_the_table_discards_most_far_pairs_and_no_close_one():
     bits = [draws.getrandbits(64) for _ in range(100)]
     bits += [flipped(draws, value, 4) for value in bits]
     together = np.zeros(len(bits), np.int8)
-    survivors = {tuple(sorted(pair)) for pair in np.hstack(list(PivotTable.sized_for(200, 4).survivors(signed(bits), together, together))).T}
+    pairs = np.hstack(list(PivotTable.sized_for(200, 4).survivors(signed(bits), together, together)))
+    survivors = {tuple(sorted(pair)) for pair in pairs.T}
     assert survivors >= {(at, at + 100) for at in range(100)} and len(survivors) < 0.05 * 200 * 199 / 2
 
 
@@ -72,7 +74,8 @@ def test_crowded_cells_and_chains_lose_no_link(spark):
 
 def test_odd_rows_are_fingerprinted_and_one_of_each_class_stays(spark):
     long, text = prose(1, 200_000), prose(2)
-    rows = [(0, None), (1, " \v\n"), (2, "A  b"), (3, "a\tB"), (4, "É\xa0b"), (5, long), (6, text), (6, text), (None, text)]
+    rows = [(0, None), (1, " \v\n"), (2, "A  b"), (3, "a\tB"), (4, "É\xa0b"), (5, long)]
+    rows += [(6, text), (6, text), (None, text)]
     odd = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS)
     odd = odd.withColumns({name: F.lit("clash") for name in ("bits", "stays", "component_id", "kept")})
     lowest = {1: 0, 3: 2, None: 6}

@@ -22,7 +22,8 @@ TOXIC = [int(number % 2 == number // 2 % 2) for number in range(600)]
 
 def fitted(spark, **options):
     odd_labels = [(None, 1), (0, None), (0, 1), (9999, 1)]
-    return fit_toxicity(documents(spark, TEXTS), spark.createDataFrame([*enumerate(TOXIC[:400]), *odd_labels], LABELS), **options)
+    labels = spark.createDataFrame([*enumerate(TOXIC[:400]), *odd_labels], LABELS)
+    return fit_toxicity(documents(spark, TEXTS), labels, **options)
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,8 @@ def test_the_machine_weighs_every_pair_and_its_gradients_are_slopes():
 
 def test_pairs_are_learned_that_linear_weights_miss(spark, model):
     def accuracy(tried):
-        predicted = [value for _, value in tuples(score_toxicity(documents(spark, TEXTS[400:]), tried), "doc_id", "predicted")]
+        scored = score_toxicity(documents(spark, TEXTS[400:]), tried)
+        predicted = [value for _, value in tuples(scored, "doc_id", "predicted")]
         return np.mean(np.equal(predicted, TOXIC[400:]))
 
     assert accuracy(model) > 0.95 and accuracy(fitted(spark, rank=0)) < 0.75
@@ -80,5 +82,6 @@ def test_the_query_is_accurate_on_held_out_labels(spark, larger_sample_dir):
     assert len(scored) == len(raw_rows(larger_sample_dir, "documents"))
     assert all(row["held_out"] == (zlib.crc32(str(number).encode()) % 3 == 1) for number, row in scored.items())
     labels = [row for row in raw_rows(larger_sample_dir, "labels") if scored[row["doc_id"]]["held_out"]]
-    flagged = [np.mean([scored[row["doc_id"]]["predicted"] for row in labels if row["toxic"] == toxic]) for toxic in (0, 1)]
+    by_label = ([scored[row["doc_id"]]["predicted"] for row in labels if row["toxic"] == toxic] for toxic in (0, 1))
+    flagged = [np.mean(predicted) for predicted in by_label]
     assert flagged[0] < 0.04 and flagged[1] > 0.6

@@ -47,7 +47,8 @@ def archive(spark, tmp_path_factory):
 
 def test_every_page_comes_back_and_later_copies_revisit_the_first(archive):
     location, index = archive
-    found = tuples(read_pages(index, location), "page_id", "record_type", "refers_to", "url", "payload", "payload_digest")
+    columns = "page_id", "record_type", "refers_to", "url", "payload", "payload_digest"
+    found = tuples(read_pages(index, location), *columns)
     assert [row[:3] for row in found] == [
         (None, "response", None),
         (1, "response", None),
