@@ -25,7 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those unlike every language that the documents name. If they name none, all stay."""
+    """Drop texts without letters and those unlike every language that the documents name, if they name any."""
     return keep_known_languages(docs, fit_languages(docs))
 
 
