@@ -1,8 +1,6 @@
-"""Squared-error regression over encoded rows. A fitted model is a DataFrame of parameters."""
+"""Learners over encoded rows.
 
-import sys
-
-from pyspark import cloudpickle
-
-# The little code that runs inside tasks travels with them, so executors need no installation.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+Rows have an array of ``numbers`` and an array of category ``codes``. Given the number of known values of each
+code as ``categories``, that number itself is the code of an unknown value. Training rows also have a ``label``
+and a ``draw``: a hash of the row's identity, which fixes their order and sharding however they are stored.
+"""

@@ -1,96 +1,75 @@
-"""What is learned about the features before any model is fitted: scales, bins and categories."""
+"""What is learned about the features before any model is fitted: scales and categories."""
 
 from __future__ import annotations
 
-import json
-import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raillake.learners.splits import Slots
+from raillake.operators.joins import lookup
+from raillake.operators.ranking import number_rows
 from raillake.plans.learning.dataset import CATEGORICAL, NUMERIC
+from raillake.runtime import stage, together
+from raillake.sources.store import Commit, Snapshot
 
-# Trees may split a number at up to this many places, less one, chosen to leave equal shares.
-BINS = 64
-# Numbers are summarised on a grid whose steps are about one part in this many of their size.
-GRID_STEPS = 256
-# An encoding is part of a model, held by every executor.
-MAX_LEVELS = 100_000
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Encoding:
-    """Numbers are standardised and each known category has an indicator. Unknown ones have none."""
+    """Numbers are standardised and each known category has an indicator. Unknown ones have none.
+
+    ``categories`` is a table of any size with each ``feature``, known ``level`` and its ``code``, from 0.
+    """
 
     means: dict[str, float]
     scales: dict[str, float]
-    bin_edges: dict[str, list[float]]
-    categories: dict[str, list[str]]
-
-    @property
-    def category_counts(self) -> list[int]:
-        """The number of known values of each categorical feature."""
-        return [len(self.categories[name]) for name in CATEGORICAL]
-
-    @property
-    def slots(self) -> Slots:
-        """The bins and categories at which trees can split."""
-        feature = np.repeat(np.arange(len(self._slot_counts)), self._slot_counts)
-        return Slots(feature, feature < len(NUMERIC))
-
-    @property
-    def slot_names(self) -> list[str]:
-        """For each slot, the encoded feature it belongs to, such as ``service_type=Nuit``."""
-        numbers = [name for name, count in zip(NUMERIC, self._slot_counts) for _ in range(count)]
-        return numbers + [f"{name}={value}" for name in CATEGORICAL for value in self.categories[name]]
-
-    @property
-    def _slot_counts(self) -> list[int]:
-        return [len(self.bin_edges[name]) + 1 for name in NUMERIC] + self.category_counts
+    category_counts: list[int]
+    categories: DataFrame
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the arrays that learners read: standardised ``numbers``, ``codes`` and ``slots``.
+        """Add the arrays that learners read: standardised ``numbers``, and ``codes``.
 
-        An unknown category has the code after the known ones, and the slot -1.
+        An unknown category has the code after the known ones.
         """
-        bins = [f"_{name}_bin" for name in NUMERIC]
-        places = {f"_{name}_place": self._place(name) for name in CATEGORICAL}
-        starts = list(accumulate(self._slot_counts, initial=0))
-        numbers = [f"({name} - {self.means[name]!r}d) / {self.scales[name]!r}d" for name in NUMERIC]
-        codes = [f"if({place} > 0, {place} - 1, {count})" for place, count in zip(places, self.category_counts)]
-        slots = [f"coalesce(int({name}) + {start}, -1)" for name, start in zip(bins, starts)]
-        slots += [f"if({place} > 0, {place} + {start - 1}, -1)" for place, start in zip(places, starts[len(bins) :])]
-        edges = [[-math.inf, *self.bin_edges[name], math.inf] for name in NUMERIC]
-        binner = Bucketizer(splitsArray=edges, inputCols=list(NUMERIC), outputCols=bins, handleInvalid="keep")
-        arrays = {"numbers": numbers, "codes": codes, "slots": slots}
-        return (
-            binner.transform(rows.withColumns(places))
-            .selectExpr("*", *(f"array({', '.join(items)}) as {name}" for name, items in arrays.items()))
-            .drop(*bins, *places)
-        )
+        coded = rows
+        for name in CATEGORICAL:
+            known = self.categories.where(F.col("feature") == name).selectExpr("level", f"code as {name}_code")
+            coded = lookup(coded.withColumn("level", F.col(name).cast("string")), known, ["level"])
+        codes = ", ".join(f"coalesce({name}_code, {count})" for name, count in zip(CATEGORICAL, self.category_counts))
+        numbers = ", ".join(map(self._standardised, NUMERIC))
+        return coded.selectExpr(*rows.columns, f"array({numbers}) as numbers", f"array({codes}) as codes")
 
     def explain(self, rows: DataFrame, key: str) -> DataFrame:
         """One row per ``key``, named ``feature`` and ``encoded`` value, leaving out zero indicators."""
-        numbers = [f"'{name}', numbers[{index}]" for index, name in enumerate(NUMERIC)]
-        indicators = [
-            f"concat('{name}=', string({name})), if(codes[{index}] < {count}, 1d, null)"
-            for index, (name, count) in enumerate(zip(CATEGORICAL, self.category_counts))
-        ]
-        pairs = numbers + indicators
-        stacked = self.apply(rows).selectExpr(key, f"stack({len(pairs)}, {', '.join(pairs)}) as (feature, encoded)")
-        return stacked.where("encoded is not null")
-
-    def _place(self, name: str) -> Column:
-        """The place of a row's category among the known ones, from 1; the commonest come first."""
-        known = F.from_json(F.lit(json.dumps(self.categories[name])), "array<string>")
-        return F.array_position(known, F.col(name).cast("string")).cast("int")
+        cells = [f"'{name}', string(null), {self._standardised(name)}" for name in NUMERIC]
+        cells += [f"'{name}', string({name}), 1d" for name in CATEGORICAL]
+        stacked = rows.selectExpr(key, f"stack({len(cells)}, {', '.join(cells)}) as (feature, level, encoded)")
+        known = lookup(stacked, self.categories, ["feature", "level"])
+        known = known.where(F.col("feature").isin(*NUMERIC) | F.isnotnull("code"))
+        return known.selectExpr(key, "concat_ws('=', feature, level) as feature", "encoded")
+
+    def feature_names(self) -> DataFrame:
+        """The ``index`` and name of each encoded ``feature``, such as ``service_type=Nuit``. Numbers come first."""
+        starts = zip(CATEGORICAL, accumulate(self.category_counts, initial=len(NUMERIC)))
+        start = ", ".join(f"'{name}', {first}" for name, first in starts)
+        indicators = self.categories.selectExpr(f"map({start})[feature] + code", "concat(feature, '=', level)")
+        numbers = self.categories.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(list(NUMERIC))))
+        return numbers.union(indicators).toDF("index", "feature")
+
+    def save(self, commit: Commit, table: str) -> dict[str, object]:
+        """Store the categories as ``table``, and return the rest for a model's metadata."""
+        commit.replace(table, self.categories)
+        return {**vars(self), "categories": table}
+
+    @classmethod
+    def load(cls, snapshot: Snapshot, described: Mapping[str, object]) -> Encoding:
+        """The encoding that :meth:`save` stored and described."""
+        return cls(**{**described, "categories": snapshot.read(described["categories"])})
+
+    def _standardised(self, name: str) -> str:
+        return f"({name} - {self.means[name]!r}d) / {self.scales[name]!r}d"
 
 
 class NoRowsToLearnFrom(ValueError):
@@ -98,48 +77,27 @@ class NoRowsToLearnFrom(ValueError):
 
 
 def learn_encoding(rows: DataFrame) -> Encoding:
-    """Learn an encoding in one pass. Only a summary per category and grid step is collected."""
-    levels = [f"'{name}', string(floor(asinh({name}) * {GRID_STEPS})), {name}" for name in NUMERIC]
-    levels += [f"'{name}', string({name}), 0d" for name in CATEGORICAL]
-    summaries = (
-        rows.selectExpr(f"stack({len(levels)}, {', '.join(levels)}) as (feature, level, number)")
-        .groupBy("feature", "level")
-        .agg(
-            F.count("*").alias("rows"),
-            F.avg("number").alias("mean"),
-            F.var_pop("number").alias("variance"),
-            F.min("number").alias("lowest"),
-        )
-        .orderBy("feature", "lowest", F.desc("rows"), "level")
-        .take(MAX_LEVELS + 1)
-    )
-    if not summaries:
+    """Learn means and population standard deviations (1 for a constant), and number the categories."""
+    levels = ", ".join(f"'{name}', string({name})" for name in CATEGORICAL)
+    known = rows.selectExpr(f"stack({len(CATEGORICAL)}, {levels}) as (feature, level)").distinct()
+
+    def number_categories() -> tuple[DataFrame, dict[str, int]]:
+        numbered = number_rows(known, ["level"], "code", within=["feature"])
+        table = stage(numbered.selectExpr("feature", "level", "int(code - 1) as code"), "categories")
+        return table, dict(table.groupBy("feature").count().collect())
+
+    moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in NUMERIC))
+    (categories, counts), described = together(rows.sparkSession, [number_categories, moments.first])
+    if not counts:
         raise NoRowsToLearnFrom("There are no rows to learn from.")
-    if len(summaries) > MAX_LEVELS:
-        raise ValueError(f"The features have more than {MAX_LEVELS} values, too many for one indicator each.")
-    of_feature = defaultdict(list)
-    for summary in summaries:
-        of_feature[summary.feature].append(summary)
-    means, scales, edges = zip(*(_describe_number(of_feature[name]) for name in NUMERIC))
     return Encoding(
-        means=dict(zip(NUMERIC, means)),
-        scales=dict(zip(NUMERIC, scales)),
-        bin_edges=dict(zip(NUMERIC, edges)),
-        categories={name: [summary.level for summary in of_feature[name]] for name in CATEGORICAL},
+        means={name: _settled(described[name][0]) for name in NUMERIC},
+        scales={name: _settled(described[name][1]) or 1.0 for name in NUMERIC},
+        category_counts=[counts[name] for name in CATEGORICAL],
+        categories=categories,
     )
 
 
-def _describe_number(steps: Sequence[Row]) -> tuple[float, float, list[float]]:
-    """Mean, population standard deviation (1 for a constant) and bin edges, from ascending steps."""
-    rows, means, variances, lowest = np.array([(s.rows, s.mean, s.variance, s.lowest) for s in steps]).T
-    mean = np.average(means, weights=rows)
-    between_steps = (means - mean) ** 2 if len(steps) > 1 else 0
-    deviation = math.sqrt(np.average(variances + between_steps, weights=rows))
-    _, opens_bin = np.unique((np.cumsum(rows) - rows / 2) * BINS // rows.sum(), return_index=True)
-    edges = lowest[opens_bin].tolist()
-    return _settled(mean), _settled(deviation) or 1.0, edges[1:] or edges
-
-
 def _settled(number: float) -> float:
     """Drop the last digits, which depend on the order in which tasks happened to finish."""
-    return float(f"{number:.13g}")
+    return float(f"{number:.11g}")

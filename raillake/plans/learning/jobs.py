@@ -13,8 +13,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raillake.learners.ensembles import BINS
 from raillake.operators.profile import estimated_profile, exact_profile, histograms
-from raillake.plans.learning import evaluation, scoring, tuning
+from raillake.plans.learning import classes, evaluation, scoring, tuning
 from raillake.plans.learning.dataset import TARGET, TRAIN, in_split, modelling_table, with_domestic_flag, with_split
 from raillake.plans.learning.encoding import NoRowsToLearnFrom, learn_encoding
 from raillake.plans.learning.models import (
@@ -25,6 +26,7 @@ from raillake.plans.learning.models import (
     RIDGE,
     Candidate,
     FrequencyModel,
+    load_metadata,
     load_model,
 )
 from raillake.plans.warehouse.jobs import warehouse_refresh
@@ -160,17 +162,20 @@ def ridge_frequency_model(
 
 
 def forest_frequency_model(
-    spark: SparkSession, location: str, models: str | None = None, max_depth: int = SERVING_DEPTH
+    spark: SparkSession, location: str, models: str | None = None, max_depth: int = SERVING_DEPTH, bins: int = BINS
 ) -> DataFrame:
-    """Fit and save the random forest that serves predictions, and score every service with it."""
-    return _scored(Candidate(FOREST, max_depth), spark, location, models)
+    """Fit and save the random forest that serves predictions, and score every service with it.
+
+    Trees split a number at one of ``bins - 1`` places, which leave equal shares of the rows.
+    """
+    return _scored(Candidate(FOREST, max_depth, bins), spark, location, models)
 
 
 def boosted_frequency_model(
-    spark: SparkSession, location: str, models: str | None = None, max_depth: int = 6
+    spark: SparkSession, location: str, models: str | None = None, max_depth: int = 6, bins: int = BINS
 ) -> DataFrame:
     """Fit and save gradient-boosted trees, and score every service with them."""
-    return _scored(Candidate(BOOSTED_TREES, max_depth), spark, location, models)
+    return _scored(Candidate(BOOSTED_TREES, max_depth, bins), spark, location, models)
 
 
 def neural_frequency_model(
@@ -180,6 +185,29 @@ def neural_frequency_model(
     return _scored(Candidate(NETWORK, hidden_units), spark, location, models)
 
 
+def frequency_class_model(
+    spark: SparkSession, location: str, models: str | None = None, medium_from: int = 3, high_from: int = 6
+) -> DataFrame:
+    """Fit and save a model of low, medium or high weekly frequency, and classify every service with it.
+
+    The model's validation and test accuracy are stored beside it as ``class_accuracy``.
+    """
+    dataset, store = _for_training(_dataset(spark, location)), Store(spark, models)
+    names = ["trip_id", "split", "frequency_class", "predicted_class"]
+    try:
+        fitted = classes.ClassModel.fit(dataset.where(in_split(TRAIN)), [medium_from, high_from])
+    except NoRowsToLearnFrom:
+        columns = [*(f"{name} string" for name in names), *(f"{name} double" for name in classes.PROBABILITIES)]
+        return spark.createDataFrame([], ", ".join(columns))
+    with store.commit() as commit:
+        fitted.save(commit)
+        model = classes.ClassModel.load(commit)
+        classified = model.predict(dataset).withColumn("frequency_class", model.true_class())
+        classified = materialize(classified.select(*names, *classes.PROBABILITIES))
+        commit.replace("class_accuracy", classes.accuracies(classified))
+    return classified
+
+
 def grid_search_scores(spark: SparkSession, location: str) -> DataFrame:
     """Cross-validate every candidate setting of the four families and mark the best of each."""
     train = materialize(with_split(_dataset(spark, location)).where(in_split(TRAIN)))
@@ -187,10 +215,15 @@ def grid_search_scores(spark: SparkSession, location: str) -> DataFrame:
 
 
 def model_training_run(
-    spark: SparkSession, location: str, models: str | None = None, choose_by: str = "mae_test"
+    spark: SparkSession,
+    location: str,
+    models: str | None = None,
+    choose_by: str = "mae_test",
+    families_at_once: int = 4,
 ) -> DataFrame:
     """Tune and compare the four families; save the best with its metadata and the ``comparison``."""
-    winner, figures = tuning.compare_families(_for_training(_dataset(spark, location)), choose_by=choose_by)
+    dataset = _for_training(_dataset(spark, location))
+    winner, figures = tuning.compare_families(dataset, tuning.GRID, choose_by, families_at_once)
     with Store(spark, models).commit() as commit:
         winner.save(commit, {"chosen_by": choose_by, "metrics": figures})
         return commit.export_csv("comparison", spark.createDataFrame(figures, tuning.COMPARISON_SCHEMA))
@@ -223,12 +256,37 @@ def frequency_predict_batch(
     spark: SparkSession, data_dir: str, models: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Answer the logged prediction requests into ``predictions`` and ``rejected_requests``."""
-    model = _model(spark, data_dir, models)
-    answers = scoring.answer(model, scoring.prediction_requests(read_table(spark, data_dir, "api_requests")))
-    with Store(spark, output).commit() as commit:
+    stored = _store_answers(_model(spark, data_dir, models), data_dir, Store(spark, output))
+    return stored.select("request_id", "accepted", "trajet_domestique", "frequence_semaine_predite")
+
+
+def model_release(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    models: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Train all families, put the winner into service at ``models``, and answer the logged requests with it.
+
+    Training reads ``warehouse``, or else the exports in ``data_dir``. Answers and ``rejected_requests`` are
+    stored as by ``frequency_predict_batch``. Each answer names its model and that model's test error.
+    """
+    served = Store(spark, models)
+    model_training_run(spark, warehouse or data_dir, served.location)
+    released = served.snapshot()
+    (chosen,) = (figures for figures in load_metadata(released, MODEL)["metrics"] if figures["chosen"])
+    answers = _store_answers(load_model(released), data_dir, Store(spark, output)).where("accepted")
+    test_error = F.lit(chosen["mae_test"]).cast("double").alias("mae_test")
+    return answers.select("request_id", "type_train", "modele", "setting", test_error, "frequence_semaine_predite")
+
+
+def _store_answers(model: FrequencyModel, data_dir: str, store: Store) -> DataFrame:
+    answers = scoring.answer(model, scoring.prediction_requests(read_table(store.spark, data_dir, "api_requests")))
+    with store.commit() as commit:
         stored = commit.replace("predictions", answers.withColumn("accepted", F.col("outcome") == scoring.OK))
         commit.replace("rejected_requests", stored.where("not accepted").select("request_id", "outcome", "bad_field"))
-    return stored.select("request_id", "accepted", "trajet_domestique", "frequence_semaine_predite")
+    return stored
 
 
 def retrain_after_refresh(

@@ -69,6 +69,12 @@ def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     return scan if 4 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
 
 
+def heap_megabytes(spark: SparkSession) -> int:
+    """The heap of a process that runs tasks."""
+    role = "driver" if spark.sparkContext.master.split("[")[0] == "local" else "executor"
+    return spark.sparkContext._jsc.getConf().getSizeAsMb(f"spark.{role}.memory", "1g")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

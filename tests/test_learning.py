@@ -7,9 +7,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from raillake.learners import ensembles
 from raillake.plans.learning import jobs, tuning
-from raillake.plans.learning.dataset import CATEGORICAL, NUMERIC, TARGET
+from raillake.plans.learning.classes import CLASSES, PROBABILITIES, ClassModel
+from raillake.plans.learning.dataset import CATEGORICAL, NUMERIC, TARGET, with_split
+from raillake.plans.learning.encoding import learn_encoding
 from raillake.plans.learning.models import FOREST, RIDGE, Candidate, FrequencyModel, load_model
 from raillake.plans.learning.scoring import FIELDS
 from raillake.sources.store import Store
@@ -140,11 +144,41 @@ def test_every_candidate_learns_from_odd_rows(spark, odd_dataset):
 
 def test_without_rows_nothing_is_encoded_or_trained(spark, tmp_path):
     empty = add_files(tmp_path, trip_exports=[], api_requests=[])
-    assert jobs.feature_encoding(spark, empty).isEmpty()
+    assert jobs.feature_encoding(spark, empty).isEmpty() and jobs.frequency_class_model(spark, empty).isEmpty()
     with pytest.raises(ValueError, match="no rows"):
         jobs.forest_frequency_model(spark, empty)
 
 
+def test_any_number_of_categories_is_encoded(spark):
+    features = dict.fromkeys(NUMERIC, F.lit(1.0)) | dict.fromkeys(CATEGORICAL, F.lit("same"))
+    rows = spark.range(100_002).withColumns(features | {"nom_operateur": F.col("id").cast("string")})
+    encoding = learn_encoding(rows.where("id > 0"))
+    codes = encoding.apply(rows).selectExpr("id", "codes[2] as code")
+    assert encoding.category_counts == [1, 1, 100_001, 1, 1, 1]
+    assert tuples(codes.selectExpr("count(distinct code)", "max(code)", "max_by(id, code)")) == [(100_002, 100_001, 0)]
+
+
+def test_classes_are_told_apart_and_the_saved_model_repeats_its_probabilities(spark, exported, dataset, tmp_path):
+    scored = dataset.merge(jobs.frequency_class_model(spark, exported, str(tmp_path)).toPandas())
+    chances = scored[list(PROBABILITIES)].to_numpy()
+    assert list(scored.frequency_class) == list(pd.cut(scored[TARGET], [-1, 2, 5, 7], labels=CLASSES))
+    assert chances.sum(axis=1) == pytest.approx(1)
+    assert list(scored.predicted_class) == list(np.take(CLASSES, chances.argmax(axis=1)))
+
+    truth = np.equal.outer(list(scored.frequency_class), CLASSES)
+    train, test = scored.split == "train", scored.split == "test"
+    shares, accuracy = truth[train].mean(axis=0), (scored.predicted_class == scored.frequency_class)[test].mean()
+    assert len(scored) == len(dataset) and accuracy >= truth[test][:, shares.argmax()].mean() + 0.05
+    assert 0.4 <= ((chances - truth)[test] ** 2).sum() / ((shares - truth[test]) ** 2).sum() <= 0.85
+
+    store = Store(spark, tmp_path)
+    assert store.read("class_accuracy").first().accuracy_test == pytest.approx(accuracy)
+    first = dataset[:1][["trip_id", *NUMERIC, *CATEGORICAL]]
+    asked = spark.createDataFrame(pd.concat([first, first.assign(trip_id="~", nom_operateur="new")]))
+    known, unseen = tuples(ClassModel.load(store.snapshot()).predict(asked), "trip_id", *PROBABILITIES)
+    assert known[1:] == tuple(chances[0]) and sum(unseen[1:]) == pytest.approx(1)
+
+
 def test_a_named_model_must_exist(spark, sample_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="model"):
         jobs.frequency_predict_batch(spark, sample_dir, models=str(tmp_path))
@@ -154,8 +188,10 @@ def test_the_saved_model_is_the_one_that_training_rows_alone_give(spark, forest)
     models, scored = forest
     train = spark.createDataFrame(scored[scored.split == "train"].drop(columns="prediction").iloc[::-1])
     refitted, saved = Candidate(FOREST, 12).fit(train), load_model(Store(spark, models).snapshot())
-    assert (saved.candidate, saved.encoding) == (refitted.candidate, refitted.encoding)
-    assert tuples(saved.parameters) == tuples(refitted.parameters)
+    assert (saved.candidate, saved.encoding.means) == (refitted.candidate, refitted.encoding.means)
+    assert tuples(saved.encoding.categories) == tuples(refitted.encoding.categories)
+    one, other = (tuples(model.predict(train), "trip_id", "prediction") for model in (saved, refitted))
+    assert one == other
 
 
 def test_the_report_shows_what_the_saved_forest_relies_on(spark, larger_sample_dir, exported, forest, tmp_path):
@@ -190,7 +226,7 @@ def test_lines_are_ranked_by_shortfall(spark, larger_sample_dir, forest):
     assert ranked.shortfall.is_monotonic_decreasing and list(ranked.position) == list(range(1, len(ranked) + 1))
 
 
-def test_requests_get_the_same_answers_in_a_batch_and_in_a_stream(spark, forest, tmp_path):
+def test_requests_get_the_same_answers_in_a_batch_and_in_a_stream(spark, forest, tmp_path, monkeypatch):
     models, scored = forest
     known = scored.iloc[0][list(FIELDS)].to_dict()
     changes = [
@@ -205,7 +241,8 @@ def test_requests_get_the_same_answers_in_a_batch_and_in_a_stream(spark, forest,
     # The last body is cut short for this test.
     bodies = [*(json.dumps({**known, **change}) for change in changes), json.dumps(known)[:-1]]
     log = [request(index, handler="/predict", body=body) for index, body in enumerate(bodies)]
-    add_files(tmp_path, api_requests=log[2:])
+    add_files(tmp_path, api_requests=log[2:6])
+    add_files(tmp_path, api_requests=log[5:])
     data_dir = add_files(tmp_path, api_requests=log[:4])
 
     answers = jobs.frequency_predict_batch(spark, data_dir, models, f"{data_dir}/batch")
@@ -217,14 +254,20 @@ def test_requests_get_the_same_answers_in_a_batch_and_in_a_stream(spark, forest,
         (6, "invalid", "pays_origine"),
         (7, "malformed", None),
     ]
-    streamed = frequency_predict_stream(spark, data_dir, models, files_per_batch=1)
+    loads, load = [], ensembles.load
+    monkeypatch.setattr(ensembles, "load", lambda *place: loads.append(place) or load(*place))
+    streamed = frequency_predict_stream(spark, data_dir, models, f"{data_dir}/stream", files_per_batch=1)
+    assert (Store(spark, f"{data_dir}/stream").snapshot().number, len(loads)) == (3, 1)
+    for output, table in {"batch": "predictions", "stream": "answers"}.items():
+        named = tuples(Store(spark, f"{data_dir}/{output}").read(table), "modele", "setting")
+        assert named == [(None, None)] * 3 + [("random_forest", "depth=12")] * 5
     assert tuples(streamed, "request_id", "frequence_semaine_predite") == list(enumerate(served))
     assert tuples(jobs.frequency_predict(spark, models, bodies[0])) == [("ok", None, served[0])]
 
 
 def test_the_first_listed_setting_wins_a_tie(spark):
     fold_errors = {1: (3.0, 3.0, 3.0), 10: (1.0, 2.0, 3.0), 0.1: (2.0, 2.0, 2.0)}
-    trials = [tuning.Trial(Candidate(RIDGE, alpha), errors, 0, 0) for alpha, errors in fold_errors.items()]
+    trials = [tuning.Trial(Candidate(RIDGE, alpha), errors) for alpha, errors in fold_errors.items()]
     assert tuples(tuning.trial_table(spark, trials), "setting", "cv_mae", "is_best") == [
         ("alpha=0.1", 2, False),
         ("alpha=1", 3, False),
@@ -232,14 +275,27 @@ def test_the_first_listed_setting_wins_a_tie(spark):
     ]
 
 
-def test_a_training_run_saves_the_family_with_the_lowest_test_error(spark, exported, dataset, tmp_path):
-    compared = records(jobs.model_training_run(spark, exported, str(tmp_path)))
+def test_a_release_serves_the_family_with_the_lowest_test_error(
+    spark, larger_sample_dir, exported, dataset, tmp_path, monkeypatch
+):
+    trials, choose = [], tuning.best_of_each_family
+    monkeypatch.setattr(tuning, "best_of_each_family", lambda tried: trials.extend(tried) or choose(tried))
+    answers = jobs.model_release(spark, larger_sample_dir, exported, str(tmp_path)).toPandas()
+    assert len(trials) == 8 and all(0.6 < trial.error < 1.3 for trial in trials)
+
+    compared = records(Store(spark, tmp_path).read("comparison"))
     assert sorted(row["modele"] for row in compared) == ["boosted_trees", "mlp", "random_forest", "ridge"]
     assert all(0.35 < row["r2_test"] < 0.85 and row["rmse_test"] >= row["mae_test"] for row in compared)
     (chosen,) = (row for row in compared if row["chosen"])
     assert chosen["mae_test"] == min(row["mae_test"] for row in compared) <= 1.1
     assert chosen["dataset_rows"] == len(dataset)
 
+    valid = [row["request_id"] for row in stated("validated_requests", larger_sample_dir) if row["outcome"] == "ok"]
+    assert sorted(answers.request_id) == sorted(valid) and answers.frequence_semaine_predite.between(0, 7).all()
+    assert all((answers[name] == chosen[name]).all() for name in ("modele", "setting", "mae_test"))
+    by_type = answers.groupby("type_train").frequence_semaine_predite.mean()
+    assert by_type["Omnibus"] >= by_type["Spécial"] + 1
+
     metadata = json.loads(Path(Store(spark, tmp_path).snapshot().folder("model"), "metadata.json").read_text("utf-8"))
     assert (metadata["model"]["family"], metadata["target"]) == (chosen["modele"], TARGET)
     groups = jobs.model_error_by_group(spark, exported, str(tmp_path)).where("feature = 'service_type'").toPandas()
@@ -247,13 +303,22 @@ def test_a_training_run_saves_the_family_with_the_lowest_test_error(spark, expor
 
 
 def test_retraining_replaces_the_model_only_when_it_finishes(spark, sample_dir, tmp_path, monkeypatch):
-    models = Store(spark, tmp_path / "models")
-    report = records(jobs.retrain_after_refresh(spark, sample_dir, str(tmp_path / "warehouse"), models.location))
+    models, warehouse = Store(spark, tmp_path / "models"), str(tmp_path / "warehouse")
+    report = records(jobs.retrain_after_refresh(spark, sample_dir, warehouse, models.location, run_id="once"))
     assert sorted(row["nom_source"] for row in report) == ["gtfs", "night"]
     assert sum(row["dataset_rows"] for row in report) == models.read(jobs.DATASET).count()
 
+    before = models.snapshot()
+    scored = load_model(before).predict(with_split(before.read(jobs.DATASET))).toPandas()
+    test, mean = scored[scored.split == "test"], scored[TARGET][scored.split == "train"].mean()
+    for row in report:
+        own = test[test.trip_id.str.startswith("BOT_") == (row["nom_source"] == "night")]
+        errors = [(guess - own[TARGET]).abs().mean() for guess in (own.prediction, mean)]
+        assert [row["mae_test"], row["mae_baseline"]] == pytest.approx(errors)
+
     save = FrequencyModel.save
     monkeypatch.setattr(FrequencyModel, "save", lambda *arguments: stop(save(*arguments)))
     with pytest.raises(InterruptedError):
-        jobs.ridge_frequency_model(spark, models.location, models.location)
+        jobs.retrain_after_refresh(spark, sample_dir, warehouse, models.location, run_id="once")
+    assert models.snapshot().entries == before.entries
     assert load_model(models.snapshot()).candidate == Candidate(FOREST, 12)
