@@ -21,7 +21,7 @@ from raillake.operators.joins import lookup, union_all
 from raillake.runtime import materialize, stage
 
 NODE = ["layer", "node"]
-HOPS_PER_STEP = 4
+HOPS_PER_STEP = 2
 # Longer chains take several shortcuts, whose sums then cannot overflow.
 LONGEST_SHORTCUT = 1 << 20
 # Arrow batches hold 10,000 edges by default, so this bounds a task's memory at two million.
@@ -90,7 +90,7 @@ def _simple(edges: DataFrame) -> DataFrame:
     return undirected.where("src != dst").distinct()
 
 
-def cheapest_paths(starts: DataFrame, edges: DataFrame, shortcuts_after: int = 6) -> DataFrame:
+def cheapest_paths(starts: DataFrame, edges: DataFrame, shortcuts_after: int = 12) -> DataFrame:
     """Per reachable ``layer`` and ``node``: the lowest ``cost`` from a start, then the fewest ``legs``.
 
     Edges are directed and have a whole, non-negative ``cost``. Each hop extends only the paths that
@@ -98,10 +98,7 @@ def cheapest_paths(starts: DataFrame, edges: DataFrame, shortcuts_after: int = 6
     that outlasts ``shortcuts_after`` steps is crawling along chains, and gets shortcuts over them.
     """
     legs = edges.selectExpr("layer", "src as node", "dst", "bigint(cost) as extra_cost", "1 as extra_legs")
-    # A free edge from each node to itself carries its best path into the next hop.
-    nodes = union_all([edges.selectExpr("layer", "dst as node"), starts.select(NODE)]).distinct()
-    stays = nodes.selectExpr(*NODE, "node as dst", "0L as extra_cost", "0 as extra_legs")
-    moves = stage(union_all([legs, stays]), "moves")
+    moves = stage(legs, "moves")
     best, steps = materialize(starts.selectExpr(*NODE, "0L as cost", "0 as legs", "true as improved")), 0
     while not best.where("improved").isEmpty():
         if steps == shortcuts_after:
@@ -144,12 +141,9 @@ def _shortcuts(legs: DataFrame) -> Iterator[DataFrame]:
 
 
 def _hop(best: DataFrame, moves: DataFrame) -> DataFrame:
+    """Join only the improved nodes to their moves, and merge the longer paths into the best ones."""
+    frontier = lookup(moves, best.where("improved"), NODE, "inner")
+    longer = frontier.selectExpr("layer", "dst", "cost + extra_cost", "legs + extra_legs", "true")
+    paths = best.withColumn("improved", F.lit(False)).union(longer)
     # False sorts first, so a path that merely equals the known one is no improvement.
-    path = F.expr("struct(cost + extra_cost as cost, legs + extra_legs as legs, extra_legs > 0 as improved)")
-    return (
-        lookup(moves, best, NODE, "inner")
-        .where("improved or extra_legs = 0")
-        .groupBy("layer", F.col("dst").alias("node"))
-        .agg(F.min(path).alias("path"))
-        .select(*NODE, "path.*")
-    )
+    return paths.groupBy(NODE).agg(F.expr("min(struct(cost, legs, improved)) as path")).select(*NODE, "path.*")

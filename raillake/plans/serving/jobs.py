@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from raillake.plans.quality.jobs import latest_quality_runs
 from raillake.plans.serving import indicators, replay
-from raillake.plans.serving.search import DEFAULT_LIMIT, ORDER, Search, paginate, search_page, service_by_id
+from raillake.plans.serving.search import DEFAULT_LIMIT, ORDER, Search, paginate, search_page
 from raillake.plans.warehouse.model import STATION_PAIR
 from raillake.plans.warehouse.reading import open_warehouse, with_plain_numbers
 from raillake.runtime import materialize, together
@@ -36,12 +36,12 @@ def service_search(
     search = Search(
         ville_depart, ville_arrivee, type_train, service_type, pays_origine, pays_destination, limit, offset
     )
-    return with_plain_numbers(search_page(open_warehouse(spark, location).services(), search))
+    return with_plain_numbers(search_page(open_warehouse(spark, location), search))
 
 
 def service_detail(spark: SparkSession, location: str, trip_id: str) -> DataFrame:
     """Return the service with this trip id, or no row."""
-    return with_plain_numbers(service_by_id(open_warehouse(spark, location).services(), trip_id))
+    return with_plain_numbers(open_warehouse(spark, location).services(among=[trip_id]))
 
 
 def service_pages(spark: SparkSession, location: str, page_size: int = 20) -> DataFrame:

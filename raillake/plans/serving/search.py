@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from raillake.functions.numbers import ceil_div
 from raillake.functions.text import matches_wildcards
 from raillake.operators.ranking import number_rows, top_rows
+from raillake.plans.warehouse.reading import Warehouse
+from raillake.runtime import together
 
 # Each filter with the column it tests: as a lower-case wildcard pattern, or for equality.
 PATTERN_FILTERS = {
@@ -86,18 +88,25 @@ def matching(services: DataFrame, search: Search) -> DataFrame:
     return services
 
 
-def search_page(services: DataFrame, search: Search) -> DataFrame:
-    """One page of matches in departure order, each with its ``position`` and the ``total``."""
-    matches, last = matching(services, search), search.offset + search.limit
-    numbered = top_rows(matches, ORDER, last) if last <= DEEP_POSITION else number_rows(matches, ORDER)
-    total = matches.agg(F.count("*")).scalar()
-    page = numbered.where(F.col("position").between(search.offset + 1, last))
-    return page.select("position", total.alias("total"), *services.columns)
+def matches_of(warehouse: Warehouse, search: Search) -> DataFrame:
+    """The ``ORDER`` columns of all matches. Only the dimensions that a given filter tests are joined."""
+    tested = [PATTERN_FILTERS.get(name, name) for name in FILTERS if getattr(search, name)]
+    return matching(warehouse.services(*ORDER, *tested), search).select(*ORDER)
+
 
+def search_page(warehouse: Warehouse, search: Search) -> DataFrame:
+    """One page of matches in departure order, each with its ``position`` and the ``total``.
 
-def service_by_id(services: DataFrame, trip_id: str) -> DataFrame:
-    """The service with exactly this id, or no row."""
-    return services.where(F.col("trip_id") == trip_id)
+    The page's ids, ``MAX_LIMIT`` at most, are found first, and only those services are given their names.
+    """
+    matches, last = matches_of(warehouse, search), search.offset + search.limit
+    numbered = top_rows(matches, ORDER, last) if last <= DEEP_POSITION else number_rows(matches, ORDER)
+    on_page = numbered.where(F.col("position").between(search.offset + 1, last)).select("position", "trip_id")
+    page, total = together(matches.sparkSession, [on_page.collect, matches.count])
+    trip_ids = [trip_id for _, trip_id in sorted(page)]
+    position = F.array_position(F.lit(trip_ids).cast("array<string>"), F.col("trip_id")) + search.offset
+    figures = position.alias("position"), F.lit(total).cast("bigint").alias("total")
+    return warehouse.services(among=trip_ids).select(*figures, "*")
 
 
 def paginate(services: DataFrame, page_size: int = 20) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache, partial
 from typing import Protocol
@@ -26,11 +26,11 @@ class Warehouse(Protocol):
     def table(self, name: str) -> DataFrame:
         """One of the six tables."""
 
-    def services(self, *columns: str) -> DataFrame:
+    def services(self, *columns: str, among: Sequence[str] | None = None) -> DataFrame:
         """One row per service with these readable columns, or with all. Measures are decimals.
 
         Spark cannot know that keys are sound, so it would keep joins whose columns go unused.
-        Naming the columns leaves those joins out.
+        Naming the columns leaves those joins out. ``among`` picks a few trip ids before any join.
         """
 
 
@@ -44,22 +44,25 @@ class PublishedWarehouse:
         """Read one of the six tables."""
         return self._snapshot.read(name)
 
-    def services(self, *columns: str) -> DataFrame:
-        """Join the services to those dimensions that hold the columns asked for."""
+    def services(self, *columns: str, among: Sequence[str] | None = None) -> DataFrame:
+        """Join the services to those dimensions that hold the columns asked for.
+
+        Keys are sound, so the joins are inner, which lets Spark broadcast whichever side is small.
+        """
         wanted = set(columns or SERVICE_COLUMNS)
-        rows = self.table("desserte").withColumn("frequence_semaine", F.col("frequence_semaine").cast("int"))
+        rows = _among(self.table("desserte"), among).withColumn("frequence_semaine", F.expr("int(frequence_semaine)"))
         if "nom_source" in wanted:
-            rows = lookup(rows, self.table("source_donnees"), ["id_source"])
+            rows = lookup(rows, self.table("source_donnees"), ["id_source"], "inner")
         if wanted & {*LINE, "type_train"}:
-            rows = lookup(rows, self.table("ligne"), ["id_ligne"])
+            rows = lookup(rows, self.table("ligne"), ["id_ligne"], "inner")
         if "nom_operateur" in wanted:
-            rows = lookup(rows, self.table("operateur"), ["id_operateur"])
+            rows = lookup(rows, self.table("operateur"), ["id_operateur"], "inner")
         for end in ENDS:
             code, name = f"pays_{end}", f"nom_pays_{end}"
             if wanted & {f"gare_{end}", code, name}:
-                rows = lookup(rows, star.station_as(end, self.table("gare")), [f"id_gare_{end}"])
+                rows = lookup(rows, star.station_as(end, self.table("gare")), [f"id_gare_{end}"], "inner")
             if name in wanted:
-                rows = lookup(rows, self.table("pays").toDF(code, name), [code])
+                rows = lookup(rows, self.table("pays").toDF(code, name), [code], "inner")
         return rows.selectExpr(*(columns or SERVICE_COLUMNS))
 
 
@@ -96,14 +99,15 @@ class DerivedWarehouse:
             self._built[name] = self._builders[name]()
         return self._built[name]
 
-    def services(self, *columns: str) -> DataFrame:
+    def services(self, *columns: str, among: Sequence[str] | None = None) -> DataFrame:
         """Give trips their line's train type and their countries' names, if those are asked for."""
-        wanted, rows = columns or SERVICE_COLUMNS, self._trips
+        wanted, trips = columns or SERVICE_COLUMNS, self._trips
+        if "type_train" in wanted and among is None and not self._is_staged:
+            needed = {*wanted, *LINE, "row_id", "train_type", "pays_origine", "pays_destination"}
+            trips = materialize(trips.selectExpr([name for name in trips.columns if name in needed]))
+        rows = _among(trips, among)
         if "type_train" in wanted:
-            if not self._is_staged:
-                needed = {*wanted, *LINE, "row_id", "train_type", "pays_origine", "pays_destination"}
-                rows = materialize(rows.selectExpr([name for name in rows.columns if name in needed]))
-            rows = lookup(rows, star.line_types(rows), LINE)
+            rows = lookup(rows, star.line_types(trips), LINE)
         for end in ENDS:
             if f"nom_pays_{end}" in wanted:
                 rows = star.with_country_name(rows, self._code_lists(), f"pays_{end}", f"nom_pays_{end}")
@@ -115,6 +119,10 @@ class DerivedWarehouse:
         return star.facts(self._trips, self._built)
 
 
+def _among(rows: DataFrame, trip_ids: Sequence[str] | None) -> DataFrame:
+    return rows if trip_ids is None else rows.where(F.col("trip_id").isin(list(trip_ids)))
+
+
 def open_warehouse(
     spark: SparkSession, location: str, many_reads: bool = False, run_date: date | None = None
 ) -> Warehouse:

@@ -85,6 +85,7 @@ def test_components_of_chains_stars_and_loners(spark):
         found = connected_components(
             spark.createDataFrame(nodes, "layer int, node bigint"),
             spark.createDataFrame(edges, "layer int, src bigint, dst bigint"),
+            edges_per_task=4,
         )
     members = {(layer, node): component_of(node, layers[layer]) for layer, node in nodes}
     assert tuples(found) == sorted((*key, min(group), len(group)) for key, group in members.items())

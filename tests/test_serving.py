@@ -5,10 +5,10 @@ import pytest
 from raillake.examples import night_trains_from_valmerin
 from raillake.plans.serving import jobs, search
 from raillake.plans.serving.search import Search, search_page
+from raillake.plans.warehouse import reading
 from raillake.plans.warehouse.reading import open_warehouse
-from raillake.runtime import materialize
 from raillake.sources.store import Store
-from tests.support import add_files, assert_matches_sql, export, records, request, stated, tuples
+from tests.support import add_files, assert_matches_sql, export, records, request, stated, stop, tuples
 
 STATEMENTS = {
     "night_trains_from_valmerin": night_trains_from_valmerin,
@@ -60,8 +60,8 @@ def small_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def services(spark, small_dir):
-    return materialize(open_warehouse(spark, small_dir).services())
+def warehouse(spark, small_dir):
+    return open_warehouse(spark, small_dir, many_reads=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -80,15 +80,15 @@ def test_replay_of_odd_searches_matches_sql(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("asked", SEARCHES)
-def test_filters(services, asked):
+def test_filters(warehouse, asked):
     expected = [(position, len(SEARCHES[asked]), trip) for position, trip in enumerate(SEARCHES[asked], 1)]
-    assert tuples(search_page(services, asked), "position", "total", "trip_id") == expected
+    assert tuples(search_page(warehouse, asked), "position", "total", "trip_id") == expected
 
 
 @pytest.mark.parametrize("deep_position", [0, 100])
-def test_a_later_page_keeps_positions_and_total(services, monkeypatch, deep_position):
+def test_a_later_page_keeps_positions_and_total(warehouse, monkeypatch, deep_position):
     monkeypatch.setattr(search, "DEEP_POSITION", deep_position)
-    page = search_page(services, Search(limit=2, offset=1))
+    page = search_page(warehouse, Search(limit=2, offset=1))
     assert tuples(page, "position", "total", "trip_id") == [(2, 4, "T2"), (3, 4, "T3")]
 
 
@@ -98,9 +98,14 @@ def test_bad_page_bounds_are_refused(page):
         Search(**page)
 
 
-def test_lookup_by_id_is_exact(services):
-    assert tuples(search.service_by_id(services, "T2"), "gare_origine") == [("Ecluse",)]
-    assert search.service_by_id(services, "t2").isEmpty()
+def test_lookup_by_id_is_exact(spark, small_dir):
+    assert tuples(jobs.service_detail(spark, small_dir, "T2"), "gare_origine") == [("Ecluse",)]
+    assert jobs.service_detail(spark, small_dir, "t2").isEmpty()
+
+
+def test_a_search_of_raw_exports_checkpoints_nothing(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(reading, "materialize", stop)
+    assert_matches_sql(night_trains_from_valmerin(spark, sample_dir), "night_trains_from_valmerin", sample_dir)
 
 
 def test_the_dashboard_stores_its_panels(spark, sample_dir, tmp_path):
@@ -136,8 +141,8 @@ def test_coverage_tells_one_name_in_two_countries_apart(spark, small_dir):
 
 
 def test_stored_services_are_filtered_at_the_scan_and_joined_only_as_needed(spark, published, capsys):
-    services = open_warehouse(spark, published).services("service_type", "pays_origine")
-    search.matching(services, Search(service_type="Nuit", pays_origine="fr")).explain("formatted")
+    matches = search.matches_of(open_warehouse(spark, published), Search(service_type="Nuit", pays_origine="fr"))
+    matches.explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(service_type,Nuit)" in plan and "EqualTo(code_pays,FR)" in plan
     assert "id_ligne" not in plan and "nom_gare" not in plan
