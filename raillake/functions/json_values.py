@@ -5,10 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from raillake.functions.numbers import JSON_NUMBER
+
+# Begins a string that stands for a number. Unicode reserves this noncharacter for use within programs.
+_NUMBER_MARK = "﷐#"
+# Whatever a variant keeps as written: punctuation, words, strings and integers that fit 64 bits.
+_UNHARMED = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]{1,18}+(?![0-9.eE]))*+'
+
+
+def shield_numbers(text: Column) -> Column:
+    """JSON text in which numbers that a variant would rewrite, such as ``7.50`` or ``1e400``, are marked strings."""
+    return F.regexp_replace(text, rf"\G({_UNHARMED})({JSON_NUMBER})(?=\s*+[,}}\]])", f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undo :func:`shield_numbers` in JSON text or in the text of one value."""
+    restored = F.regexp_replace(text, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
+
 
 def is_json_string(value: Column) -> Column:
-    """Whether a variant holds a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+    """Whether a variant holds a JSON string, and not a shielded number."""
+    return (F.schema_of_variant(value) == "STRING") & ~json_text(value).startswith(_NUMBER_MARK)
 
 
 def is_json_object(value: Column) -> Column:

@@ -11,37 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raillake.operators.profile import column_census
 from raillake.plans.feeds import combined, gtfs, night
+from raillake.plans.feeds.calendar import calendar_frequency
 from raillake.plans.feeds.gtfs_checks import code_list_gaps, feed_violations
 from raillake.plans.quality.cleaning import quality_figures, screen
 from raillake.runtime import together
 from raillake.sources.code_lists import read_code_lists
 from raillake.sources.exports import read_exports
-from raillake.sources.gtfs import GTFS_TABLES, read_gtfs, read_gtfs_bundle
+from raillake.sources.gtfs import GTFS_TABLES, read_gtfs, read_gtfs_bundle, read_gtfs_calendars
 from raillake.sources.night import read_night_documents
 from raillake.sources.store import Store
 from raillake.sources.tables import TRIP_COLUMNS
 
 
-def extract_feeds(
-    spark: SparkSession,
-    data_dir: str,
-    gtfs_location: str | None = None,
-    night_location: str | None = None,
-) -> dict[str, DataFrame]:
-    """The flat trips of both feeds, in their order of precedence."""
-    extractors = {
-        "gtfs": lambda: gtfs.flat_trips(read_gtfs(spark, gtfs_location or data_dir), read_code_lists(spark, data_dir)),
-        "night": lambda: night.flat_trips(read_night_documents(spark, night_location or data_dir)),
+def _extractors(spark: SparkSession, data_dir: str) -> dict[str, combined.Extractor]:
+    """What gives the flat trips of each feed, in their order of precedence."""
+    return {
+        "gtfs": lambda: gtfs.flat_trips(read_gtfs(spark, data_dir), read_code_lists(spark, data_dir)),
+        "night": lambda: night.flat_trips(read_night_documents(spark, data_dir)),
     }
-    return dict(zip(extractors, together(spark, extractors.values())))
 
 
-def ingest_gtfs_bundle(spark: SparkSession, bundle: str, output: str | None = None) -> DataFrame:
-    """Land a GTFS zip archive or folder as six typed tables and account for each column."""
-    feed = read_gtfs_bundle(spark, bundle)
+def ingest_gtfs_bundle(
+    spark: SparkSession, bundle: str, output: str | None = None, line_breaks: bool = False
+) -> DataFrame:
+    """Land a GTFS zip archive or folder as six typed tables and account for each column.
+
+    GTFS allows no line breaks within values. Declare ``line_breaks`` for a bundle that has them anyway.
+    """
+    feed = read_gtfs_bundle(spark, bundle, line_breaks)
     with Store(spark, output).commit() as commit:
         landed = commit.replace_all(dict(zip(GTFS_TABLES, feed)))
-    return column_census(landed)
+    return column_census(landed).drop("total")
 
 
 def gtfs_feed_validation(spark: SparkSession, gtfs_location: str) -> DataFrame:
@@ -70,6 +70,11 @@ def gtfs_service_frequency(spark: SparkSession, gtfs_location: str) -> DataFrame
     return gtfs.service_frequency(read_gtfs(spark, gtfs_location).calendar_dates)
 
 
+def gtfs_calendar_frequency(spark: SparkSession, gtfs_location: str) -> DataFrame:
+    """Derive how many days a week each service runs from weekday flags, date ranges and their exceptions."""
+    return calendar_frequency(*read_gtfs_calendars(spark, gtfs_location))
+
+
 def gtfs_dropped_trips(spark: SparkSession, gtfs_location: str) -> DataFrame:
     """List the trips that extraction leaves out, each with its reason."""
     return gtfs.dropped_trips(read_gtfs(spark, gtfs_location))
@@ -114,7 +119,7 @@ def night_extract(spark: SparkSession, night_location: str, output: str | None =
 
 def _store_with_quarantine(store: Store, table: str, rows: DataFrame, documents: DataFrame) -> DataFrame:
     with store.commit() as commit:
-        stored = commit.replace_all({table: rows, "unreadable_documents": night.unreadable_documents(documents)})
+        stored = commit.replace_all({table: rows, night.UNREADABLE: night.unreadable_documents(documents)})
     return stored[table]
 
 
@@ -139,8 +144,8 @@ def sources_union_quality(spark: SparkSession, data_dir: str, output: str | None
 
     A trip found in several feeds is kept from the first of them.
     """
-    feeds = {**extract_feeds(spark, data_dir), "exports": read_exports(spark, data_dir)}
-    screened = screen(combined.concatenate(feeds))
+    feeds = {**_extractors(spark, data_dir), "exports": lambda: read_exports(spark, data_dir)}
+    screened = screen(combined.concatenate(spark, feeds))
     kept = screened.where("reason is null").select("feed", "row_id", *TRIP_COLUMNS)
     with Store(spark, output).commit() as commit:
         stored = commit.replace_all({"trips_clean": kept, "quality": quality_figures(screened, ["feed"])})
@@ -150,7 +155,8 @@ def sources_union_quality(spark: SparkSession, data_dir: str, output: str | None
 def extract_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count GTFS trips by train type and service type, and night trips by origin country."""
     columns = {"gtfs": ["train_type", "service_type"], "night": ["origin_country"]}
-    return combined.value_counts(extract_feeds(spark, data_dir), columns)
+    extractors = _extractors(spark, data_dir)
+    return combined.value_counts(dict(zip(extractors, together(spark, extractors.values()))), columns)
 
 
 def station_match_across_feeds(spark: SparkSession, data_dir: str, radius_m: int = 1000) -> DataFrame:

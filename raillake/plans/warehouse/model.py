@@ -10,24 +10,37 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from raillake.plans.quality.cleaning import DAY, NIGHT, TRACTIONS
+from raillake.plans.quality.history import COUNTS
 from raillake.plans.quality.rules import MAX_FREQUENCY, MAX_LENGTH, PRECISION
 
 
 @dataclass(frozen=True)
 class Table:
-    """Columns with their SQL types, the first being the primary key, and further constraints."""
+    """Columns with their SQL types, the first being the primary key, and further constraints.
+
+    The database holds ``times`` as times of day, has ``indexed`` columns, and declares ``unfilled`` columns
+    that its clients expect but no source delivers.
+    """
 
     columns: dict[str, str]
     unique: tuple[str, ...] = ()
     parents: dict[str, str] = field(default_factory=dict)
     nullable: tuple[str, ...] = ()
     checks: tuple[str, ...] = ()
+    times: tuple[str, ...] = ()
+    indexed: tuple[str, ...] = ()
+    unfilled: dict[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> str:
         """The primary key."""
         return next(iter(self.columns))
 
+    @property
+    def database_columns(self) -> dict[str, str]:
+        """The columns and their types in the database."""
+        return {**self.columns, **dict.fromkeys(self.times, "time"), **self.unfilled}
+
     def spark_type(self, column: str) -> str:
         """The type under which Spark holds a column."""
         return "string" if self.columns[column].startswith("varchar") else self.columns[column]
@@ -51,11 +64,13 @@ TABLES = {
     "operateur": Table(
         {"id_operateur": "bigint", "nom_operateur": _text("agency_name")},
         unique=("nom_operateur",),
+        unfilled={"code_pays": "varchar(2) references pays (code_pays)"},
     ),
     "gare": Table(
         {"id_gare": "bigint", "nom_gare": _text("origin_stop_name"), "code_pays": "varchar(2)"},
         unique=("nom_gare", "code_pays"),
         parents={"code_pays": "pays"},
+        unfilled={"latitude": "decimal(9,6)", "longitude": "decimal(9,6)"},
     ),
     "ligne": Table(
         {
@@ -70,6 +85,7 @@ TABLES = {
     "source_donnees": Table(
         {"id_source": "bigint", "nom_source": _text("source_dataset"), "date_extraction": "date"},
         unique=("nom_source",),
+        unfilled={"url_source": "varchar(2000)"},
     ),
     "desserte": Table(
         {
@@ -110,9 +126,14 @@ TABLES = {
             f"frequence_semaine between 0 and {MAX_FREQUENCY}",
             "id_gare_origine <> id_gare_destination",
         ),
+        times=("heure_depart", "heure_arrivee"),
+        indexed=("service_type", "id_gare_origine", "id_gare_destination"),
     ),
 }
 
+_FIGURES = {**dict.fromkeys(COUNTS, "bigint"), "taux_completude_pct": "decimal(5,2)"}
+LOG = Table({"id_log": "bigint", "date_execution": "timestamp", **_FIGURES}, nullable=tuple(_FIGURES))
+
 # A service as one readable row.
 SERVICE_COLUMNS = (
     "trip_id",

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import csv
-import re
-from collections import defaultdict
+import io
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from raillake.operators.joins import union_all
+from raillake.operators.joins import lookup
 from raillake.operators.ranking import number_rows
+from raillake.runtime import stage
 
 # RFC 4180: quotes are escaped by doubling, and white space belongs to the value.
 _DIALECT = {
@@ -24,29 +24,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _OWN_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-_GLOB_ESCAPES = str.maketrans({sign: f"\\{sign}" for sign in "\\*?[]{}"})
 
 
 class LayoutError(ValueError):
     """A file or a required column is absent."""
 
 
-@dataclass(frozen=True, order=True)
-class Layout:
-    """What files must share to be read by one scan."""
-
-    header: tuple[str, ...]
-    has_line_breaks: bool
-
-    @property
-    def fields(self) -> list[str]:
-        """The header, with placeholders for names that are repeated or cannot be a declared column's."""
-        return [
-            name if re.fullmatch("[a-z][a-z0-9_]*", name) and name not in self.header[:index] else f"_unused_{index}"
-            for index, name in enumerate(self.header)
-        ]
-
-
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files. Null is an empty field and empty text is ``""``."""
     rows.write.options(**_DIALECT).csv(folder)
@@ -59,31 +42,6 @@ def read_written_csv(spark: SparkSession, paths: Sequence[str], schema: StructTy
     return spark.read.schema(schema).options(**options).csv(list(paths))
 
 
-def find_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[Layout, list[str]]:
-    """Group the non-empty files under ``paths`` by layout, in one distributed pass over them.
-
-    A line with an odd number of quotes shows that a value spans lines. Only such files have to be
-    read whole by one task; the others are split. One row per file is collected.
-    """
-    lines = spark.read.text(list(paths), recursiveFileLookup=True).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    place = F.when(F.trim("value") != "", F.struct("block", "line"))
-    files = lines.groupBy("file").agg(
-        F.min_by("value", place).alias("header"), F.bool_or(quotes % 2 == 1).alias("line_breaks")
-    )
-    layouts = defaultdict(list)
-    for file, header, line_breaks in files.where("header is not null").collect():
-        names = next(csv.reader([header.removeprefix("\ufeff")]))
-        layout = Layout(tuple(name.strip() for name in names), line_breaks)
-        layouts[layout].append(unquote(file).translate(_GLOB_ESCAPES))
-    return dict(sorted(layouts.items()))
-
-
 def read_csv_by_name(
     spark: SparkSession,
     paths: Sequence[str],
@@ -92,6 +50,7 @@ def read_csv_by_name(
     aliases: Mapping[str, str] | None = None,
     position: str | None = None,
     file_name: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read files and folders whose headers may differ, matching columns to ``schema`` by name.
 
@@ -103,34 +62,57 @@ def read_csv_by_name(
     :param position: a column giving the order of rows. Unless every file brings it, the rows are
         numbered by file path and by their place in the file.
     :param file_name: a column that is filled with the file's own name where a file lacks it.
+    :param line_breaks: whether quoted values may span lines. Only files without can be split among tasks.
     """
-    layouts = find_layouts(spark, paths)
+    headers = stage(_headers(spark, paths), "csv-headers")
+    layouts = headers.groupBy("layout", "header").agg(F.min("_file").alias("example")).collect()
     if not layouts:
         raise LayoutError(f"No CSV file with a header in {', '.join(paths)}")
-    scans, needs_numbering = [], False
-    for layout, files in layouts.items():
-        sources = {(aliases or {}).get(name, name): f"`{name}`" for name in layout.fields}
-        if absent := [name for name in required if name not in sources]:
-            raise LayoutError(f"{files[0]} lacks the required column(s) {', '.join(absent)}")
-        needs_numbering |= position is not None and position not in sources
-        scans.append(_scan(spark, files, layout, schema, {file_name: _OWN_NAME, **sources}))
-    rows = union_all(scans)
-    if needs_numbering:
+    sources = {}
+    for layout, header, example in layouts:
+        fields = {(aliases or {}).get(name, name): f"_{index}" for index, name in reversed(list(enumerate(header)))}
+        if absent := [name for name in required if name not in fields]:
+            raise LayoutError(f"{example} lacks the required column(s) {', '.join(absent)}")
+        sources[layout] = {file_name: "_name", **fields}
+
+    fields = _fields(spark, paths, max(len(layout.header) for layout in layouts), line_breaks)
+    fields = lookup(fields, headers, ["_file"]) if len(layouts) > 1 else fields.withColumn("layout", F.lit(*sources))
+    converted = []
+    for column in schema:
+        cases = " ".join(f"when {layout} then {source.get(column.name, 'null')}" for layout, source in sources.items())
+        converted.append(f"try_cast(case layout {cases} end as {column.dataType.simpleString()}) as {column.name}")
+    rows = fields.selectExpr(*converted, "_file", "_block", "_line")
+    if position and not all(position in source for source in sources.values()):
         rows = number_rows(rows.drop(position), ["_file", "_block", "_line"], position)
     return rows.select(schema.names)
 
 
-def _scan(
-    spark: SparkSession, files: list[str], layout: Layout, schema: StructType, sources: Mapping[str, str]
-) -> DataFrame:
-    """Read files of one layout, taking each column of ``schema`` from the SQL that ``sources`` gives."""
-    reader = spark.read.schema(", ".join(f"`{name}` string" for name in layout.fields))
-    text = reader.options(**_DIALECT, multiLine=layout.has_line_breaks).csv(files)
+def _headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``header`` of each non-empty file and its hash, the ``layout``. Tasks read only the files' first lines."""
+
+    @F.arrow_udf("array<string>")
+    def header(uris: pa.Array) -> pa.Array:
+        return pa.array(map(_first_record, uris.to_pylist()), pa.list_(pa.string()))
+
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    files = files.selectExpr("_metadata.file_path as _file").withColumn("header", header.asNondeterministic()("_file"))
+    return files.where("header is not null").withColumn("layout", F.xxhash64(F.to_json("header")))
+
+
+def _first_record(uri: str) -> list[str] | None:
+    system, path = FileSystem.from_uri(uri)
+    with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", "replace", newline="") as text:
+        records = ([name.strip() for name in record] for record in csv.reader(text))
+        return next(filter(any, records), None)
+
+
+def _fields(spark: SparkSession, paths: Sequence[str], width: int, line_breaks: bool) -> DataFrame:
+    """All files in one scan, with fields named by their place and with where each row comes from."""
+    reader = spark.read.schema(", ".join(f"_{index} string" for index in range(width)))
+    text = reader.options(**_DIALECT, multiLine=line_breaks, recursiveFileLookup=True).csv(list(paths))
     return text.selectExpr(
-        *(
-            f"try_cast({sources.get(column.name, 'null')} as {column.dataType.simpleString()}) as {column.name}"
-            for column in schema
-        ),
+        "*",
+        f"{_OWN_NAME} as _name",
         "_metadata.file_path as _file",
         "_metadata.file_block_start as _block",
         "monotonically_increasing_id() as _line",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from raillake.sources.archives import unzip
 from raillake.sources.delimited import LayoutError, read_csv_by_name
 from raillake.sources.files import Files
 from raillake.sources.store import Store
-from raillake.sources.tables import SCHEMAS, has_table, read_table
+from raillake.sources.tables import REISSUED, SCHEMAS, WEEKDAYS, has_table, read_table
 
 # The columns without which trips cannot be extracted.
 REQUIRED_COLUMNS = {
@@ -23,6 +24,7 @@ REQUIRED_COLUMNS = {
     "stops": ["stop_id", "stop_name", "stop_lat", "stop_lon"],
     "stop_times": ["trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time"],
     "calendar_dates": ["service_id", "service_date", "exception_type"],
+    "calendar": ["service_id", *WEEKDAYS, "start_date", "end_date"],
 }
 
 
@@ -52,17 +54,38 @@ def read_gtfs(spark: SparkSession, location: str) -> GtfsFeed:
     return read_gtfs_bundle(spark, location)
 
 
-def read_gtfs_bundle(spark: SparkSession, bundle: str) -> GtfsFeed:
+def read_next_gtfs(spark: SparkSession, data_dir: str) -> GtfsFeed:
+    """Read the later issue of the feed whose raw tables lie in ``data_dir``."""
+    reissued = {part: read_table(spark, data_dir, f"gtfs_next_{part}") for part in REISSUED}
+    return read_gtfs(spark, data_dir)._replace(**reissued)
+
+
+def read_gtfs_bundle(spark: SparkSession, bundle: str, line_breaks: bool = False) -> GtfsFeed:
     """Read ``agency.txt`` and its five siblings from a zip archive or a folder.
 
     In a folder each may itself be a folder of parts. Trips are numbered in file order unless they
     bring a ``line_no``. Raises :class:`LayoutError` if a file or a required column is absent.
     """
+    return GtfsFeed(**_read_parts(spark, bundle, GtfsFeed._fields, line_breaks))
+
+
+def read_gtfs_calendars(spark: SparkSession, location: str) -> list[DataFrame]:
+    """Read the weekly patterns and the dated exceptions from raw Parquet tables or a bundle."""
+    parts = ("calendar", "calendar_dates")
+    if not location.lower().endswith(".zip") and has_table(spark, location, "gtfs_calendar"):
+        return [read_table(spark, location, f"gtfs_{part}") for part in parts]
+    return list(_read_parts(spark, location, parts).values())
+
+
+def _read_parts(
+    spark: SparkSession, bundle: str, parts: Sequence[str], line_breaks: bool = False
+) -> Mapping[str, DataFrame]:
+    names = [f"{part}.txt" for part in parts]
     if bundle.lower().endswith(".zip"):
-        paths = unzip(spark, bundle, GTFS_FILES)
+        paths = unzip(spark, bundle, names)
     else:
         paths = {name: f"{bundle}/{name}" for name in Files(spark, bundle).names(bundle)}
-    if absent := [name for name in GTFS_FILES if name not in paths]:
+    if absent := [name for name in names if name not in paths]:
         raise LayoutError(f"The GTFS bundle {bundle} lacks {', '.join(absent)}")
 
     def read(part: str) -> DataFrame:
@@ -73,7 +96,8 @@ def read_gtfs_bundle(spark: SparkSession, bundle: str) -> GtfsFeed:
             required=REQUIRED_COLUMNS[part],
             aliases={"date": "service_date"},
             position="line_no" if part == "trips" else None,
+            line_breaks=line_breaks,
         )
 
-    schemas = {part: StructType.fromDDL(SCHEMAS[f"gtfs_{part}"]) for part in GtfsFeed._fields}
-    return GtfsFeed(*together(spark, [partial(read, part) for part in GtfsFeed._fields]))
+    schemas = {part: StructType.fromDDL(SCHEMAS[f"gtfs_{part}"]) for part in parts}
+    return dict(zip(parts, together(spark, [partial(read, part) for part in parts])))

@@ -120,18 +120,18 @@ class Commit(Snapshot):
         write_csv(rows, self.folder(table))
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be."""
-        return self.upsert(table, rows, key=())
+    def append(self, table: str, rows: DataFrame, merge: bool = True) -> DataFrame:
+        """Add rows to a table, creating it if need be. Without ``merge`` earlier files are never rewritten."""
+        return self.upsert(table, rows, key=(), merge=merge)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], merge: bool = True) -> DataFrame:
         """Add rows to a table, each superseding the stored row that has the same ``key``."""
         if table in self and self.entries[table].columns != _columns_of(rows):
             raise ValueError(f"{table} holds {self.entries[table].columns}, not {_columns_of(rows)}")
         added = self._write(table, rows)
         earlier = self.entries[table].folders if table in self else {}
         grown = replace(added, folders={**earlier, **added.folders}, key=list(key))
-        self.entries[table] = self._merged(table, grown)
+        self.entries[table] = self._merged(table, grown) if merge else grown
         return self._rows(added)
 
     def _fresh(self, table: str) -> str:

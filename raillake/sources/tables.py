@@ -28,6 +28,8 @@ TRIP_COLUMNS = (
     "traction",
 )
 
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
 SCHEMAS = {
     "gtfs_agency": "agency_id string, agency_name string, agency_url string, agency_timezone string",
     "gtfs_routes": """route_id string, agency_id string, route_short_name string,
@@ -38,6 +40,7 @@ SCHEMAS = {
     "gtfs_stop_times": """trip_id string, stop_sequence int, stop_id string, arrival_time string,
         departure_time string""",
     "gtfs_calendar_dates": "service_id string, service_date string, exception_type int",
+    "gtfs_calendar": f"service_id string, {' int, '.join(WEEKDAYS)} int, start_date string, end_date string",
     "night_files": "doc_id bigint, file_name string, body string",
     "trip_exports": "row_id bigint, file_name string, exported_at timestamp, "
     + ", ".join(f"{name} string" for name in TRIP_COLUMNS),
@@ -54,6 +57,9 @@ SCHEMAS = {
     "metric_samples": """scraped_at timestamp, instance string, metric string, handler string,
         status string, le string, sample_value double""",
 }
+# A later issue of the GTFS feed replaces these tables whole.
+REISSUED = ("trips", "stop_times", "calendar_dates")
+SCHEMAS |= {f"gtfs_next_{part}": SCHEMAS[f"gtfs_{part}"] for part in REISSUED}
 
 
 def table_path(data_dir: str, table: str) -> str:

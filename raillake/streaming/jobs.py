@@ -16,7 +16,7 @@ from raillake.plans.learning.models import MODEL, load_model
 from raillake.plans.monitoring import access_log
 from raillake.sources.code_lists import read_code_lists
 from raillake.sources.store import Commit, Store
-from raillake.streaming.runner import FILES_PER_BATCH, fold_stream, read_stream
+from raillake.streaming.runner import EVERY_WAITING_FILE, FILES_PER_BATCH, fold_stream, read_stream
 from raillake.streaming.series import COUNTER_TOTALS, TARGET_STATUS, maintain_summary
 from raillake.streaming.warehouse import maintain_warehouse
 from raillake.streaming.windows import maintain_metric
@@ -105,19 +105,20 @@ def frequency_predict_stream(
     """Answer each prediction request once, with the model saved at ``models``.
 
     Without ``models`` the first run fits a forest and keeps it at ``output`` for all later runs.
+    The model is loaded once, and the stored ``answers`` name it.
     """
     store = Store(spark, output)
     if not models and MODEL not in store.snapshot():
         train_serving_model(spark, data_dir, store.location)
     model = load_model(Store(spark, models or store.location).snapshot())
     requests = scoring.prediction_requests(read_stream(spark, data_dir, "api_requests", files_per_batch))
+    columns = ["request_id", "ts", "outcome", "frequence_semaine_predite"]
 
     def answer(commit: Commit, batch: DataFrame) -> None:
-        answers = scoring.answer(model, batch)
-        commit.append("answers", answers.select("request_id", "ts", "outcome", "frequence_semaine_predite"))
+        commit.append("answers", scoring.answer(model, batch).select(*columns, "modele", "setting"))
 
     fold_stream(requests, store, "answers", answer, every)
-    return store.read("answers")
+    return store.read("answers").select(columns)
 
 
 def warehouse_stream_load(
@@ -125,8 +126,14 @@ def warehouse_stream_load(
     data_dir: str,
     warehouse: str | None = None,
     every: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int = EVERY_WAITING_FILE,
+    accept_late_rows: bool = False,
 ) -> DataFrame:
-    """Keep the warehouse at ``warehouse`` current as files arrive in ``trip_exports``."""
+    """Keep the warehouse at ``warehouse``, new or loaded before, current as files arrive in ``trip_exports``.
+
+    All waiting files make one batch, in which ``row_id`` gives the order. Rows that belong before rows
+    already loaded stop the stream, unless ``accept_late_rows`` lets the order of arrival decide.
+    """
     exports = read_stream(spark, data_dir, "trip_exports", files_per_batch)
-    return maintain_warehouse(exports, read_code_lists(spark, data_dir), Store(spark, warehouse), every)
+    code_lists = read_code_lists(spark, data_dir)
+    return maintain_warehouse(exports, code_lists, Store(spark, warehouse), every, accept_late_rows)

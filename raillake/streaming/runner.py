@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from raillake.runtime import settings
+from raillake.sources.files import Files
 from raillake.sources.store import Commit, Store
 from raillake.sources.tables import SCHEMAS, has_table, table_path
 
 Fold = Callable[[Commit, DataFrame], None]
 
-FILES_PER_BATCH = 1000
+FILES_PER_BATCH, EVERY_WAITING_FILE = 1000, 2**31 - 1
 # Without a watermark state only grows, so it is kept on disk unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,16 +34,35 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
 
 
-def fold_stream(stream: DataFrame, store: Store, name: str, fold: Fold, every: str | None = None) -> None:
+def checkpoint_folder(store: Store, name: str) -> str:
+    """Where a stream keeps its progress and its state."""
+    return f"{store.location}/_streams/{name}"
+
+
+def stream_id(store: Store, name: str) -> str | None:
+    """The id that Spark gave a stream when it first ran. It lasts as long as the checkpoint does."""
+    files, path = Files(store.spark, store.location), f"{checkpoint_folder(store, name)}/metadata"
+    return json.loads(files.read_text(path))["id"] if files.exists(path) else None
+
+
+def fold_stream(
+    stream: DataFrame, store: Store, name: str, fold: Fold, every: str | None = None, output_mode: str = "append"
+) -> None:
     """Call ``fold`` with each batch and publish what it writes as one commit.
 
     With ``every``, such as ``"10 seconds"``, this runs until the query is stopped. Without, it works
     off what has arrived and returns. Spark replays a batch whose end it did not see. The commit is
-    named after the batch, so one that was already published is not applied again.
+    named after the stream and the batch, so one that was already published is not applied again.
+    A stream that has lost its checkpoint refuses to add to the table ``name``, as it would recount rows.
     """
+    if name in store.snapshot() and stream_id(store, name) is None:
+        raise RuntimeError(f"The checkpoint of {name} in {store.location} is lost. Start again with a new output.")
+
+    def run_of(batch_id: int) -> str:
+        return f"{name}-{stream_id(store, name)}-batch-{batch_id}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"{name}-batch-{batch_id}"
+        run_id = run_of(batch_id)
         if store.has_run(run_id):
             # Stateful operators advance only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
@@ -54,14 +75,14 @@ def fold_stream(stream: DataFrame, store: Store, name: str, fold: Fold, every: s
             fold(commit, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
     not_chosen = {key: value for key, value in _STATE_SETTINGS.items() if store.spark.conf.get(key, None) is None}
     with settings(store.spark, not_chosen):
-        query = writer.start(checkpointLocation=f"{store.location}/_streams/{name}")
+        query = writer.start(checkpointLocation=checkpoint_folder(store, name))
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not store.has_run(f"{name}-batch-0"):
+    if not store.has_run(run_of(0)):
         # Nothing has ever arrived. The tables exist all the same.
         publish(store.spark.createDataFrame([], stream.schema), -1)

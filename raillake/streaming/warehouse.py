@@ -1,28 +1,81 @@
-"""Keeping the star warehouse current as export rows arrive."""
+"""Keeping the star warehouse current as export rows arrive.
+
+The trip ids seen so far are keyed state of the stream, so a batch looks up only its own. A new stream starts
+from the ids that the warehouse has on record. A full load replaces the warehouse, and so begins a new stream.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from raillake.functions.text import strip
+from raillake.operators.joins import union_all
 from raillake.plans.quality.cleaning import standardise
-from raillake.plans.warehouse.loading import extend_warehouse
+from raillake.plans.warehouse.loading import KEY_REPORT, SEEN_TRIPS, extend_warehouse
 from raillake.plans.warehouse.reading import PublishedWarehouse, with_plain_numbers
-from raillake.runtime import spread
-from raillake.sources.store import Commit, Store
-from raillake.streaming.runner import fold_stream
+from raillake.runtime import materialize
+from raillake.sources.store import Commit, Snapshot, Store
+from raillake.streaming.runner import checkpoint_folder, fold_stream, stream_id
+
+POSITION = "stream_position"
+_SEEN_SCHEMA = "trip_id string, row_id bigint"
+
+
+class RowsOutOfOrder(ValueError):
+    """Rows arrived after rows that they should precede had been loaded."""
 
 
 def maintain_warehouse(
-    exports: DataFrame, code_lists: DataFrame, store: Store, every: str | None = None
+    exports: DataFrame, code_lists: DataFrame, store: Store, every: str | None = None, accept_late_rows: bool = False
 ) -> DataFrame:
     """Add a stream of export rows to a stored warehouse and return its services, read back.
 
     Each batch publishes its services together with the parents they need, its rejected rows and its
-    quality figures. A trip id that any earlier row had is ignored.
+    quality figures. A trip id that any earlier row had is ignored. A batch that goes back in ``row_id``
+    stops the stream, unless ``accept_late_rows`` lets the order of arrival decide.
     """
+    start = store.snapshot()
+    name = f"exports-after-{start.folder(KEY_REPORT).rpartition('/')[2]}" if KEY_REPORT in start else "exports"
+    arriving = exports.select(strip(F.col("trip_id")).alias("trip_id"), "row_id")
+    sightings = union_all([arriving, _on_record(start, store, name)]).groupBy("trip_id")
+    trips = sightings.agg(F.count("*").alias("copies"), F.expr("coalesce(min(recorded), min(row_id)) as row_id"))
 
     def load(commit: Commit, batch: DataFrame) -> None:
-        extend_warehouse(commit, standardise(spread(batch, "row_id")), code_lists)
+        batch = materialize(batch)
+        rows = standardise(batch.where("so_far is null").drop("so_far"))
+        _advance(commit, rows, stream_id(store, name), accept_late_rows)
+        # A trip came before if the stream has counted more copies of it than this batch brings.
+        counted = batch.where("so_far is not null").select("so_far.*")
+        copies = union_all([counted, rows.selectExpr("trip_id", "-1L as copies")])
+        earlier = copies.groupBy("trip_id").agg(F.sum("copies").alias("copies"), F.min("row_id").alias("row_id"))
+        extend_warehouse(commit, rows, earlier.where("copies > 0"), code_lists)
 
-    fold_stream(exports, store, "exports", load, every)
+    stream = union_all([exports, trips.selectExpr("struct(*) as so_far")])
+    fold_stream(stream, store, name, load, every, output_mode="update")
     return with_plain_numbers(PublishedWarehouse(store.snapshot()).services())
+
+
+def _on_record(start: Snapshot, store: Store, name: str) -> DataFrame:
+    """A stream of the trip ids that the warehouse had seen when this stream first ran."""
+    spark, folder = store.spark, f"{checkpoint_folder(store, name)}/trips_on_record"
+    if stream_id(store, name) is None:
+        seen = start.read(SEEN_TRIPS) if SEEN_TRIPS in start else spark.createDataFrame([], _SEEN_SCHEMA).limit(0)
+        seen.write.mode("append").parquet(folder)
+    return spark.readStream.schema(_SEEN_SCHEMA).parquet(folder).withColumnRenamed("row_id", "recorded")
+
+
+def _advance(commit: Commit, rows: DataFrame, stream: str, accept_late_rows: bool) -> None:
+    """Note the highest ``row_id`` that this stream has loaded, and refuse rows below it."""
+    lowest, highest = rows.agg(F.min("row_id"), F.max("row_id")).first()
+    if lowest is None:
+        return
+    if POSITION in commit and (reached := commit.read(POSITION).where(F.col("stream") == stream).first()):
+        if lowest < reached.row_id and not accept_late_rows:
+            raise RowsOutOfOrder(
+                f"Row {lowest} arrived after row {reached.row_id} was loaded. "
+                "Load the warehouse in full, or accept late rows to let the order of arrival decide."
+            )
+        highest = max(highest, reached.row_id)
+    position = commit.spark.range(highest, highest + 1, numPartitions=1).toDF("row_id")
+    commit.replace(POSITION, position.withColumn("stream", F.lit(stream)))

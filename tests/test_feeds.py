@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -16,6 +17,7 @@ STATEMENTS = {
     "gtfs_code_list_gaps": jobs.gtfs_code_list_gaps,
     "gtfs_trip_endpoints": jobs.gtfs_trip_endpoints,
     "gtfs_service_frequency": jobs.gtfs_service_frequency,
+    "gtfs_calendar_frequency": jobs.gtfs_calendar_frequency,
     "gtfs_dropped_trips": jobs.gtfs_dropped_trips,
     "gtfs_cross_border_routes": jobs.gtfs_cross_border_routes,
     "night_flat_trips": jobs.night_extract,
@@ -50,8 +52,9 @@ def test_feeds_are_cleaned_together(spark, sample_dir, tmp_path):
 
 
 def test_a_feed_must_deliver_every_trip_column(spark):
+    short = spark.createDataFrame([], " string, ".join(TRIP_COLUMNS[:-1]) + " string")
     with pytest.raises(ValueError, match="traction"):
-        combined.concatenate({"short": spark.createDataFrame([], " string, ".join(TRIP_COLUMNS[:-1]) + " string")})
+        combined.concatenate(spark, {"short": lambda: short})
 
 
 def test_frequency_rounds_half_even_and_has_no_floor(spark):
@@ -125,8 +128,29 @@ def test_night_trips_wrap_at_midnight_and_fall_back_to_the_agency_id(spark):
     ]
 
 
+def test_numbers_count_as_the_text_in_which_they_were_written(spark):
+    numbers = ["1.0", "7.50", "1e400", "-0", "1" * 42]
+    times = '"origin_departure_time": "1899-12-30T22:00", "destination_arrival_time": "1899-12-30T06:00"'
+    trip = '"{0}": {{"is_active": "Y", "agency_id": {0}, "trip_origin": {0} , "trip_headsign": 12, {1}}}'
+    feed = documents(
+        spark,
+        ("stops.json", json.dumps(dict.fromkeys([*numbers, "12"], {}))),
+        ("trips.json", f"{{{', '.join(trip.format(number, times) for number in numbers)}}}"),
+    )
+    expected = sorted((f"BOT_{number}", number, f"{number} - 12") for number in numbers)
+    assert tuples(night.flat_trips(feed), "trip_id", "agency_name", "route_name") == expected
+
+
+def test_records_keep_their_numbers_and_broken_numbers_stay_broken(spark):
+    record = '{"a": [7.50, 1e400, {"b": -1.5E-3}], "c": %s, "d": "say \\"2.0\\", 3.0]", "e": true}' % ("9" * 42)
+    # All but the first body are malformed on purpose.
+    bodies = [f'{{"k": {record}}}', '{"x": {"a": 01.5}}', '{"x": {"a": 1.}}', '{"x": {1.5: 2}}', '{"x": {"a": 1.5.2}}']
+    ((text,),) = tuples(night.current_records(documents(spark, *(("f", body) for body in bodies))), "record_json")
+    assert json.loads(text, parse_float=Decimal) == json.loads(record, parse_float=Decimal)
+
+
 def test_calendar_flags_depend_on_their_json_type(spark):
-    flags = dict(zip(night.WEEKDAYS, [1, "0.5", -1, "-1", True, "", None]))
+    flags = dict(zip(night.WEEKDAYS, [1, "0.5", -1.0, "-1", True, "", None]))
     calendars = {"Mon": {**flags, "start_date": 20260208, "end_date": "2026-02-30"}, "never": {}}
     assert tuples(night.calendar_flags(documents(spark, ("calendar.json", json.dumps(calendars))))) == [
         ("Mon", 3, 0.5, date(2026, 2, 8), None, 1),

@@ -4,13 +4,14 @@ import zipfile
 
 import pytest
 
-from raillake.plans.feeds.jobs import gtfs_trip_endpoints, ingest_gtfs_bundle
+from raillake.plans.feeds.jobs import gtfs_calendar_frequency, gtfs_trip_endpoints, ingest_gtfs_bundle
 from raillake.runtime import settings
 from raillake.sources.code_lists import read_code_lists
 from raillake.sources.delimited import LayoutError, read_written_csv, write_csv
 from raillake.sources.exports import read_csv_exports
 from raillake.sources.gtfs import read_gtfs
 from raillake.sources.night import read_night_documents
+from raillake.sources.tables import WEEKDAYS
 from tests.support import tuples
 
 BUNDLE = {
@@ -61,6 +62,20 @@ def test_exports_are_combined_by_column_name_and_numbered_in_file_order(spark, t
         ]
 
 
+def test_a_file_without_line_breaks_is_split_among_tasks(spark, tmp_path):
+    trips = "route_id,service_id,trip_id\n" + "".join(f"R,007,t{999 - line}\n" for line in range(200))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        feed = read_gtfs(spark, write_files(tmp_path, BUNDLE | {"trips.txt": trips}))
+        assert feed.stop_times.rdd.getNumPartitions() > 1 and feed.stop_times.count() == 2
+        assert tuples(feed.trips, "line_no", "trip_id") == [(line + 1, f"t{999 - line}") for line in range(200)]
+
+
+def test_weekly_patterns_are_read_from_a_bundle(spark, tmp_path):
+    calendar = f"service_id,{','.join(WEEKDAYS)},start_date,end_date\n007,0,0,0,0,0,1,1,20260601,20260607\n"
+    found = gtfs_calendar_frequency(spark, write_files(tmp_path, BUNDLE | {"calendar.txt": calendar}))
+    assert tuples(found, "service_id", "scheduled_days", "added_days", "frequency_per_week") == [("007", 2, 1, 3)]
+
+
 def test_a_zipped_bundle_is_landed_with_declared_types(spark, tmp_path):
     archive, landed = str(tmp_path / "the feed.zip"), str(tmp_path / "landed")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
@@ -98,6 +113,11 @@ def test_json_files_of_later_fetches_get_higher_ids(spark, tmp_path):
     ]
 
 
+def test_json_files_stay_spread_over_several_tasks(spark, tmp_path):
+    documents = read_night_documents(spark, write_files(tmp_path, {f"{day}/stops.json": "{}" for day in range(40)}))
+    assert documents.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_code_lists_can_be_kept_in_a_csv_file_but_not_with_repeats(spark, tmp_path):
     lists = "list_name,code,mapped\ncountry,NA,Navarre\nbrand,NA,Navette\n"
     assert read_code_lists(spark, write_files(tmp_path, {"code_lists.csv": lists})).where("code = 'NA'").count() == 2

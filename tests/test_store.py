@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from raillake.plans.quality.history import COUNTS, LOG_TABLE, log_run
 from raillake.runtime import scratch_folder, settings
 from raillake.sources import store as store_module
 from raillake.sources.store import Store
@@ -56,6 +57,17 @@ def test_merging_folders_keeps_all_appends_and_the_newest_upserts(spark, tmp_pat
     assert tuples(snapshot.read("state", matching=spark.sql("select 1 as key"))) == [(4, 1)]
 
 
+def test_the_run_history_is_never_rewritten(spark, tmp_path):
+    store, folders = Store(spark, tmp_path), []
+    figures = spark.range(0, 1, 1, 1).selectExpr(*(f"id as {name}" for name in (*COUNTS, "taux_completude_pct")))
+    for _ in range(store_module.FOLDERS_PER_MERGE + 1):
+        with store.commit() as commit:
+            log_run(commit, figures)
+        folders.append(commit.folder(LOG_TABLE).removeprefix(f"{store.location}/"))
+    assert list(store.snapshot().entries[LOG_TABLE].folders) == folders
+    assert tuples(store.read(LOG_TABLE), "id_log") == list(zip(range(1, 18)))
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     with (
         settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),

@@ -2,17 +2,20 @@
 
 import random
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from raillake.plans.warehouse.integrity import key_report, require_sound_keys
+from raillake.plans.warehouse.jobs import warehouse_refresh
 from raillake.plans.warehouse.model import TABLES
-from raillake.runtime import together
+from raillake.runtime import shared_folder, together
 from raillake.sources.files import Files
-from raillake.sources.store import Store
-from raillake.streaming import jobs
-from tests.support import add_files, assert_matches_sql, export, raw_rows, scrape, stated, stop, tuples
+from raillake.sources.store import Commit, Store
+from raillake.streaming import jobs, runner, warehouse
+from tests.small_feeds import FEEDS
+from tests.support import add_files, assert_matches_sql, export, raw_rows, request, scrape, stated, stop, tuples
 
 STREAMS = {
     "request_rate": (jobs.request_rate_stream, "api_requests"),
@@ -114,3 +117,49 @@ def test_a_streamed_warehouse_equals_a_loaded_one(spark, sample_dir, tmp_path):
     assert tuples(store.read("log_qualite"), "id_log") == [(1,), (2,)]
     assert tuples(store.read("log_qualite").groupBy().sum(*counts)) == [tuple(report[name] for name in counts)]
     assert services.count() + store.read("quarantine").count() == report["nb_lignes_lues"]
+
+
+def lose_checkpoints(monkeypatch):
+    for module in (runner, warehouse):
+        monkeypatch.setattr(module, "checkpoint_folder", lambda store, name: f"{store.location}/_elsewhere/{name}")
+
+
+def test_a_stream_extends_a_refreshed_warehouse_from_its_own_state(spark, tmp_path, monkeypatch):
+    inbox = add_files(tmp_path, **FEEDS, trip_exports=[export(1), export(2, trip_id=" BOT_n")])
+    store = Store(spark, f"{inbox}/warehouse")
+    warehouse_refresh(spark, inbox, store.location)
+    add_files(tmp_path, trip_exports=[export(3, trip_id="T1"), export(4, trip_id="3:XY"), export(5)])
+
+    scratch, tables_read, read = set(Path(shared_folder(spark)).iterdir()), [], Commit.read
+    monkeypatch.setattr(Commit, "read", lambda commit, table: tables_read.append(table) or read(commit, table))
+    services = jobs.warehouse_stream_load(spark, inbox, store.location, files_per_batch=1)
+    assert tuples(services, "trip_id") == [("1:OM",), ("2:NT",), ("BOT_n",), ("T1",), ("T5",)]
+    rejected = tuples(store.read("quarantine").where("feed = 'exports'"), "row_id", "reason", "first_row_id")
+    assert rejected == [(2, "duplicate", 0), (3, "duplicate", 1), (4, "duplicate", 4)]
+    assert "seen_trips" not in tables_read and set(Path(shared_folder(spark)).iterdir()) == scratch
+
+    lose_checkpoints(monkeypatch)
+    add_files(tmp_path, trip_exports=[export(6)])
+    services = jobs.warehouse_stream_load(spark, inbox, store.location)
+    assert tuples(services, "trip_id")[3:] == [("T1",), ("T5",), ("T6",)]
+    require_sound_keys(key_report({name: store.read(name) for name in TABLES}))
+
+
+def test_files_out_of_order_are_sorted_if_they_wait_together_and_else_refused(spark, tmp_path):
+    add_files(tmp_path, trip_exports=[export(3, trip_id="T", distance_km="3")], code_lists=[])
+    inbox = add_files(tmp_path, trip_exports=[export(2, trip_id="T", distance_km="2")])
+    assert tuples(jobs.warehouse_stream_load(spark, inbox, f"{inbox}/out"), "distance_km") == [(2,)]
+
+    add_files(tmp_path, trip_exports=[export(0), export(1, trip_id="T", distance_km="1")])
+    with pytest.raises(StreamingQueryException, match="Row 0 arrived after row 3"):
+        jobs.warehouse_stream_load(spark, inbox, f"{inbox}/out")
+    services = jobs.warehouse_stream_load(spark, inbox, f"{inbox}/out", accept_late_rows=True)
+    assert tuples(services, "trip_id", "distance_km") == [("T", 2), ("T0", 100)]
+
+
+def test_a_metric_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, monkeypatch):
+    inbox = add_files(tmp_path, api_requests=[request(1)])
+    jobs.status_volume_stream(spark, inbox, f"{inbox}/out")
+    lose_checkpoints(monkeypatch)
+    with pytest.raises(RuntimeError, match="checkpoint .* is lost"):
+        jobs.status_volume_stream(spark, inbox, f"{inbox}/out")
