@@ -38,17 +38,16 @@ class Matching:
     entry always lies within one. An entry is retrieved if its BM25 score, with ``k1`` and ``b``, is at least
     ``min_bm25`` of what its own words would score. A word of an item is repeated if it lies in a run of
     ``run_words`` that the document has too. The document matches if ``min_overlap`` of both the question's and
-    the answer's words are repeated, or ``min_question`` of a question that is ``lone_question_words`` long.
+    the answer's words are repeated, or any ``telling_stretch`` of the item's words in a row, which is no accident.
     """
 
     entry_words: int = 32
     k1: float = 1.2
     b: float = 0.75
-    min_bm25: float = 0.6
+    min_bm25: float = 0.5
     run_words: int = 4
     min_overlap: float = 0.5
-    min_question: float = 0.7
-    lone_question_words: int = 13
+    telling_stretch: int = 13
 
 
 def split_items(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
@@ -194,23 +193,34 @@ class _Shard:
         present = np.sort(present + scramble(words.rows[suspect]))
         for start, end in runs(np.cumsum(self.lengths[items]) // WORDS_VERIFIED_AT_ONCE):
             row, item = rows[start:end], items[start:end]
-            question, answer = self._overlaps(present, row, item)
-            alone = (question >= rules.min_question) & (self.asked[item] >= rules.lone_question_words)
+            repeated = self._repeated_words(present, row, item)
+            question, answer = self._overlaps(repeated, item)
+            is_telling = _longest_stretches(repeated, self.lengths[item]) >= rules.telling_stretch
             columns = [ids.take(row), self.ids.take(item), scores[start:end], question, answer]
             candidates = pa.record_batch(columns, ["doc_id", "item_id", *_FIGURES])
-            yield candidates.filter(alone | (np.minimum(question, answer) >= rules.min_overlap))
+            yield candidates.filter(is_telling | (np.minimum(question, answer) >= rules.min_overlap))
 
-    def _overlaps(self, present: np.ndarray, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Two rows: the shares of each question's and each answer's words that lie in runs of the text beside it."""
-        lengths, asked = self.lengths[items], self.asked[items]
+    def _repeated_words(self, present: np.ndarray, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """For the words of each item in turn, whether they lie in a run that the text beside it has too."""
+        lengths = self.lengths[items]
         sought = self.runs[spans(self.starts[items], lengths)] + np.repeat(scramble(rows), lengths)
         begins = present[np.searchsorted(present[:-1], sought)] == sought
-        repeated = np.convolve(begins, np.ones(self.matching.run_words))[: len(begins)] > 0
-        sizes = np.column_stack([asked, lengths - asked]).ravel()
+        return np.convolve(begins, np.ones(self.matching.run_words))[: len(begins)] > 0
+
+    def _overlaps(self, repeated: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Two rows: the repeated shares of each question's and of each answer's words."""
+        sizes = np.column_stack([self.asked[items], self.lengths[items] - self.asked[items]]).ravel()
         missed = np.bincount(np.repeat(np.arange(len(sizes)), sizes), ~repeated, len(sizes))
         return (1 - missed / np.maximum(sizes, 1)).reshape(-1, 2).T
 
 
+def _longest_stretches(repeated: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For items of these lengths, the most words in a row that are repeated."""
+    starts, places = np.cumsum(lengths) - lengths, np.arange(len(repeated))
+    last_break = np.maximum.accumulate(np.where(repeated, np.repeat(starts - 1, lengths), places))
+    return np.maximum.reduceat(places - last_break, starts)
+
+
 def _run_hashes(hashes: np.ndarray, rows: np.ndarray, length: int, beyond: int) -> np.ndarray:
     """A hash of the run of words that starts at each word, or ``beyond`` where the text ends too soon."""
     combined = np.zeros(len(hashes), np.uint64)

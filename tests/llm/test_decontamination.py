@@ -48,6 +48,7 @@ def test_items_are_found_however_they_are_laid_out_and_sharded(spark):
         planted("what is the capital of freedonia - chicolini"),
         planted("What is the capital of Freedonia? Nobody knows."),
         f"{prose(0, 200_000)} {questions[21]}",
+        planted(" ".join(questions[21].split()[100:175])),
     ]
     items = spark.createDataFrame([*ITEMS, ITEMS[0], (22, None, None), (23, "the", "")], SCHEMA)
     found = tuples(find_matches(documents(spark, texts), items))
@@ -58,6 +59,7 @@ def test_items_are_found_however_they_are_laid_out_and_sharded(spark):
         (3, 3, 1, 0),
         (6, 20, 1, 1),
         (8, 21, 1, 1),
+        (9, 21, 0.25, 1),
     ]
     assert tuples(find_matches(documents(spark, texts), items, shard_words=400)) == found
 
