@@ -64,7 +64,7 @@ class Block(NamedTuple):
 class _Place(NamedTuple):
     tag: str = ""
     kind: int = 0
-    furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     mark: int = UNMARKED
     linked: bool = False
     unseen: bool = False
@@ -85,7 +85,7 @@ def text_blocks(html: str) -> list[Block]:
     rivals = [sum(claims[mark + 1 :]) / (sum(claims) or 1) for mark in range(len(claims))]
     fullest = max(held.values(), default=0) or 1
     return [
-        Block(*measured, at.kind, int(at.furniture), at.mark, rivals[at.mark], held[at.container] / fullest)
+        Block(*measured, at.kind, int(any(at.furniture)), at.mark, rivals[at.mark], held[at.container] / fullest)
         for *measured, at in reader.found
     ]
 
@@ -152,16 +152,17 @@ def _inside(outer: _Place, tag: str, attributes: dict[str, str | None], number:
         linked = linked or (tag == "a" and "href" in attributes)
         return _Place(tag, kind, furniture, mark, linked, unseen or tag in UNSEEN, container)
 
-    signs = (names & FURNITURE_NAMES) | ({tag} & FURNITURE)
     if tag == "article" or names & ARTICLE_NAMES:
-        mark = ARTICLE
+        # Some sites wrap the whole page in a form.
+        mark, furniture = ARTICLE, furniture - {"form"}
     elif tag == "main" or names & MAIN_NAMES:
         mark = max(mark, MAIN)
+    signs = (names & FURNITURE_NAMES) | ({tag} & FURNITURE)
     if mark == ARTICLE:
         # An article's own header holds its headline.
         signs.discard("header")
-    # Some sites wrap the whole page in a form, but furniture never holds the main element.
-    furniture = tag != "main" and (furniture or bool(signs))
+    # Whatever holds the main element is a wrapper of the page, not furniture.
+    furniture = frozenset() if tag == "main" else furniture | signs
     return _Place(tag, KINDS.get(tag, 0), furniture, mark, linked, unseen, number if tag in CONTAINERS else container)
 
 

@@ -27,6 +27,7 @@ PAGES = {
     <div>All rights reserved</div>""": f"{FIRST}\n{SECOND}\n{FIRST}",
     f"<nav>{MENU}</nav><footer>{CHATTER}</footer>": "",
     "<article><p>Only this.</p></article>": "Only this.",
+    '<form><div class="sidebar">Menu</div><article><p>In a form.</p><form>Sign up</form></article>': "In a form.",
     f"<p>{FIRST}</p>": FIRST,
     FIRST: FIRST,
     f"<article>{f'<div><p>{FIRST}' * 5000}": "\n".join([FIRST] * 5000),
