@@ -128,11 +128,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({"lang_pred": closest["lang_pred"], "score": closest["score"]})
 
 
-def keep_known_languages(documents: DataFrame, model: LanguageModel, min_score: float = 0.1) -> DataFrame:
+def keep_known_languages(documents: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
     """The rows, unchanged, whose ``text`` resembles a learned language; all rows if none was learned.
 
-    Unrelated profiles of 2,048 dimensions have cosines around 0 with a deviation of 0.022, so the default
-    rejects texts without letters, other scripts and random letters, and keeps even short prose.
+    The default rejects texts without letters, other scripts, and random letters, which reach about 0.15. Cosines
+    grow with a text's length, so it also rejects fragments that are too short to show their language.
     """
     return documents.where(model.identify("text")["score"] >= min_score) if model.languages else documents
 

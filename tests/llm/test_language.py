@@ -1,6 +1,8 @@
 """Profiles against their definition, and languages by held-out accuracy."""
 
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -46,6 +48,7 @@ def test_prototypes_do_not_depend_on_the_partitioning(training):
 def test_odd_rows_are_identified_and_unknown_scripts_rejected(spark, training):
     model, mostly_russian = fit_languages(training), f"{prose(1, 5)} {prose(2, 300_000, 'ru')}"
     texts = [None, "", "12 + 3 ™", prose(50, 4, "de").upper(), mostly_russian, "日本語の文章です"]
+    texts.append("".join(random.Random(0).choices(f"{string.ascii_lowercase} ", k=20_000)))
     odd = documents(spark, texts, lang=None).withColumn("score", F.lit("clash"))
     found = tuples(identify_languages(odd.union(odd.where("doc_id = 3")), model), "doc_id", "lang_pred", "score")
     assert found[:3] == [(0, "und", 0), (1, "und", 0), (2, "und", 0)] and found[3] == found[4]
