@@ -91,4 +91,5 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading list of a mix as large as the corpus: which document to read, in which epoch and when."""
-    return mix_sources(corpus_table(spark, data_dir, "documents")).select("doc_id", "source", *ADDED_COLUMNS)
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    return mix_sources(documents).select("doc_id", "source", *ADDED_COLUMNS)
