@@ -16,7 +16,7 @@ from raillake.llm.queries import corpus_table
 from raillake.llm.simhash import drop_near_duplicates
 from raillake.llm.source_mixing import mix_sources
 from raillake.llm.toxicity import drop_toxic, fit_toxicity
-from raillake.runtime import spread, stage
+from raillake.runtime import stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder and return the mix."""
     docs = corpus_table(spark, sf_dir, "documents")
     for name, step in STAGES:
-        docs = stage(step(spark, spread(docs), sf_dir), name)
+        docs = stage(step(spark, docs, sf_dir), name)
     return docs
