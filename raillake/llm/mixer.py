@@ -122,7 +122,8 @@ def code(blocks: Blocks, lanes: np.ndarray, predictors: Predictors, start: State
 
     order = np.argsort(-lanes, kind="stable")
     firsts, bits = (np.cumsum(lanes) - lanes)[order], np.zeros(len(lanes))
-    weights, corrections = (np.repeat(part, len(lanes), axis=0) for part in start)
+    # An unpickled array has a copy of its dtype, which sends ``ufunc.at`` down a path that is ten times slower.
+    weights, corrections = (np.repeat(part, len(lanes), axis=0).view(np.float32) for part in start)
     centres = _MAP_CENTRES + np.arange(len(lanes), dtype=np.float32)[:, None, None] * (8 * MAP_CELLS)
     for step, running in enumerate(np.searchsorted(-lanes[order], -np.arange(lanes.max())).tolist()):
         block = (part.take(firsts[:running] + step, axis=0) for part in per_bit)
