@@ -11,13 +11,13 @@ No step holds a whole thread, the replies to one message or the users of one pas
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from raillake.llm.batches import chunks, encoded
 from raillake.llm.quotes import split_quotes
-from raillake.operators.joins import lookup, union_all
+from raillake.operators.joins import forget_partitioning, lookup, union_all
 from raillake.operators.ranking import number_rows
 from raillake.runtime import stage
 
@@ -44,12 +44,14 @@ def link_replies(messages: DataFrame, unquoted_follow: bool = True, block_messag
     ``block_messages`` messages, which bounds the work of a task and changes no result.
     """
     parsed = stage(_parsed(messages), "messages")
-    arrivals = parsed.select("key", "conv_id", "turn")
+    arrivals = parsed.groupBy("conv_id", "turn", "key").agg(F.min("row").alias("row"))
     numbers = number_rows(arrivals, ["conv_id", F.col("turn").asc_nulls_last(), "key"], "message")
-    posts = parsed.join(stage(numbers.select("key", "message"), "message-numbers"), "key")
+    numbers = stage(numbers.select("row", "message"), "message-numbers")
 
-    parents = stage(_parents(_traced(stage(_passages(posts, unquoted_follow), "passages"), block_messages)), "parents")
-    placed = posts.join(parents, "message", "left").join(_positions(parents), "message", "left")
+    passages = _passages(parsed.join(numbers, "row"), unquoted_follow)
+    parents = stage(_parents(_traced(passages, block_messages)), "parents")
+    places = numbers.join(parents, "message", "left").join(_positions(parents), "message", "left")
+    placed = parsed.join(places, "row")
     return placed.selectExpr(
         "conv_id",
         "turn",
@@ -81,27 +83,37 @@ def _parsed(messages: DataFrame) -> DataFrame:
         split = ([split_quotes(text.decode(errors="replace")) for text in encoded(chunk)] for chunk in chunks(texts))
         return pa.concat_arrays([pa.array(lot, _PARSED) for lot in split])
 
-    rows = messages.selectExpr("conv_id", "turn", "role", "coalesce(text, '') as text").distinct()
-    key = F.unhex(F.md5(F.to_json(F.struct("conv_id", "turn", "role", F.sha1("text")))))
-    rows = rows.select(key.alias("key"), "conv_id", "turn", "role", own_and_quoted("text").alias("parts"))
-    return rows.select("key", "conv_id", "turn", "role", "parts.*")
+    rows = messages.selectExpr("conv_id", "turn", "role", "coalesce(text, '') as text")
+    key = F.unhex(F.md5(F.to_json(F.struct("role", F.sha1("text")))))
+    rows = rows.withColumns({"row": F.monotonically_increasing_id(), "key": key, "parts": own_and_quoted("text")})
+    sections = F.transform(F.expr("array_prepend(parts.quotes, struct(0 as level, parts.content as text))"), _hashed)
+    return rows.select("row", "key", "conv_id", "turn", "role", "parts.content", sections.alias("sections"))
+
+
+def _hashed(section: Column) -> Column:
+    """A section's level, 0 being a message's own words, and its distinct passages as hashes with their lengths."""
+
+    def passages(bare: Column) -> Column:
+        lines = F.split(F.regexp_replace(bare, f"[{_SENTENCE_ENDS}]", ""), "\n")
+        sentences = F.split(F.replace(bare, F.lit("\n")), f"[{_SENTENCE_ENDS}]")
+        texts = F.array_remove(F.array_union(lines, sentences), "")
+        hashed = F.transform(texts, lambda it: F.struct(F.xxhash64(it).alias("passage"), F.length(it).alias("letters")))
+        return F.struct(section["level"].alias("level"), F.length(bare).alias("size"), hashed.alias("passages"))
+
+    # Passing the normalised text through an array computes it once for its three uses.
+    normalised = F.regexp_replace(F.lower(section["text"]), rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", "")
+    return F.transform(F.array(normalised), passages)[0]
 
 
 def _passages(posts: DataFrame, unquoted_follow: bool) -> DataFrame:
-    """The hashed passages of each message by level, 0 being its own words, with their and their section's letters."""
-    known_by = ["xxhash64(conv_id) as thread", "message", "turn"]
-    sections = posts.selectExpr(*known_by, "inline(array_prepend(quotes, struct(0 as level, content as text)))")
-    bare = sections.withColumn("text", F.regexp_replace(F.lower("text"), rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", ""))
-    lines = F.split(F.regexp_replace("text", f"[{_SENTENCE_ENDS}]", ""), "\n")
-    sentences = F.split(F.replace("text", F.lit("\n")), f"[{_SENTENCE_ENDS}]")
-    passages = bare.withColumn("size", F.length("text")).withColumn("text", F.explode(F.array_union(lines, sentences)))
-    passages = passages.where("text != ''").selectExpr(
-        "thread", "message", "turn", "level", "size", "xxhash64(text) as passage", "length(text) as letters"
-    )
-    if not unquoted_follow:
-        return passages
-    # Every message both has and, at the deepest level, quotes an empty passage, which leads to the one before.
-    return passages.union(posts.selectExpr(*known_by, f"explode(array(0, {_UNQUOTED}))", "0", "0L", "0"))
+    """A row per message, level and passage."""
+    if unquoted_follow:
+        # Every message both has and, at the deepest level, quotes an empty passage, which leads to the one before.
+        passages = "array(struct(0L as passage, 0 as letters))"
+        empty = (f"struct({level} as level, 0 as size, {passages} as passages)" for level in (0, _UNQUOTED))
+        posts = posts.withColumn("sections", F.expr(f"concat(sections, array({', '.join(empty)}))"))
+    sections = posts.selectExpr("xxhash64(conv_id) as thread", "message", "turn", "inline(sections)")
+    return sections.selectExpr("* except (passages)", "inline(passages)")
 
 
 def _traced(passages: DataFrame, block_messages: int) -> DataFrame:
@@ -110,11 +122,14 @@ def _traced(passages: DataFrame, block_messages: int) -> DataFrame:
     keys, own = ["thread", "passage", "block"], F.when(F.col("level") == 0, F.struct("message", "turn"))
     in_block = Window.partitionBy(keys).orderBy("message", F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("thread", "passage").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    marked = blocked.withColumn("near", F.max(own).over(in_block))
-    last_of_blocks = marked.groupBy(keys).agg(F.max("near").alias("last"))
+    marked = stage(blocked.withColumn("near", F.max(own).over(in_block)), "passages")
+
+    # Only threads that span several blocks can have originals in an earlier one.
+    spanning = marked.groupBy("thread").agg(F.expr("min(block) < max(block) as spans")).where("spans")
+    of_long_threads = lookup(marked, stage(spanning, "long-threads"), ["thread"], "semi")
+    last_of_blocks = forget_partitioning(of_long_threads).groupBy(keys).agg(F.max("near").alias("last"))
     carried = last_of_blocks.select(*keys, F.max("last").over(before).alias("far"))
-    carried = stage(carried.where("far is not null"), "earlier-originals")
-    quoted = lookup(marked.where("level > 0"), carried, keys)
+    quoted = lookup(marked.where("level > 0"), stage(carried.where("far is not null"), "earlier-originals"), keys)
     return quoted.withColumn("source", F.coalesce("near", "far")).where("source is not null")
 
 
