@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raillake.functions.numbers import JSON_NUMBER
 
 # Begins a string that stands for a number. Unicode reserves this noncharacter for use within programs.
-_NUMBER_MARK = "﷐#"
+_NUMBER_MARK = "\ufdd0#"
 # Whatever a variant keeps as written: punctuation, words, strings and integers that fit 64 bits.
 _UNHARMED = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]{1,18}+(?![0-9.eE]))*+'
 
