@@ -25,6 +25,8 @@ GRAM_LETTERS = 3
 # Trigram vectors are made anew for each lot of texts, so lots are larger than elsewhere.
 LOT_BYTES = 1 << 20
 GRAMS_AT_ONCE = 512
+# Unrelated profiles have cosines around 0, which stay within this many standard deviations.
+CHANCE_DEVIATIONS = 4
 _SPACE = 32
 
 
@@ -37,9 +39,14 @@ class Profiler:
 
     def profiles(self, texts: pa.Array, owners: np.ndarray) -> np.ndarray:
         """A row for each owner, counted from 0: the sum of the profiles of the texts that it owns."""
-        sums = np.zeros((owners.max() + 1, self.dimensions))
+        return self.weighed_profiles(texts, owners)[:, :-1]
+
+    def weighed_profiles(self, texts: pa.Array, owners: np.ndarray) -> np.ndarray:
+        """Like :meth:`profiles`, with a last column for the total weight of the trigrams bundled."""
+        sums = np.zeros((owners.max() + 1, self.dimensions + 1))
         for rows, held in pieces(encoded(texts), LOT_BYTES):
             alphabet, grams, piece, weights = _counted_grams(held)
+            sums[:, -1] += np.bincount(owners[rows[piece]], weights, len(sums))
             bits = self.letter_bits(alphabet)
             rotated = [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in reversed(range(GRAM_LETTERS))]
             number = np.cumsum(np.diff(grams, prepend=-1) > 0) - 1
@@ -51,7 +58,7 @@ class Profiler:
                 signs = (1 - 2 * np.unpackbits(bound, axis=1).view(np.int8)).astype(np.float32)
                 cells = owners[rows[piece[start:end]]] * len(signs) + number[start:end] % GRAMS_AT_ONCE
                 amounts = np.bincount(cells, weights[start:end], len(sums) * len(signs)).reshape(len(sums), -1)
-                sums += amounts.astype(np.float32) @ signs
+                sums[:, :-1] += amounts.astype(np.float32) @ signs
         return sums
 
     def letter_bits(self, alphabet: np.ndarray) -> np.ndarray:
@@ -62,32 +69,43 @@ class Profiler:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in alphabetical order, and a prototype of unit length for each."""
+    """The learned languages in alphabetical order, and for each a prototype of unit length and its variety.
+
+    A language's variety is the number of equally frequent trigrams that would repeat as often as its own do.
+    """
 
     profiler: Profiler
     languages: list[str]
     prototypes: np.ndarray
+    varieties: np.ndarray
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of the closest language, ``lang_pred``, and the cosine with its prototype, ``score``.
+        """A struct of the closest language, ``lang_pred``, the cosine with its prototype, ``score``, and ``likeness``.
 
         Scores are clipped to 0 to 1, and ties go to the first language. A text that is null or has no
         letter is ``und`` with score 0, as is every text if no language was learned.
+
+        Cosines are low for short texts and for languages with many letters. ``likeness`` allows for both: it is
+        the score over what a text of that length and language typically gets, or 0 if chance explains the score.
         """
 
-        @F.arrow_udf("struct<lang_pred: string, score: double>")
+        @F.arrow_udf("struct<lang_pred: string, score: double, likeness: double>")
         def language(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._closest(chunk) for chunk in chunks(texts, LOT_BYTES * 7 // 8)])
 
         return language(text)
 
     def _closest(self, texts: pa.Array) -> pa.StructArray:
-        profiles = self.profiler.profiles(texts, np.arange(len(texts)))
+        weighed = self.profiler.weighed_profiles(texts, np.arange(len(texts)))
+        profiles, weights = weighed[:, :-1], np.maximum(weighed[:, -1], 1)
         lengths = np.linalg.norm(profiles, axis=1)
         cosines = profiles @ self.prototypes.T / np.maximum(lengths, 1)[:, None]
         best = np.column_stack([cosines, np.where(lengths > 0, -np.inf, np.inf)]).argmax(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, cosines.max(axis=1, initial=0).clip(0, 1)], ["lang_pred", "score"])
+        scores = cosines.max(axis=1, initial=0).clip(0, 1)
+        typical = np.sqrt(weights / (weights + np.append(self.varieties, 0)[best]))
+        likeness = np.where(scores >= CHANCE_DEVIATIONS / np.sqrt(self.profiler.dimensions), scores / typical, 0)
+        return pa.StructArray.from_arrays([names, scores, likeness], ["lang_pred", "score", "likeness"])
 
 
 def fit_languages(documents: DataFrame, profiler: Profiler = Profiler(), max_languages: int = 1000) -> LanguageModel:
@@ -102,7 +120,7 @@ def fit_languages(documents: DataFrame, profiler: Profiler = Profiler(), max_lan
             sums, done = defaultdict(int), 0
             for texts in chunks(batch["text"], LOT_BYTES * 7 // 8):
                 names = batch["lang"][done : done + len(texts)].dictionary_encode()
-                profiles = profiler.profiles(texts, names.indices.to_numpy())
+                profiles = profiler.weighed_profiles(texts, names.indices.to_numpy())
                 for name, profile in zip(names.dictionary.to_pylist(), profiles):
                     sums[name] += profile.astype(np.int64)
                 done += len(texts)
@@ -111,15 +129,16 @@ def fit_languages(documents: DataFrame, profiler: Profiler = Profiler(), max_lan
 
     labelled = documents.select("lang", "text").dropna().mapInArrow(bundle, "lang string, profile array<bigint>")
     sums = labelled.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
-    sums = sums.limit(max_languages * profiler.dimensions + 1).toArrow()
-    sums = sums.sort_by([("lang", "ascending"), ("pos", "ascending")])
-    if len(sums) > max_languages * profiler.dimensions:
+    width = profiler.dimensions + 1
+    sums = sums.limit(max_languages * width + 1).toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
+    if len(sums) > max_languages * width:
         raise ValueError(f"The documents name more than {max_languages} languages.")
-    prototypes = sums["total"].to_numpy().reshape(-1, profiler.dimensions).astype(float)
+    weighed = sums["total"].to_numpy().reshape(-1, width).astype(float)
+    learned = np.flatnonzero(weighed[:, :-1].any(axis=1))
+    prototypes, weights = weighed[learned, :-1], weighed[learned, -1]
     lengths = np.linalg.norm(prototypes, axis=1)
-    learned = np.flatnonzero(lengths)
-    languages = sums["lang"].take(learned * profiler.dimensions).to_pylist()
-    return LanguageModel(profiler, languages, prototypes[learned] / lengths[learned, None])
+    languages, varieties = sums["lang"].take(learned * width), profiler.dimensions * (weights / lengths) ** 2
+    return LanguageModel(profiler, languages.to_pylist(), prototypes / lengths[:, None], varieties)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -128,13 +147,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({"lang_pred": closest["lang_pred"], "score": closest["score"]})
 
 
-def keep_known_languages(documents: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
+def keep_known_languages(documents: DataFrame, model: LanguageModel, min_likeness: float = 0.25) -> DataFrame:
     """The rows, unchanged, whose ``text`` resembles a learned language; all rows if none was learned.
 
-    The default rejects texts without letters, other scripts, and random letters, which reach about 0.15. Cosines
-    grow with a text's length, so it also rejects fragments that are too short to show their language.
+    The default rejects texts without letters, other scripts, and random letters, whose likeness is about 0.15.
+    A short text stays, unless it is a fragment whose score cannot be told from chance.
     """
-    return documents.where(model.identify("text")["score"] >= min_score) if model.languages else documents
+    return documents.where(model.identify("text")["likeness"] >= min_likeness) if model.languages else documents
 
 
 def _counted_grams(held: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

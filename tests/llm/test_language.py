@@ -56,6 +56,18 @@ def test_odd_rows_are_identified_and_unknown_scripts_rejected(spark, training):
     assert tuples(keep_known_languages(odd, model), "doc_id", "score") == [(3, "clash"), (4, "clash")]
 
 
+def test_short_texts_and_languages_with_many_letters_are_kept(spark, training):
+    # A made-up language of two-letter words from an alphabet of 3,000.
+    draws = random.Random(0)
+    words = ["".join(chr(0x4E00 + draws.randrange(3000)) for _ in range(2)) for _ in range(150)]
+    varied = ["".join(draws.choices(words, k=400)) for _ in range(600)]
+    model = fit_languages(training.union(documents(spark, varied[1:], lang="zh")))
+    some = documents(spark, [varied[0], "the", "und ich"], lang=None)
+    found = tuples(identify_languages(some, model), "doc_id", "lang_pred", "score")
+    assert [row[1] for row in found] == ["zh", "en", "de"] and found[0][2] < 0.25
+    assert keep_known_languages(some, model).count() == 3
+
+
 def test_without_examples_nothing_is_determined_or_rejected(spark):
     model, some = fit_languages(documents(spark, [])), documents(spark, ["some words"])
     assert tuples(identify_languages(some, model), "lang_pred", "score") == [("und", 0)]
