@@ -4,6 +4,9 @@ Each node of a tree splits its vectors by a random plane of its own through the
 plane spill into both children, which keeps most close pairs together. Vectors are compared within leaves,
 pairs are verified by their exact cosine, and the links of all trees are united into classes.
 
+A tree is a trunk and a crown. Trunks cut a group into branches that fit a task, and only they cost a shuffle.
+The task then grows many crowns on its branch, so the forest has a tree for every trunk and crown.
+
 Planes come from hashes, so nothing is fitted and the chance of finding a pair depends on its angle alone.
 Vectors that crowd into a narrow cone make large leaves, which cost time but no recall.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from statistics import NormalDist
 
 import numpy as np
@@ -27,7 +31,10 @@ from raillake.operators.joins import lookup
 from raillake.runtime import stage
 
 PLANES = 2048
-NUMBERS_AT_ONCE = 1 << 15
+NUMBERS_AT_ONCE = 1 << 14
+ROWS_AT_ONCE = 128
+# Crowns cost no shuffle, so they are allowed only this share of the pairs that a forest may miss.
+CROWN_MISSES = 0.1
 USABLE = """vec_id is not null and label is not null and exists(embedding, x -> x != 0)
     and forall(embedding, x -> x is not null and abs(x) < double('inf'))"""
 
@@ -36,125 +43,169 @@ USABLE = """vec_id is not null and label is not null and exists(embedding, x ->
 class Forest:
     """How to search.
 
-    Trees are deep enough for leaves of about ``leaf_size`` vectors. A vector spills if it is within ``spill``
-    standard deviations of a plane. There are ``min_trees`` trees, or as many more as it takes to find a pair
-    right at the ``threshold`` with probability ``recall``; closer pairs are found more surely.
+    Trunks are deep enough for branches of about ``branch_size`` vectors, and crowns for leaves of about
+    ``leaf_size``. A vector spills if it is within ``spill`` standard deviations of a plane. There are at least
+    ``min_trees`` crowns, and as many trunks and crowns as it takes to find a pair right at the ``threshold``
+    with probability ``recall``; closer pairs are found more surely.
     """
 
     threshold: float = 0.93
+    branch_size: int = 3072
     leaf_size: int = 128
     spill: float = 0.1
     min_trees: int = 8
     recall: float = 0.99
     seed: int = 0
 
-    def depth(self, vectors: int) -> int:
-        """The number of splits from the root to a leaf, for a group of this many vectors."""
-        return max(1, math.ceil(math.log(self.leaf_size / vectors, NormalDist().cdf(self.spill))))
+    def depth(self, vectors: int, size: int) -> int:
+        """The number of splits that leave about ``size`` of this many vectors together."""
+        return max(0, math.ceil(math.log(size / vectors, NormalDist().cdf(self.spill))))
 
-    def trees(self, depth: int) -> int:
-        """The number of trees of this depth."""
+    def trees(self, depth: int, misses: float) -> int:
+        """How many trees of this depth all part a pair at the threshold with a chance of at most ``misses``."""
         normal, gap = NormalDist(), max(math.acos(self.threshold), 1e-3)
         band = 2 * self.spill / gap
         parted = 2 * gap * normal.pdf(0) * (normal.pdf(band) - band * normal.cdf(-band))
-        missed = max(1 - (1 - parted) ** depth, 1e-9)
-        return max(self.min_trees, math.ceil(math.log(1 - self.recall, missed)))
+        return math.ceil(math.log(misses, max(1 - (1 - parted) ** depth, 1e-9)))
+
+    def planes(self, width: int) -> np.ndarray:
+        """The planes from which nodes choose, for vectors of this length."""
+        return np.random.default_rng(self.seed).standard_normal((PLANES, width))
 
-    def leaves(self, embeddings: pa.Array, groups: np.ndarray, group_sizes: np.ndarray) -> pa.ListArray:
-        """For each vector, the leaves that it reaches in all trees of its group."""
+    def branches(self, embeddings: pa.Array, groups: np.ndarray, group_sizes: np.ndarray) -> pa.ListArray:
+        """For each vector, the branches that it reaches in all trunks of its group."""
         widths, found = embeddings.value_lengths().to_numpy(), []
         sizes, size_of = np.unique(group_sizes, return_inverse=True)
-        depths = np.array([self.depth(size) for size in sizes])[size_of]
+        depths = np.array([self.depth(size, self.branch_size) for size in sizes])[size_of]
         for width, depth in np.unique(np.column_stack([widths, depths]), axis=0):
-            planes = np.random.default_rng(self.seed).standard_normal((PLANES, width))
-            alike = np.flatnonzero((widths == width) & (depths == depth))
-            for rows in np.array_split(alike, min(len(alike), math.ceil(len(alike) * width / NUMBERS_AT_ONCE))):
-                reaching, leaves = self._descend(_unit_vectors(embeddings.take(rows)), groups[rows], planes, depth)
-                found.append((rows[reaching], leaves))
-        rows, leaves = map(np.concatenate, zip(*found))
+            rows = np.flatnonzero((widths == width) & (depths == depth))
+            roots = groups[rows, None] + np.arange(self.trees(depth, (1 - CROWN_MISSES) * (1 - self.recall)))
+            reaching, branches = self._descend(_unit_vectors(embeddings.take(rows)), roots, self.planes(width), depth)
+            found.append((rows[reaching], branches))
+        rows, branches = map(np.concatenate, zip(*found))
         order = np.argsort(rows, kind="stable")
-        return as_lists(rows[order], leaves[order], len(embeddings))
-
-    def _descend(
-        self, vectors: np.ndarray, groups: np.ndarray, planes: np.ndarray, depth: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        rows, trees = np.indices((len(vectors), self.trees(depth))).reshape(2, -1)
-        nodes = scramble(groups[rows] + trees)
-        for _ in range(depth):
-            heights = np.einsum("ij,ij->i", vectors[rows], planes[nodes % PLANES])
-            below, above = heights < self.spill, heights >= -self.spill
-            rows = np.concatenate([rows[below], rows[above]])
-            nodes = scramble(np.concatenate([nodes[below], ~nodes[above]]))
-        return rows, nodes.view(np.int64)
+        return as_lists(rows[order], branches[order], len(embeddings))
+
+    def leaves(self, vectors: np.ndarray, planes: np.ndarray) -> Iterator[np.ndarray]:
+        """The ascending positions of the unit vectors in each leaf that holds several, for all crowns.
+
+        Every branch bears the same crowns, so a pair is found in all the branches that it shares or in none.
+        """
+        depth = max(1, self.depth(self.branch_size, self.leaf_size))
+        crowns = max(self.min_trees, self.trees(depth, CROWN_MISSES * (1 - self.recall)))
+        rows, leaves = self._descend(vectors, np.tile(~np.arange(crowns), (len(vectors), 1)), planes, depth)
+        order = np.lexsort((rows, leaves))
+        return (rows[order[start:end]] for start, end in runs(leaves[order]) if end - start > 1)
 
     def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare within sorted tiles. Per linked vector and tile: one relative, and its number of links there."""
+        """Search sorted tiles of branches. Per linked vector and tile: one relative, and its number of links there."""
+        planes = cache(self.planes)
         for members in whole_groups(batches, "tile"):
-            (held,) = members.combine_chunks().to_batches()
-            found = np.hstack([self._link_tile(held[start:end]) for start, end in runs(held["tile"].to_numpy())])
-            yield pa.record_batch(list(found), ["src", "dst", "links"])
-
-    def _link_tile(self, tile: pa.RecordBatch) -> np.ndarray:
-        vectors, sides = _unit_vectors(tile["embedding"]), tile["side"].to_numpy()
-        close = np.triu((vectors @ vectors.T >= self.threshold) & (np.outer(sides, sides) <= 0), 1)
-        paired = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
-        if not len(paired):
-            return np.zeros((3, 0), np.int64)
-        close = close[np.ix_(paired, paired)] & ~_met_before(tile["cells"].take(paired), tile["cell"][0].as_py())
-        nodes, copies = (tile[name].to_numpy()[paired] for name in ("node", "copies"))
-        links = (close | close.T) @ copies
-        linked = np.flatnonzero(links)
-        return np.array([nodes[linked], nodes[lowest_connected(np.array(np.nonzero(close)))[linked]], links[linked]])
-
-
-def embedding_classes(embeddings: DataFrame, forest: Forest = Forest(), part_rows: int = 512) -> DataFrame:
+            (held,), found = members.combine_chunks().to_batches(), [np.zeros((3, 0), np.int64)]
+            for tile in (held[start:end] for start, end in runs(held["tile"].to_numpy()) if end - start > 1):
+                tile = tile.sort_by("side")
+                vectors = _unit_vectors(tile["embedding"])
+                found.append(_summarise(tile, self._verify(vectors, tile["side"].to_numpy(), planes(vectors.shape[1]))))
+            yield pa.record_batch(list(np.hstack(found)), ["src", "dst", "links"])
+
+    def _descend(self, vectors: np.ndarray, roots: np.ndarray, planes: np.ndarray, depth: int) -> np.ndarray:
+        """Two rows: the position of a vector, and a node that it reaches ``depth`` splits below one of its roots."""
+        reached = []
+        for some in _lots(np.arange(len(vectors)), math.ceil(NUMBERS_AT_ONCE / vectors.shape[1])):
+            rows, nodes = np.repeat(some, roots.shape[1]), scramble(roots[some].ravel())
+            for _ in range(depth):
+                heights = np.einsum("ij,ij->i", vectors[rows], planes[nodes % PLANES])
+                below, above = heights < self.spill, heights >= -self.spill
+                rows = np.concatenate([rows[below], rows[above]])
+                nodes = scramble(np.concatenate([nodes[below], ~nodes[above]]))
+            reached.append([rows, nodes.view(np.int64)])
+        return np.hstack(reached)
+
+    def _verify(self, vectors: np.ndarray, sides: np.ndarray, planes: np.ndarray) -> np.ndarray:
+        """Above the diagonal, which pairs of a tile share a leaf and reach the threshold. Sides must ascend."""
+        close = np.zeros((len(vectors), len(vectors)), bool)
+        for members in self.leaves(vectors, planes):
+            for ones in _lots(members[sides[members] <= 0], ROWS_AT_ONCE):
+                others = members[(sides[members] >= 0) & (members > ones[0])]
+                verified = (vectors[ones] @ vectors[others].T >= self.threshold) & (ones[:, None] < others)
+                if verified.any():
+                    close[np.ix_(ones, others)] = verified
+        return close
+
+
+def embedding_classes(embeddings: DataFrame, forest: Forest = Forest(), part_rows: int = 4096) -> DataFrame:
     """Per row (``vec_id``, ``embedding``, ``label``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of equal label and length link if the forest brings them together and their cosine, in double
     precision, reaches its threshold. ``n_links`` counts the other rows linked directly, the component is the
-    lowest id reachable, and its row is kept. Equal vectors are searched as one, and leaves of over
+    lowest id reachable, and its row is kept. Equal vectors are searched as one, and branches of over
     ``part_rows`` vectors are shared among tasks; pairs are counted there, never shuffled.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero, or holds a null
     or non-finite number. A repeated row links with its repeats. Other columns are ignored.
     """
-    rows = embeddings.selectExpr("vec_id", "label", "embedding", f"coalesce({USABLE}, false) as usable")
-    usable = rows.where("usable")
-    vectors = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies"))
-    keys = {"node": F.monotonically_increasing_id(), "group": F.xxhash64("label", F.size("embedding"))}
-    vectors = stage(vectors.withColumns(keys), "distinct-vectors")
+    # Rows find their class again by this 128-bit digest, so that vectors are not shuffled for it.
+    digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")))
+    keys = {"digest": F.when(F.expr(USABLE), digest), "group": F.xxhash64("label", F.size("embedding"))}
+    rows = embeddings.select("vec_id", "label", "embedding").withColumns(keys)
+    vectors = rows.where("digest is not null").groupBy("digest", "group", "embedding")
+    vectors = vectors.agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies"))
+    vectors = stage(vectors.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
     @F.arrow_udf("array<bigint>")
-    def leaves(values: pa.Array, groups: pa.Array, group_sizes: pa.Array) -> pa.Array:
-        return forest.leaves(values, groups.to_numpy(), group_sizes.to_numpy())
+    def branches(values: pa.Array, groups: pa.Array, group_sizes: pa.Array) -> pa.Array:
+        return forest.branches(values, groups.to_numpy(), group_sizes.to_numpy())
 
     sized = lookup(vectors, stage(vectors.groupBy("group").count(), "group-sizes"), ["group"], "inner")
-    cells = leaves("embedding", "group", "count").alias("cells")
-    placed = stage(sized.select("node", "copies", "embedding", cells), "leaves")
+    placed = sized.withColumn("cells", branches.asNondeterministic()("embedding", "group", "count"))
     members = tiled(placed, ["node", "copies", "embedding", "cell", "cells"], part_rows)
     links = stage(members.mapInArrow(forest.link, "src bigint, dst bigint, links bigint"), "vector-links")
 
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     linked = stage(lowest_linked(links).join(degrees, "node").join(vectors.select("node", "lowest"), "node"), "linked")
     named = lookup(linked, linked.groupBy("component").agg(F.min("lowest").alias("first")), ["component"])
-    classes = vectors.join(named.select("node", "links", "first"), "node", "left").selectExpr(
-        "label", "embedding", "copies - 1 + coalesce(links, 0) as n_links", "coalesce(first, lowest) as component_id"
+    classes = vectors.drop("embedding").join(named.select("node", "links", "first"), "node", "left")
+    everyone = lookup(rows.select("vec_id", "digest"), classes.where("copies > 1 or links > 0"), ["digest"]).selectExpr(
+        "vec_id", "nvl(copies - 1, 0) + nvl(links, 0) as n_links", "coalesce(first, lowest, vec_id) as component_id"
     )
-    alone = rows.where("not usable").selectExpr("vec_id", "0L as n_links", "vec_id as component_id")
-    everyone = lookup(usable, classes, ["label", "embedding"], "inner").select(alone.columns).union(alone)
     return everyone.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
+def _summarise(tile: pa.RecordBatch, close: np.ndarray) -> np.ndarray:
+    """Three rows: each node with links that count in this tile, one relative, and the rows that it links with."""
+    nodes, copies, branches = tile["node"].to_numpy(), tile["copies"].to_numpy(), tile["cells"]
+    everyone = np.arange(len(tile))
+    roots, links = everyone, np.zeros(len(tile), np.int64)
+    for ones in _lots(np.flatnonzero(close.any(axis=1)), ROWS_AT_ONCE):
+        others = np.flatnonzero(close[ones].any(axis=0))
+        met = _met_before(branches.take(ones), branches.take(others), tile["cell"][0].as_py())
+        counted = close[np.ix_(ones, others)] & ~met
+        links[ones] += counted @ copies[others]
+        links[others] += copies[ones] @ counted
+        one, other = np.nonzero(counted & (roots[ones, None] != roots[others]))
+        roots = lowest_connected(np.hstack([[everyone, roots], [ones[one], others[other]]]))
+    return np.array([nodes, nodes[roots], links])[:, links > 0]
+
+
+def _met_before(ones: pa.ListArray, others: pa.ListArray, here: int) -> np.ndarray:
+    """Which pairs of vectors also share a branch with a lower number. Only the lowest counts their link."""
+    shared = np.intersect1d(ones.flatten().to_numpy(), others.flatten().to_numpy())
+    lower = shared[shared < here]
+
+    def membership(branches: pa.ListArray) -> np.ndarray:
+        rows, numbers = branches.value_parent_indices().to_numpy(), branches.flatten().to_numpy()
+        member, wanted = np.zeros((len(branches), len(lower)), np.float32), np.isin(numbers, lower)
+        member[rows[wanted], np.searchsorted(lower, numbers[wanted])] = 1
+        return member
+
+    return membership(ones) @ membership(others).T > 0
+
+
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     vectors = embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _met_before(leaves: pa.ListArray, here: int) -> np.ndarray:
-    """Which pairs of vectors also share a leaf with a lower number. Only the lowest counts their link."""
-    rows, numbers = leaves.value_parent_indices().to_numpy(), leaves.flatten().to_numpy()
-    lower, column = np.unique(numbers[numbers < here], return_inverse=True)
-    member = np.zeros((len(leaves), len(lower)), np.float32)
-    member[rows[numbers < here], column] = 1
-    return member @ member.T > 0
+def _lots(positions: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (positions[start : start + size] for start in range(0, len(positions), size))

@@ -1,6 +1,7 @@
 """The forest against comparing all pairs."""
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,27 +37,34 @@ def plain_classes(ids, vectors, labels):
 def test_pairs_right_at_the_threshold_share_a_leaf_at_any_depth(group_size):
     draws = np.random.default_rng(0)
     ones = unit(draws.normal(size=(400, 64)))
-    sides = [
-        Forest().leaves(pa.array(vectors.tolist()), np.zeros(400, np.int64), np.full(400, group_size)).to_pylist()
-        for vectors in (ones, turned(draws, ones, 0.93))
-    ]
-    assert np.mean([bool(set(a) & set(b)) for a, b in zip(*sides)]) >= 0.97
+    forest, vectors = Forest(), np.vstack([ones, turned(draws, ones, 0.93)])
+    branches = forest.branches(pa.array(vectors.tolist()), np.zeros(800, np.int64), np.full(800, group_size))
+    branches, in_one_leaf = [set(reached) for reached in branches.to_pylist()], np.zeros((800, 800), bool)
+    for members in forest.leaves(vectors, forest.planes(64)):
+        in_one_leaf[np.ix_(members, members)] = True
+
+    def compared(pairs):
+        return np.mean([in_one_leaf[a, b] and bool(branches[a] & branches[b]) for a, b in pairs])
+
+    assert compared(zip(range(400), range(400, 800))) >= 0.97
     if group_size > 100:
-        assert np.mean([bool(set(a) & set(b)) for a, b in zip(sides[0], sides[0][1:])]) < 0.25
+        assert compared(pairwise(range(400))) < 0.25
 
 
-def test_links_are_counted_once_across_trees_tiles_and_copies(spark):
+@pytest.mark.parametrize("branch_size, part_rows", [(64, 20), (1000, 1000)])
+def test_links_are_counted_once_across_trees_tiles_and_copies(spark, branch_size, part_rows):
     draws = np.random.default_rng(1)
     lone = unit(draws.normal(size=(120, 32)))
     chain = [lone[:1]]
     for _ in range(12):
         chain.append(turned(draws, chain[-1], 0.95))
-    crowd = turned(draws, np.repeat(lone[1:2], 70, axis=0), 0.965)
+    crowd = turned(draws, np.repeat(lone[1:2], 300, axis=0), 0.965)
     near = turned(draws, lone[:40], 0.9301), turned(draws, lone[40:80], 0.9299)
     vectors = np.vstack([lone, *near, *chain, crowd, np.repeat(crowd[:1], 30, axis=0)])
     ids, labels = draws.permutation(len(vectors)).tolist(), (draws.random(len(vectors)) < 0.15).astype(int).tolist()
     rows = spark.createDataFrame(list(zip(ids, vectors.tolist(), labels)), SCHEMA)
-    found = embedding_classes(rows, Forest(leaf_size=16, min_trees=12), part_rows=20)
+    forest = Forest(branch_size=branch_size, leaf_size=16, recall=0.999999)
+    found = embedding_classes(rows, forest, part_rows)
     assert tuples(found) == plain_classes(ids, vectors, labels)
 
 
@@ -71,6 +79,11 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert embedding_classes(odd.limit(0)).isEmpty()
 
 
+def test_the_sign_of_a_zero_does_not_matter(spark):
+    rows = spark.createDataFrame([(1, [0.0, 1.0], 0), (2, [-0.0, 1.0], 0), (3, [0.0, 1.0], 1)], SCHEMA)
+    assert tuples(embedding_classes(rows)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_the_query_equals_comparing_all_pairs(spark, sample_dir):
     ids, vectors, labels = zip(*(row.values() for row in raw_rows(sample_dir, "embeddings")))
     assert tuples(near_duplicate_vectors(spark, sample_dir)) == plain_classes(ids, np.array(vectors), labels)
