@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,3 +18,21 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on one row per ``key``, in the batch of a stream that first brings it. Only keys are remembered.
+
+    Spark's own removal of duplicates from a stream shuffles every row, so copies are thinned out first.
+    """
+    return thin_copies(stream, key).dropDuplicates([key])
+
+
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each ``key``, null included, in every Arrow batch of a task. Nothing is shuffled."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(firsts, rows.schema)

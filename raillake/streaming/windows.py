@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raillake.operators.dedup import first_arrivals
 from raillake.plans.monitoring.access_log import METRIC_INPUTS, WindowMetric
 from raillake.runtime import materialize
 from raillake.sources.store import Commit, Store
@@ -19,7 +20,7 @@ def maintain_metric(log: DataFrame, store: Store, metric: WindowMetric, every: s
     The stream's state holds only the ids seen. Window sums live in the store, where a late request
     can still reach them, and a batch rewrites only the windows that it touches.
     """
-    first_seen = log.select(*METRIC_INPUTS).dropDuplicates(["request_id"])
+    first_seen = first_arrivals(log.select(*METRIC_INPUTS), "request_id")
     fold_stream(first_seen, store, metric.name, partial(_add_requests, metric), every)
     return store.read(metric.name)
 

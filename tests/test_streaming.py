@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from raillake.operators.dedup import thin_copies
 from raillake.plans.warehouse.integrity import key_report, require_sound_keys
 from raillake.plans.warehouse.jobs import warehouse_refresh
 from raillake.plans.warehouse.model import TABLES
@@ -42,6 +43,13 @@ def test_stream_matches_sql(spark, sample_dir, tmp_path, name):
     assert Store(spark, f"{inbox}/out").snapshot().number == 2
 
 
+def test_copies_of_a_hot_key_are_thinned_before_the_shuffle(spark):
+    rows = spark.range(0, 60_000, numPartitions=3).selectExpr("id", "if(id % 3 = 0, -1, nullif(id, 1)) as key")
+    thinned = thin_copies(rows, "key")
+    assert tuples(thinned.where("key = -1"), "id") == [(0,), (10_002,), (20_001,), (30_000,), (40_002,), (50_001,)]
+    assert thinned.where("not key <=> -1").count() == 40_000
+
+
 def test_a_table_that_is_one_file_can_be_streamed(spark, sample_dir):
     assert_matches_sql(jobs.target_status_stream(spark, sample_dir), "target_status", sample_dir)
 
