@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from raillake.llm.batches import cut, encoded, pieces
 from raillake.llm.mixer import Blocks, Predictors, State, code, count, slot_count
-from raillake.llm.unigrams import Unigrams
+from raillake.llm.unigrams import Unigrams, fit_unigrams
 
 END_MARK = b"\n"
 # Lots of this size stay in the processor's cache. In a longer text the mixer starts afresh after as many bytes.
 LOT_BYTES = 1 << 17
 # Counts are shuffled in pages of this many slots.
 PAGE_SLOTS = 1024
+# Tables start at 32 MB, and double whenever the corpus has this many tokens for each bucket of the largest.
+MIN_TABLE_BITS, TOKENS_PER_BUCKET = 18, 256
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,18 @@ class MixingModel:
         return code_length(text)
 
 
-def fit_mixing_model(documents: DataFrame, table_bits: int = 18, warm_up_texts: int = 400) -> MixingModel:
+def fit_models(documents: DataFrame, max_table_bits: int = 20) -> tuple[MixingModel, Unigrams]:
+    """Fit both models of :func:`score_texts` on every ``text``, with context tables that grow with the corpus.
+
+    Every task holds the tables, so ``max_table_bits`` bounds them: 20 is 127 MB, and each further bit doubles
+    that. Beyond the bound all text is still counted, but more contexts share a bucket.
+    """
+    base = fit_unigrams(documents)
+    earned_bits = (base.tokens // TOKENS_PER_BUCKET).bit_length() - 1
+    return fit_mixing_model(documents, min(max(earned_bits, MIN_TABLE_BITS), max_table_bits)), base
+
+
+def fit_mixing_model(documents: DataFrame, table_bits: int = MIN_TABLE_BITS, warm_up_texts: int = 400) -> MixingModel:
     """Count the contexts of every ``text`` (null: empty) in tables of up to ``2 ** table_bits`` buckets.
 
     The mixer's starting state is learned by coding a bounded sample: a tenth of the texts that fit one lot,

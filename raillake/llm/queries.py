@@ -11,11 +11,10 @@ from raillake.llm.embeddings import Forest, embedding_classes
 from raillake.llm.html_examples import labelled_pages
 from raillake.llm.html_text import extract_main_text, fit_block_tree
 from raillake.llm.language import fit_languages, identify_languages
-from raillake.llm.lm_scoring import fit_mixing_model, score_texts
+from raillake.llm.lm_scoring import fit_models, score_texts
 from raillake.llm.simhash import simhash_classes
 from raillake.llm.source_mixing import ADDED_COLUMNS, mix_sources
 from raillake.llm.toxicity import fit_toxicity, score_toxicity
-from raillake.llm.unigrams import fit_unigrams
 from raillake.llm.warc import read_pages, write_archive
 from raillake.runtime import scratch_folder, spread
 from raillake.sources.tables import table_path
@@ -72,8 +71,7 @@ def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by unigrams. A fifth of them are held out."""
     documents, held_out = corpus_table(spark, data_dir, "documents"), in_fold(5, 1)
-    training = documents.where(~held_out)
-    scores = score_texts(documents, fit_mixing_model(training), fit_unigrams(training))
+    scores = score_texts(documents, *fit_models(documents.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 

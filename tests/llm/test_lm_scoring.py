@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from raillake.llm import mixer
-from raillake.llm.lm_scoring import fit_mixing_model, score_texts
+from raillake.llm import lm_scoring, mixer
+from raillake.llm.lm_scoring import fit_mixing_model, fit_models, score_texts
 from raillake.llm.queries import language_model_scores
 from raillake.llm.unigrams import fit_unigrams
 from tests.llm.support import DOCUMENTS, documents, prose
@@ -73,6 +73,17 @@ def test_counts_are_summed_over_all_tasks(spark, predictors):
     assert (model.predictors.value[0] == predictors.odds).all()
 
 
+def test_tables_grow_with_the_corpus_up_to_their_bound_and_predict_better(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "MIN_TABLE_BITS", 12)
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_BUCKET", 1)
+    cases = [(TRAINING[:2], 20), (TRAINING * 3, 13), (TRAINING * 3, 20)]
+    models = [fit_models(documents(spark, texts).coalesce(1), bound)[0] for texts, bound in cases]
+    small, bounded, grown = (mixer.Predictors(*model.predictors.value) for model in models)
+    assert (small.table_bits, bounded.table_bits, grown.table_bits) == (12, 13, 15)
+    unseen = prose(106, 300).encode()
+    assert bits_of(grown, unseen) < bits_of(bounded, unseen)
+
+
 def test_odd_rows_are_scored_and_rare_tokens_found_in_the_table(spark):
     training = [*TRAINING, None, "É\xa0x " + "y" * 100]
     usual = prose(105, 100)
