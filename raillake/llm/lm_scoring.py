@@ -27,7 +27,7 @@ from raillake.llm.unigrams import Unigrams, fit_unigrams
 END_MARK = b"\n"
 # Lots of this size stay in the processor's cache. In a longer text the mixer starts afresh after as many bytes.
 LOT_BYTES = 1 << 17
-# Counts are shuffled in pages of this many slots.
+# Counts are shuffled in pages of this many slots, each as the narrowest integers that hold its counts.
 PAGE_SLOTS = 1024
 # Tables start at 32 MB, and double whenever the corpus has this many tokens for each bucket of the largest.
 MIN_TABLE_BITS, TOKENS_PER_BUCKET = 18, 256
@@ -123,7 +123,7 @@ def _context_counts(texts: DataFrame, table_bits: int) -> np.ndarray:
         yield from _page_batches(enumerate(counts.reshape(-1, PAGE_SLOTS)))
 
     def add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros(PAGE_SLOTS))
+        sums = defaultdict(lambda: np.zeros(PAGE_SLOTS, np.uint64))
         for number, page in _pages(batches):
             sums[number] += page
         yield from _page_batches(sums.items())
@@ -140,13 +140,14 @@ def _page_batches(pages: Iterable[tuple[int, np.ndarray]], at_once: int = 512) -
     used = [(number, page) for number, page in pages if page.any()]
     for start in range(0, len(used), at_once):
         numbers, held = zip(*used[start : start + at_once])
-        yield pa.record_batch({"page": numbers, "counts": [page.astype(np.float32).tobytes() for page in held]})
+        packed = [page.astype(np.min_scalar_type(page.max())).tobytes() for page in held]
+        yield pa.record_batch({"page": numbers, "counts": packed})
 
 
 def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        for number, page in zip(batch["page"].to_pylist(), batch["counts"]):
-            yield number, np.frombuffer(page.as_py(), np.float32)
+        for number, page in zip(batch["page"].to_pylist(), (packed.as_py() for packed in batch["counts"])):
+            yield number, np.frombuffer(page, f"u{len(page) // PAGE_SLOTS}")
 
 
 def _warm_up(sample: pa.Array, counts: np.ndarray, table_bits: int) -> State:

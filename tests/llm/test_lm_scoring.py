@@ -73,6 +73,13 @@ def test_counts_are_summed_over_all_tasks(spark, predictors):
     assert (model.predictors.value[0] == predictors.odds).all()
 
 
+def test_large_counts_survive_the_shuffle(spark):
+    texts = [TRAINING[0], "a " * 300 + "b", "c " * 70_000 + "d"]
+    model = fit_mixing_model(documents(spark, texts), TABLE_BITS)
+    expected = mixer.Predictors.of(counts_of([f"{text} \n".encode() for text in texts]), TABLE_BITS)
+    assert (model.predictors.value[0] == expected.odds).all()
+
+
 def test_tables_grow_with_the_corpus_up_to_their_bound_and_predict_better(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "MIN_TABLE_BITS", 12)
     monkeypatch.setattr(lm_scoring, "TOKENS_PER_BUCKET", 1)
