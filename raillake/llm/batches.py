@@ -46,6 +46,7 @@ def pieces(texts: Iterable[bytes], size: int = CHUNK_BYTES) -> Iterator[tuple[np
 
     Where a text is cut depends on that text alone, so results do not depend on the batching.
     """
+    _keep_freed_memory()
     rows, held, cost = [], [], 0
     for row, text in enumerate(texts):
         for piece in cut(text, size):
@@ -104,3 +105,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def _keep_freed_memory() -> None:
+    """Spare each lot the page faults of fetching its working memory from the system anew.
+
+    The GNU allocator keeps up to twice the largest block that it has seen freed, if that was under 32 MB.
+    """
+    np.empty(24 << 20, np.uint8)

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raillake.llm.batches import cut, encoded, pieces
+from raillake.llm.batches import WHITE_SPACE, encoded, pieces
 from raillake.llm.mixer import Blocks, Predictors, State, code, count, slot_count
 from raillake.llm.unigrams import Unigrams, fit_unigrams
 
@@ -31,6 +31,7 @@ LOT_BYTES = 1 << 17
 PAGE_SLOTS = 1024
 # Tables start at 32 MB, and double whenever the corpus has this many tokens for each bucket of the largest.
 MIN_TABLE_BITS, TOKENS_PER_BUCKET = 18, 256
+_LOWER_WITH_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower()
 
 
 @dataclass(frozen=True)
@@ -101,8 +102,10 @@ def score_texts(documents: DataFrame, model: MixingModel, base: Unigrams) -> Dat
 
 def _token_streams(texts: Iterable[bytes]) -> Iterator[bytes]:
     for text in texts:
-        spaced = filter(None, (b" ".join(piece.lower().split()) for piece in cut(text)))
-        yield b" ".join([*spaced, END_MARK])
+        spaced = text.translate(_LOWER_WITH_SPACES) + b" "
+        while len(closer := spaced.replace(b"  ", b" ")) < len(spaced):
+            spaced = closer
+        yield spaced.lstrip() + END_MARK
 
 
 def _lots(texts: pa.Array) -> Iterator[Blocks]:

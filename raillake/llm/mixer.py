@@ -101,8 +101,8 @@ def slot_count(table_bits: int) -> int:
 def count(blocks: Blocks, counts: np.ndarray, table_bits: int) -> None:
     """Add the half bytes of some texts to the counts of their contexts."""
     amounts = blocks.real.ravel().astype(counts.dtype)
-    for slots in _slots(blocks.data, table_bits):
-        np.add.at(counts, slots, amounts)
+    for first, slots in _slots(blocks.data, table_bits):
+        np.add.at(counts[first:], slots, amounts)
 
 
 def code(blocks: Blocks, lanes: np.ndarray, predictors: Predictors, start: State) -> tuple[np.ndarray, State]:
@@ -112,12 +112,12 @@ def code(blocks: Blocks, lanes: np.ndarray, predictors: Predictors, start: State
     """
     # Blocks, halves of a byte, predictors, bytes; each number packs the four bits of the half.
     odds = np.empty((len(blocks.real), 2, PREDICTORS, BLOCK_BYTES), np.int32)
-    for row, slots in enumerate(_slots(blocks.data, predictors.table_bits)):
-        odds[:, row % 2, row // 2] = predictors.odds.take(slots, mode="clip").reshape(-1, BLOCK_BYTES)
+    for row, (first, slots) in enumerate(_slots(blocks.data, predictors.table_bits)):
+        odds[:, row % 2, row // 2] = predictors.odds[first:].take(slots, mode="wrap").reshape(-1, BLOCK_BYTES)
         if row == 2 * (PREDICTORS - 1):
-            gates = predictors.gates.take(slots >> 4).reshape(-1, 1, 1, BLOCK_BYTES) * np.uint32(0x01010101)
-    data = blocks.data.reshape(-1, BLOCK_BYTES)
-    against = _AGAINST.take(np.stack([data >> 4, data & 15], axis=1)) * blocks.real[:, None]
+            gates = predictors.gates[first >> 4 :].take(slots >> 4, mode="wrap")
+    data, gates = blocks.data.reshape(-1, BLOCK_BYTES), gates.reshape(-1, 1, 1, BLOCK_BYTES) * np.uint32(0x01010101)
+    against = _AGAINST.take(np.stack([data >> 4, data & 15], axis=1), mode="wrap") * blocks.real[:, None]
     per_bit = [packed.view(np.int8) for packed in (odds, gates, against)]
 
     order = np.argsort(-lanes, kind="stable")
@@ -145,33 +145,35 @@ def _code_block(
     odds, against, opened = odds.astype(np.float32), against.astype(np.float32), (gates == _GATES).astype(np.float32)
     offers = (weights / ODDS_STEPS) @ odds
     mixed = np.einsum("lhgb,lgb->lhb", offers, opened[:, 0])
-    np.clip(mixed, -ODDS_LIMIT, ODDS_LIMIT, out=mixed)
+    mixed.clip(-ODDS_LIMIT, ODDS_LIMIT, out=mixed)
     cells = (np.rint(mixed) + centres).astype(np.intp)
-    mixed += corrections.take(cells, mode="clip")
+    mixed += corrections.take(cells, mode="wrap")
 
     odds_of_miss = np.exp(np.multiply(mixed, against, out=mixed), out=mixed)
     inverse_chance = odds_of_miss + 1
     errors = np.multiply(against, odds_of_miss / inverse_chance, out=against)
 
-    gradient = np.multiply(errors[:, :, None], opened, out=offers) @ odds.swapaxes(2, 3)
+    gradient = np.vecdot(np.multiply(errors[:, :, None], opened, out=offers)[:, :, :, None], odds[:, :, None])
     weights -= np.minimum(np.maximum(WEIGHT_RATE / ODDS_STEPS * gradient, -LARGEST_STEP), LARGEST_STEP)
     np.subtract.at(corrections.reshape(-1), cells.ravel(), MAP_RATE * errors.ravel())
-    return np.log2(inverse_chance, out=inverse_chance).sum(axis=(1, 2))
+    return np.log2(inverse_chance[:, 0] * inverse_chance[:, 1]).sum(axis=1)
 
 
-def _slots(data: np.ndarray, table_bits: int) -> Iterator[np.ndarray]:
-    """For each predictor, the slots of all first halves of bytes and then those of all second halves."""
+def _slots(data: np.ndarray, table_bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each predictor, the slots of all first halves of bytes and then those of all second halves.
+
+    They count from the first slot of the predictor's table, which comes with them, and last until the next are made.
+    """
     high, low = (data >> 4).astype(np.uint32), (data & 15).astype(np.uint32)
-    halves, first = ((np.uint32(0), high), (_stir(high + 1), low)), 0
+    known, narrow, slots, first = _stir(high + 1), np.empty_like(high), np.empty(len(data), np.intp), 0
     for context, shrink in zip(_contexts(data), TABLE_SHRINKS):
-        for known, half in halves:
-            slots = context + known
-            slots >>= 32 - table_bits + shrink
-            slots += first
-            slots <<= 4
-            slots |= half
-            yield slots.astype(np.intp)
-        first += 1 << table_bits - shrink
+        for half in (high, low):
+            hashes = context if half is high else np.add(context, known, out=narrow)
+            np.right_shift(hashes, 32 - table_bits + shrink, out=narrow)
+            narrow <<= 4
+            slots[:] = np.bitwise_or(narrow, half, out=narrow)
+            yield first, slots
+        first += 16 << table_bits - shrink
 
 
 def _contexts(data: np.ndarray) -> Iterator[np.ndarray]:

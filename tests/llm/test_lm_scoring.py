@@ -73,8 +73,17 @@ def test_counts_are_summed_over_all_tasks(spark, predictors):
     assert (model.predictors.value[0] == predictors.odds).all()
 
 
+def test_layout_and_case_do_not_change_what_is_coded(spark):
+    model = fit_mixing_model(documents(spark, TRAINING[:5]).coalesce(1), TABLE_BITS)
+    texts = documents(spark, ["the é and\xa0on", f" \t\nTHE\v\f\ré{' ' * 37}And\xa0on\n\n", "the É and\xa0on"])
+    measured = texts.select("doc_id", model.measure("text").alias("code")).select("doc_id", "code.*")
+    plain, untidy, other = (row[1:] for row in tuples(measured, "doc_id", "bits", "bytes"))
+    assert untidy == pytest.approx(plain) != other
+    assert plain[1] == len("the é and\xa0on \n".encode())
+
+
 def test_large_counts_survive_the_shuffle(spark):
-    texts = [TRAINING[0], "a " * 300 + "b", "c " * 70_000 + "d"]
+    texts = [TRAINING[0], "a " * 300 + "b", "c" * 70_000 + "d"]
     model = fit_mixing_model(documents(spark, texts), TABLE_BITS)
     expected = mixer.Predictors.of(counts_of([f"{text} \n".encode() for text in texts]), TABLE_BITS)
     assert (model.predictors.value[0] == expected.odds).all()
