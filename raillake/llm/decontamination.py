@@ -2,8 +2,10 @@
 
 Items are cut into entries of a BM25 index. Every passage of every document queries it with block-max WAND for
 all entries above a threshold, and each item retrieved is verified by how much of its question and of its
-answer the document repeats. Words are runs of letters and digits, so case, punctuation and layout hide nothing.
-The index goes to the documents, whose texts are never shuffled.
+answer the document repeats. A partial copy can score below any useful threshold, so the whole document also
+queries an index of the items' runs of words, which retrieves every item that verification could accept.
+Words are runs of letters and digits, so case, punctuation and layout hide nothing.
+The indexes go to the documents, whose texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ class Matching:
     ``min_bm25`` of what its own words would score. A word of an item is repeated if it lies in a run of
     ``run_words`` that the document has too. The document matches if ``min_overlap`` of both the question's and
     the answer's words are repeated, or any ``telling_stretch`` of the item's words in a row, which is no accident.
+    An item that shares enough runs with a document for that is retrieved whatever its entries score.
     """
 
     entry_words: int = 32
@@ -138,7 +141,7 @@ def _postings(worded: DataFrame, words: int, entries: int, matching: Matching) -
 
 
 class _Shard:
-    """Some items as tasks hold them: their index, and their runs of words for verifying."""
+    """Some items as tasks hold them: their two indexes, and their runs of words for verifying."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, matching: Matching):
         items = items.sort_by("item")
@@ -155,7 +158,20 @@ class _Shard:
         weights, terms = postings["weight"].to_numpy(), postings["term"].to_numpy()
         impacts = np.ceil(FULL_SCORE * weights / np.bincount(entries, weights)[entries]).astype(np.int64)
         self.item_of_entry, self.terms = item[firsts], Vocabulary(terms)
-        self.index = BlockMaxIndex(self.terms.find(terms)[1], entries, impacts)
+        self.posted, self.impacts, self.entry_starts = self.terms.find(terms)[1], impacts, np.append(firsts, len(terms))
+        self.index = BlockMaxIndex(self.posted, entries, impacts)
+        self.run_terms, self.run_index = self._index_runs(item_of_word)
+
+    def _index_runs(self, item_of_word: np.ndarray) -> tuple[Vocabulary, BlockMaxIndex]:
+        """Index the items by their runs, such that the fewest runs that can make a match earn the full score."""
+        rules = self.matching
+        places = spans(self.starts, self.lengths - rules.run_words + 1)
+        terms = Vocabulary(self.runs[places])
+        pairs, counts = np.unique(terms.find(self.runs[places])[1] << 32 | item_of_word[places], return_counts=True)
+        fewest_words = np.minimum(np.floor(rules.min_overlap * self.lengths), rules.telling_stretch)
+        fewest_runs = np.ceil(fewest_words / rules.run_words).clip(1)
+        impacts = np.ceil(FULL_SCORE * counts / fewest_runs[pairs & 0xFFFFFFFF]).astype(np.int64)
+        return terms, BlockMaxIndex(pairs >> 32, pairs & 0xFFFFFFFF, impacts)
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The matches of batches of ``doc_id`` and ``text``."""
@@ -166,8 +182,8 @@ class _Shard:
                 yield from self._verify(batch["doc_id"][done:], words, *self._retrieve(words))
                 done += len(texts)
 
-    def _retrieve(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text and item such that a passage of the one retrieves an entry of the other, with the best score."""
+    def _passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the passage and of the term for each distinct pair, and where each text's passages end."""
         counts = np.bincount(words.rows)
         halves = -(-counts // self.matching.entry_words)
         known, terms = self.terms.find(words.hashes)
@@ -176,14 +192,35 @@ class _Shard:
         # A word is in the passage that its half begins and, unless that is its text's first, in the one before.
         asked = ((np.cumsum(halves) - halves)[rows] + half) << 32 | terms
         asked = distinct(np.concatenate([asked, asked[half > 0] - (1 << 32)]))
+        return asked >> 32, asked & 0xFFFFFFFF, np.cumsum(halves)
+
+    def _retrieve(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text and each item that it retrieves, with the best score of an entry, or 0 if only runs led to it."""
+        passages, terms, ends = self._passages(words)
         threshold = max(1, math.floor(self.matching.min_bm25 * FULL_SCORE))
-        passages, entries, scores = self.index.search(asked >> 32, asked & 0xFFFFFFFF, threshold)
+        passages, entries, scores = self.index.search(passages, terms, threshold)
+        pairs = np.searchsorted(ends, passages, side="right") << 32 | self.item_of_entry[entries]
 
-        pairs = np.searchsorted(np.cumsum(halves), passages, side="right") << 32 | self.item_of_entry[entries]
+        known, terms = self.run_terms.find(_run_hashes(words.hashes, words.rows, self.matching.run_words, beyond=0))
+        asked = distinct(words.rows[known] << 32 | terms)
+        rows, items, _ = self.run_index.search(asked >> 32, asked & 0xFFFFFFFF, FULL_SCORE)
+
+        pairs, scores = np.append(pairs, rows << 32 | items), np.append(scores, np.zeros_like(rows))
         order = np.lexsort((-scores, pairs))
         best = order[run_starts(pairs[order])]
         return pairs[best] >> 32, pairs[best] & 0xFFFFFFFF, np.minimum(scores[best] / FULL_SCORE, 1)
 
+    def _best_score(self, words: Words, row: int, item: int) -> float:
+        """The best score of an entry of the item in a passage of the text, however low it is."""
+        text = slice(*np.searchsorted(words.rows, [row, row + 1]))
+        passages, terms, _ = self._passages(Words(*(column[text] for column in words)))
+        best = 0
+        for entry in range(*np.searchsorted(self.item_of_entry, [item, item + 1])):
+            start, end = self.entry_starts[entry : entry + 2]
+            places = start + np.searchsorted(self.posted[start : end - 1], terms)
+            best = np.bincount(passages, self.impacts[places] * (self.posted[places] == terms)).max(initial=best)
+        return min(best / FULL_SCORE, 1)
+
     def _verify(
         self, ids: pa.Array, words: Words, rows: np.ndarray, items: np.ndarray, scores: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
@@ -192,13 +229,15 @@ class _Shard:
         present = _run_hashes(words.hashes[suspect], words.rows[suspect], rules.run_words, beyond=0)
         present = np.sort(present + scramble(words.rows[suspect]))
         for start, end in runs(np.cumsum(self.lengths[items]) // WORDS_VERIFIED_AT_ONCE):
-            row, item = rows[start:end], items[start:end]
+            row, item, score = rows[start:end], items[start:end], scores[start:end]
             repeated = self._repeated_words(present, row, item)
             question, answer = self._overlaps(repeated, item)
             is_telling = _longest_stretches(repeated, self.lengths[item]) >= rules.telling_stretch
-            columns = [ids.take(row), self.ids.take(item), scores[start:end], question, answer]
-            candidates = pa.record_batch(columns, ["doc_id", "item_id", *_FIGURES])
-            yield candidates.filter(is_telling | (np.minimum(question, answer) >= rules.min_overlap))
+            is_match = is_telling | (np.minimum(question, answer) >= rules.min_overlap)
+            for unscored in np.flatnonzero(is_match & (score == 0)):
+                score[unscored] = self._best_score(words, row[unscored], item[unscored])
+            columns = [ids.take(row), self.ids.take(item), score, question, answer]
+            yield pa.record_batch(columns, ["doc_id", "item_id", *_FIGURES]).filter(is_match)
 
     def _repeated_words(self, present: np.ndarray, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
         """For the words of each item in turn, whether they lie in a run that the text beside it has too."""

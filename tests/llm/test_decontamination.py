@@ -99,3 +99,38 @@ def test_the_query_finds_the_documents_that_contain_an_item(spark, larger_sample
     expected = {number: [item for item, words in items if words in text] for number, text in texts.items()}
     assert any(expected.values())
     assert dict(tuples(benchmark_contamination(spark, larger_sample_dir), "doc_id", "item_ids")) == expected
+
+
+def test_a_telling_stretch_is_found_at_every_offset_of_an_item(spark):
+    words = [f"word{place}" for place in range(60)]
+    items = split_items(spark.createDataFrame([(0, " ".join(words))], "item_id bigint, text string"))
+    stretches = [range(start, start + size) for size in range(12, 26) for start in range(61 - size)]
+    copies = [" ".join(words[place] for place in stretch) for stretch in stretches]
+    texts = [f"{prose(number, number % 70)} {copy} {prose(copy, 20)}" for number, copy in enumerate(copies)]
+    found = dict(tuples(find_matches(documents(spark, texts), items), "doc_id", "bm25"))
+    assert list(found) == [number for number, stretch in enumerate(stretches) if len(stretch) >= 13]
+    # The item has two entries of 30 words that all weigh the same.
+    shares = {number: max(Counter(place // 30 for place in stretches[number]).values()) / 30 for number in found}
+    assert found == pytest.approx(shares, abs=1e-4)
+
+
+def test_the_matches_are_those_of_verifying_every_pair(spark):
+    draws = np.random.default_rng(0)
+    items = [prose(size, size).split() for size in (4, 7, 12, 16, 24, 40, 90)] + [["ha", "ho"] * 9 + prose(1).split()]
+
+    def patchwork(item):
+        parts = (item[start : start + draws.integers(4, 10)] for start in draws.integers(0, len(item), 6))
+        return [word for part in parts for word in [*part, *["gap"] * draws.choice([1, 70])]]
+
+    def is_match(text, item):
+        held = {tuple(text[start : start + 4]) for start in range(len(text) - 3)}
+        starts = [start for start in range(len(item) - 3) if tuple(item[start : start + 4]) in held]
+        marks = "".join("x" if any(0 <= place - start < 4 for start in starts) else " " for place in range(len(item)))
+        asked = math.ceil(0.75 * len(item))
+        return "x" * 13 in marks or all(2 * part.count("x") >= len(part) for part in (marks[:asked], marks[asked:]))
+
+    texts = [patchwork(item) for item in items * 30]
+    expected = [(n, m) for n, text in enumerate(texts) for m, item in enumerate(items) if is_match(text, item)]
+    benchmark = split_items(documents(spark, map(" ".join, items)).withColumnRenamed("doc_id", "item_id"))
+    assert 50 < len(expected) < len(texts)
+    assert tuples(find_matches(documents(spark, map(" ".join, texts)), benchmark), "doc_id", "item_id") == expected
