@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from raillake.operators.joins import lookup
+from raillake.operators.joins import lookup, union_all
 from raillake.operators.ranking import number_rows
 from raillake.runtime import stage
 
@@ -23,6 +24,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+_WHOLE_RECORD = rf"\A\x{{FEFF}}?+{_FIELD}(?:,{_FIELD})*+\z"
 _OWN_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
@@ -50,7 +53,7 @@ def read_csv_by_name(
     aliases: Mapping[str, str] | None = None,
     position: str | None = None,
     file_name: str | None = None,
-    line_breaks: bool = True,
+    line_breaks: bool | None = True,
 ) -> DataFrame:
     """Read files and folders whose headers may differ, matching columns to ``schema`` by name.
 
@@ -63,6 +66,7 @@ def read_csv_by_name(
         numbered by file path and by their place in the file.
     :param file_name: a column that is filled with the file's own name where a file lacks it.
     :param line_breaks: whether quoted values may span lines. Only files without can be split among tasks.
+        ``None`` finds that out for each file, at the cost of one more pass, which tasks share.
     """
     headers = stage(_headers(spark, paths), "csv-headers")
     layouts = headers.groupBy("layout", "header").agg(F.min("_file").alias("example")).collect()
@@ -75,7 +79,13 @@ def read_csv_by_name(
             raise LayoutError(f"{example} lacks the required column(s) {', '.join(absent)}")
         sources[layout] = {file_name: "_name", **fields}
 
-    fields = _fields(spark, paths, max(len(layout.header) for layout in layouts), line_breaks)
+    scan = partial(_fields, spark, paths, max(len(layout.header) for layout in layouts))
+    if line_breaks is None and (unsplittable := _files_with_line_breaks(spark, paths)):
+        # Spark applies a filter on the path to its list of files, so each scan opens only its own.
+        is_whole = F.col("_file").isin(unsplittable)
+        fields = union_all([scan(True).where(is_whole), scan(False).where(~is_whole)])
+    else:
+        fields = scan(bool(line_breaks))
     fields = lookup(fields, headers, ["_file"]) if len(layouts) > 1 else fields.withColumn("layout", F.lit(*sources))
     converted = []
     for column in schema:
@@ -106,6 +116,13 @@ def _first_record(uri: str) -> list[str] | None:
         return next(filter(any, records), None)
 
 
+def _files_with_line_breaks(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The files with a line that may not be a whole record, because a quoted value does not end where a field does."""
+    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    open_ended = lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD))
+    return [path for (path,) in open_ended.select("_metadata.file_path").distinct().collect()]
+
+
 def _fields(spark: SparkSession, paths: Sequence[str], width: int, line_breaks: bool) -> DataFrame:
     """All files in one scan, with fields named by their place and with where each row comes from."""
     reader = spark.read.schema(", ".join(f"_{index} string" for index in range(width)))

@@ -13,20 +13,23 @@ from raillake.sources.files import Files
 from raillake.sources.tables import SCHEMAS, has_table, read_table
 
 
-def read_csv_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_csv_exports(spark: SparkSession, paths: Sequence[str], line_breaks: bool | None = None) -> DataFrame:
     """Combine CSV files and folders by column name, keeping every trip column as text.
 
     Files may order their columns freely and lack any but ``trip_id``. Unless they bring ``row_id``
     and ``file_name`` themselves, rows are numbered in file order and named after their file.
+
+    A file is split among tasks unless its quoted values span lines. The files are searched for such values
+    first, unless ``line_breaks`` declares whether there are any.
     """
     landed = StructType.fromDDL(SCHEMAS["trip_exports"])
     schema = StructType([column for column in landed if column.name != "exported_at"])
     return read_csv_by_name(
-        spark, paths, schema, required=["trip_id"], position="row_id", file_name="file_name"
+        spark, paths, schema, required=["trip_id"], position="row_id", file_name="file_name", line_breaks=line_breaks
     )
 
 
-def read_exports(spark: SparkSession, location: str) -> DataFrame:
+def read_exports(spark: SparkSession, location: str, line_breaks: bool | None = None) -> DataFrame:
     """Read the ``trip_exports`` table under ``location``, or else CSV files.
 
     Those are taken from its folder ``trip_exports`` if there is one, so that other inputs can lie beside.
@@ -34,4 +37,4 @@ def read_exports(spark: SparkSession, location: str) -> DataFrame:
     if has_table(spark, location, "trip_exports"):
         return spread(read_table(spark, location, "trip_exports"), "row_id")
     own_folder = f"{location}/trip_exports"
-    return read_csv_exports(spark, [own_folder if Files(spark, location).exists(own_folder) else location])
+    return read_csv_exports(spark, [own_folder if Files(spark, location).exists(own_folder) else location], line_breaks)

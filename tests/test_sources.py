@@ -8,7 +8,7 @@ from raillake.plans.feeds.jobs import gtfs_calendar_frequency, gtfs_trip_endpoin
 from raillake.runtime import settings
 from raillake.sources.code_lists import read_code_lists
 from raillake.sources.delimited import LayoutError, read_written_csv, write_csv
-from raillake.sources.exports import read_csv_exports
+from raillake.sources.exports import read_csv_exports, read_exports
 from raillake.sources.gtfs import read_gtfs
 from raillake.sources.night import read_night_documents
 from raillake.sources.tables import WEEKDAYS
@@ -70,6 +70,21 @@ def test_a_file_without_line_breaks_is_split_among_tasks(spark, tmp_path):
         assert tuples(feed.trips, "line_no", "trip_id") == [(line + 1, f"t{999 - line}") for line in range(200)]
 
 
+@pytest.mark.parametrize("other", ["one line", "two\nlines", 'a "quote",\r\nthen more'])
+def test_exports_are_split_among_tasks_unless_their_values_span_lines(spark, tmp_path, other):
+    quoted = other.replace('"', '""')
+    plain = "".join(f'"t, ""{line}""",{line}\r\n' for line in range(200))
+    files = {
+        "plain.csv": f'\N{BYTE ORDER MARK}"trip_id",row_id\r\n{plain}',
+        "other [100%].csv": "row_id,gauge,trip_id\n" + "".join(f'{line},56","{quoted}"\n' for line in range(200, 300)),
+    }
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        rows = read_exports(spark, write_files(tmp_path, files))
+        tasks = {task for line, task in rows.selectExpr("row_id", "spark_partition_id()").collect() if line < 200}
+        assert len(tasks) > 4
+        assert tuples(rows, "row_id", "trip_id") == [(n, f't, "{n}"' if n < 200 else other) for n in range(300)]
+
+
 def test_weekly_patterns_are_read_from_a_bundle(spark, tmp_path):
     calendar = f"service_id,{','.join(WEEKDAYS)},start_date,end_date\n007,0,0,0,0,0,1,1,20260601,20260607\n"
     found = gtfs_calendar_frequency(spark, write_files(tmp_path, BUNDLE | {"calendar.txt": calendar}))
