@@ -31,6 +31,8 @@ LOT_BYTES = 1 << 17
 PAGE_SLOTS = 1024
 # Tables start at 32 MB, and double whenever the corpus has this many tokens for each bucket of the largest.
 MIN_TABLE_BITS, TOKENS_PER_BUCKET = 18, 256
+# They also double with the vocabulary: a word adds about 2.5 new prefixes, and each of those takes two buckets.
+BUCKETS_PER_WORD = 5
 _LOWER_WITH_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower()
 
 
@@ -61,14 +63,15 @@ class MixingModel:
 
 
 def fit_models(documents: DataFrame, max_table_bits: int = 20) -> tuple[MixingModel, Unigrams]:
-    """Fit both models of :func:`score_texts` on every ``text``, with context tables that grow with the corpus.
+    """Fit both models of :func:`score_texts` on every ``text``, with tables that grow with size and vocabulary.
 
     Every task holds the tables, so ``max_table_bits`` bounds them: 20 is 127 MB, and each further bit doubles
     that. Beyond the bound all text is still counted, but more contexts share a bucket.
     """
     base = fit_unigrams(documents)
-    earned_bits = (base.tokens // TOKENS_PER_BUCKET).bit_length() - 1
-    return fit_mixing_model(documents, min(max(earned_bits, MIN_TABLE_BITS), max_table_bits)), base
+    for_tokens = (base.tokens // TOKENS_PER_BUCKET).bit_length() - 1
+    for_words = (base.distinct * BUCKETS_PER_WORD).bit_length()
+    return fit_mixing_model(documents, min(max(for_tokens, for_words, MIN_TABLE_BITS), max_table_bits)), base
 
 
 def fit_mixing_model(documents: DataFrame, table_bits: int = MIN_TABLE_BITS, warm_up_texts: int = 400) -> MixingModel:

@@ -100,6 +100,12 @@ def test_tables_grow_with_the_corpus_up_to_their_bound_and_predict_better(spark,
     assert bits_of(grown, unseen) < bits_of(bounded, unseen)
 
 
+def test_tables_grow_with_the_vocabulary_of_a_small_corpus(spark):
+    texts = [" ".join(f"w{number}" for number in range(start, 60_000, 20)) for start in range(20)]
+    model, _ = fit_models(documents(spark, texts).coalesce(1))
+    assert mixer.Predictors(*model.predictors.value).table_bits > lm_scoring.MIN_TABLE_BITS
+
+
 def test_odd_rows_are_scored_and_rare_tokens_found_in_the_table(spark):
     training = [*TRAINING, None, "É\xa0x " + "y" * 100]
     usual = prose(105, 100)
