@@ -1,9 +1,9 @@
 """Language-model scores by online logistic context mixing.
 
-Spark sums the counts of the bit predictors over the whole training corpus. Each text is then coded on its
-own: the mixer starts from the same state and keeps learning along the text, so a score depends neither on
-the partitioning nor on the other texts scored. What is coded is the sequence of tokens: each word, with A to
-Z in lower case, followed by one space, and then an end mark.
+Spark sums the counts of the bit predictors, and averages the mixer's starting state, over the whole training corpus.
+Each text is then coded on its own: the mixer starts from the same state and keeps learning along the text, so a
+score depends neither on the partitioning nor on the other texts scored. What is coded is the sequence of tokens:
+each word, with A to Z in lower case, followed by one space, and then an end mark.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raillake.llm.batches import WHITE_SPACE, encoded, pieces
+from raillake.llm.batches import ROW_BYTES, WHITE_SPACE, encoded, pieces
 from raillake.llm.mixer import Blocks, Predictors, State, code, count, slot_count
 from raillake.llm.unigrams import Unigrams, fit_unigrams
 
 END_MARK = b"\n"
-# Lots of this size stay in the processor's cache. In a longer text the mixer starts afresh after as many bytes.
+# Lots of this size stay in the processor's cache. A longer text is coded in pieces, each from the state of the last.
 LOT_BYTES = 1 << 17
+# The starting state is the mean of lanes that each learn from about this much text. A task runs a group in lockstep.
+LANE_BYTES, LANES_PER_GROUP = 1 << 19, 16
 # Counts are shuffled in pages of this many slots, each as the narrowest integers that hold its counts.
 PAGE_SLOTS = 1024
 # Tables start at 32 MB, and double whenever the corpus has this many tokens for each bucket of the largest.
@@ -53,9 +56,9 @@ class MixingModel:
             # Texts of like length keep the lanes of a lot busy to the end.
             order = np.argsort(pc.binary_length(texts).fill_null(0).to_numpy())
             raw = texts.cast(pa.large_binary())
-            for rows, held in pieces(_token_streams(raw[row].as_py() or b"" for row in order), LOT_BYTES):
-                blocks = Blocks.of(held)
-                np.add.at(bits, order[rows], code(blocks, blocks.per_text, predictors, self.start)[0])
+            streams = _token_streams(raw[row].as_py() or b"" for row in order)
+            for rows, held, taken in _code_pieces(streams, predictors, self.start):
+                np.add.at(bits, order[rows], taken)
                 np.add.at(sizes, order[rows], [len(piece) for piece in held])
             return pa.StructArray.from_arrays([bits, sizes], ["bits", "bytes"])
 
@@ -74,21 +77,31 @@ def fit_models(documents: DataFrame, max_table_bits: int = 20) -> tuple[MixingMo
     return fit_mixing_model(documents, min(max(for_tokens, for_words, MIN_TABLE_BITS), max_table_bits)), base
 
 
-def fit_mixing_model(documents: DataFrame, table_bits: int = MIN_TABLE_BITS, warm_up_texts: int = 400) -> MixingModel:
+def fit_mixing_model(documents: DataFrame, table_bits: int = MIN_TABLE_BITS) -> MixingModel:
     """Count the contexts of every ``text`` (null: empty) in tables of up to ``2 ** table_bits`` buckets.
 
-    The mixer's starting state is learned by coding a bounded sample: a tenth of the texts that fit one lot,
-    but at most ``warm_up_texts``. Their own counts are left out meanwhile, or it would overrate long contexts.
+    The mixer's starting state is learned by coding every distinct text once. The texts are halved by hash, and
+    each half is coded with the counts of the other, since its own would make the mixer overrate long contexts.
     Without documents, every bit starts at even odds.
     """
     if not 12 <= table_bits <= 24:
         raise ValueError("table_bits must be from 12 to 24.")
-    texts = documents.select("text")
-    counts = _context_counts(texts, table_bits)
-    draw = F.xxhash64("text")
-    sample = texts.where((F.octet_length("text") < LOT_BYTES) & (draw % 10 == 0)).orderBy(draw).limit(warm_up_texts)
-    start = _warm_up(sample.toArrow()["text"].combine_chunks(), counts, table_bits)
-    return MixingModel(documents.sparkSession.sparkContext.broadcast(tuple(Predictors.of(counts, table_bits))), start)
+
+    def shared(counts: np.ndarray) -> Broadcast:
+        return documents.sparkSession.sparkContext.broadcast(_Packed(Predictors.of(counts, table_bits)))
+
+    texts, is_first = documents.select(F.coalesce("text", F.lit("")).alias("text")), F.xxhash64("text") < 0
+    sizes = dict(texts.groupBy(is_first).agg(F.sum(F.octet_length("text") + ROW_BYTES)).collect())
+    counts, learned = np.zeros(slot_count(table_bits), np.float32), []
+    for half in (False, True):
+        counted = _context_counts(texts.where(is_first != half), table_bits)
+        others = shared(counted)
+        counts += counted
+        del counted
+        if half in sizes:
+            learned.append(_learned_sums(texts.where(is_first == half), sizes[half], others))
+        others.destroy()
+    return MixingModel(shared(counts), _mean_state(sum(learned)) if learned else State.untrained())
 
 
 def score_texts(documents: DataFrame, model: MixingModel, base: Unigrams) -> DataFrame:
@@ -103,6 +116,21 @@ def score_texts(documents: DataFrame, model: MixingModel, base: Unigrams) -> Dat
     return base.complete(measured).withColumns(figures).drop("code")
 
 
+@dataclass(frozen=True)
+class _Packed:
+    """Predictors that travel compressed and arrive as a tuple, since every executor keeps a broadcast on its disk."""
+
+    predictors: Predictors
+
+    def __reduce__(self) -> tuple:
+        odds, *rest = self.predictors
+        return _unpacked, (pa.compress(odds.view(np.uint8), "zstd", asbytes=True), odds.nbytes, *rest)
+
+
+def _unpacked(odds: bytes, size: int, gates: np.ndarray, table_bits: int) -> tuple:
+    return np.frombuffer(pa.decompress(odds, size, "zstd"), np.int32), gates, table_bits
+
+
 def _token_streams(texts: Iterable[bytes]) -> Iterator[bytes]:
     for text in texts:
         spaced = text.translate(_LOWER_WITH_SPACES) + b" "
@@ -115,6 +143,22 @@ def _lots(texts: pa.Array) -> Iterator[Blocks]:
     return (Blocks.of(held) for _, held in pieces(_token_streams(encoded(texts)), LOT_BYTES))
 
 
+def _code_pieces(
+    streams: Iterable[bytes], predictors: Predictors, start: State
+) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
+    """Lots of pieces: the numbers of their texts, the pieces and their bits. A text's pieces hand their state on."""
+    last_row, last = -1, start
+    for rows, held in pieces(streams, LOT_BYTES):
+        # Two pieces of one text cannot be coded side by side.
+        for first, end in pairwise([0, *(np.flatnonzero(np.diff(rows) == 0) + 1), len(rows)]):
+            blocks, states = Blocks.of(held[first:end]), start.repeated(end - first)
+            if rows[first] == last_row:
+                states.weights[0], states.corrections[0] = last.weights[-1], last.corrections[-1]
+            bits, last = code(blocks, blocks.per_text, predictors, states)
+            last_row = rows[end - 1]
+            yield rows[first:end], held[first:end], bits
+
+
 def _context_counts(texts: DataFrame, table_bits: int) -> np.ndarray:
     """Each task fills tables of its own; their pages are summed across the cluster and only the sums collected."""
 
@@ -156,12 +200,37 @@ def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]
             yield number, np.frombuffer(page, f"u{len(page) // PAGE_SLOTS}")
 
 
-def _warm_up(sample: pa.Array, counts: np.ndarray, table_bits: int) -> State:
-    own = np.zeros_like(counts)
-    for blocks in _lots(sample):
-        count(blocks, own, table_bits)
-    others = np.subtract(counts, own, out=own).clip(0, out=own)
-    predictors, state = Predictors.of(others, table_bits), State.untrained()
-    for blocks in _lots(sample):
-        _, state = code(blocks, blocks.per_text.sum(keepdims=True), predictors, state)
-    return state
+def _learned_sums(texts: DataFrame, size: int, others: Broadcast) -> np.ndarray:
+    """The bytes in the distinct texts, and then the sum of the lanes' last states, each times the bytes it coded.
+
+    Texts are hashed into groups and ordered by hash within them, so the partitioning changes nothing.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A crowd of copies then reaches its group once per batch.
+        return (pa.record_batch({"text": batch["text"].unique()}) for batch in batches)
+
+    def learn(group: pa.Table) -> pa.Table:
+        held = group.sort_by("draw")["text"].unique()
+        lanes = min(math.ceil((pc.sum(pc.binary_length(held)).as_py() + 1) / LANE_BYTES), LANES_PER_GROUP)
+        predictors, states, coded = Predictors(*others.value), State.untrained().repeated(lanes), np.zeros(lanes)
+        for blocks in _lots(held):
+            idlest = np.argsort(coded, kind="stable")[: len(blocks.real)]
+            edges = np.arange(len(idlest) + 1) * len(blocks.real) // len(idlest)
+            _, last = code(blocks, np.diff(edges), predictors, State(*(part[idlest] for part in states)))
+            states.weights[idlest], states.corrections[idlest] = last
+            coded[idlest] += np.add.reduceat(blocks.real.sum(axis=1), edges[:-1])
+        sums = coded @ np.hstack([np.ones((lanes, 1)), *(part.reshape(lanes, -1) for part in states)])
+        return pa.table({"place": np.arange(len(sums)), "total": sums})
+
+    drawn = texts.mapInArrow(thin_out, "text string").withColumn("draw", F.xxhash64("text"))
+    groups = math.ceil(size / (LANE_BYTES * LANES_PER_GROUP))
+    grouped = drawn.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int")).repartitionById(groups, "group")
+    sums = grouped.groupBy("group").applyInArrow(learn, "place bigint, total double")
+    return sums.groupBy("place").agg(F.sum("total").alias("total")).toArrow().sort_by("place")["total"].to_numpy()
+
+
+def _mean_state(sums: np.ndarray) -> State:
+    blank = State.untrained()
+    means = np.split((sums[1:] / sums[0]).astype(np.float32), [blank.weights.size])
+    return State(*(mean.reshape(part.shape) for mean, part in zip(means, blank)))

@@ -92,6 +92,10 @@ class State(NamedTuple):
         weights = np.full((1, 2, GATES, PREDICTORS), 1 / PREDICTORS, np.float32)
         return cls(weights, np.zeros((1, 8, MAP_CELLS), np.float32))
 
+    def repeated(self, lanes: int) -> State:
+        """Copies of a single lane."""
+        return State(*(np.repeat(part, lanes, axis=0) for part in self))
+
 
 def slot_count(table_bits: int) -> int:
     """The number of counts in all tables together."""
@@ -106,9 +110,9 @@ def count(blocks: Blocks, counts: np.ndarray, table_bits: int) -> None:
 
 
 def code(blocks: Blocks, lanes: np.ndarray, predictors: Predictors, start: State) -> tuple[np.ndarray, State]:
-    """Code runs of ``lanes`` blocks, each on its own from the state ``start``.
+    """Code runs of ``lanes`` blocks, each on its own from ``start``, which has one state for all or one for each.
 
-    Returns the bits that each lane takes, and the lanes' last states, longest lane first.
+    Returns the bits that each lane takes, and the lanes' last states.
     """
     # Blocks, halves of a byte, predictors, bytes; each number packs the four bits of the half.
     odds = np.empty((len(blocks.real), 2, PREDICTORS, BLOCK_BYTES), np.int32)
@@ -123,14 +127,15 @@ def code(blocks: Blocks, lanes: np.ndarray, predictors: Predictors, start: State
     order = np.argsort(-lanes, kind="stable")
     firsts, bits = (np.cumsum(lanes) - lanes)[order], np.zeros(len(lanes))
     # An unpickled array has a copy of its dtype, which sends ``ufunc.at`` down a path that is ten times slower.
-    weights, corrections = (np.repeat(part, len(lanes), axis=0).view(np.float32) for part in start)
+    weights, corrections = (part[order % len(part)].view(np.float32) for part in start)
     centres = _MAP_CENTRES + np.arange(len(lanes), dtype=np.float32)[:, None, None] * (8 * MAP_CELLS)
     for step, running in enumerate(np.searchsorted(-lanes[order], -np.arange(lanes.max())).tolist()):
         block = (part.take(firsts[:running] + step, axis=0) for part in per_bit)
         bits[:running] += _code_block(*block, weights[:running], corrections[:running], centres[:running])
     # Padding has no sign, so it was coded at exactly one bit per bit.
     padding = np.add.reduceat(np.count_nonzero(~blocks.real, axis=1), np.cumsum(lanes) - lanes)
-    return bits[np.argsort(order)] - 8 * padding, State(weights, corrections)
+    places = np.argsort(order)
+    return bits[places] - 8 * padding, State(weights[places], corrections[places])
 
 
 def _code_block(

@@ -106,6 +106,27 @@ def test_tables_grow_with_the_vocabulary_of_a_small_corpus(spark):
     assert mixer.Predictors(*model.predictors.value).table_bits > lm_scoring.MIN_TABLE_BITS
 
 
+def test_the_starting_state_is_learned_from_long_texts_however_they_are_partitioned(spark):
+    texts = documents(spark, [prose(number, 25_000) for number in range(6)])
+    first, second = (fit_mixing_model(texts.repartition(tasks), TABLE_BITS).start for tasks in (1, 3))
+    assert not np.allclose(first.weights, mixer.State.untrained().weights)
+    assert all(map(np.allclose, first, second))
+
+
+def test_every_distinct_text_teaches_the_starting_state_once(spark, predictors):
+    texts = [prose(number, 10) for number in range(500)]
+    crowded, shared = documents(spark, texts + texts[:1] * 500), spark.sparkContext.broadcast(tuple(predictors))
+    assert lm_scoring._learned_sums(crowded, 1 << 24, shared)[0] == sum(len(text) + 2 for text in texts)
+
+
+def test_a_long_text_keeps_what_the_mixer_has_learned(spark, predictors):
+    texts = [prose(107, 40_000, "ru"), f"a {'я' * 100_000}", prose(108)]
+    model = lm_scoring.MixingModel(spark.sparkContext.broadcast(tuple(predictors)), mixer.State.untrained())
+    measured = documents(spark, texts).coalesce(1).select("doc_id", model.measure("text")["bits"].alias("bits"))
+    in_one_go = bits_of(predictors, *(f"{text} \n".encode() for text in texts))
+    assert [bits for _, bits in tuples(measured)] == pytest.approx(in_one_go, rel=2e-3)
+
+
 def test_odd_rows_are_scored_and_rare_tokens_found_in_the_table(spark):
     training = [*TRAINING, None, "É\xa0x " + "y" * 100]
     usual = prose(105, 100)
