@@ -2,7 +2,8 @@
 
 Besides a weight per term, the machine learns a weight for every pair of terms. It can therefore find an
 insult toxic beside the mention of one group and harmless beside another word, which no sum of weights can.
-The terms of a text are the hashes of its distinct words and of their first four letters.
+The terms of a text are the hashes of its distinct words and of their first four letters. Telling and common
+terms are features of their own; all others are hashed into shared ones, so that any term can count in a pair.
 """
 
 from __future__ import annotations
@@ -25,12 +26,15 @@ TERM_BITS = 40
 SIGNIFICANT = 10.83
 # A term needs the more evidence the commoner it is in harmless texts, and the rarer in toxic ones.
 COMMON_PENALTY, RARE_PENALTY = 0.01, 0.0005
+# Shared features tell in pairs, which takes large factors, so they bear only a part of those penalties.
+# But they are many, and one that few toxic texts hold is probably there by chance.
+SHARED_PART, CHANCE_PENALTY = 0.3, 0.2
 _TERM_MASK = (1 << TERM_BITS) - 1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed terms that count, and the machine over their numbers."""
+    """The hashed terms with a feature of their own, and the machine over those features and then the shared ones."""
 
     terms: Vocabulary
     machine: Machine
@@ -45,9 +49,7 @@ class ToxicityModel:
         return toxicity(text)
 
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, terms = _terms(texts)
-        known, numbers = self.terms.find(terms)
-        rows, features = _once_per_row(rows[known], numbers)
+        rows, features = _features(*_terms(texts), self.terms, len(self.machine.weights) - len(self.terms))
         return self.machine.probabilities(features, np.bincount(rows, minlength=len(texts)))
 
 
@@ -59,38 +61,46 @@ def fit_toxicity(
     common_terms: int = 256,
     rank: int = 8,
     seed: int = 0,
+    shared_buckets: int = 16_384,
 ) -> ToxicityModel:
     """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     The sample is bounded: at most ``rows_per_class`` documents of each label, chosen by hash. Spark counts
-    their terms, and the model keeps at most ``telling_terms`` that depend most on the label, plus the
-    ``common_terms`` commonest ones, which may matter in pairs only. ``rank`` is the number of factors per
-    term; 0 gives a linear model.
+    their terms. At most ``telling_terms`` that depend most on the label, plus the ``common_terms`` commonest
+    ones, get a feature each, and every other term is hashed into one of ``shared_buckets`` more. ``rank`` is
+    the number of factors per feature; 0 gives a linear model.
 
     Rows with a null id or label teach nothing, equal examples count once, and a document labelled both
     ways is toxic. Unless both labels occur, every text scores about 0. Other columns are ignored.
     """
+    if shared_buckets < 1:
+        raise ValueError("shared_buckets must be 1 at least.")
     examples = stage(_examples(documents, labels, rows_per_class, seed), "toxicity-examples")
     totals = dict(examples.groupBy("toxic").count().collect())
     if len(totals) < 2:
-        harmless = Machine(bias=np.array([-20.0]), weights=np.zeros(0), factors=np.zeros((0, 0)))
+        harmless = Machine(bias=np.array([-20.0]), weights=np.zeros(1), factors=np.zeros((0, 1)))
         return ToxicityModel(Vocabulary(np.zeros(0, np.int64)), harmless)
 
-    counts = _chosen_terms(examples, totals, telling_terms, common_terms).toArrow().sort_by("term")
-    terms = Vocabulary(counts["term"].to_numpy())
+    terms = Vocabulary(_chosen_terms(examples, totals, telling_terms, common_terms).toArrow()["term"].to_numpy())
 
     @F.arrow_udf("array<int>")
     def numbered(lists: pa.Array) -> pa.Array:
-        known, numbers = terms.find(lists.flatten().to_numpy())
-        return as_lists(lists.value_parent_indices().to_numpy()[known], numbers.astype(np.int32), len(lists))
+        held = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        rows, features = _features(*held, terms, shared_buckets)
+        return as_lists(rows, features.astype(np.int32), len(lists))
 
     sample = examples.select("toxic", numbered("terms").alias("features"), F.xxhash64("toxic", "terms").alias("draw"))
     sample = sample.orderBy("draw").limit(2 * rows_per_class).toArrow()
-    features = sample["features"].combine_chunks()
-    in_clean, in_toxic = counts["in_clean"].to_numpy(), counts["in_toxic"].to_numpy()
+    lists, toxic = sample["features"].combine_chunks(), sample["toxic"].to_numpy()
+    features, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    in_clean, in_toxic = (
+        np.bincount(features[np.repeat(toxic == label, sizes)], minlength=len(terms) + shared_buckets)
+        for label in (0, 1)
+    )
     penalties = COMMON_PENALTY * (in_clean + 0.5) / totals[0] + RARE_PENALTY / (in_toxic + 1)
-    rows = features.flatten().to_numpy(), features.value_lengths().to_numpy(), sample["toxic"].to_numpy()
-    return ToxicityModel(terms, fit_machine(*rows, penalties, rank, seed))
+    shared = slice(len(terms), None)
+    penalties[shared] = SHARED_PART * penalties[shared] + CHANCE_PENALTY / (in_toxic[shared] + 1) ** 2
+    return ToxicityModel(terms, fit_machine(features, sizes, toxic, penalties, rank, seed))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -119,7 +129,7 @@ def _examples(documents: DataFrame, labels: DataFrame, rows_per_class: int, seed
 
 
 def _chosen_terms(examples: DataFrame, totals: dict[int, int], telling: int, common: int) -> DataFrame:
-    """The terms that the model keeps, with the numbers of toxic and of clean examples that hold them."""
+    """The terms with a feature of their own, with the numbers of toxic and of clean examples that hold them."""
     counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
     holding, everything = F.col("in_toxic") + F.col("in_clean"), sum(totals.values())
@@ -138,6 +148,14 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(words.rows, 2), np.concatenate([words.hashes, words.stems]) & _TERM_MASK
 
 
+def _features(rows: np.ndarray, terms: np.ndarray, chosen: Vocabulary, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distinct features: the numbers of its chosen terms, and after those the buckets of its others."""
+    features = len(chosen) + terms % buckets
+    known, numbers = chosen.find(terms)
+    features[known] = numbers
+    return _once_per_row(rows, features)
+
+
 def _once_per_row(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     both = distinct(rows << TERM_BITS | terms)
     return both >> TERM_BITS, both & _TERM_MASK

@@ -1,5 +1,6 @@
 """The factorization machine against its definition, and toxicity by held-out accuracy."""
 
+import random
 import zlib
 from itertools import combinations
 
@@ -61,6 +62,17 @@ def test_pairs_are_learned_that_linear_weights_miss(spark, model):
     assert accuracy(model) > 0.95 and accuracy(fitted(spark, rank=0)) < 0.75
 
 
+def test_a_pair_of_rare_words_is_learned_though_neither_tells_alone(spark):
+    # Made-up texts. Each word of a pair is in 4% of them, and like all texts, half of those are toxic.
+    fillers, draws = [f"{number:03}x" for number in range(400)], random.Random(0)
+    kinds = [(f"{SLURS[slur]} {GROUPS[group]}", int(slur == group)) for slur in (0, 1) for group in (0, 1)]
+    cases = (kinds + [("snarf", 1), ("", 0)] * 23) * 100
+    texts = documents(spark, [" ".join([*draws.sample(fillers, 120), words]) for words, _ in cases])
+    labels = spark.createDataFrame([(number, toxic) for number, (_, toxic) in enumerate(cases[:4000])], LABELS)
+    scored = score_toxicity(texts.where("doc_id >= 4000 and doc_id % 50 < 4"), fit_toxicity(texts, labels))
+    assert np.mean([predicted == cases[number][1] for number, predicted in tuples(scored, "doc_id", "predicted")]) > 0.9
+
+
 def test_odd_rows_are_scored_and_long_texts_to_their_end(spark, model):
     long = "filler " * 300_000 + "GRUMPH, zorbs!"
     rows = [(0, None), (1, ""), (None, "grumph zorbs"), (2, "grumph quills"), (2, "grumph quills"), (3, long)]
