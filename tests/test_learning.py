@@ -179,6 +179,20 @@ def test_classes_are_told_apart_and_the_saved_model_repeats_its_probabilities(sp
     assert known[1:] == tuple(chances[0]) and sum(unseen[1:]) == pytest.approx(1)
 
 
+def test_a_forest_of_binned_rows_predicts_alike_after_loading(spark, odd_dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(ensembles, "ROWS_PER_TASK", 199)
+    rows = spark.createDataFrame(odd_dataset[1])
+    fitted = Candidate(FOREST, 2, bins=4).fit(rows)
+    with Store(spark, tmp_path).commit() as commit:
+        fitted.save(commit)
+    loaded = load_model(commit)
+    assert [len(points) for points in loaded.cuts] == [3, 0]
+    assert sum(grove.getNumTrees for grove in loaded.parameters.stages) == 100
+    before, after = (tuples(model.predict(rows), "trip_id", TARGET, "prediction") for model in (fitted, loaded))
+    assert before == after and np.corrcoef(list(zip(*after))[1:])[0, 1] > 0.7
+    assert ensembles.importances(loaded.parameters).sum() == pytest.approx(1)
+
+
 def test_a_named_model_must_exist(spark, sample_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="model"):
         jobs.frequency_predict_batch(spark, sample_dir, models=str(tmp_path))
