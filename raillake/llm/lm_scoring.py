@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raillake.llm.batches import ROW_BYTES, WHITE_SPACE, encoded, pieces
-from raillake.llm.mixer import Blocks, Predictors, State, code, count, slot_count
+from raillake.llm.mixer import Blocks, Predictors, State, code, count, gates_of, odds_and_totals, slot_count
 from raillake.llm.unigrams import Unigrams, fit_unigrams
 
 END_MARK = b"\n"
@@ -32,12 +32,16 @@ LOT_BYTES = 1 << 17
 LANE_BYTES, LANES_PER_GROUP = 1 << 19, 16
 # Counts are shuffled in pages of this many slots, each as the narrowest integers that hold its counts.
 PAGE_SLOTS = 1024
+# This many pages at a time are turned into predictors and compressed.
+PAGES_PER_PART = 256
 # Tables start at 32 MB, and double whenever the corpus has this many tokens for each bucket of the largest.
 MIN_TABLE_BITS, TOKENS_PER_BUCKET = 18, 256
 # They also double with the vocabulary: a word adds about 2.5 new prefixes, and each of those takes two buckets.
 BUCKETS_PER_WORD = 5
 _LOWER_WITH_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower()
 
+Pages = dict[int, np.ndarray]
+
 
 @dataclass(frozen=True)
 class MixingModel:
@@ -87,17 +91,15 @@ def fit_mixing_model(documents: DataFrame, table_bits: int = MIN_TABLE_BITS) ->
     if not 12 <= table_bits <= 24:
         raise ValueError("table_bits must be from 12 to 24.")
 
-    def shared(counts: np.ndarray) -> Broadcast:
-        return documents.sparkSession.sparkContext.broadcast(_Packed(Predictors.of(counts, table_bits)))
+    def shared(counts: Sequence[Pages]) -> Broadcast:
+        return documents.sparkSession.sparkContext.broadcast(_Packed.of(counts, table_bits))
 
     texts, is_first = documents.select(F.coalesce("text", F.lit("")).alias("text")), F.xxhash64("text") < 0
     sizes = dict(texts.groupBy(is_first).agg(F.sum(F.octet_length("text") + ROW_BYTES)).collect())
-    counts, learned = np.zeros(slot_count(table_bits), np.float32), []
+    counts, learned = [], []
     for half in (False, True):
-        counted = _context_counts(texts.where(is_first != half), table_bits)
-        others = shared(counted)
-        counts += counted
-        del counted
+        counts.append(_context_counts(texts.where(is_first != half), table_bits))
+        others = shared(counts[-1:])
         if half in sizes:
             learned.append(_learned_sums(texts.where(is_first == half), sizes[half], others))
         others.destroy()
@@ -120,15 +122,34 @@ def score_texts(documents: DataFrame, model: MixingModel, base: Unigrams) -> Dat
 class _Packed:
     """Predictors that travel compressed and arrive as a tuple, since every executor keeps a broadcast on its disk."""
 
-    predictors: Predictors
+    odds: list[bytes]
+    gates: np.ndarray
+    table_bits: int
+
+    @classmethod
+    def of(cls, counts: Sequence[Pages], table_bits: int) -> _Packed:
+        """The predictors of the summed counts, made part by part so that only tasks hold the tables at full size."""
+        odds, totals, pages = [], [], range(slot_count(table_bits) // PAGE_SLOTS)
+        for first in pages[::PAGES_PER_PART]:
+            numbers = pages[first : first + PAGES_PER_PART]
+            sums = np.zeros((len(numbers), PAGE_SLOTS), np.float32)
+            for counted in counts:
+                for page, number in zip(sums, numbers):
+                    page += np.float32(counted.get(number, 0))
+            part, part_totals = odds_and_totals(sums)
+            odds.append(pa.compress(part.view(np.uint8), "zstd").to_pybytes())
+            totals.append(part_totals)
+        return cls(odds, gates_of(np.concatenate(totals), table_bits), table_bits)
 
     def __reduce__(self) -> tuple:
-        odds, *rest = self.predictors
-        return _unpacked, (pa.compress(odds.view(np.uint8), "zstd", asbytes=True), odds.nbytes, *rest)
+        return _unpacked, (self.odds, self.gates, self.table_bits)
 
 
-def _unpacked(odds: bytes, size: int, gates: np.ndarray, table_bits: int) -> tuple:
-    return np.frombuffer(pa.decompress(odds, size, "zstd"), np.int32), gates, table_bits
+def _unpacked(parts: list[bytes], gates: np.ndarray, table_bits: int) -> tuple:
+    odds, step = np.empty(slot_count(table_bits), np.int32), PAGES_PER_PART * PAGE_SLOTS
+    for place, part in zip(np.split(odds, range(step, len(odds), step)), parts):
+        place[:] = np.frombuffer(pa.decompress(part, place.nbytes, "zstd"), np.int32)
+    return odds, gates, table_bits
 
 
 def _token_streams(texts: Iterable[bytes]) -> Iterator[bytes]:
@@ -159,7 +180,7 @@ def _code_pieces(
             yield rows[first:end], held[first:end], bits
 
 
-def _context_counts(texts: DataFrame, table_bits: int) -> np.ndarray:
+def _context_counts(texts: DataFrame, table_bits: int) -> Pages:
     """Each task fills tables of its own; their pages are summed across the cluster and only the sums collected."""
 
     def count_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,10 +201,7 @@ def _context_counts(texts: DataFrame, table_bits: int) -> np.ndarray:
 
     schema = "page bigint, counts binary"
     sums = texts.mapInArrow(count_pages, schema).repartition("page").mapInArrow(add_pages, schema)
-    counts = np.zeros(slot_count(table_bits), np.float32)
-    for number, page in _pages(sums.toArrow().to_batches()):
-        counts.reshape(-1, PAGE_SLOTS)[number] = page
-    return counts
+    return dict(_pages(sums.toArrow().to_batches()))
 
 
 def _page_batches(pages: Iterable[tuple[int, np.ndarray]], at_once: int = 512) -> Iterator[pa.RecordBatch]:

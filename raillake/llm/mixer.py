@@ -65,19 +65,8 @@ class Predictors(NamedTuple):
     @classmethod
     def of(cls, counts: np.ndarray, table_bits: int) -> Predictors:
         """Turn the counts of half bytes into predictions of bits."""
-        odds, totals = [], []
-        for buckets in np.array_split(counts.reshape(-1, 16), 64):
-            path = np.empty((len(buckets), 16, 4), np.int8)
-            for place in reversed(range(4)):
-                zeros, ones = buckets[:, 0::2], buckets[:, 1::2]
-                steps = np.rint(ODDS_STEPS * np.log((ones + 0.4) / (zeros + 0.4))).clip(-127, 127)
-                path[:, :, place] = np.repeat(steps, 16 >> place, axis=1)
-                buckets = zeros + ones
-            odds.append(path.view(np.int32).ravel())
-            totals.append(buckets.ravel())
-        totals = np.concatenate(totals)
-        levels = np.multiply(GATE_LEVELS, np.median(totals[-(1 << table_bits) :]) + 1)
-        return cls(np.concatenate(odds), np.searchsorted(levels, totals).astype(np.uint8), table_bits)
+        odds, totals = map(np.concatenate, zip(*map(odds_and_totals, np.array_split(counts.reshape(-1, 16), 64))))
+        return cls(odds, gates_of(totals, table_bits), table_bits)
 
 
 class State(NamedTuple):
@@ -102,6 +91,24 @@ def slot_count(table_bits: int) -> int:
     return sum(16 << table_bits - shrink for shrink in TABLE_SHRINKS)
 
 
+def odds_and_totals(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For any run of whole buckets, the packed log-odds of each slot and the total count of each bucket."""
+    buckets = counts.reshape(-1, 16)
+    path = np.empty((len(buckets), 16, 4), np.int8)
+    for place in reversed(range(4)):
+        zeros, ones = buckets[:, 0::2], buckets[:, 1::2]
+        steps = np.rint(ODDS_STEPS * np.log((ones + 0.4) / (zeros + 0.4))).clip(-127, 127)
+        path[:, :, place] = np.repeat(steps, 16 >> place, axis=1)
+        buckets = zeros + ones
+    return path.view(np.int32).ravel(), buckets.ravel()
+
+
+def gates_of(totals: np.ndarray, table_bits: int) -> np.ndarray:
+    """The gate that each bucket opens, given the totals of all."""
+    levels = np.multiply(GATE_LEVELS, np.median(totals[-(1 << table_bits) :]) + 1)
+    return np.searchsorted(levels, totals).astype(np.uint8)
+
+
 def count(blocks: Blocks, counts: np.ndarray, table_bits: int) -> None:
     """Add the half bytes of some texts to the counts of their contexts."""
     amounts = blocks.real.ravel().astype(counts.dtype)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -89,6 +90,19 @@ def test_large_counts_survive_the_shuffle(spark):
     assert (model.predictors.value[0] == expected.odds).all()
 
 
+def test_fitting_never_holds_a_whole_table_outside_the_tasks(spark):
+    tracemalloc.start()
+    try:
+        model = fit_mixing_model(documents(spark, TRAINING).coalesce(1), 20)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    counts = np.zeros(mixer.slot_count(20), np.float32)
+    mixer.count(mixer.Blocks.of([f"{text} \n".encode() for text in TRAINING]), counts, 20)
+    assert peak < counts.nbytes
+    assert all(map(np.array_equal, model.predictors.value, mixer.Predictors.of(counts, 20)))
+
+
 def test_tables_grow_with_the_corpus_up_to_their_bound_and_predict_better(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "MIN_TABLE_BITS", 12)
     monkeypatch.setattr(lm_scoring, "TOKENS_PER_BUCKET", 1)
