@@ -42,7 +42,8 @@ def maintain_warehouse(
     trips = sightings.agg(F.count("*").alias("copies"), F.expr("coalesce(min(recorded), min(row_id)) as row_id"))
 
     def load(commit: Commit, batch: DataFrame) -> None:
-        batch = materialize(batch)
+        # Left as read, each file's rows would stay in one task through cleaning and every join that is broadcast.
+        batch = materialize(batch.repartition(F.coalesce("row_id", "so_far.row_id")))
         rows = standardise(batch.where("so_far is null").drop("so_far"))
         _advance(commit, rows, stream_id(store, name), accept_late_rows)
         # A trip came before if the stream has counted more copies of it than this batch brings.

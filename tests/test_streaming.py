@@ -11,7 +11,7 @@ from raillake.operators.dedup import thin_copies
 from raillake.plans.warehouse.integrity import key_report, require_sound_keys
 from raillake.plans.warehouse.jobs import warehouse_refresh
 from raillake.plans.warehouse.model import TABLES
-from raillake.runtime import shared_folder, together
+from raillake.runtime import settings, shared_folder, together
 from raillake.sources.files import Files
 from raillake.sources.store import Commit, Store
 from raillake.streaming import jobs, runner, warehouse
@@ -171,3 +171,17 @@ def test_a_metric_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, monke
     lose_checkpoints(monkeypatch)
     with pytest.raises(RuntimeError, match="checkpoint .* is lost"):
         jobs.status_volume_stream(spark, inbox, f"{inbox}/out")
+
+
+def test_the_rows_of_one_export_file_are_shared_among_tasks(spark, tmp_path, monkeypatch):
+    sizes, extend = [], warehouse.extend_warehouse
+
+    def noted(commit, rows, *rest):
+        sizes.extend(rows.rdd.glom().map(len).collect())
+        extend(commit, rows, *rest)
+
+    monkeypatch.setattr(warehouse, "extend_warehouse", noted)
+    inbox = add_files(tmp_path, trip_exports=[export(number) for number in range(400)], code_lists=[])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert jobs.warehouse_stream_load(spark, inbox, f"{inbox}/out").count() == 400
+    assert sum(sizes) == 400 and max(sizes) < 100
