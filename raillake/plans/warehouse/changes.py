@@ -2,13 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raillake.plans.warehouse.model import SERVICE_COLUMNS
+from raillake.operators.joins import sift, union_all
+from raillake.plans.warehouse.model import ENDS, LINE, SERVICE_COLUMNS, TABLES
+from raillake.plans.warehouse.reading import PublishedWarehouse
+from raillake.runtime import TIGHT, stage, together
 
 CHANGES = "service_changes"
 _KEY, *_COMPARED = SERVICE_COLUMNS
+# The readable columns that each id of a stored service stands for.
+_NAMED_BY = {
+    "id_ligne": (*LINE, "type_train"),
+    "id_source": ("nom_source",),
+    **{f"id_gare_{end}": (f"gare_{end}", f"pays_{end}", f"nom_pays_{end}") for end in ENDS},
+}
+
+
+def differing_services(old: PublishedWarehouse, new: PublishedWarehouse) -> list[DataFrame]:
+    """Each warehouse's readable services that the other lacks or has otherwise, and now and then an equal one.
+
+    Services are paired as stored, and only these meet their dimensions. Ids mean nothing across warehouses, so
+    each pair of an old and a new id is spelled out and compared once, for all services that have it.
+    """
+    sides = {"old": old, "new": new}
+    own = [name for name in _COMPARED if name in TABLES["desserte"].columns]
+    stored = F.struct(*own, *_NAMED_BY)
+    before, after = (warehouse.table("desserte").select(_KEY, stored.alias(side)) for side, warehouse in sides.items())
+    pairs = stage(before.join(after, _KEY, "full"), "paired-services", TIGHT)
+    is_alike = F.expr(" and ".join(["old is not null", "new is not null", *(f"old.{n} <=> new.{n}" for n in own)]))
+    found, alike = [pairs.where(~is_alike)], pairs.where(is_alike)
+    renamings = together(pairs.sparkSession, [partial(_renamings, alike, column, sides) for column in _NAMED_BY])
+    for column, renaming in zip(_NAMED_BY, renamings):
+        renamed, alike = sift(alike.withColumn("ids", _ids(column)), renaming, "ids")
+        found.append(renamed.drop("ids"))
+    differing = stage(union_all(found), "differing-services", TIGHT)
+    return [warehouse.readable(differing.select(_KEY, f"{side}.*")) for side, warehouse in sides.items()]
+
+
+def _ids(column: str) -> Column:
+    return F.expr(f"struct(old.{column} as old, new.{column} as new)").alias("ids")
+
+
+def _renamings(pairs: DataFrame, column: str, sides: Mapping[str, PublishedWarehouse]) -> DataFrame:
+    """The ``ids`` that paired services have in ``column``, where the old and the new one read differently."""
+    met, names = pairs.select(_ids(column)).distinct(), _NAMED_BY[column]
+    for side, warehouse in sides.items():
+        named = warehouse.readable(met.withColumn(column, F.col("ids")[side]), *met.columns, *names)
+        met = named.select(*met.columns, F.struct(*names).alias(side))
+    return stage(met.where("not old <=> new").select("ids"), "renamings")
 
 
 def service_changes(old: DataFrame, new: DataFrame) -> DataFrame:

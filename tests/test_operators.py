@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from raillake.operators import joins
 from raillake.operators.dedup import keep_first
 from raillake.operators.graph import cheapest_paths, connected_components
-from raillake.operators.joins import lookup
+from raillake.operators.joins import having_key, lookup, sift
 from raillake.operators.patterns import match_patterns
 from raillake.operators.profile import estimated_profile, exact_profile, histograms
 from raillake.operators.ranking import number_rows
@@ -185,3 +186,13 @@ def test_histogram_edges_are_exact(spark):
         ("wide", 2, 0.3, 0.4, 1),
         ("wide", 3, 0.4, 0.5, 1),
     ]
+
+
+def test_a_sieve_passes_every_listed_key_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_BITS", 256)
+    rows = spark.range(1000).selectExpr("id", "string(nullif(id, 0)) as key")
+    listed = rows.where("id < 20").select("key")
+    suspects, others = (tuples(part, "id") for part in sift(rows, listed, "key"))
+    assert sorted(suspects + others) == tuples(rows, "id")
+    assert suspects[:20] == [(number,) for number in range(20)] and 20 < len(suspects) < 150
+    assert tuples(having_key(rows, listed, "key"), "id") == suspects[1:20]
