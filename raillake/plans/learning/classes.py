@@ -27,6 +27,7 @@ class ClassModel:
     bounds: list[int]
     encoding: Encoding
     forest: PipelineModel
+    cuts: ensembles.Cuts = None
 
     @classmethod
     def fit(cls, train: DataFrame, bounds: list[int]) -> ClassModel:
@@ -35,19 +36,22 @@ class ClassModel:
             raise ValueError(f"The classes must begin at ascending, positive frequencies, not at {bounds}.")
         encoding = learn_encoding(train)
         rows = encoding.apply(train).withColumns({"label": _class_number(bounds).cast("double"), "draw": draw("fit")})
-        return cls(bounds, encoding, ensembles.fit_class_forest(with_features(rows, encoding), len(CLASSES), SEED))
+        cuts = ensembles.learn_cuts(rows)
+        forest = ensembles.fit_class_forest(with_features(rows, encoding, cuts), len(CLASSES), SEED)
+        return cls(bounds, encoding, forest, cuts)
 
     @classmethod
     def load(cls, snapshot: Snapshot) -> ClassModel:
         """Load the class model that a store holds."""
         metadata = load_metadata(snapshot, CLASS_MODEL)
         forest = ensembles.load(snapshot.spark, f"{snapshot.folder(CLASS_MODEL)}/parameters")
-        return cls(metadata["bounds"], Encoding.load(snapshot, metadata["encoding"]), forest)
+        return cls(metadata["bounds"], Encoding.load(snapshot, metadata["encoding"]), forest, metadata.get("cuts"))
 
     def save(self, commit: Commit) -> None:
         """Replace the store's class model, with its encoding and bounds."""
         ensembles.save(commit.spark, self.forest, f"{commit.new_folder(CLASS_MODEL)}/parameters")
-        save_metadata(commit, CLASS_MODEL, self.encoding, {"classes": CLASSES, "bounds": self.bounds})
+        described = {"classes": CLASSES, "bounds": self.bounds, "cuts": self.cuts}
+        save_metadata(commit, CLASS_MODEL, self.encoding, described)
 
     def true_class(self) -> Column:
         """The class of a row whose frequency is known."""
@@ -55,7 +59,8 @@ class ClassModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_class``, the lower one on a tie, and the probability of each class."""
-        scored = ensembles.class_probabilities(with_features(self.encoding.apply(rows), self.encoding), self.forest)
+        featured = with_features(self.encoding.apply(rows), self.encoding, self.cuts)
+        scored = ensembles.class_probabilities(featured, self.forest)
         likeliest = F.expr("int(array_position(probabilities, array_max(probabilities))) - 1")
         return scored.select(
             *rows.columns,

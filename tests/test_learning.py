@@ -193,6 +193,19 @@ def test_a_forest_of_binned_rows_predicts_alike_after_loading(spark, odd_dataset
     assert ensembles.importances(loaded.parameters).sum() == pytest.approx(1)
 
 
+def test_a_class_forest_of_many_rows_counts_copies_and_predicts_alike_after_loading(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ensembles, "ROWS_PER_TASK", 100)
+    is_odd = F.col("trip_id") % 2
+    features = dict.fromkeys(NUMERIC, is_odd * 9.5) | dict.fromkeys(CATEGORICAL, is_odd.cast("string"))
+    rows = spark.range(400).toDF("trip_id").withColumns(features | {TARGET: is_odd * 4})
+    with Store(spark, tmp_path).commit() as commit:
+        ClassModel.fit(rows, [3, 6]).save(commit)
+    loaded = ClassModel.load(commit)
+    (forest,) = loaded.forest.stages
+    assert [tree._java_obj.rootNode().impurityStats().rawCount() for tree in forest.trees] == [2] * 30
+    assert tuples(loaded.predict(rows.where("trip_id < 2")), "trip_id", *PROBABILITIES) == [(0, 1, 0, 0), (1, 0, 1, 0)]
+
+
 def test_a_named_model_must_exist(spark, sample_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="model"):
         jobs.frequency_predict_batch(spark, sample_dir, models=str(tmp_path))
