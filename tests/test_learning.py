@@ -14,7 +14,7 @@ from raillake.plans.learning import jobs, tuning
 from raillake.plans.learning.classes import CLASSES, PROBABILITIES, ClassModel
 from raillake.plans.learning.dataset import CATEGORICAL, NUMERIC, TARGET, with_split
 from raillake.plans.learning.encoding import learn_encoding
-from raillake.plans.learning.models import FOREST, RIDGE, Candidate, FrequencyModel, load_model
+from raillake.plans.learning.models import BOOSTED_TREES, FOREST, RIDGE, Candidate, FrequencyModel, load_model
 from raillake.plans.learning.scoring import FIELDS
 from raillake.sources.store import Store
 from raillake.streaming.jobs import frequency_predict_stream
@@ -206,6 +206,16 @@ def test_a_class_forest_of_many_rows_counts_copies_and_predicts_alike_after_load
     assert tuples(loaded.predict(rows.where("trip_id < 2")), "trip_id", *PROBABILITIES) == [(0, 1, 0, 0), (1, 0, 1, 0)]
 
 
+def test_boosting_on_many_rows_visits_those_of_one_bin_together(spark, monkeypatch):
+    monkeypatch.setattr(ensembles, "ROWS_PER_TASK", 100)
+    features = dict.fromkeys(NUMERIC, F.col("trip_id") * 1.5) | dict.fromkeys(CATEGORICAL, F.lit("same"))
+    rows = spark.range(400).toDF("trip_id").withColumns(features | {TARGET: F.expr("trip_id div 200")})
+    model = Candidate(BOOSTED_TREES, 1, bins=4).fit(rows)
+    root = model.parameters.stages[0].trees[0]._java_obj.rootNode().impurityStats()
+    assert (root.rawCount(), root.count()) == (4, 400)
+    assert tuples(model.predict(rows).select(TARGET, "prediction").distinct()) == [(0, 0), (1, 1)]
+
+
 def test_a_named_model_must_exist(spark, sample_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="model"):
         jobs.frequency_predict_batch(spark, sample_dir, models=str(tmp_path))
