@@ -193,6 +193,19 @@ def test_a_forest_of_binned_rows_predicts_alike_after_loading(spark, odd_dataset
     assert ensembles.importances(loaded.parameters).sum() == pytest.approx(1)
 
 
+def test_a_deep_forest_is_served_from_its_stored_table(spark, odd_dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(ensembles, "MOST_LEAVES", 100)
+    rows = spark.createDataFrame(odd_dataset[1]).coalesce(1)
+    with Store(spark, tmp_path).commit() as commit:
+        Candidate(FOREST, 30).fit(rows).save(commit)
+    loaded = load_model(commit)
+    assert all(str(tmp_path) in path for path in loaded.parameters.nodes.inputFiles())
+    scored = loaded.predict(rows).toPandas()
+    assert len(scored) == 200 and (scored.prediction - scored[TARGET]).abs().mean() < 0.1
+    new, newer = (loaded.predict(rows.withColumn("nom_operateur", F.lit(name))) for name in ("new", "newer"))
+    assert tuples(new, "trip_id", "prediction") == tuples(newer, "trip_id", "prediction")
+
+
 def test_a_class_forest_of_many_rows_counts_copies_and_predicts_alike_after_loading(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ensembles, "ROWS_PER_TASK", 100)
     is_odd = F.col("trip_id") % 2
