@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raillake.llm.batches import ROW_BYTES, WHITE_SPACE, encoded, pieces
-from raillake.llm.mixer import Blocks, Predictors, State, code, count, gates_of, odds_and_totals, slot_count
+from raillake.llm.mixer import Blocks, Predictors, State, adapt, code, count, gates_of, odds_and_totals, slot_count
 from raillake.llm.unigrams import Unigrams, fit_unigrams
 
 END_MARK = b"\n"
@@ -30,6 +30,8 @@ END_MARK = b"\n"
 LOT_BYTES = 1 << 17
 # The starting state is the mean of lanes that each learn from about this much text. A task runs a group in lockstep.
 LANE_BYTES, LANES_PER_GROUP = 1 << 19, 16
+# A task that counts sends whole tables however little it has read, so it takes this much text if there is enough.
+COUNTED_BYTES = 256 << 20
 # Counts are shuffled in pages of this many slots, each as the narrowest integers that hold its counts.
 PAGE_SLOTS = 1024
 # This many pages at a time are turned into predictors and compressed.
@@ -98,7 +100,7 @@ def fit_mixing_model(documents: DataFrame, table_bits: int = MIN_TABLE_BITS) ->
     sizes = dict(texts.groupBy(is_first).agg(F.sum(F.octet_length("text") + ROW_BYTES)).collect())
     counts, learned = [], []
     for half in (False, True):
-        counts.append(_context_counts(texts.where(is_first != half), table_bits))
+        counts.append(_context_counts(texts.where(is_first != half), sizes.get(not half, 0), table_bits))
         others = shared(counts[-1:])
         if half in sizes:
             learned.append(_learned_sums(texts.where(is_first == half), sizes[half], others))
@@ -180,7 +182,7 @@ def _code_pieces(
             yield rows[first:end], held[first:end], bits
 
 
-def _context_counts(texts: DataFrame, table_bits: int) -> Pages:
+def _context_counts(texts: DataFrame, size: int, table_bits: int) -> Pages:
     """Each task fills tables of its own; their pages are summed across the cluster and only the sums collected."""
 
     def count_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +202,8 @@ def _context_counts(texts: DataFrame, table_bits: int) -> Pages:
         yield from _page_batches(sums.items())
 
     schema = "page bigint, counts binary"
-    sums = texts.mapInArrow(count_pages, schema).repartition("page").mapInArrow(add_pages, schema)
+    tasks = max(math.ceil(size / COUNTED_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
+    sums = texts.coalesce(tasks).mapInArrow(count_pages, schema).repartition("page").mapInArrow(add_pages, schema)
     return dict(_pages(sums.toArrow().to_batches()))
 
 
@@ -235,7 +238,7 @@ def _learned_sums(texts: DataFrame, size: int, others: Broadcast) -> np.ndarray:
         for blocks in _lots(held):
             idlest = np.argsort(coded, kind="stable")[: len(blocks.real)]
             edges = np.arange(len(idlest) + 1) * len(blocks.real) // len(idlest)
-            _, last = code(blocks, np.diff(edges), predictors, State(*(part[idlest] for part in states)))
+            last = adapt(blocks, np.diff(edges), predictors, State(*(part[idlest] for part in states)))
             states.weights[idlest], states.corrections[idlest] = last
             coded[idlest] += np.add.reduceat(blocks.real.sum(axis=1), edges[:-1])
         sums = coded @ np.hstack([np.ones((lanes, 1)), *(part.reshape(lanes, -1) for part in states)])

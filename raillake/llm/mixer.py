@@ -10,7 +10,7 @@ A context owns one bucket of 16 counts for the first half of a byte, and one per
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -121,6 +121,28 @@ def code(blocks: Blocks, lanes: np.ndarray, predictors: Predictors, start: State
 
     Returns the bits that each lane takes, and the lanes' last states.
     """
+    bits = np.zeros(len(lanes))
+
+    def add_bits(running: np.ndarray, inverse_chance: np.ndarray) -> None:
+        bits[running] += np.log2(inverse_chance[:, 0] * inverse_chance[:, 1]).sum(axis=1)
+
+    last = adapt(blocks, lanes, predictors, start, add_bits)
+    # Padding has no sign, so it was coded at exactly one bit per bit.
+    padding = np.add.reduceat(np.count_nonzero(~blocks.real, axis=1), np.cumsum(lanes) - lanes)
+    return bits - 8 * padding, last
+
+
+def adapt(
+    blocks: Blocks,
+    lanes: np.ndarray,
+    predictors: Predictors,
+    start: State,
+    note: Callable[[np.ndarray, np.ndarray], None] | None = None,
+) -> State:
+    """The last states of :func:`code`, without the cost of counting bits.
+
+    After each step, ``note`` gets the numbers of the lanes that took it, and 1 over the chance of each of their bits.
+    """
     # Blocks, halves of a byte, predictors, bytes; each number packs the four bits of the half.
     odds = np.empty((len(blocks.real), 2, PREDICTORS, BLOCK_BYTES), np.int32)
     for row, (first, slots) in enumerate(_slots(blocks.data, predictors.table_bits)):
@@ -132,17 +154,17 @@ def code(blocks: Blocks, lanes: np.ndarray, predictors: Predictors, start: State
     per_bit = [packed.view(np.int8) for packed in (odds, gates, against)]
 
     order = np.argsort(-lanes, kind="stable")
-    firsts, bits = (np.cumsum(lanes) - lanes)[order], np.zeros(len(lanes))
+    firsts = (np.cumsum(lanes) - lanes)[order]
     # An unpickled array has a copy of its dtype, which sends ``ufunc.at`` down a path that is ten times slower.
     weights, corrections = (part[order % len(part)].view(np.float32) for part in start)
     centres = _MAP_CENTRES + np.arange(len(lanes), dtype=np.float32)[:, None, None] * (8 * MAP_CELLS)
     for step, running in enumerate(np.searchsorted(-lanes[order], -np.arange(lanes.max())).tolist()):
         block = (part.take(firsts[:running] + step, axis=0) for part in per_bit)
-        bits[:running] += _code_block(*block, weights[:running], corrections[:running], centres[:running])
-    # Padding has no sign, so it was coded at exactly one bit per bit.
-    padding = np.add.reduceat(np.count_nonzero(~blocks.real, axis=1), np.cumsum(lanes) - lanes)
+        inverse_chance = _code_block(*block, weights[:running], corrections[:running], centres[:running])
+        if note:
+            note(order[:running], inverse_chance)
     places = np.argsort(order)
-    return bits[places] - 8 * padding, State(weights[places], corrections[places])
+    return State(weights[places], corrections[places])
 
 
 def _code_block(
@@ -153,12 +175,13 @@ def _code_block(
     corrections: np.ndarray,
     centres: np.ndarray,
 ) -> np.ndarray:
-    """The bits that one block takes in each lane. ``weights`` and ``corrections`` then learn from it, in place."""
+    """1 over the chance of each bit of one block per lane. ``weights`` and ``corrections`` then learn, in place."""
     odds, against, opened = odds.astype(np.float32), against.astype(np.float32), (gates == _GATES).astype(np.float32)
     offers = (weights / ODDS_STEPS) @ odds
     mixed = np.einsum("lhgb,lgb->lhb", offers, opened[:, 0])
     mixed.clip(-ODDS_LIMIT, ODDS_LIMIT, out=mixed)
-    cells = (np.rint(mixed) + centres).astype(np.intp)
+    # Two casts that each run on vectors are quicker than one that does not.
+    cells = (np.rint(mixed) + centres).astype(np.int32).astype(np.intp)
     mixed += corrections.take(cells, mode="wrap")
 
     odds_of_miss = np.exp(np.multiply(mixed, against, out=mixed), out=mixed)
@@ -168,7 +191,7 @@ def _code_block(
     gradient = np.vecdot(np.multiply(errors[:, :, None], opened, out=offers)[:, :, :, None], odds[:, :, None])
     weights -= np.minimum(np.maximum(WEIGHT_RATE / ODDS_STEPS * gradient, -LARGEST_STEP), LARGEST_STEP)
     np.subtract.at(corrections.reshape(-1), cells.ravel(), MAP_RATE * errors.ravel())
-    return np.log2(inverse_chance[:, 0] * inverse_chance[:, 1]).sum(axis=1)
+    return inverse_chance
 
 
 def _slots(data: np.ndarray, table_bits: int) -> Iterator[tuple[int, np.ndarray]]:

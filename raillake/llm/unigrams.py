@@ -77,9 +77,14 @@ def fit_unigrams(documents: DataFrame, max_frequent: int = 1 << 22) -> Unigrams:
     return Unigrams(counts.where(is_frequent).toArrow().combine_chunks(), counts.where(~is_frequent), tokens, distinct)
 
 
+def _split(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, with an empty string wherever it does not begin or end with one."""
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The number of the text of each token, and the tokens: all words first and then all ends."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    split = _split(texts)
     words = split.flatten()
     real = pc.binary_length(words).to_numpy() > 0
     rows = np.concatenate([split.value_parent_indices().to_numpy()[real], np.arange(len(texts))])
@@ -89,7 +94,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in chunks(batch["text"], LOT_BYTES):
-            yield pa.record_batch(_tokens(texts)[1].value_counts().flatten(), ["token", "count"])
+            counts = pa.record_batch(_split(texts).flatten().value_counts().flatten(), ["token", "count"])
+            yield counts.filter(pc.not_equal(counts["token"], ""))
+            yield pa.record_batch([[END], [len(texts)]], schema=counts.schema)
 
 
 def _tally(texts: pa.Array, frequent: pa.Table) -> pa.StructArray:

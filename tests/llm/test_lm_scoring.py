@@ -74,6 +74,22 @@ def test_counts_are_summed_over_all_tasks(spark, predictors):
     assert (model.predictors.value[0] == predictors.odds).all()
 
 
+def test_small_partitions_share_the_tables_in_which_they_are_counted(spark, monkeypatch):
+    cores, tables = spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0)
+    texts = documents(spark, TRAINING).repartition(3 * cores).localCheckpoint()
+    monkeypatch.setattr(lm_scoring, "slot_count", lambda bits: tables.add(1) or mixer.slot_count(bits))
+    pages = lm_scoring._context_counts(texts, sum(map(len, TRAINING)), TABLE_BITS)
+    expected = counts_of([f"{text} \n".encode() for text in TRAINING]).reshape(-1, lm_scoring.PAGE_SLOTS)
+    assert tables.value == cores
+    assert all((pages.get(number, 0) == page).all() for number, page in enumerate(expected))
+
+
+def test_adapting_learns_what_coding_does(predictors):
+    blocks = mixer.Blocks.of([prose(seed, words).encode() for seed, words in ((101, 30), (102, 900))])
+    given = blocks, blocks.per_text, predictors, mixer.State.untrained()
+    assert all(map(np.array_equal, mixer.adapt(*given), mixer.code(*given)[1]))
+
+
 def test_layout_and_case_do_not_change_what_is_coded(spark):
     model = fit_mixing_model(documents(spark, TRAINING[:5]).coalesce(1), TABLE_BITS)
     texts = documents(spark, ["the é and\xa0on", f" \t\nTHE\v\f\ré{' ' * 37}And\xa0on\n\n", "the É and\xa0on"])
