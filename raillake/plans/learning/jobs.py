@@ -31,7 +31,7 @@ from raillake.plans.learning.models import (
 )
 from raillake.plans.warehouse.jobs import warehouse_refresh
 from raillake.plans.warehouse.reading import open_stored_warehouse, open_warehouse
-from raillake.runtime import materialize
+from raillake.runtime import materialize, stage
 from raillake.sources.store import Store
 from raillake.sources.tables import read_table
 
@@ -47,7 +47,8 @@ def _dataset(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _for_training(dataset: DataFrame) -> DataFrame:
-    return materialize(with_split(dataset))
+    """The rows with their split, stored by column, as each of a fit's passes reads only a few."""
+    return stage(with_split(dataset), "dataset")
 
 
 def _saved(candidate: Candidate, dataset: DataFrame, models: str | None) -> FrequencyModel:
@@ -307,7 +308,7 @@ def retrain_after_refresh(
     warehouse_refresh(spark, data_dir, warehouse, gtfs_location, night_location, run_at, run_id)
     dataset = _for_training(modelling_table(open_warehouse(spark, warehouse), "nom_source"))
     model = SERVING_FOREST.fit(dataset.where(in_split(TRAIN)))
-    scored = materialize(model.predict(dataset).select("nom_source", "split", TARGET, "prediction"))
+    scored = stage(model.predict(dataset).select("nom_source", "split", TARGET, "prediction"), "scored")
     with Store(spark, models).commit() as commit:
         commit.export_csv(DATASET, dataset.drop("nom_source", "split"))
         model.save(commit, {"metrics": [evaluation.held_out_metrics(scored).first().asDict()]})

@@ -229,6 +229,14 @@ def test_boosting_on_many_rows_visits_those_of_one_bin_together(spark, monkeypat
     assert tuples(model.predict(rows).select(TARGET, "prediction").distinct()) == [(0, 0), (1, 1)]
 
 
+def test_a_pass_over_the_training_rows_reads_only_its_columns(spark, odd_dataset):
+    rows = spark.createDataFrame(odd_dataset[1])
+    kept = jobs._for_training(rows)
+    assert tuples(kept) == tuples(with_split(rows))
+    plan = kept.select("distance_km")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<distance_km:double>" in plan
+
+
 def test_a_named_model_must_exist(spark, sample_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="model"):
         jobs.frequency_predict_batch(spark, sample_dir, models=str(tmp_path))
