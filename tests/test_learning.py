@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 from pathlib import Path
 
 import numpy as np
@@ -333,6 +334,24 @@ def test_the_first_listed_setting_wins_a_tie(spark):
     ]
 
 
+def test_boosting_is_refitted_while_its_folds_are_tried(spark, odd_dataset, monkeypatch):
+    grid, refitting = [Candidate(BOOSTED_TREES, 1), Candidate(BOOSTED_TREES, 2)], threading.Event()
+    fit = ensembles.fit_boosters
+
+    def one_tree(*given, **options):
+        refitting.set()
+        return fit(*given, trees=1, **options)
+
+    def tried(folds, family):
+        assert refitting.wait(60)
+        return [tuning.Trial(candidate, [1 / candidate.value]) for candidate in family]
+
+    monkeypatch.setattr(ensembles, "fit_boosters", one_tree)
+    monkeypatch.setattr(tuning, "_try_family", tried)
+    winner, (figures,) = tuning.compare_families(with_split(Store(spark, odd_dataset[0]).read(jobs.DATASET)), grid)
+    assert figures["setting"] == "depth=2" and winner.parameters.stages[0].trees[0].depth == 2
+
+
 def test_a_release_serves_the_family_with_the_lowest_test_error(
     spark, larger_sample_dir, exported, dataset, tmp_path, monkeypatch
 ):
