@@ -131,6 +131,27 @@ def stop(*_arguments, **_options):
     raise InterruptedError("stopped")
 
 
+def note_plans(spark, monkeypatch):
+    """Return a list that gains the optimised plan of every table that is written or checkpointed from now on."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan())
+        return rows
+
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return plans
+
+
+def scans(plans, folder):
+    """How often the plans scan a table that has ``folder`` in its path."""
+    leaves = [found.apply(n) for found in (plan.collectLeaves() for plan in plans) for n in range(found.size())]
+    paths = (leaf.relation().location().rootPaths() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    return sum(f"/{folder}" in path.toString() for path in paths)
+
+
 def shortest_paths(start, edges):
     """Dijkstra over ``(src, dst, cost)``: node to its lowest cost and then fewest legs."""
     best, queue = {}, [(0, 0, start)]
