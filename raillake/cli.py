@@ -47,7 +47,7 @@ def _add_parameters(command: ArgumentParser, job: Callable[..., DataFrame]) -> N
     for name, parameter in inspect.signature(job).parameters.items():
         kind = get_args(types[name])[0] if isinstance(types[name], UnionType) else types[name]
         option = f"--{name.replace('_', '-')}"
-        if kind is SparkSession:
+        if kind is SparkSession or parameter.kind is parameter.KEYWORD_ONLY:
             continue
         if kind is bool:
             command.add_argument(option, action="store_true")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raillake.operators.joins import sift, union_all
+from raillake.operators.joins import flag_candidates
 from raillake.plans.warehouse.model import ENDS, LINE, SERVICE_COLUMNS, TABLES
 from raillake.plans.warehouse.reading import PublishedWarehouse
 from raillake.runtime import TIGHT, stage, together
@@ -21,6 +21,8 @@ _NAMED_BY = {
     "id_source": ("nom_source",),
     **{f"id_gare_{end}": (f"gare_{end}", f"pays_{end}", f"nom_pays_{end}") for end in ENDS},
 }
+# Both ends name rows of one table, so the ids of destinations are compared along with those of origins.
+_COMPARED_AS = {column: column for column in _NAMED_BY} | {"id_gare_destination": "id_gare_origine"}
 
 
 def differing_services(old: PublishedWarehouse, new: PublishedWarehouse) -> list[DataFrame]:
@@ -35,22 +37,31 @@ def differing_services(old: PublishedWarehouse, new: PublishedWarehouse) -> list
     before, after = (warehouse.table("desserte").select(_KEY, stored.alias(side)) for side, warehouse in sides.items())
     pairs = stage(before.join(after, _KEY, "full"), "paired-services", TIGHT)
     is_alike = F.expr(" and ".join(["old is not null", "new is not null", *(f"old.{n} <=> new.{n}" for n in own)]))
-    found, alike = [pairs.where(~is_alike)], pairs.where(is_alike)
-    renamings = together(pairs.sparkSession, [partial(_renamings, alike, column, sides) for column in _NAMED_BY])
-    for column, renaming in zip(_NAMED_BY, renamings):
-        renamed, alike = sift(alike.withColumn("ids", _ids(column)), renaming, "ids")
-        found.append(renamed.drop("ids"))
-    differing = stage(union_all(found), "differing-services", TIGHT)
+    met = stage(_paired_ids(pairs.where(is_alike)), "paired-ids")
+    comparisons = {column: partial(_renamings, met, column, sides) for column in _COMPARED_AS.values()}
+    renamings = dict(zip(comparisons, together(pairs.sparkSession, comparisons.values())))
+    flagged, may_differ = pairs, ~is_alike
+    for column, compared_as in _COMPARED_AS.items():
+        flag = f"{column}_renamed"
+        flagged = flag_candidates(flagged.withColumn("ids", _ids(column)), renamings[compared_as], "ids", flag)
+        may_differ |= F.col(flag)
+    differing = stage(flagged.where(may_differ).select(pairs.columns), "differing-services", TIGHT)
     return [warehouse.readable(differing.select(_KEY, f"{side}.*")) for side, warehouse in sides.items()]
 
 
 def _ids(column: str) -> Column:
-    return F.expr(f"struct(old.{column} as old, new.{column} as new)").alias("ids")
+    return F.expr(f"struct(old.{column} as old, new.{column} as new)")
 
 
-def _renamings(pairs: DataFrame, column: str, sides: Mapping[str, PublishedWarehouse]) -> DataFrame:
-    """The ``ids`` that paired services have in ``column``, where the old and the new one read differently."""
-    met, names = pairs.select(_ids(column)).distinct(), _NAMED_BY[column]
+def _paired_ids(pairs: DataFrame) -> DataFrame:
+    """The distinct ``ids`` that paired services have in any column, with the column that they are ``compared_as``."""
+    cells = (cell for column, compared_as in _COMPARED_AS.items() for cell in (F.lit(compared_as), _ids(column)))
+    return pairs.select(F.stack(F.lit(len(_COMPARED_AS)), *cells).alias("compared_as", "ids")).distinct()
+
+
+def _renamings(paired_ids: DataFrame, column: str, sides: Mapping[str, PublishedWarehouse]) -> DataFrame:
+    """The ``ids`` that are compared as ``column``, where the old and the new one read differently."""
+    met, names = paired_ids.where(F.col("compared_as") == column).select("ids"), _NAMED_BY[column]
     for side, warehouse in sides.items():
         named = warehouse.readable(met.withColumn(column, F.col("ids")[side]), *met.columns, *names)
         met = named.select(*met.columns, F.struct(*names).alias(side))
