Shuffle only repeated trips when screening a stream batch

Symptom: warehouse_stream_load shuffled 662 MB to load 0.03 GB of exports.
Evidence: Every batch was shuffled whole twice, 138 MB in all to share it out and 117 MB to meet its few repeated trip ids, and all its ids were grouped three more times although the stream's state had counted them.
Fix: The state now passes on only repeated ids, and a bitmap of bounded size picks their rows for the duplicate check; other rows stay in place, unless so few tasks read the batch that most cores would idle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1404 -> 1322 s, shuffle 4.74 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 413 -> 413 MB; at 6 GB of input CPU 5983 -> 4688 s, shuffle 39.65 -> 21.55 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 6.69 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1659 -> 1339 s, shuffle 4.73 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 413 -> 413 MB.

@@ -52,6 +52,8 @@ TRACKED = (
 )
 
 DUPLICATE, INCOMPLETE = "duplicate", "incomplete"
+# A flag that rows may bring: false if no other row, here or seen before, has their trip id, and else true.
+MAY_REPEAT = "_may_repeat"
 
 
 @cache
@@ -114,23 +116,27 @@ def screen(rows: DataFrame, seen: DataFrame | None = None, staged: bool = False)
     Adds ``reason`` (null for kept rows), ``first_row_id`` for duplicates and ``missing_columns``
     for incomplete rows. ``seen`` holds ``trip_id`` and ``row_id`` of trips that earlier batches
     brought; those come first whatever their ``row_id``. Rows that are ``staged`` are cheap to read
-    once more, which spares nearly all those without a duplicate the shuffle.
+    once more, which spares nearly all those without a duplicate the shuffle. Rows that are known to
+    have none, by :data:`MAY_REPEAT`, are not even counted.
     """
+    checked = rows.where(MAY_REPEAT) if MAY_REPEAT in rows.columns else rows
     # Wrapped in a struct, the null id joins with itself like any other.
     trip = F.struct("trip_id").alias("_trip")
-    trips = rows.groupBy(trip).agg(F.min("row_id").alias("_first"), F.count("*").alias("copies"))
+    trips = checked.groupBy(trip).agg(F.min("row_id").alias("_first"), F.count("*").alias("copies"))
     first_row_id, contested = F.nullif("_first", "row_id"), F.col("copies") > 1
     if seen is not None:
         earlier = seen.select(trip, F.col("row_id").alias("_earlier")).join(trips, "_trip", "semi")
         trips = trips.join(earlier, "_trip", "left")
         first_row_id, contested = F.coalesce("_earlier", first_row_id), contested | F.isnotnull("_earlier")
-    keyed, repeated = rows.select("*", trip), trips.where(contested).drop("copies")
+    keyed, repeated = checked.select("*", trip), trips.where(contested).drop("copies")
     if staged:
         repeated = materialize(repeated)
         suspects, single = sift(keyed, repeated, "_trip")
         marked = union_all([lookup(suspects, repeated, ["_trip"]), single])
     else:
         marked = lookup(keyed, repeated, ["_trip"])
+    if MAY_REPEAT in rows.columns:
+        marked = union_all([marked, rows.where(~F.col(MAY_REPEAT))])
     missing = ", ".join(f"if({name} is null, '{name}', null)" for name in REQUIRED)
     reason = F.when(first_row_id.isNotNull(), DUPLICATE).when(~is_complete(), INCOMPLETE)
     return marked.select(

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raillake.functions.text import strip
-from raillake.operators.joins import union_all
-from raillake.plans.quality.cleaning import standardise
+from raillake.operators.joins import flag_candidates, union_all
+from raillake.plans.quality.cleaning import MAY_REPEAT, standardise
 from raillake.plans.warehouse.loading import KEY_REPORT, SEEN_TRIPS, extend_warehouse
 from raillake.plans.warehouse.reading import PublishedWarehouse, with_plain_numbers
 from raillake.runtime import materialize
@@ -20,6 +20,8 @@ from raillake.streaming.runner import checkpoint_folder, fold_stream, stream_id
 
 POSITION = "stream_position"
 _SEEN_SCHEMA = "trip_id string, row_id bigint"
+# A trip's count has 3 columns and an export row 21, so counts fill at most a seventh as many partitions.
+_COUNTS_PER_ROW = 7
 
 
 class RowsOutOfOrder(ValueError):
@@ -37,22 +39,32 @@ def maintain_warehouse(
     """
     start = store.snapshot()
     name = f"exports-after-{start.folder(KEY_REPORT).rpartition('/')[2]}" if KEY_REPORT in start else "exports"
-    arriving = exports.select(strip(F.col("trip_id")).alias("trip_id"), "row_id")
+    trip_id = strip(F.col("trip_id"))
+    arriving = exports.select(trip_id.alias("trip_id"), "row_id")
     sightings = union_all([arriving, _on_record(start, store, name)]).groupBy("trip_id")
     trips = sightings.agg(F.count("*").alias("copies"), F.expr("coalesce(min(recorded), min(row_id)) as row_id"))
 
     def load(commit: Commit, batch: DataFrame) -> None:
-        # Left as read, each file's rows would stay in one task through cleaning and every join that is broadcast.
-        batch = materialize(batch.repartition(F.coalesce("row_id", "so_far.row_id")))
-        rows = standardise(batch.where("so_far is null").drop("so_far"))
-        _advance(commit, rows, stream_id(store, name), accept_late_rows)
+        batch = materialize(batch)
+        arrived = batch.where("so_far is null").drop("so_far").withColumn("trip_id", trip_id)
+        lowest, highest, tasks = _extent(arrived)
+        _advance(commit, lowest, highest, stream_id(store, name), accept_late_rows)
+        if tasks <= max(1, store.spark.sparkContext.defaultParallelism // 4):
+            # Left as read, the rows would keep most cores idle through cleaning and every join that is broadcast.
+            arrived = materialize(arrived.repartition("row_id"))
+        # Flagged before they are standardised, rows are cleaned once although both kinds are read on their own.
+        repeated = batch.where("so_far is not null").select("so_far.*")
+        rows = standardise(flag_candidates(arrived, repeated, "trip_id", MAY_REPEAT))
+        suspects, single = materialize(rows.where(MAY_REPEAT)), rows.where(~F.col(MAY_REPEAT))
         # A trip came before if the stream has counted more copies of it than this batch brings.
-        counted = batch.where("so_far is not null").select("so_far.*")
-        copies = union_all([counted, rows.selectExpr("trip_id", "-1L as copies")])
+        copies = union_all([repeated, suspects.selectExpr("trip_id", "-1L as copies")])
         earlier = copies.groupBy("trip_id").agg(F.sum("copies").alias("copies"), F.min("row_id").alias("row_id"))
-        extend_warehouse(commit, rows, earlier.where("copies > 0"), code_lists)
+        extend_warehouse(commit, union_all([suspects, single]), earlier.where("copies > 0"), code_lists)
 
-    stream = union_all([exports, trips.selectExpr("struct(*) as so_far")])
+    # Left as they are, the partitions of the state would each add an idle task to every pass over a batch.
+    partitions = max(1, int(store.spark.conf.get("spark.sql.shuffle.partitions")) // _COUNTS_PER_ROW)
+    repeats = trips.where("copies > 1").repartition(partitions, "trip_id")
+    stream = union_all([exports, repeats.selectExpr("struct(*) as so_far")])
     fold_stream(stream, store, name, load, every, output_mode="update")
     return with_plain_numbers(PublishedWarehouse(store.snapshot()).services())
 
@@ -66,9 +78,14 @@ def _on_record(start: Snapshot, store: Store, name: str) -> DataFrame:
     return spark.readStream.schema(_SEEN_SCHEMA).parquet(folder).withColumnRenamed("row_id", "recorded")
 
 
-def _advance(commit: Commit, rows: DataFrame, stream: str, accept_late_rows: bool) -> None:
+def _extent(rows: DataFrame) -> tuple[int | None, int | None, int]:
+    """The lowest and the highest ``row_id`` of a batch, and the number of tasks that hold any of its rows."""
+    placed = rows.select("row_id", F.spark_partition_id().alias("task"))
+    return placed.agg(F.min("row_id"), F.max("row_id"), F.size(F.collect_set("task"))).first()
+
+
+def _advance(commit: Commit, lowest: int | None, highest: int | None, stream: str, accept_late_rows: bool) -> None:
     """Note the highest ``row_id`` that this stream has loaded, and refuse rows below it."""
-    lowest, highest = rows.agg(F.min("row_id"), F.max("row_id")).first()
     if lowest is None:
         return
     if POSITION in commit and (reached := commit.read(POSITION).where(F.col("stream") == stream).first()):

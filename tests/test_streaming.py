@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from raillake.operators.dedup import thin_copies
+from raillake.plans.quality import cleaning
 from raillake.plans.warehouse.integrity import key_report, require_sound_keys
 from raillake.plans.warehouse.jobs import warehouse_refresh
 from raillake.plans.warehouse.model import TABLES
@@ -16,7 +17,18 @@ from raillake.sources.files import Files
 from raillake.sources.store import Commit, Store
 from raillake.streaming import jobs, runner, warehouse
 from tests.small_feeds import FEEDS
-from tests.support import add_files, assert_matches_sql, export, raw_rows, request, scrape, stated, stop, tuples
+from tests.support import (
+    add_files,
+    assert_matches_sql,
+    export,
+    note_plans,
+    raw_rows,
+    request,
+    scrape,
+    stated,
+    stop,
+    tuples,
+)
 
 STREAMS = {
     "request_rate": (jobs.request_rate_stream, "api_requests"),
@@ -185,3 +197,40 @@ def test_the_rows_of_one_export_file_are_shared_among_tasks(spark, tmp_path, mon
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert jobs.warehouse_stream_load(spark, inbox, f"{inbox}/out").count() == 400
     assert sum(sizes) == 400 and max(sizes) < 100
+
+
+def test_a_batch_that_enough_tasks_have_read_is_not_shared_out_again(spark, tmp_path, monkeypatch):
+    inbox, files = add_files(tmp_path, code_lists=[]), 2 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        add_files(tmp_path, trip_exports=[export(number)])
+    plans = note_plans(spark, monkeypatch)
+    assert jobs.warehouse_stream_load(spark, inbox, f"{inbox}/out").count() == files
+    assert not any(plan.nodeName() == "RepartitionByExpression" for plan in plans)
+
+
+def test_only_rows_of_repeated_trips_are_joined_to_find_duplicates(spark, tmp_path, monkeypatch):
+    joined, lookup = [], cleaning.lookup
+
+    def noted(rows, *rest):
+        joined.append([row_id for (row_id,) in tuples(rows, "row_id")])
+        return lookup(rows, *rest)
+
+    monkeypatch.setattr(cleaning, "lookup", noted)
+    arrivals = [
+        [export(1), export(2, trip_id=None), export(3), export(4, trip_id=" T3"), export(5, arrival_time=None)],
+        [export(6, trip_id=None), export(7, trip_id="T5\xa0"), export(8), export(9), export(9), export(None)],
+        [],
+    ]
+    store = Store(spark, f"{add_files(tmp_path, code_lists=[])}/out")
+    for rows in arrivals:
+        services = jobs.warehouse_stream_load(spark, add_files(tmp_path, trip_exports=rows), store.location)
+    # Copies that share their row id are both first.
+    assert tuples(services, "trip_id") == [("T1",), ("T3",), ("T8",), ("T9",), ("T9",), ("TNone",)]
+    assert tuples(store.read("quarantine"), "row_id", "reason", "first_row_id") == [
+        (2, "incomplete", None),
+        (4, "duplicate", 3),
+        (5, "incomplete", None),
+        (6, "duplicate", 2),
+        (7, "duplicate", 5),
+    ]
+    assert joined == [[3, 4], [6, 7, 9, 9], []]
